@@ -1,0 +1,94 @@
+"""How far and how heavily trouble spreads through the graph, ignoring the direction of edges."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stocktrace.functions.quantities import or_zero
+from stocktrace.operators.core.joins import join, matching, union_all
+from stocktrace.operators.graph.binding import Graph
+from stocktrace.sources.scratch import ScratchTable, materialize
+
+VERTEX = ["label", "id"]
+NEIGHBOR = ["neighbor_label", "neighbor_id"]
+
+
+def nearest_sources(graph: Graph, label: str, asked: DataFrame) -> DataFrame:
+    """Each vertex that the asked vertices of a label reach, at any distance.
+
+    ``hops`` is the fewest edges from any of them, and ``source_id`` the smallest one that near.
+    """
+    links = _links(graph)
+    sources = matching(graph.vertex_ids(label), asked, "vertex_id").distinct()
+    labels = F.collect_set("label")
+    start = sources.select(
+        _code(graph, label).alias("label"),
+        F.col("vertex_id").alias("id"),
+        F.col("vertex_id").alias("source_id"),
+    )
+    levels = [ScratchTable(start, labels=labels)]
+    while levels[-1].count:
+        frontier = levels[-1]
+        leaving = links.filter(F.col("label").isin(list(frontier.measures["labels"])))
+        reached = (
+            join(leaving, frontier.rows, VERTEX)
+            .groupBy(*NEIGHBOR)
+            .agg(F.min("source_id"))
+            .toDF(*VERTEX, "source_id")
+        )
+        # An undirected edge never leads back further than one level.
+        recent = union_all(level.rows for level in levels[-2:])
+        levels.append(ScratchTable(reached.join(recent, VERTEX, "left_anti"), labels=labels))
+    return union_all(
+        level.rows.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)
+    ).select(*_named(graph), "hops", "source_id")
+
+
+def criticality(
+    graph: Graph, labels: Sequence[str], iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
+    """The ``degree`` and PageRank ``score`` of the vertices with the given labels."""
+    links = _links(graph)
+    degrees = materialize(links.groupBy(*VERTEX).agg(F.count("*").alias("degree")))
+    scores = degrees.withColumn("score", F.lit(1.0))
+    for _ in range(iterations):
+        shares = scores.select(*VERTEX, (F.col("score") / F.col("degree")).alias("share"))
+        scores = (
+            join(links, shares, VERTEX)
+            .groupBy(*NEIGHBOR)
+            .agg(F.count("*"), (1 - damping) + damping * F.sum("share"))
+            .toDF(*VERTEX, "degree", "score")
+        )
+    wanted = union_all(
+        graph.vertex_ids(label, "id").select(_code(graph, label).alias("label"), "id")
+        for label in labels
+    ).distinct()
+    return wanted.join(scores, VERTEX, "left").select(
+        *_named(graph),
+        or_zero("degree").alias("degree"),
+        F.coalesce("score", F.lit(1 - damping)).alias("score"),
+    )
+
+
+def _code(graph: Graph, label: str) -> Column:
+    return F.lit(graph.ontology.labels.index(label))
+
+
+def _named(graph: Graph) -> tuple[Column, Column]:
+    label = F.get(F.lit(graph.ontology.labels), F.col("label"))
+    return label.alias("entity_label"), F.col("id").alias("vertex_id")
+
+
+def _links(graph: Graph) -> DataFrame:
+    edges = materialize(
+        union_all(
+            graph.resolved_edges(link.name)
+            .select(_code(graph, link.src.label), "src_id", _code(graph, link.dst.label), "dst_id")
+            .toDF(*VERTEX, *NEIGHBOR)
+            for link in graph.ontology.relationships
+        ).distinct()
+    )
+    return edges.union(edges.select(*NEIGHBOR, *VERTEX))

@@ -1,0 +1,81 @@
+"""Reading the declared tables from a folder of files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
+
+from stocktrace.errors import InvalidData
+from stocktrace.functions.instants import parse_instant
+from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, INSTANT, SCHEMAS, TEXT
+from stocktrace.sources import filesystem
+
+
+class DataFolder(Mapping[str, DataFrame]):
+    """The tables of a folder that holds one ``<table>.parquet`` file or directory for each.
+
+    A table is opened only when asked for, and with its declared schema: nothing is inferred.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = filesystem.literal(str(path).rstrip("/"))
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        # Opened once, so that a job lists a table's files once and sees one state of them.
+        if name not in self._opened:
+            reader = self._spark.read.schema(SCHEMAS[name])
+            self._opened[name] = reader.parquet(f"{self._path}/{name}.parquet")
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+    def pick(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables."""
+        return {name: self[name] for name in names}
+
+    def business_tables(self) -> dict[str, DataFrame]:
+        """The five business tables."""
+        return self.pick(*BUSINESS_SCHEMAS)
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """The table with the types that its files state, for checks of those types."""
+        return self._spark.read.parquet(f"{self._path}/{name}.parquet")
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream that also picks up files added to its directory later."""
+        reader = self._spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source takes a single file only if it is written as a pattern.
+        return reader.parquet(f"{self._path}/{{{name}.parquet}}")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give rows from any source the declared columns, order and types.
+
+    Only lossless conversions are made: narrower integers are widened and ISO-8601 text is
+    parsed. Anything else, such as a fractional quantity, is refused rather than truncated.
+    """
+    return rows.select(*(_conformed(rows, field).alias(field.name) for field in schema))
+
+
+def _conformed(rows: DataFrame, field: StructField) -> Column:
+    if field.name not in rows.columns:
+        raise InvalidData(f"Column {field.name} is missing")
+    found, declared = rows.schema[field.name].dataType, field.dataType
+    if found == declared or (declared == BIGINT and isinstance(found, IntegralType)):
+        return F.col(field.name).cast(declared)
+    if declared == INSTANT and found == TEXT:
+        return parse_instant(F.col(field.name))
+    raise InvalidData(
+        f"Column {field.name} is {found.simpleString()}, not {declared.simpleString()}"
+    )
