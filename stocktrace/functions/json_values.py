@@ -9,6 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The type that Spark reports for a JSON null.
+ABSENT = "VOID"
+
+
+def computed_once(value: Column) -> Column:
+    """A new column that later filters read, where they would otherwise each compute it again.
+
+    The optimizer copies a plain column's expression into filters, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the text as a variant, or null unless it is exactly one JSON value.
@@ -18,12 +29,10 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    # Going through a generator keeps later filters from each parsing the text again.
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(sealed))))
+    parsed = rows.withColumn(name, computed_once(F.try_parse_json(sealed)))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return parsed.withColumn(
-        name, F.explode(F.array(F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))))
-    )
+    document = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    return parsed.withColumn(name, computed_once(document))
 
 
 def opens_object(text: Column) -> Column:
@@ -31,16 +40,16 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{")
 
 
-def member(document: Column, name: str) -> Column:
-    """The object's field as a variant; null if it is absent. Names are case-sensitive."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
-
+def field_type(document: Column | str, name: str) -> Column:
+    """A field's type, such as ``STRING``; ``ABSENT`` if it is missing or null. Case matters.
 
-def json_type(value: Column) -> Column:
-    """``STRING``, ``BIGINT``, ``BOOLEAN`` and so on; ``VOID`` for an absent or null value."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    Only a whole number within 64 bits, written without fraction or exponent, is a ``BIGINT``.
+    """
+    value = F.try_variant_get(document, f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(value), F.lit(ABSENT))
 
 
 def scalar_of_type(value: Column, sql_type: str) -> Column:
     """The value if it already has the given type, otherwise null. Nothing is converted."""
-    return F.when(json_type(value) == sql_type.upper(), F.try_variant_get(value, "$", sql_type))
+    has_type = F.schema_of_variant(value) == sql_type.upper()
+    return F.when(has_type, F.try_variant_get(value, "$", sql_type))

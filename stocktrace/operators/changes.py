@@ -14,7 +14,7 @@ from stocktrace.sources.journal import VERSION, Journal, KeyedTable
 from stocktrace.sources.records import (
     REJECTED_SCHEMA,
     accepted_rows,
-    judge_table_records,
+    judge_changes,
     rejected_records,
 )
 from stocktrace.sources.scratch import materialize
@@ -35,7 +35,7 @@ def latest_per_key(rows: DataFrame, key: list[str], precedence: tuple[str, ...])
 
 def winning_changes(judged: DataFrame, table: str) -> DataFrame:
     """The newest accepted version of each key of a table, in the table's columns."""
-    versions = accepted_rows(judged, table, *PRECEDENCE)
+    versions = accepted_rows(judged, *PRECEDENCE)
     winners = latest_per_key(versions, [KEYS[table]], PRECEDENCE).drop(*PRECEDENCE)
     return with_shortage(winners) if table == "order_lines" else winners
 
@@ -55,7 +55,7 @@ class MergeTarget:
         rows are ``kept``. Merging the same records again, as after a stop, leaves the same table
         and sets no record aside twice.
         """
-        judged = materialize(judge_table_records(records, self.name))
+        judged = materialize(judge_changes(records, self.name))
         newly_rejected = unmatched(rejected_records(judged), self.rejected.read(), "record_id")
         before = self.table.read()
         version = self.table.latest_version() + 1
@@ -81,7 +81,7 @@ def order_history(records: DataFrame) -> DataFrame:
     Records take their place by ``changed_at``, however late they arrived. One that repeats the
     status and due time before it starts no new version.
     """
-    accepted = accepted_rows(judge_table_records(records, "sales_orders"), "sales_orders", *PRECEDENCE)
+    accepted = accepted_rows(judge_changes(records, "sales_orders"), *PRECEDENCE)
     states = latest_per_key(accepted, ["order_id", "changed_at"], ("record_id",))
     compared = in_order(
         states, "order_id", ["changed_at"], before=previous(F.struct("changed_at", "status", "due_at"))

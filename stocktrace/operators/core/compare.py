@@ -12,20 +12,11 @@ from stocktrace.functions.quantities import total
 from stocktrace.model import Tables
 from stocktrace.operators.core.joins import union_all
 
+_SIGN, _BUCKET = "_sign", "_bucket"
+_BUCKETS = 1024
 _EXAMPLES_IN_ERRORS = 3
 
 
-def copies_on_each_side(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Each distinct row of either table, with ``expected_copies`` and ``actual_copies``."""
-    sides = expected.withColumn("_actual", F.lit(False)).unionByName(
-        actual.withColumn("_actual", F.lit(True))
-    )
-    return sides.groupBy(*expected.columns).agg(
-        F.count_if(~F.col("_actual")).alias("expected_copies"),
-        F.count_if("_actual").alias("actual_copies"),
-    )
-
-
 def table_diff(
     expected: DataFrame, actual: DataFrame, sides: tuple[str, str] = ("missing", "unexpected")
 ) -> DataFrame:
@@ -34,9 +25,11 @@ def table_diff(
     ``side`` is the first of ``sides`` where ``expected`` has more copies of a row and the second
     where ``actual`` has; ``copies`` says how many more.
     """
-    surplus = F.col("expected_copies") - F.col("actual_copies")
+    surplus = F.col("_surplus")
     return (
-        copies_on_each_side(expected, actual)
+        _signed(expected, actual)
+        .groupBy(*expected.columns)
+        .agg(F.sum(_SIGN).alias("_surplus"))
         .filter(surplus != 0)
         .select(
             F.when(surplus > 0, sides[0]).otherwise(sides[1]).alias("side"),
@@ -46,6 +39,30 @@ def table_diff(
     )
 
 
+def count_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: the size of the two-way multiset difference, as ``differing_rows``.
+
+    This is meant for tables that should be equal. Rows are hashed into buckets whose checksums
+    are compared first, and only the rows of buckets that disagree are shuffled and matched.
+    """
+    bucket = F.pmod(_row_hash(expected.columns), F.lit(_BUCKETS))
+    suspect = (
+        _signed(expected, actual)
+        .groupBy(bucket.alias(_BUCKET), _SIGN)
+        .agg(F.count("*").alias("rows"), checksum(expected.columns).alias("checksum"))
+        .groupBy(_BUCKET, "rows", "checksum")
+        .agg(F.sum(_SIGN).alias("unpaired"))
+        .filter(F.col("unpaired") != 0)
+        .select(_BUCKET)
+    )
+    # There are two rows per bucket at most, which bounds the broadcast.
+    sides = (
+        rows.withColumn(_BUCKET, bucket).join(F.broadcast(suspect), _BUCKET, "left_semi")
+        for rows in (expected, actual)
+    )
+    return table_diff(*sides).agg(total("copies").alias("differing_rows"))
+
+
 def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> None:
     """Fail, quoting a few of the differences, unless both tables hold the same rows."""
     examples = table_diff(expected, actual).take(_EXAMPLES_IN_ERRORS)
@@ -58,9 +75,7 @@ def checksum(columns: Sequence[str]) -> Column:
 
     It is the same for the same multiset of rows in any order, and needs no shuffle.
     """
-    # The hash function skips nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-    return total(row_hash.cast("decimal(28,0)"))
+    return total(_row_hash(columns).cast("decimal(28,0)"))
 
 
 def table_counts(tables: Tables) -> DataFrame:
@@ -71,15 +86,10 @@ def table_counts(tables: Tables) -> DataFrame:
     ).withColumn("has_rows", F.col("row_count") > 0)
 
 
-def audit_copy(source: DataFrame, copy: DataFrame, **measures: Column) -> DataFrame:
-    """One row that measures a stored copy and counts exactly how far it is from its source.
+def _signed(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    return expected.withColumn(_SIGN, F.lit(1)).unionByName(actual.withColumn(_SIGN, F.lit(-1)))
 
-    ``measures`` are further aggregates over the distinct rows of both, weighted by the column
-    ``actual_copies``.
-    """
-    copies = F.col("actual_copies")
-    return copies_on_each_side(source, copy).agg(
-        total(copies).alias("row_count"),
-        total(F.abs(F.col("expected_copies") - copies)).alias("differing_rows"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    )
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # The hash function skips nulls, so which columns are null is hashed as well.
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

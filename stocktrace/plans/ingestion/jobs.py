@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.operators.changes import MergeTarget, order_history
+from stocktrace.operators.core.joins import union_all
+from stocktrace.session import concurrently
 from stocktrace.sources import records
 from stocktrace.sources.catalog import Target
 from stocktrace.sources.folder import DataFolder
@@ -24,16 +28,13 @@ def ingest_source_records(spark: SparkSession, data_dir: str, target: Target | N
     target = target or Target.fresh(spark)
     store = target.store(spark, INGESTED_SCHEMAS)
     store.check_intent(target.mode, target.confirm)
-    # Payloads are parsed once for all six tables, and only the quarantine needs their text.
-    judged = materialize(
-        records.judge_records(DataFolder(spark, data_dir)["source_records"]).withColumn(
-            "payload", F.when(~records.is_accepted(), F.col("payload"))
-        )
-    )
-    tables = {name: records.accepted_rows(judged, name) for name in BUSINESS_SCHEMAS}
-    tables[QUARANTINE] = records.rejected_records(judged)
+    raw = DataFolder(spark, data_dir)["source_records"]
+    judged = concurrently(spark, *(partial(_judge_once, raw, table) for table in BUSINESS_SCHEMAS))
+    tables = dict(zip(BUSINESS_SCHEMAS, map(records.accepted_rows, judged)))
+    judged.append(records.misaddressed_records(raw))
+    tables[QUARANTINE] = union_all(map(records.rejected_records, judged))
     store.load(tables, mode=target.mode, confirm=target.confirm)
-    return records.summarize_records(judged)
+    return union_all(map(records.summarize_records, judged))
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,6 +52,12 @@ def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history(DataFolder(spark, data_dir)["source_records"])
 
 
+def _judge_once(raw: DataFrame, table: str) -> DataFrame:
+    """Parse a table's records for all later steps. Only the quarantine needs a payload's text."""
+    payload = F.when(~records.is_accepted(), F.col("payload"))
+    return materialize(records.judge_records(raw, table).withColumn("payload", payload))
+
+
 def _merge(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:
     data = DataFolder(spark, data_dir)
     stored = MergeTarget(spark, output or new_folder(spark, "merge"), table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktrace.functions.quantities import total
 from stocktrace.model import BIGINT, INITIAL, KEYS, REPORTING_WEEK, Period, Tables
-from stocktrace.operators.core.compare import audit_copy, require_same_rows, table_counts
+from stocktrace.operators.core.compare import count_differences, require_same_rows, table_counts
 from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.replenishment import replenish
 from stocktrace.operators.shortages import SHORTAGE_QUESTION, shortage_report
@@ -53,12 +53,11 @@ def load_create_tables(spark: SparkSession, data_dir: str, target: Target | None
     tables = DataFolder(spark, data_dir).business_tables()
     store.load(tables, mode=CREATE, confirm=target.confirm)
 
-    copies = F.col("actual_copies")
     measures = {
         name: {
-            "has_rows": total(copies) > 0,
-            "key_count": F.count_distinct(F.when(copies > 0, F.col(KEYS[name]))),
-            "null_cells": total(copies * sum(F.isnull(column).cast("int") for column in rows.columns)),
+            "has_rows": F.count("*") > 0,
+            "key_count": F.count_distinct(KEYS[name]),
+            "null_cells": total(sum(F.isnull(column).cast("int") for column in rows.columns)),
         }
         for name, rows in tables.items()
     }
@@ -95,7 +94,7 @@ def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     measures = {
         name: {
             "quantity_before": F.lit(before.get(name, 0)).cast(BIGINT),
-            "quantity_after": total(units[name] * F.col("actual_copies")),
+            "quantity_after": total(units[name]),
         }
         for name in tables
     }
@@ -163,7 +162,11 @@ def _figures(aggregates: Tables) -> dict[str, int]:
 def _audit(
     tables: Tables, store: TableStore, measures: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
-    return union_all(
-        audit_copy(rows, store.table(name), table_name=F.lit(name), **measures[name])
-        for name, rows in tables.items()
-    )
+    """Measure each stored table, and count the rows in which it differs from its input."""
+    audits = []
+    for name, rows in tables.items():
+        stored, label = store.table(name), F.lit(name).alias("table_name")
+        named = (measure.alias(column) for column, measure in measures[name].items())
+        figures = stored.agg(label, F.count("*").alias("row_count"), *named)
+        audits.append(figures.withColumn("differing_rows", count_differences(rows, stored).scalar()))
+    return union_all(audits)

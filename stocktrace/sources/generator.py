@@ -39,8 +39,10 @@ class Sizes:
     orders: int = 8
 
     def __post_init__(self) -> None:
-        if self.suppliers < 1 or self.products < 1 or self.orders < 0:
-            raise ValueError(f"A dataset needs a supplier and a product, but got {self}")
+        if min(self.suppliers, self.products, self.orders) < 0:
+            raise ValueError(f"Sizes cannot be negative: {self}")
+        if (self.orders and not self.products) or (self.products and not self.suppliers):
+            raise ValueError(f"Orders need a product, and products need a supplier: {self}")
 
     @property
     def lines(self) -> int:

@@ -2,72 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from stocktrace.functions.instants import try_parse_instant
-from stocktrace.functions.json_values import json_type, member, opens_object, with_json
+from stocktrace.functions.json_values import ABSENT, computed_once, field_type, opens_object, with_json
 from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, INSTANT, KEYS, SCHEMAS, TEXT
 
 ACCEPTED = "accepted"
 
 REJECTED_SCHEMA = StructType([*SCHEMAS["source_records"], StructField("outcome", TEXT)])
 
-_DOCUMENT = "_document"
+_DOCUMENT, _TYPES = "_document", "_types"
 
 
-def judge_records(records: DataFrame, tables: Sequence[str] = tuple(BUSINESS_SCHEMAS)) -> DataFrame:
-    """Give each record an ``outcome``, and its typed row in a struct named after its table.
+def judge_records(records: DataFrame, table: str) -> DataFrame:
+    """The records meant for one table, each with an ``outcome`` and, if accepted, its typed ``row``.
 
     The outcome is the first that applies:
 
-    * ``unknown_table``: the target is not exactly one of ``tables``.
     * ``malformed``: the payload is not a JSON object.
     * ``missing_value``: a column is absent or null, or the key is empty.
     * ``wrong_type``: a quantity is no 64-bit JSON integer, or another column is no JSON string.
     * ``bad_time``: a time is not a real instant with a zone.
-    * ``accepted``: only then is the struct filled. Extra fields are ignored.
+    * ``accepted``. Extra fields are ignored.
 
     Each payload is parsed once, and nothing is inferred, trimmed or converted.
     """
-    target = F.col("target_table")
-    outcome = F.when(~target.isin(*tables), "unknown_table").when(
-        F.col(_DOCUMENT).isNull() | ~opens_object(F.col("payload")), "malformed"
+    schema = BUSINESS_SCHEMAS[table]
+    row, found = F.col("row"), F.col(_TYPES)
+    outcome = (
+        F.when(F.isnull(_DOCUMENT) | ~opens_object(F.col("payload")), "malformed")
+        .when(F.array_contains(found, ABSENT) | (row[KEYS[table]] == ""), "missing_value")
+        .when(found != F.lit([_written_as(field) for field in schema]), "wrong_type")
     )
-    for table in tables:
-        outcome = outcome.when(target == table, _field_outcome(BUSINESS_SCHEMAS[table]))
-    typed_rows = {
-        table: F.when(is_accepted() & (target == table), _typed_row(BUSINESS_SCHEMAS[table]))
-        for table in tables
-    }
+    for field in schema:
+        if field.dataType == INSTANT:
+            outcome = outcome.when(row[field.name].isNull(), "bad_time")
     return (
-        with_json(records, "payload", _DOCUMENT)
-        .withColumn("outcome", F.explode(F.array(outcome)))
-        .withColumns(typed_rows)
-        .drop(_DOCUMENT)
+        with_json(records.filter(F.col("target_table") == table), "payload", _DOCUMENT)
+        .select(
+            "*",
+            F.array(*(field_type(_DOCUMENT, name) for name in schema.names)).alias(_TYPES),
+            F.struct(*map(_value, schema)).alias("row"),
+        )
+        .withColumn("outcome", computed_once(outcome.otherwise(ACCEPTED)))
+        .drop(_DOCUMENT, _TYPES)
     )
 
 
-def judge_table_records(records: DataFrame, table: str) -> DataFrame:
-    """Judge only the records meant for one table, and hold them to its quantity rules too.
+def judge_changes(records: DataFrame, table: str) -> DataFrame:
+    """Like :func:`judge_records`, but impossible quantities get the outcome ``bad_quantity``.
 
-    Stock may not be negative, and an allocation must lie between 0 and the request. Records
-    that break these rules get the outcome ``bad_quantity``.
+    Stock may not be negative, and an allocation must lie between 0 and the request.
     """
-    judged = judge_records(records.filter(F.col("target_table") == table), [table])
-    row = F.col(table)
-    if table == "inventory":
-        possible = row["on_hand_qty"] >= 0
-    elif table == "order_lines":
-        possible = row["allocated_qty"].between(0, row["requested_qty"])
-    else:
-        return judged
-    return judged.withColumn("outcome", F.when(~possible, "bad_quantity").otherwise(F.col("outcome")))
+    row = F.col("row")
+    is_possible = {
+        "inventory": row["on_hand_qty"] >= 0,
+        "order_lines": row["allocated_qty"].between(0, row["requested_qty"]),
+    }.get(table, F.lit(True))
+    outcome = F.when(is_accepted() & ~is_possible, "bad_quantity").otherwise(F.col("outcome"))
+    return judge_records(records, table).withColumn("outcome", outcome)
+
+
+def misaddressed_records(records: DataFrame) -> DataFrame:
+    """The records whose target is not exactly a business table, with that as their ``outcome``."""
+    strays = records.filter(~F.col("target_table").isin(*BUSINESS_SCHEMAS))
+    return strays.withColumn("outcome", F.lit("unknown_table"))
 
 
 def is_accepted() -> Column:
@@ -75,11 +77,9 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def accepted_rows(judged: DataFrame, table: str, *extra: str) -> DataFrame:
-    """A table's accepted records in its declared columns, then the ``extra`` record columns."""
-    return judged.filter(is_accepted() & (F.col("target_table") == table)).select(
-        f"{table}.*", *extra
-    )
+def accepted_rows(judged: DataFrame, *extra: str) -> DataFrame:
+    """The accepted records in their table's columns, followed by the ``extra`` record columns."""
+    return judged.filter(is_accepted()).select("row.*", *extra)
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
@@ -89,44 +89,26 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
 def summarize_records(judged: DataFrame) -> DataFrame:
     """Each record's outcome and, if it was accepted, its key, first quantity and time."""
+    fields = judged.schema["row"].dataType if "row" in judged.columns else []
 
-    def first_of_type(kind) -> Column:
-        firsts = {
-            table: next((field.name for field in schema if field.dataType == kind), None)
-            for table, schema in BUSINESS_SCHEMAS.items()
-        }
-        return F.coalesce(*(F.col(table)[name] for table, name in firsts.items() if name))
+    def first(kind: DataType) -> Column:
+        values = (F.col("row")[field.name] for field in fields if field.dataType == kind)
+        return F.when(is_accepted(), next(values, F.lit(None).cast(kind)))
 
     return judged.select(
         "record_id",
         "target_table",
         "outcome",
-        F.coalesce(*(F.col(table)[key] for table, key in KEYS.items())).alias("row_key"),
-        first_of_type(BIGINT).alias("quantity"),
-        first_of_type(INSTANT).alias("instant"),
+        first(TEXT).alias("row_key"),
+        first(BIGINT).alias("quantity"),
+        first(INSTANT).alias("instant"),
     )
 
 
-def _field_outcome(schema: StructType) -> Column:
-    values = {field.name: member(F.col(_DOCUMENT), field.name) for field in schema}
-    missing = [value.isNull() | F.is_variant_null(value) for value in values.values()]
-    missing.append(_value(schema[0]) == "")
-    mistyped = [json_type(values[field.name]) != _written_as(field).upper() for field in schema]
-    outcome = F.when(reduce(or_, missing), "missing_value").when(reduce(or_, mistyped), "wrong_type")
-    for field in schema:
-        if field.dataType == INSTANT:
-            outcome = outcome.when(_value(field).isNull(), "bad_time")
-    return outcome.otherwise(ACCEPTED)
-
-
-def _typed_row(schema: StructType) -> Column:
-    return F.struct(*(_value(field).alias(field.name) for field in schema))
-
-
 def _written_as(field: StructField) -> str:
-    return "bigint" if field.dataType == BIGINT else "string"
+    return "BIGINT" if field.dataType == BIGINT else "STRING"
 
 
 def _value(field: StructField) -> Column:
     value = F.try_variant_get(_DOCUMENT, f"$.{field.name}", _written_as(field))
-    return try_parse_instant(value) if field.dataType == INSTANT else value
+    return (try_parse_instant(value) if field.dataType == INSTANT else value).alias(field.name)

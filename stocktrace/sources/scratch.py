@@ -47,7 +47,7 @@ class ScratchTable:
     ``count`` and any further aggregate ``measures`` are taken while writing, at no extra pass.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, /, **measures: Column):
         self._spark = rows.sparkSession
         self._path = new_folder(self._spark, "scratch")
         self._schema = rows.schema

@@ -15,7 +15,7 @@ from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.records import (
     REJECTED_SCHEMA,
     accepted_rows,
-    judge_table_records,
+    judge_changes,
     rejected_records,
 )
 from stocktrace.streaming.base import UpsertJob
@@ -33,10 +33,10 @@ class LatestStock(UpsertJob):
         self.inventory.initialize(inventory.withColumn("record_id", F.lit(None).cast(BIGINT)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_table_records(stream, "inventory")
+        return judge_changes(stream, "inventory")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        offered = accepted_rows(batch, "inventory", "record_id")
+        offered = accepted_rows(batch, "record_id")
         stored = matching(self.inventory.read(), offered, "inventory_id")
         # Stored rows compete with the batch. A starting row has no record id and so loses a tie;
         # where one wins, its id's rows are left as they are.
@@ -66,7 +66,7 @@ class ShortageWatch(UpsertJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark's state holds each order's winning version, so a late, older record cannot win.
-        return winning_changes(judge_table_records(stream, "sales_orders"), "sales_orders")
+        return winning_changes(judge_changes(stream, "sales_orders"), "sales_orders")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         rows = shortages_in({**self._tables, "sales_orders": batch}, self._period)
