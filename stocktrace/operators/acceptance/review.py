@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stocktrace.functions.answers import cited_ids, normalized, table_rows
 from stocktrace.functions.quantities import unallocated
 from stocktrace.model import ID_PREFIXES, KEYS, PENDING_REVIEW, REPLENISHED, RUN_KEY, Tables
-from stocktrace.operators.acceptance.truth import lines_by_scenario
 from stocktrace.operators.core.joins import flag_matches, join, matching, union_all
+from stocktrace.operators.replenishment import lines_by_scenario
 from stocktrace.sources.scratch import materialize
 
 

@@ -1,89 +1,16 @@
-"""What the tables say to the suites' questions, and whether the suites' expectations agree."""
+"""What the tables say to the suites' questions: the truth that an agent is reviewed against."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.errors import VerificationFailed
-from stocktrace.functions.quantities import or_zero
-from stocktrace.model import REPLENISHED, REPORT_SCHEMA, SCENARIOS, Tables
+from stocktrace.model import Tables
 from stocktrace.operators.core.joins import flag_matches, join, look_up, matching, union_all
-from stocktrace.operators.core.ranges import BOUNDS, window_distinct_counts, window_totals
+from stocktrace.operators.core.ranges import BOUNDS, window_distinct_counts
 from stocktrace.operators.orders import listings, open_orders, short_lines
-from stocktrace.operators.replenishment import with_received_qty
-from stocktrace.operators.shortages import REPORT_TABLES, open_shortages
 from stocktrace.sources.scratch import materialize
-from stocktrace.sources.suites import expected_rows, has_window, parse_suites, suite_cases
-
-
-def lines_by_scenario(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each line twice, once per ``scenario``, with the allocation that it has there."""
-    allocated = F.col("allocated_qty")
-    gained = F.when(F.col("scenario") == REPLENISHED, F.col("received_qty")).otherwise(0)
-    return (
-        with_received_qty(lines, receipts)
-        .withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
-        .withColumn("allocated_qty", allocated + gained)
-        .drop("received_qty", "shortage_qty")
-    )
-
-
-def golden_check(suites: DataFrame, tables: Tables, receipts: DataFrame) -> DataFrame:
-    """Compare each suite's expected rows with the real report for its window, in both scenarios.
-
-    The report is computed once for all due times and never per suite: its size in a window is a
-    window total, and only the few expected rows are looked up in it.
-    """
-    checks = materialize(parse_suites(suites).filter(has_window()).drop("cases"))
-    inputs = {name: tables[name] for name in REPORT_TABLES}
-    inputs["order_lines"] = lines_by_scenario(inputs["order_lines"], receipts)
-    row = F.struct("scenario", *REPORT_SCHEMA.names).alias("row")
-    report = materialize(
-        open_shortages(inputs, "scenario")
-        .groupBy(row, "scenario", "due_at")
-        .agg(F.count("*").alias("actual_rows"))
-    )
-
-    # Rows are joined as structs, in which a null line id equals another.
-    expected = expected_rows(checks, *BOUNDS).groupBy("suite_id", *BOUNDS, row).count()
-    is_in_window = (F.col("due_at") >= F.col("window_start")) & (F.col("due_at") < F.col("window_end"))
-    matched = (
-        join(expected, report, "row")
-        .filter(is_in_window)
-        .groupBy("suite_id", "scenario", "row", "count")
-        .agg(F.sum("actual_rows").alias("actual_rows"))
-        .groupBy("suite_id", "scenario")
-        .agg(F.sum(F.least("count", "actual_rows")).alias("matched_rows"))
-    )
-
-    listed = F.array_size(F.try_element_at("expected_rows", F.col("scenario")))
-    sides = checks.withColumn("scenario", F.explode(F.lit(list(SCENARIOS)))).withColumn(
-        "expected_rows", or_zero(listed).cast("bigint")
-    )
-    sizes = window_totals(report, sides, "scenario", "due_at", ["actual_rows"])
-    missing = F.col("expected_rows") - or_zero("matched_rows")
-    unexpected = F.col("actual_rows") - or_zero("matched_rows")
-    sized = join(sides, sizes, ["scenario", *BOUNDS])
-    return join(sized, matched, ["suite_id", "scenario"], "left").select(
-        "suite_id",
-        "scenario",
-        "expected_rows",
-        "actual_rows",
-        missing.alias("missing_rows"),
-        unexpected.alias("unexpected_rows"),
-        ((missing == 0) & (unexpected == 0)).alias("passed"),
-    )
-
-
-def require_passed(checked: DataFrame) -> None:
-    """Fail on the first suite and scenario of a golden check that did not pass."""
-    first = checked.filter(~F.col("passed")).orderBy("suite_id", "scenario").first()
-    if first is not None:
-        raise VerificationFailed(
-            f"Suite {first.suite_id}, scenario {first.scenario}: {first.missing_rows} rows are "
-            f"missing and {first.unexpected_rows} are unexpected"
-        )
+from stocktrace.sources.suites import has_window, suite_cases
 
 
 def data_questions(suites: DataFrame) -> DataFrame:

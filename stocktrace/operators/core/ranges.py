@@ -61,7 +61,7 @@ def window_totals(
 
 
 def window_distinct_counts(
-    members: DataFrame, times: DataFrame, windows: DataFrame, by: str, item: str, at: str
+    members: DataFrame, times: DataFrame, windows: DataFrame, by: Keys, item: str, at: str
 ) -> DataFrame:
     """Count, as ``items``, the distinct items of each group that have a time in each window.
 
@@ -72,25 +72,26 @@ def window_distinct_counts(
     share a binary prefix after which it has a 0 and the other a 1. Grouping by such prefixes
     turns the comparison into an equality, and the count into plain window totals.
     """
+    keys = key_list(by)
     chained = in_order(
         times.select(item, at).dropna().distinct(), item, [at], predecessor=previous(at)
     )
     predecessor = F.col("predecessor")
     first_time = F.array(F.struct(F.lit(-1).alias("bit"), F.lit(0).cast("bigint").alias("prefix")))
-    facts = join(members.select(by, item).distinct(), chained, item).select(
-        by,
+    facts = join(members.select(*keys, item).distinct(), chained, item).select(
+        *keys,
         at,
         F.inline(F.when(predecessor.isNull(), first_time).otherwise(_prefixes(predecessor, 0))),
         F.lit(1).alias("items"),
     )
     probes = (
-        windows.select(by, *BOUNDS)
+        windows.select(*keys, *BOUNDS)
         .distinct()
         .select("*", F.inline(F.concat(first_time, _prefixes(F.col("window_start"), 1))))
     )
     return (
-        window_totals(facts, probes, [by, "bit", "prefix"], at, ["items"])
-        .groupBy(by, *BOUNDS)
+        window_totals(facts, probes, [*keys, "bit", "prefix"], at, ["items"])
+        .groupBy(*keys, *BOUNDS)
         .agg(F.sum("items").alias("items"))
     )
 

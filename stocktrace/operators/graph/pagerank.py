@@ -7,7 +7,7 @@ scores are exactly the same, but each iteration moves half the links and a quart
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,23 +106,28 @@ def _numbered_vertices(graph: Graph, relay: str) -> DataFrame:
     return materialize(ids.distinct().withColumn("number", F.monotonically_increasing_id()))
 
 
+def _oriented_edges(graph: Graph, relay: str) -> Iterator[tuple[DataFrame, str, str]]:
+    """Each relationship's ``src`` and ``dst`` ids and their labels, a relay's end coming first."""
+    for link in graph.ontology.relationships:
+        turned = link.dst.label == relay
+        near, far = link.ends(turned)
+        edges = graph.edges(link.name).toDF(*(("dst", "src") if turned else ("src", "dst")))
+        if near.label == relay and graph.ontology.may_dangle(link, near):
+            edges = matching(edges, graph.vertex_ids(relay, "src"), "src")
+        yield edges, near.label, far.label
+
+
 def _folded_edges(graph: Graph, vertices: DataFrame, relay: str) -> tuple[DataFrame, DataFrame]:
     """Pairs of vertex numbers: those joined by an edge, and those joined through a relay."""
 
-    def numbered(rows: DataFrame, column: str, label: str, known: DataFrame) -> DataFrame:
+    def numbered(edges: DataFrame, end: str, label: str, known: DataFrame = vertices) -> DataFrame:
         numbers = known.filter(F.col("label") == graph.label_code(label)).select("id", "number")
-        joined = join(rows, numbers.toDF(column, "number"), column)
-        return joined.withColumn(column, F.col("number")).select(*rows.columns)
-
-    # Each relationship's edges with the labels of their ends, turned so that a relay comes first.
-    edge_sets = []
-    for link in graph.ontology.relationships:
-        turned = link.dst.label == relay
-        edges = graph.edges(link.name).toDF(*(("dst", "src") if turned else ("src", "dst")))
-        edge_sets.append((edges, *(end.label for end in link.ends(turned))))
+        joined = join(edges, numbers.toDF(end, "number"), end)
+        return joined.withColumn(end, F.col("number")).select("src", "dst")
 
+    edge_sets = list(_oriented_edges(graph, relay))
     spokes = union_all(
-        numbered(edges, "dst", far, vertices) for edges, near, far in edge_sets if near == relay
+        numbered(edges, "dst", far) for edges, near, far in edge_sets if near == relay
     )
     is_relay = (F.count("*") == 2) & (F.min("dst") < F.max("dst"))
     candidates = materialize(
@@ -135,7 +140,7 @@ def _folded_edges(graph: Graph, vertices: DataFrame, relay: str) -> tuple[DataFr
     # Vertices of the relay label with more or fewer than two edges stay ordinary vertices.
     ordinary = candidates.dropna(subset="id").withColumn("label", graph.label_code(relay))
     direct = union_all(
-        numbered(numbered(edges, "src", near, ordinary if near == relay else vertices), "dst", far, vertices)
+        numbered(numbered(edges, "src", near, ordinary if near == relay else vertices), "dst", far)
         for edges, near, far in edge_sets
     )
     return materialize(direct.distinct()), candidates.filter(F.col("id").isNull())

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.functions.instants import within
-from stocktrace.functions.quantities import is_short, unallocated
+from stocktrace.functions.quantities import is_short, or_zero, unallocated
 from stocktrace.model import OPEN, REPORT_SCHEMA, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.core.compare import table_diff
-from stocktrace.operators.core.joins import join, matching, union_all
+from stocktrace.operators.core.joins import join, look_up, matching, union_all
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.lookups import requests_about
 from stocktrace.operators.shortages import shortages_in
@@ -111,6 +111,16 @@ def supplier_impact(graph: Graph, requests: DataFrame) -> DataFrame:
     )
 
 
+def find_entities(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Each request with how many rows have exactly its label and id, and whether any is ``found``."""
+    key = ["entity_label", "entity_id"]
+    vertices = graph.all_vertices().withColumnRenamed("vertex_id", "entity_id")
+    counts = matching(vertices.select(*key), requests, key).groupBy(*key).count()
+    return look_up(requests, counts, key).select(
+        "request_id", *key, "found", or_zero("count").alias("row_count")
+    )
+
+
 def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
     """Each asked vertex's neighbours, over every relationship and in both directions."""
     found = []

@@ -17,7 +17,7 @@ from stocktrace.functions.quantities import (
     total,
     unallocated,
 )
-from stocktrace.model import REPORTING_WEEK, Period, Tables
+from stocktrace.model import REPLENISHED, REPORTING_WEEK, SCENARIOS, Period, Tables
 from stocktrace.operators.core.joins import flag_matches, join, matching
 from stocktrace.operators.core.ordered import in_order, running_sum
 from stocktrace.operators.orders import due_in, open_lines, open_orders
@@ -92,6 +92,18 @@ def replenish(tables: Tables, receipts: DataFrame) -> dict[str, DataFrame]:
     return {**tables, **{name: rows.drop("received_qty") for name, rows in changed.items()}}
 
 
+def lines_by_scenario(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each line twice, once per ``scenario``, with the allocation that it has there."""
+    allocated = F.col("allocated_qty")
+    gained = F.when(F.col("scenario") == REPLENISHED, F.col("received_qty")).otherwise(0)
+    return (
+        with_received_qty(lines, receipts)
+        .withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
+        .withColumn("allocated_qty", allocated + gained)
+        .drop("received_qty", "shortage_qty")
+    )
+
+
 def audit_receipts(receipts: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each receipt a ``verdict`` before it is applied; the first that holds is taken.
 

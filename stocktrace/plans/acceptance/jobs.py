@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrace.model import RUN_KEY
-from stocktrace.operators.acceptance import responses, review, rubric, selection, truth
+from stocktrace.operators.acceptance import expectations, responses, review, rubric, selection, truth
 from stocktrace.operators.acceptance.run_log import RunLog
 from stocktrace.session import concurrently
 from stocktrace.sources import evidence
@@ -56,12 +56,12 @@ def acceptance_golden_check(
     suites = _suites(spark, data_dir, suite_dir)
     checked, _ = concurrently(
         spark,
-        lambda: truth.golden_check(suites, data, data["receipts"]),
+        lambda: expectations.golden_check(suites, data, data["receipts"]),
         lambda: _report_problems(suites, output),
     )
     if strict:
         checked = materialize(checked)
-        truth.require_passed(checked)
+        expectations.require_passed(checked)
     return checked
 
 
@@ -113,6 +113,14 @@ def acceptance_case_answers(spark: SparkSession, data_dir: str, suite_dir: str |
     return truth.case_answers(_suites(spark, data_dir, suite_dir), DataFolder(spark, data_dir))
 
 
+def acceptance_expectation_check(
+    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+) -> DataFrame:
+    """Check what the suites' supplier and shortage cases expect in each scenario against the data."""
+    data = DataFolder(spark, data_dir)
+    return expectations.check_cases(_suites(spark, data_dir, suite_dir), data, data["receipts"])
+
+
 def answer_id_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ids that logged answers cite, to catch invented or substituted ones."""
     data = DataFolder(spark, data_dir)

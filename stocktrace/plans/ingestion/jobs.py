@@ -12,7 +12,7 @@ from stocktrace.operators.changes import MergeTarget, order_history
 from stocktrace.operators.core.joins import union_all
 from stocktrace.session import concurrently
 from stocktrace.sources import records
-from stocktrace.sources.catalog import Target
+from stocktrace.sources.catalog import CREATE, Target
 from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.scratch import materialize, new_folder
 
@@ -20,20 +20,20 @@ QUARANTINE = "quarantined_records"
 INGESTED_SCHEMAS = {**BUSINESS_SCHEMAS, QUARANTINE: records.REJECTED_SCHEMA}
 
 
-def ingest_source_records(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+def ingest_source_records(spark: SparkSession, data_dir: str, mode: str = CREATE, target: Target | None = None) -> DataFrame:
     """Store raw JSON records as rows of the five tables, and quarantine those that do not fit.
 
     Returns each record's outcome.
     """
     target = target or Target.fresh(spark)
     store = target.store(spark, INGESTED_SCHEMAS)
-    store.check_intent(target.mode, target.confirm)
+    store.check_intent(mode, target.confirm)
     raw = DataFolder(spark, data_dir)["source_records"]
     judged = concurrently(spark, *(partial(_judge_once, raw, table) for table in BUSINESS_SCHEMAS))
     tables = dict(zip(BUSINESS_SCHEMAS, map(records.accepted_rows, judged)))
     judged.append(records.misaddressed_records(raw))
     tables[QUARANTINE] = union_all(map(records.rejected_records, judged))
-    store.load(tables, mode=target.mode, confirm=target.confirm)
+    store.load(tables, mode=mode, confirm=target.confirm)
     return union_all(map(records.summarize_records, judged))
 
 

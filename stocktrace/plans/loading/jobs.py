@@ -27,6 +27,7 @@ def seed_load_verify(
     data_dir: str | None = None,
     sizes: Sizes | None = None,
     scenario: str = INITIAL,
+    mode: str = CREATE,
     target: Target | None = None,
 ) -> DataFrame:
     """Generate a dataset, validate and store it, ask the shortage question and check the answer.
@@ -36,11 +37,11 @@ def seed_load_verify(
     """
     target = target or Target.fresh(spark)
     store = target.store(spark)
-    store.check_intent(target.mode, target.confirm)
+    store.check_intent(mode, target.confirm)
     sizes = sizes or (_sizes_of(DataFolder(spark, data_dir)) if data_dir else Sizes())
     tables = generate_tables(spark, sizes, scenario)
     require_valid(tables)
-    store.load(tables, mode=target.mode, confirm=target.confirm)
+    store.load(tables, mode=mode, confirm=target.confirm)
     answer = _ask(store, SHORTAGE_QUESTION, REPORTING_WEEK)
     require_same_rows(expected_shortages(spark, sizes, scenario), answer, "The shortage report")
     return answer
@@ -133,6 +134,11 @@ def replenish_and_report(
     return shortage_report(store.tables(), period)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the five delivered tables, to catch an empty one before it is loaded."""
+    return table_counts(DataFolder(spark, data_dir).business_tables())
+
+
 def _loaded_store(spark: SparkSession, data_dir: str, target: Target) -> TableStore:
     store = target.store(spark)
     if not store.existing():

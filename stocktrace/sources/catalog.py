@@ -194,11 +194,10 @@ class TableStore:
 
 @dataclass(frozen=True)
 class Target:
-    """Where a job is to store its tables, how, and the confirmation that it may."""
+    """Where a job is to store its tables, and the confirmation that it may."""
 
     namespace: str
     confirm: str | None = None
-    mode: str = CREATE
     location: str | None = None
 
     @classmethod

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stocktrace.model import SCHEMAS
+from stocktrace.sources import filesystem
 
 
 def at(text: str) -> datetime:
@@ -37,6 +39,18 @@ def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def frames(spark: SparkSession, tables: Mapping[str, list[tuple]]) -> dict[str, DataFrame]:
+    """The rows of declared tables as DataFrames."""
+    return {name: frame(spark, name, table_rows) for name, table_rows in tables.items()}
+
+
+def with_row(tables: Mapping[str, list[tuple]], name: str, **values) -> dict[str, list[tuple]]:
+    """The tables with other values in the first row of one of them."""
+    first, *rest = tables[name]
+    changed = {**dict(zip(SCHEMAS[name].names, first)), **values}
+    return {**tables, name: [tuple(changed.values()), *rest]}
+
+
 def write_tables(folder: Path, tables: Mapping[str, list[tuple]], part: str = "part-0") -> str:
     """Add one file to the directory of each table, and return the folder."""
     for name, table_rows in tables.items():
@@ -97,7 +111,25 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_commit(path_part: str, is_committed: bool = False) -> Iterator[None]:
+    """Interrupt a job just before, or just after, it commits to a journal with such a path."""
+    touch = filesystem.touch
+
+    def interrupted(spark: SparkSession, path: str) -> None:
+        if path_part not in path or is_committed:
+            touch(spark, path)
+        if path_part in path:
+            raise InterruptedError(path)
+
+    with patch.object(filesystem, "touch", interrupted):
+        yield
 
 
 def executed_plan(result: DataFrame) -> str:
