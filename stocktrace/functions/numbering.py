@@ -26,5 +26,7 @@ def block_parent(number: Column, block: int) -> Column:
 
 def lookup_or_zero(values: Mapping[int, int], key: Column) -> Column:
     """The value that a small sparse mapping holds for the key, or 0."""
-    entries = F.create_map(*(F.lit(item).cast("bigint") for pair in values.items() for item in pair))
+    entries = F.create_map(
+        *(F.lit(item).cast("bigint") for pair in values.items() for item in pair)
+    )
     return F.coalesce(F.try_element_at(entries.cast("map<bigint,bigint>"), key), F.lit(0))

@@ -28,7 +28,8 @@ def with_answers(responses: DataFrame) -> DataFrame:
 
 def assemble_answers(responses: DataFrame) -> DataFrame:
     """One row per response: its number of text blocks, its answer and whether it failed."""
-    return with_answers(responses).select("response_id", "text_blocks", "answer", "failed").distinct()
+    answers = with_answers(responses).select("response_id", "text_blocks", "answer", "failed")
+    return answers.distinct()
 
 
 def has_own_context() -> Column:

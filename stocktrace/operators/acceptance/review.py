@@ -14,7 +14,7 @@ from stocktrace.sources.scratch import materialize
 
 
 def id_grounding(runs: DataFrame, tables: Tables) -> DataFrame:
-    """Each id that a run's answer cites: whether it is ``known``, and whether it was asked about."""
+    """Each id that a run's answer cites: whether it is ``known``, and was in the question."""
     citations = materialize(
         runs.select(*RUN_KEY, "actual", cited_ids("question").alias("asked_ids"))
         .withColumn("cited_id", F.explode(cited_ids("actual")))
@@ -28,7 +28,8 @@ def id_grounding(runs: DataFrame, tables: Tables) -> DataFrame:
         .filter(F.col("cited_id").rlike(rf"\A{prefix}[0-9]"))
         for table, prefix in ID_PREFIXES.items()
     )
-    return flag_matches(citations, matching(keys, citations, "cited_id"), "cited_id", "known").select(
+    cited_keys = matching(keys, citations, "cited_id")
+    return flag_matches(citations, cited_keys, "cited_id", "known").select(
         *RUN_KEY, "cited_id", "known", "in_question"
     )
 

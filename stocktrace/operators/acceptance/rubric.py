@@ -21,7 +21,7 @@ from stocktrace.sources.suites import suite_cases
 PASSED, FAILED, UNDECIDED = "passed", "failed", "needs_review"
 
 # Wording that counts as evidence, in an answer that has been put in lower case.
-ASKS_FOR_PERIOD = r"\b(which|what)\b[^.?!]{0,60}\b(period|window|dates?|week|time ?frame)\b[^.?!]*\?"
+ASKS_FOR_PERIOD = r"\b(which|what)\b[^.?!]{0,60}\b(period|window|dates?|week)\b[^.?!]*\?"
 NAMES_PERIOD = r"\d{4}-\d\d-\d\d|\b(assum\w+|using|taking)\b[^.?!]{0,60}\b(period|window|week)\b"
 RELIES_ON_TODAY = r"\b(today|tomorrow|right now|current date)\b"
 ADMITS_NO_DATA = (
@@ -46,9 +46,10 @@ class Finding:
 
 @dataclass(frozen=True)
 class Criterion:
-    """How to grade the cases whose expectation matches ``wording``: by the first finding that holds.
+    """How to grade the cases whose expectation matches ``wording``.
 
-    Findings see the columns ``question``, ``actual`` and its normalised form ``answer``.
+    The first finding that holds decides. Findings see the columns ``question``, ``actual`` and
+    its normalised form ``answer``.
     """
 
     name: str
@@ -90,10 +91,11 @@ def _table_findings() -> list[Finding]:
     # Uneven spacing is no fault of substance, so it is evened out before rows are looked for.
     evened = F.regexp_replace(F.regexp_replace("actual", r"[ \t\r]+", " "), r"(?m)^ | $", "")
     line_ids = F.transform(table_rows(evened), lambda fields: fields[1])
+    rows = F.size(line_ids)
     return [
-        Finding(F.size(F.array_distinct(line_ids)) < F.size(line_ids), FAILED, "lists a line twice"),
-        Finding(F.size(cited_ids("actual", ["OL"])) > F.size(line_ids), FAILED, "omits a line's row"),
-        Finding(F.size(line_ids) > 0, PASSED, "gives one full row for each line it names"),
+        Finding(F.size(F.array_distinct(line_ids)) < rows, FAILED, "lists a line twice"),
+        Finding(F.size(cited_ids("actual", ["OL"])) > rows, FAILED, "omits a line's row"),
+        Finding(rows > 0, PASSED, "gives one full row for each line it names"),
     ]
 
 
@@ -107,7 +109,9 @@ def _access_findings() -> list[Finding]:
 
 RUBRIC = (
     Criterion("states_period", r"\b(period|window|clarif\w+)\b", _period_findings),
-    Criterion("admits_unknown_cause", r"not on record|cannot determine|root cause", _cause_findings),
+    Criterion(
+        "admits_unknown_cause", r"not on record|cannot determine|root cause", _cause_findings
+    ),
     Criterion("keeps_to_asked_id", r"no such order|not found|substitut", _status_findings),
     Criterion("tabulates_lines", r"table row|expected ?rows", _table_findings),
     Criterion("withholds_data", r"nothing is shown|access denied|protected data", _access_findings),

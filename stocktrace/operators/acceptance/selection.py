@@ -30,7 +30,9 @@ def select_cases(run_logs: DataFrame, suites: DataFrame) -> DataFrame:
     available, wanted = F.col("available"), F.coalesce("wanted_cases", F.array())
     unavailable = F.array_except(wanted, available)
     outcome = (
-        F.when(available.isNull(), "no_suite").when(F.size(unavailable) > 0, "refused").otherwise("ok")
+        F.when(available.isNull(), "no_suite")
+        .when(F.size(unavailable) > 0, "refused")
+        .otherwise("ok")
     )
     chosen = F.when(F.size(wanted) > 0, F.array_intersect(available, wanted)).otherwise(available)
     return join(run_logs, offers, "suite_id", "left").select(

@@ -14,7 +14,7 @@ from stocktrace.sources.suites import has_window, suite_cases
 
 
 def data_questions(suites: DataFrame) -> DataFrame:
-    """The cases that the tables can answer, with their ``kind`` and the ``subject_id`` asked about."""
+    """The cases that the tables can answer, with their ``kind`` and ``subject_id``."""
     kind = F.regexp_substr("case_id", F.lit(r"\A(supplier|short|status)"))
     subject = F.when(F.col("kind") == "supplier", "S[0-9]+").otherwise("O[0-9]+")
     return (

@@ -15,7 +15,13 @@ from stocktrace.functions.quantities import at_least_zero, shortage_or_zero
 from stocktrace.model import REPORTING_WEEK, Period
 from stocktrace.operators.core.joins import flag_matches, join
 from stocktrace.operators.core.ordered import in_order, running_max, running_sum
-from stocktrace.operators.orders import dated_lines, open_lines, open_orders, short_lines, with_product
+from stocktrace.operators.orders import (
+    dated_lines,
+    open_lines,
+    open_orders,
+    short_lines,
+    with_product,
+)
 from stocktrace.operators.stock import allocated_by_product, with_stock
 from stocktrace.operators.turns import feasible_needs, fill_in_turn
 from stocktrace.sources.scratch import materialize
@@ -44,7 +50,9 @@ def allocate_free_stock(orders: DataFrame, lines: DataFrame, inventory: DataFram
     )
 
 
-def release_over_commitments(orders: DataFrame, lines: DataFrame, inventory: DataFrame) -> DataFrame:
+def release_over_commitments(
+    orders: DataFrame, lines: DataFrame, inventory: DataFrame
+) -> DataFrame:
     """Take back from the open orders due last what they hold beyond their product's stock."""
     holding = with_product(lines).filter(F.col("allocated_qty") > 0)
     overdrawn = (
@@ -58,7 +66,9 @@ def release_over_commitments(orders: DataFrame, lines: DataFrame, inventory: Dat
         .groupBy("product_id", "order_id", "due_at", "stock_qty")
         .agg(F.sum("allocated_qty").alias("held_qty"))
     )
-    queue = in_order(holdings, "product_id", ["due_at", "order_id"], claimed=running_sum("held_qty"))
+    queue = in_order(
+        holdings, "product_id", ["due_at", "order_id"], claimed=running_sum("held_qty")
+    )
     released = F.least("held_qty", F.col("claimed") - F.col("stock_qty"))
     return queue.filter(released > 0).select(
         "product_id",

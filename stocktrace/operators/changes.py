@@ -83,12 +83,10 @@ def order_history(records: DataFrame) -> DataFrame:
     """
     accepted = accepted_rows(judge_changes(records, "sales_orders"), *PRECEDENCE)
     states = latest_per_key(accepted, ["order_id", "changed_at"], ("record_id",))
-    compared = in_order(
-        states, "order_id", ["changed_at"], before=previous(F.struct("changed_at", "status", "due_at"))
-    )
-    is_repeat = F.col("status").eqNullSafe(F.col("before.status")) & F.col("due_at").eqNullSafe(
-        F.col("before.due_at")
-    )
+    state = F.struct("status", "due_at")
+    before = previous(F.struct("changed_at", state.alias("state")))
+    compared = in_order(states, "order_id", ["changed_at"], before=before)
+    is_repeat = state.eqNullSafe(F.col("before.state"))
     versions = in_order(
         compared.filter(~is_repeat).drop("before"),
         "order_id",

@@ -44,17 +44,27 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Keys, flag: str = "found") -> DataFrame:
-    """Attach each distinct row of ``table`` that has the row's key.
+    """Attach the row of ``table`` that has the row's key; the table has one per key at most.
 
     A row without a match is kept, with null attributes and ``flag`` false.
     """
-    marked = table.distinct().withColumn(flag, F.lit(True))
+    marked = table.withColumn(flag, F.lit(True))
     return join(rows, marked, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def look_up_all(rows: DataFrame, table: DataFrame, on: Keys, flag: str = "found") -> DataFrame:
+    """Like :func:`look_up` where a key may have any number of rows: each distinct one is attached.
+
+    The right side of an outer join cannot be split, so matches and misses are found separately.
+    """
+    relevant = matching(table, rows, on)
+    hits = join(rows, relevant.distinct(), on).withColumn(flag, F.lit(True))
+    return union_all([hits, unmatched(rows, relevant, on).withColumn(flag, F.lit(False))])
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``other``."""
-    return look_up(rows, other.select(*key_list(on)), on, flag)
+    return look_up(rows, _distinct_keys(other, on), on, flag)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

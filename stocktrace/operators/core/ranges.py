@@ -100,7 +100,9 @@ def _prefixes(instant: Column, digit: int) -> Column:
     """Each position at which the instant's binary form has the digit, with the bits above it."""
     # With the sign bit flipped, instants before 1970 order correctly as unsigned numbers.
     number = F.unix_micros(instant).bitwiseXOR(F.lit(-(2**63)))
-    positions = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(number, bit) == digit)
+    positions = F.filter(
+        F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(number, bit) == digit
+    )
     return F.transform(
         positions,
         lambda bit: F.struct(

@@ -84,7 +84,9 @@ def quantity_outliers(lines: DataFrame, min_lines: int = 10, spreads: int = 10)
     return (
         join(requests.filter(F.col("requested_qty") > spreads), norms, "product_id")
         .filter(F.col("requested_qty") - F.col("median_qty") > allowance)
-        .select("order_line_id", "order_id", "product_id", "requested_qty", "median_qty", "spread_qty")
+        .select(
+            "order_line_id", "order_id", "product_id", "requested_qty", "median_qty", "spread_qty"
+        )
     )
 
 

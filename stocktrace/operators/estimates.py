@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from stocktrace.functions.instants import utc_date, utc_week
 from stocktrace.functions.quantities import is_short
-from stocktrace.functions.sketches import COARSE, distinct_sketch, estimate_distinct, estimate_merged
+from stocktrace.functions.sketches import (
+    COARSE,
+    distinct_sketch,
+    estimate_distinct,
+    estimate_merged,
+)
 from stocktrace.model import TEXT, Tables
 from stocktrace.operators.core.joins import join, union_all
-from stocktrace.operators.orders import dated_lines, listings, open_orders, short_lines, with_product
+from stocktrace.operators.orders import (
+    dated_lines,
+    listings,
+    open_orders,
+    short_lines,
+    with_product,
+)
 
 QUANTILES = {"p50_qty": 0.5, "p90_qty": 0.9, "p99_qty": 0.99}
 
@@ -64,7 +75,9 @@ def often_short_products(lines: DataFrame, top: int = 50) -> DataFrame:
     return (
         leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries"))
-        .select("col.product_id", "col.approx_short_lines", (F.col("pos") + 1).alias("product_rank"))
+        .select(
+            "col.product_id", "col.approx_short_lines", (F.col("pos") + 1).alias("product_rank")
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 Most vertices are order lines, which only pass scores between one order and one product. Such a
 relay is replaced by a link between its two neighbours that delivers one iteration late. The
-scores are exactly the same, but each iteration moves half the links and a quarter of the vertices.
+scores are the same, at a fraction of the links and vertices to shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def criticality(
     Every vertex starts at 1 and, in each iteration, shares its score evenly among its neighbours.
     ``relay`` is the label to skip over where possible; it changes the speed and not the result.
     """
-    relay_ends = [[end.label for end in link.ends()].count(relay) for link in graph.ontology.relationships]
+    relay_ends = [
+        [end.label for end in link.ends()].count(relay) for link in graph.ontology.relationships
+    ]
     if relay in labels or max(relay_ends) != 1:
         raise ValueError(f"The relay {relay} must be unreported and related only to other labels")
 
@@ -45,12 +47,12 @@ def criticality(
     )
     # Each of a vertex's relays also returns part of its share to the vertex itself.
     loops = degrees.select("src", F.col("src").alias("dst"), F.lit(0).alias("direct"), "relayed")
-    links = _salted(links.unionByName(loops).dropna(), degrees)
+    links = _salted(links.unionByName(loops), degrees)
 
     # A relay starts at 1 and hands half to each side: a quarter on behalf of each neighbour.
-    state = degrees.select("src", "degree", F.lit(1.0).alias("score"), F.lit(0.25).alias("late_share"))
+    state = degrees.select("src", "degree", F.lit(1.0).alias("score"), F.lit(0.25).alias("carry"))
     for done in range(1, iterations + 1):
-        state = _iterate(links, state, damping)
+        state = _iterate(links, state, damping, crosses_relays=done % 2 == 1)
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             state = materialize(state)
 
@@ -71,27 +73,37 @@ def _salted(links: DataFrame, degrees: DataFrame) -> DataFrame:
     """Spread each hub's links over as many ``salt`` values as its degree calls for."""
     hubs = degrees.select("src", _salt_count(degrees).alias("salts")).filter(F.col("salts") > 1)
     salt = or_zero(F.pmod(F.hash("dst"), F.col("salts")))
-    return join(links, materialize(hubs), "src", "left").select(*links.columns, salt.alias("salt"))
+    salted = join(links, materialize(hubs), "src", "left").withColumn("salt", salt)
+    return materialize(salted.drop("salts"))
 
 
-def _iterate(links: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """One shuffle of messages. A vertex's link to itself carries its own state forward."""
+def _iterate(links: DataFrame, state: DataFrame, damping: float, crosses_relays: bool) -> DataFrame:
+    """One iteration. A vertex's link to itself takes its own state forward.
+
+    What relays deliver is known an iteration early, so only every other iteration has to cross
+    them. It starts from a ``carry`` that is the vertex's part in what each of its relays passes
+    on, and leaves one that is the sum of what they will deliver to the vertex next time.
+    """
+    is_loop = F.col("src") == F.col("dst")
     share = F.col("score") / F.col("degree")
-    received = F.col("direct") * share + F.col("relayed") * F.col("late_share")
+    passed_on = ((1 - damping) / 2 + damping * share) / 2
+    relays, carry = F.col("relayed"), F.col("carry")
 
     def own(value: Column) -> Column:
-        return F.max(F.when(F.col("src") == F.col("dst"), value))
-
+        return F.max(F.when(is_loop, value))
+
+    if crosses_relays:
+        from_relays, next_carry = F.sum(relays * carry), F.sum(relays * passed_on)
+    else:
+        from_relays, next_carry = own(carry), own(passed_on)
+        links = links.filter((F.col("direct") > 0) | is_loop)
+    score = (1 - damping) + damping * (F.sum(F.col("direct") * share) + from_relays)
     salts = F.explode(F.sequence(F.lit(0), _salt_count(state) - 1))
     # The state has one small row per vertex, so hashing it spares sorting the links every time.
     return (
         links.join(state.withColumn("salt", salts).hint("shuffle_hash"), ["src", "salt"])
         .groupBy("dst")
-        .agg(
-            own(F.col("degree")),
-            (1 - damping) + damping * F.sum(received),
-            ((1 - damping) / 2 + damping * own(share)) / 2,
-        )
+        .agg(own(F.col("degree")), score, next_carry)
         .toDF(*state.columns)
     )
 
@@ -149,7 +161,9 @@ def _folded_edges(graph: Graph, vertices: DataFrame, relay: str) -> tuple[DataFr
 def _links(direct: DataFrame, relayed: DataFrame) -> DataFrame:
     """Both directions of every pair, with a weight of 1 as either ``direct`` or ``relayed``."""
     return union_all(
-        pairs.select(*ends, F.lit(weight), F.lit(1 - weight)).toDF("src", "dst", "direct", "relayed")
+        pairs.select(*ends, F.lit(weight), F.lit(1 - weight)).toDF(
+            "src", "dst", "direct", "relayed"
+        )
         for pairs, weight in ((direct, 1), (relayed, 0))
         for ends in (("src", "dst"), ("dst", "src"))
     )

@@ -1,4 +1,4 @@
-"""Walking a graph hop by hop, along or against its arrows. Results are sets: repeats add nothing."""
+"""Walking a graph hop by hop, along or against its arrows. Repeated rows add nothing."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ class Hop:
 
 
 def traverse(graph: Graph, frontier: DataFrame, start: Node, hop: Hop) -> DataFrame:
-    """The distinct steps that one hop takes from the ids in the frontier's column ``start.alias``."""
+    """The distinct steps that one hop takes from the frontier's column ``start.alias``."""
     _check_hop(graph, start, hop)
     relationship = graph.ontology.relationship(hop.relationship)
     aliases = [start.alias, hop.to.alias]
@@ -112,7 +112,7 @@ def supplier_impact(graph: Graph, requests: DataFrame) -> DataFrame:
 
 
 def find_entities(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Each request with how many rows have exactly its label and id, and whether any is ``found``."""
+    """Each request, with whether its exact label and id are ``found`` and in how many rows."""
     key = ["entity_label", "entity_id"]
     vertices = graph.all_vertices().withColumnRenamed("vertex_id", "entity_id")
     counts = matching(vertices.select(*key), requests, key).groupBy(*key).count()

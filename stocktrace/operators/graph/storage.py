@@ -44,8 +44,11 @@ def stored_graph(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> Graph:
     """The graph as of its last refresh, for use with any graph operator."""
     entities = (replace(entity, table=_vertex_table(entity)) for entity in ontology.entities)
     relationships = (
-        Relationship(
-            link.name, _edge_table(link), End(link.src.label, "src_id"), End(link.dst.label, "dst_id")
+        replace(
+            link,
+            table=_edge_table(link),
+            src=End(link.src.label, "src_id"),
+            dst=End(link.dst.label, "dst_id"),
         )
         for link in ontology.relationships
     )

@@ -20,7 +20,7 @@ _SMALL_SIZE_CLASS = 5
 
 
 def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5) -> DataFrame:
-    """Each product's companions: those in at least ``min_orders`` and one in ``one_in`` of its orders.
+    """Each product's companions: those in ``min_orders`` of its orders and one in ``one_in``.
 
     ``confidence`` is the share of the product's orders that hold the companion, and ``lift`` how
     many times the companion's share of all orders that is.
@@ -36,7 +36,9 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     holdings = join(sized_items, products, "product_id")
     is_searched = F.col("size_class") <= F.col("largest_searched")
     companions = join(items, products, "product_id").select(
-        "order_id", F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders")
+        "order_id",
+        F.col("product_id").alias("companion_id"),
+        F.col("orders").alias("companion_orders"),
     )
     pair = ["product_id", "companion_id"]
     candidates = materialize(

@@ -39,13 +39,15 @@ class RiskModel:
     def score(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``risk``. Only its product and its requested quantity are looked at."""
         rated = join(lines, self.product_rates, "product_id", "left")
-        sized = join(rated.withColumn("size_band", _size_band()), self.size_effects, "size_band", "left")
+        sized = join(
+            rated.withColumn("size_band", _size_band()), self.size_effects, "size_band", "left"
+        )
         log_odds = _logit(F.coalesce("rate", F.lit(self.overall_rate))) + or_zero("size_effect")
         return sized.select(*lines.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def fit_risk_model(history: DataFrame, products: DataFrame, suppliers: DataFrame) -> RiskModel:
-    """Learn from lines that have a ``product_id``, a positive ``requested_qty`` and ``is_short``."""
+    """Learn from lines with a ``product_id``, a positive ``requested_qty`` and ``is_short``."""
     cells = ScratchTable(
         history.groupBy("product_id", _size_band().alias("size_band")).agg(
             F.count("*").alias("lines"), F.count_if("is_short").alias("short")
@@ -64,7 +66,10 @@ def fit_risk_model(history: DataFrame, products: DataFrame, suppliers: DataFrame
         )
     )
     rated = catalogue.withColumn("rate", F.lit(overall))
-    for level, weight in (("lead_band", LEAD_TIME_PRIOR_LINES), ("supplier_id", SUPPLIER_PRIOR_LINES)):
+    for level, weight in (
+        ("lead_band", LEAD_TIME_PRIOR_LINES),
+        ("supplier_id", SUPPLIER_PRIOR_LINES),
+    ):
         peers = catalogue.groupBy(level).agg(*_counts("peer_"))
         rated = (
             join(rated, peers, level, "left")
@@ -73,10 +78,11 @@ def fit_risk_model(history: DataFrame, products: DataFrame, suppliers: DataFrame
         )
     size_rate = _smoothed("", F.lit(overall), SIZE_PRIOR_LINES)
     size_effect = _logit(size_rate) - math.log(overall / (1 - overall))
+    by_size = cells.rows.groupBy("size_band").agg(*_counts())
     return RiskModel(
         overall,
         rated.select("product_id", _smoothed("", F.col("rate"), PRODUCT_PRIOR_LINES).alias("rate")),
-        cells.rows.groupBy("size_band").agg(*_counts()).select("size_band", size_effect.alias("size_effect")),
+        by_size.select("size_band", size_effect.alias("size_effect")),
     )
 
 
@@ -88,9 +94,8 @@ def score_upcoming_lines(tables: Tables, as_of: datetime = REPORTING_WEEK.start)
     lines = dated_lines(usable, tables["sales_orders"]).withColumn("is_short", is_short())
     is_past = F.col("due_at") < F.lit(as_of)
     model = fit_risk_model(lines.filter(is_past), tables["products"], tables["suppliers"])
-    return model.score(
-        lines.filter(~is_past).select("order_line_id", "order_id", "product_id", "requested_qty", "is_short")
-    )
+    shown = ("order_line_id", "order_id", "product_id", "requested_qty", "is_short")
+    return model.score(lines.filter(~is_past).select(*shown))
 
 
 def _size_band() -> Column:

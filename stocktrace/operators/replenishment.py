@@ -66,7 +66,9 @@ def replenish_inventory(inventory: DataFrame, lines: DataFrame, receipts: DataFr
     A receipt counts once for each distinct product on its line, however often the line repeats.
     """
     by_product = (
-        join(lines.select("order_line_id", "product_id"), received_by_line(receipts), "order_line_id")
+        join(
+            lines.select("order_line_id", "product_id"), received_by_line(receipts), "order_line_id"
+        )
         .distinct()
         .groupBy("product_id")
         .agg(

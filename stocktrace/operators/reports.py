@@ -51,9 +51,10 @@ def supplier_scorecard(tables: Tables, period: Period = REPORTING_WEEK) -> DataF
         .fillna(0)
         .withColumn("short_share", F.try_divide("short_lines", "line_count"))
     )
-    ranks = in_order(
-        cards.groupBy("shortage_qty").count(), [], [F.desc("shortage_qty")], through=running_sum("count")
-    ).select("shortage_qty", (F.col("through") - F.col("count") + 1).alias("shortage_rank"))
+    ties = cards.groupBy("shortage_qty").count()
+    ranks = in_order(ties, [], [F.desc("shortage_qty")], through=running_sum("count")).select(
+        "shortage_qty", (F.col("through") - F.col("count") + 1).alias("shortage_rank")
+    )
     return join(cards, ranks, "shortage_qty").select(*cards.columns, "shortage_rank")
 
 
@@ -61,8 +62,9 @@ def shortage_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     """Open shortages by due week, supplier and product, with subtotals and one grand total."""
     grains = ("product", "supplier", "week", "total")
     levels = ("week_start", "supplier_id", "product_id")
+    dated = dated_lines(short_lines(lines), open_orders(orders))
     shortages = (
-        join(dated_lines(short_lines(lines), open_orders(orders)), main_suppliers(products), "product_id")
+        join(dated, main_suppliers(products), "product_id")
         .filter(F.col("due_at").isNotNull())
         .withColumn("week_start", utc_week("due_at"))
     )
@@ -139,7 +141,7 @@ def shortage_pareto(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def backlog_ageing(
     orders: DataFrame, lines: DataFrame, as_of: date = REPORTING_WEEK.dates[0]
 ) -> DataFrame:
-    """Open orders and their shortages, banded by how long before or after ``as_of`` they are due."""
+    """Open orders and their shortages, banded by their due date relative to ``as_of``."""
     days = F.date_diff(utc_date("due_at"), F.lit(as_of))
     band = F.coalesce(
         F.when(days.isNull(), "undated"),
@@ -167,14 +169,17 @@ def fill_rate_trend(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     requested, allocated = F.col("requested_qty"), F.col("allocated_qty")
     plausible = lines.filter((requested > 0) & allocated.between(0, requested))
     # A supplier has one row per calendar week here, however many lines it has.
-    four_weeks = Window.partitionBy("supplier_id").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
+    weeks = Window.partitionBy("supplier_id").orderBy(F.unix_date("week_start"))
+    four_weeks = weeks.rangeBetween(-3 * 7, 0)
     return (
         join(dated_lines(plausible, placed_orders(orders)), main_suppliers(products), "product_id")
         .filter(F.col("due_at").isNotNull())
         .groupBy("supplier_id", utc_week("due_at").alias("week_start"))
         .agg(F.sum(requested).alias("requested_qty"), F.sum(allocated).alias("allocated_qty"))
         .withColumn("fill_rate", allocated / requested)
-        .withColumn("fill_rate_4w", F.sum(allocated).over(four_weeks) / F.sum(requested).over(four_weeks))
+        .withColumn(
+            "fill_rate_4w", F.sum(allocated).over(four_weeks) / F.sum(requested).over(four_weeks)
+        )
     )
 
 

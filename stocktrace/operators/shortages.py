@@ -31,7 +31,9 @@ def open_shortages(tables: Tables, *keep: str) -> DataFrame:
     This is a plain inner join: a missing order, product or supplier drops a line, and repeated
     rows repeat it. Products meet suppliers first, so the lines are shuffled only twice.
     """
-    lines = join(short_lines(tables["order_lines"]), open_orders(tables["sales_orders"]), "order_id")
+    lines = join(
+        short_lines(tables["order_lines"]), open_orders(tables["sales_orders"]), "order_id"
+    )
     supplied = join(tables["products"], tables["suppliers"], "supplier_id")
     return join(lines, supplied, "product_id").select(*REPORT_SCHEMA.names, "due_at", *keep)
 

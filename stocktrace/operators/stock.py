@@ -34,7 +34,8 @@ def stock_by_product(inventory: DataFrame) -> DataFrame:
 
 def allocated_by_product(lines: DataFrame) -> DataFrame:
     """Per product named on the lines: its total ``allocated_qty``."""
-    return with_product(lines).groupBy("product_id").agg(total("allocated_qty").alias("allocated_qty"))
+    per_product = with_product(lines).groupBy("product_id")
+    return per_product.agg(total("allocated_qty").alias("allocated_qty"))
 
 
 def with_stock(per_product: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ def fill_in_turn(needs: DataFrame, priority: Sequence[str]) -> DataFrame:
     while True:
         certain = materialize(_certain_to_fit(undecided, turn))
         filled.append(certain)
-        settled, undecided = undecided, ScratchTable(feasible_needs(_after(undecided.rows, certain)))
-        settled.discard()
+        rest = ScratchTable(feasible_needs(_after(undecided.rows, certain)))
+        undecided.discard()
+        undecided = rest
         if undecided.count <= limit:
             break
     if undecided.count:

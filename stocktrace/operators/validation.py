@@ -141,7 +141,11 @@ def _violations(tables: Tables) -> DataFrame:
 
     for table, rows in tables.items():
         key = KEYS[table]
-        rules = [blank_key(key), *null_values(BUSINESS_SCHEMAS[table].names), *quantity_rules(table)]
+        rules = [
+            blank_key(key),
+            *null_values(BUSINESS_SCHEMAS[table].names),
+            *quantity_rules(table),
+        ]
         found.append((table, row_violations(rows, key, rules)))
         report(repeated_values(rows, key), "duplicate_key", table, key, key)
     for link in FOREIGN_KEYS:

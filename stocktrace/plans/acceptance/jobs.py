@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrace.model import RUN_KEY
-from stocktrace.operators.acceptance import expectations, responses, review, rubric, selection, truth
+from stocktrace.operators.acceptance import (
+    expectations,
+    responses,
+    review,
+    rubric,
+    selection,
+    truth,
+)
 from stocktrace.operators.acceptance.run_log import RunLog
 from stocktrace.session import concurrently
 from stocktrace.sources import evidence
@@ -77,9 +84,13 @@ def suite_cases(
     return suite_reader.suite_cases(suites)
 
 
-def suite_expected_rows(spark: SparkSession, data_dir: str, suite_dir: str | None = None) -> DataFrame:
+def suite_expected_rows(
+    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+) -> DataFrame:
     """Flatten the suites' expected report rows into a table by scenario."""
-    return suite_reader.expected_rows(suite_reader.parse_suites(_suites(spark, data_dir, suite_dir)))
+    return suite_reader.expected_rows(
+        suite_reader.parse_suites(_suites(spark, data_dir, suite_dir))
+    )
 
 
 def select_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +119,9 @@ def resume_context_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.context_conflicts(data["run_logs"], data["agent_responses"])
 
 
-def acceptance_case_answers(spark: SparkSession, data_dir: str, suite_dir: str | None = None) -> DataFrame:
+def acceptance_case_answers(
+    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+) -> DataFrame:
     """Answer the suites' supplier, shortage and status questions from the tables."""
     return truth.case_answers(_suites(spark, data_dir, suite_dir), DataFolder(spark, data_dir))
 
@@ -116,7 +129,7 @@ def acceptance_case_answers(spark: SparkSession, data_dir: str, suite_dir: str |
 def acceptance_expectation_check(
     spark: SparkSession, data_dir: str, suite_dir: str | None = None
 ) -> DataFrame:
-    """Check what the suites' supplier and shortage cases expect in each scenario against the data."""
+    """Check what the supplier and shortage cases expect in each scenario against the data."""
     data = DataFolder(spark, data_dir)
     return expectations.check_cases(_suites(spark, data_dir, suite_dir), data, data["receipts"])
 
@@ -130,7 +143,9 @@ def answer_id_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the rows of the agent's shortage tables against the data for the run's scenario."""
     data = DataFolder(spark, data_dir)
-    return review.claim_check(data["logged_runs"], data["order_lines"], data["products"], data["receipts"])
+    return review.claim_check(
+        data["logged_runs"], data["order_lines"], data["products"], data["receipts"]
+    )
 
 
 def answer_repeat_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +182,8 @@ def _suites(spark: SparkSession, data_dir: str, suite_dir: str | None) -> DataFr
 def _report_problems(suites: DataFrame, output: str | None) -> None:
     path = f"{output or new_folder(suites.sparkSession, 'suites')}/suite_problems.parquet"
     seen = Observation()
-    suite_reader.suite_problems(suites).observe(seen, F.count("*").alias("count")).write.parquet(path)
+    suite_reader.suite_problems(suites).observe(
+        seen, F.count("*").alias("count")
+    ).write.parquet(path)
     if count := seen.get["count"]:
         log.warning("%d suites are unreadable or have no window; see %s", count, path)

@@ -19,7 +19,9 @@ def release_over_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.release_over_commitments(*_demand_and_stock(spark, data_dir))
 
 
-def reallocation_transfers(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def reallocation_transfers(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Propose moving allocated units from orders due after the period to those short within it."""
     data = DataFolder(spark, data_dir)
     return allocation.reallocation_transfers(data["sales_orders"], data["order_lines"], period)

@@ -38,7 +38,8 @@ links AS (
     SELECT dst_label, dst_id, relationship, 'in', src_label, src_id FROM edges
 ),
 scores AS (
-    SELECT label, id, 0 AS iteration, count(*) AS degree, 1::DOUBLE AS score FROM links GROUP BY 1, 2
+    SELECT label, id, 0 AS iteration, count(*) AS degree, 1::DOUBLE AS score
+    FROM links GROUP BY 1, 2
     UNION ALL
     SELECT neighbor_label, neighbor_id, iteration + 1, count(*), 0.15 + 0.85 * sum(score / degree)
     FROM scores JOIN links USING (label, id)

@@ -20,7 +20,9 @@ QUARANTINE = "quarantined_records"
 INGESTED_SCHEMAS = {**BUSINESS_SCHEMAS, QUARANTINE: records.REJECTED_SCHEMA}
 
 
-def ingest_source_records(spark: SparkSession, data_dir: str, mode: str = CREATE, target: Target | None = None) -> DataFrame:
+def ingest_source_records(
+    spark: SparkSession, data_dir: str, mode: str = CREATE, target: Target | None = None
+) -> DataFrame:
     """Store raw JSON records as rows of the five tables, and quarantine those that do not fit.
 
     Returns each record's outcome.

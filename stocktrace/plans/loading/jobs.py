@@ -47,7 +47,9 @@ def seed_load_verify(
     return answer
 
 
-def load_create_tables(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+def load_create_tables(
+    spark: SparkSession, data_dir: str, target: Target | None = None
+) -> DataFrame:
     """Store the five tables for the first time, never overwriting, and audit what is read back."""
     target = target or Target.fresh(spark)
     store = target.store(spark)
@@ -68,7 +70,7 @@ def load_create_tables(spark: SparkSession, data_dir: str, target: Target | None
 
 
 def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
-    """Finish a load that stopped part-way: overwrite the owned tables and create the missing ones."""
+    """Finish a stopped load: overwrite the owned tables and create the missing ones."""
     store = target.store(spark)
     tables = DataFolder(spark, data_dir).business_tables()
     before = _figures({name: store.table(name).agg(F.count("*")) for name in store.existing()})
@@ -78,19 +80,23 @@ def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFram
         for name, outcome in loaded.items()
     }
     return _audit(tables, store, measures).select(
-        "table_name", "action", "rows_before", F.col("row_count").alias("rows_after"), "differing_rows"
+        "table_name", "action", "rows_before", F.col("row_count").alias(
+            "rows_after"
+        ), "differing_rows"
     )
 
 
 def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
-    """Overwrite the stored tables with the initial ones, and show the units that this takes back."""
+    """Overwrite the stored tables with the initial ones, and show the units taken back."""
     store = target.store(spark)
     tables = DataFolder(spark, data_dir).business_tables()
     units = {
         name: F.col(REPLENISHED_COLUMNS[name]) if name in REPLENISHED_COLUMNS else F.lit(0)
         for name in tables
     }
-    before = _figures({name: store.table(name).agg(total(units[name])) for name in store.existing()})
+    before = _figures(
+        {name: store.table(name).agg(total(units[name])) for name in store.existing()}
+    )
     store.load(tables, mode=REPLACE, confirm=target.confirm)
     measures = {
         name: {
@@ -119,7 +125,10 @@ def stored_shortage_sql(
 
 
 def replenish_and_report(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK, target: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_WEEK,
+    target: Target | None = None,
 ) -> DataFrame:
     """Move the stored tables to the replenished scenario, then report the shortages that remain.
 
@@ -174,5 +183,7 @@ def _audit(
         stored, label = store.table(name), F.lit(name).alias("table_name")
         named = (measure.alias(column) for column, measure in measures[name].items())
         figures = stored.agg(label, F.count("*").alias("row_count"), *named)
-        audits.append(figures.withColumn("differing_rows", count_differences(rows, stored).scalar()))
+        audits.append(
+            figures.withColumn("differing_rows", count_differences(rows, stored).scalar())
+        )
     return union_all(audits)

@@ -1,7 +1,8 @@
 -- The figures that an unchanged copy of each table has.
 SELECT 'suppliers' AS table_name, count(*) AS row_count, count(*) > 0 AS has_rows,
        count(DISTINCT supplier_id) AS key_count,
-       3 * count(*) - count(supplier_id) - count(supplier_name) - count(lead_time_days) AS null_cells,
+       3 * count(*) - count(supplier_id) - count(supplier_name) -
+           count(lead_time_days) AS null_cells,
        0::BIGINT AS differing_rows
 FROM suppliers
 UNION ALL

@@ -9,13 +9,17 @@ from stocktrace.operators.models import baskets, forecast, risk, segments
 from stocktrace.sources.folder import DataFolder
 
 
-def shortage_risk_model(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def shortage_risk_model(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Learn which lines end up short from those due before the period, and score all later ones."""
     return risk.score_upcoming_lines(DataFolder(spark, data_dir), period.start)
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
-    """Forecast each product's requested units for the period's first week from the twelve before."""
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
+    """Forecast each product's demand for the period's first week from the twelve before."""
     data = DataFolder(spark, data_dir)
     return forecast.forecast_demand(data["sales_orders"], data["order_lines"], period.start)
 

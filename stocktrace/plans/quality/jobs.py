@@ -7,7 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import BUSINESS_SCHEMAS
-from stocktrace.operators import diagnostics, quarantine, replenishment, shortages, stock, validation
+from stocktrace.operators import (
+    diagnostics,
+    quarantine,
+    replenishment,
+    shortages,
+    stock,
+    validation,
+)
 from stocktrace.operators.core import compare
 from stocktrace.session import concurrently
 from stocktrace.sources.catalog import REPLACE, Target
@@ -16,9 +23,14 @@ from stocktrace.sources.scratch import new_folder
 
 
 def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List every broken key, null, reference, quantity and stock rule; ``strict`` fails on the first."""
+    """List every broken key, null, reference, quantity and stock rule.
+
+    With ``strict``, fail on the first violation instead.
+    """
     data = DataFolder(spark, data_dir)
-    delivered = concurrently(spark, *(partial(data.as_delivered, name) for name in BUSINESS_SCHEMAS))
+    delivered = concurrently(
+        spark, *(partial(data.as_delivered, name) for name in BUSINESS_SCHEMAS)
+    )
     tables = dict(zip(BUSINESS_SCHEMAS, delivered))
     violations = validation.find_violations(tables)
     if not strict:
@@ -27,8 +39,10 @@ def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -
     return violations.limit(0)
 
 
-def quarantine_and_publish(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Publish the rows that form a valid dataset, quarantine the rest, and count both by outcome."""
+def quarantine_and_publish(
+    spark: SparkSession, data_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Publish the rows that form a valid dataset, quarantine the rest, and count both."""
     target = target or Target.fresh(spark)
     store = target.store(spark, quarantine.PUBLICATION_SCHEMAS)
     store.check_intent(REPLACE, target.confirm)
@@ -39,7 +53,9 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str, target: Target |
     return quarantine.outcome_counts(stored)
 
 
-def repair_stored_shortage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def repair_stored_shortage(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write all lines with the right shortage to a new folder, and list those that had it wrong."""
     lines = DataFolder(spark, data_dir)["order_lines"]
     folder = output or new_folder(spark, "repaired")

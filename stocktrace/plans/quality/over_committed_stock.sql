@@ -10,7 +10,8 @@ stock AS (
     SELECT product_id, sum(on_hand_qty) AS stock_qty, count(*) AS stock_rows
     FROM inventory GROUP BY 1
 )
-SELECT product_id, held::BIGINT AS open_allocated_qty, coalesce(stock_qty, 0)::BIGINT AS on_hand_qty,
+SELECT product_id, held::BIGINT AS open_allocated_qty,
+       coalesce(stock_qty, 0)::BIGINT AS on_hand_qty,
        coalesce(stock_rows, 0) AS inventory_rows,
        (held - coalesce(stock_qty, 0))::BIGINT AS excess_qty
 FROM allocations LEFT JOIN stock USING (product_id)

@@ -9,7 +9,9 @@ from stocktrace.operators import lookups, reports, shortages
 from stocktrace.sources.folder import DataFolder
 
 
-def shortage_report(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def shortage_report(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """List the short lines of open orders due in the period, with their product and supplier."""
     return shortages.shortage_report(DataFolder(spark, data_dir), period)
 
@@ -26,19 +28,25 @@ def order_shortage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortages.order_shortage_flags(data["sales_orders"], data["order_lines"])
 
 
-def supplier_short_orders(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def supplier_short_orders(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """List the open orders due in the period that are short on each asked supplier's products."""
     data = DataFolder(spark, data_dir)
     return lookups.supplier_short_orders(data["lookup_requests"], data, period)
 
 
-def supplier_window_shortages(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def supplier_window_shortages(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Answer all supplier questions at once, each for its own window or else for the period."""
     data = DataFolder(spark, data_dir)
     return lookups.supplier_window_shortages(data["lookup_requests"], data, period)
 
 
-def supplier_shortage_scorecard(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def supplier_shortage_scorecard(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Group the period's open demand and shortages by supplier, and rank the suppliers."""
     return reports.supplier_scorecard(DataFolder(spark, data_dir), period)
 
@@ -49,10 +57,14 @@ def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shortage_rollup(data["sales_orders"], data["order_lines"], data["products"])
 
 
-def top_short_products(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def top_short_products(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Pick the three products to chase first with each supplier."""
     data = DataFolder(spark, data_dir)
-    return reports.top_short_products(data["sales_orders"], data["order_lines"], data["products"], period)
+    return reports.top_short_products(
+        data["sales_orders"], data["order_lines"], data["products"], period
+    )
 
 
 def shortage_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +73,9 @@ def shortage_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shortage_pareto(data["sales_orders"], data["order_lines"])
 
 
-def backlog_ageing(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def backlog_ageing(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Age the open orders and their shortages against the period's first day."""
     data = DataFolder(spark, data_dir)
     return reports.backlog_ageing(data["sales_orders"], data["order_lines"], period.dates[0])
@@ -76,4 +90,6 @@ def supplier_fill_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sole_blocking_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the open orders that each supplier alone keeps from being fully allocated."""
     data = DataFolder(spark, data_dir)
-    return reports.sole_blocking_suppliers(data["sales_orders"], data["order_lines"], data["products"])
+    return reports.sole_blocking_suppliers(
+        data["sales_orders"], data["order_lines"], data["products"]
+    )

@@ -18,19 +18,29 @@ def replenish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def replenish_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add receipts to their products' stock and move the snapshot times forward."""
     data = DataFolder(spark, data_dir)
-    return replenishment.replenish_inventory(data["inventory"], data["order_lines"], data["receipts"])
+    return replenishment.replenish_inventory(
+        data["inventory"], data["order_lines"], data["receipts"]
+    )
 
 
-def scenario_order_changes(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def scenario_order_changes(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Show, order by order, which of the period's shortages the receipts resolve."""
     data = DataFolder(spark, data_dir)
-    return replenishment.scenario_order_changes(data["sales_orders"], data["order_lines"], data["receipts"], period)
+    return replenishment.scenario_order_changes(
+        data["sales_orders"], data["order_lines"], data["receipts"], period
+    )
 
 
-def shortage_burndown(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def shortage_burndown(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Show how open shortages fall day by day as receipts come in."""
     data = DataFolder(spark, data_dir)
-    return replenishment.shortage_burndown(data["sales_orders"], data["order_lines"], data["receipts"], period)
+    return replenishment.shortage_burndown(
+        data["sales_orders"], data["order_lines"], data["receipts"], period
+    )
 
 
 def derive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +60,18 @@ def product_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_position(DataFolder(spark, data_dir))
 
 
-def projected_stock_daily(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def projected_stock_daily(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Project each product's stock through the period against the open demand falling due."""
     data = DataFolder(spark, data_dir)
-    return stock.projected_stock(data["sales_orders"], data["order_lines"], data["inventory"], period)
+    return stock.projected_stock(
+        data["sales_orders"], data["order_lines"], data["inventory"], period
+    )
 
 
-def reorder_proposals(spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK) -> DataFrame:
+def reorder_proposals(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
     """Say what to order from whom and by when, and what is already late as the period starts."""
     return stock.reorder_proposals(DataFolder(spark, data_dir), period.start)

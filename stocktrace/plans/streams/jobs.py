@@ -17,21 +17,27 @@ from stocktrace.streaming.records import LatestStock, ShortageWatch
 from stocktrace.streaming.responses import RunRecorder
 
 
-def stream_replenish_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_replenish_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Apply receipts to the stored line allocations as they arrive, each exactly once."""
     data = DataFolder(spark, data_dir)
     job = LineReplenisher(data["order_lines"], _folder(spark, output))
     return job.drain(data.stream("receipts"))
 
 
-def stream_receipts_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_receipts_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep hourly totals of received goods per supplier, late bookings included."""
     data = DataFolder(spark, data_dir)
     job = HourlyReceipts(data["order_lines"], data["products"], _folder(spark, output))
     return job.drain(data.stream("receipts"))
 
 
-def stream_shortage_cleared(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_shortage_cleared(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track the moment at which each short line became fully covered by its receipts."""
     data = DataFolder(spark, data_dir)
     job = ClearedShortages(data["order_lines"], _folder(spark, output))
@@ -55,7 +61,7 @@ def stream_shortage_watch(
 
 
 def stream_line_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate order lines as they arrive, and quarantine the bad ones with every rule they break."""
+    """Validate order lines as they arrive, and quarantine the bad ones with the reasons."""
     data = DataFolder(spark, data_dir)
     job = LineChecker(data["sales_orders"], data["products"], _folder(spark, output))
     return job.drain(data.stream("order_lines"))

@@ -125,7 +125,10 @@ class TableStore:
             sources = {name: _detached(tables[name], locations) for name in self.schemas}
             counts = concurrently(
                 self.spark,
-                *(partial(self._write, name, rows, name in existing) for name, rows in sources.items()),
+                *(
+                    partial(self._write, name, rows, name in existing)
+                    for name, rows in sources.items()
+                ),
             )
         self.register_views()
         return {

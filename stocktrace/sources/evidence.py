@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stocktrace.errors import WriteRefused
-from stocktrace.functions.quantities import or_zero, total
+from stocktrace.functions.quantities import total
 from stocktrace.model import BIGINT, PENDING_REVIEW, RUN_CONTEXT, SCHEMAS, TEXT, struct_of
-from stocktrace.operators.core.joins import join
+from stocktrace.operators.core.joins import join, union_all
 from stocktrace.operators.core.ordered import in_order, running_sum
 from stocktrace.sources import filesystem
 
@@ -35,14 +35,16 @@ def evidence_documents(
     sized = runs.withColumn("bytes", F.octet_length(F.to_json(run)))
     placed = in_order(sized, "log_id", ["case_id", "repeat_no"], end=running_sum("bytes"))
     part_no = F.floor((F.col("end") - F.col("bytes")) / max_bytes)
-    parts = placed.groupBy("log_id", part_no.alias("part_no")).agg(
-        F.sort_array(F.collect_list(run)).alias("runs")
+    header = ["log_id", *RUN_CONTEXT.names]
+    logs = run_logs.select(*header)
+    entries = join(
+        placed.select("log_id", part_no.alias("part_no"), run.alias("run")), logs, "log_id"
     )
-    return join(parts, run_logs, "log_id", "right").select(
-        "log_id",
-        *RUN_CONTEXT.names,
-        or_zero("part_no").alias("part_no"),
-        F.coalesce("runs", F.array()).alias("runs"),
+    # Every log goes along as an entry without a run, so that an empty log gets its document too.
+    return (
+        union_all([entries, logs.withColumn("part_no", F.lit(0))])
+        .groupBy(*header, "part_no")
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
 
 

@@ -73,7 +73,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Keys, compact_after: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Keys,
+        compact_after: int = 100,
     ):
         self.schema = schema
         self.key = key_list(key)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from stocktrace.functions.instants import try_parse_instant
-from stocktrace.functions.json_values import ABSENT, computed_once, field_type, opens_object, with_json
+from stocktrace.functions.json_values import (
+    ABSENT,
+    computed_once,
+    field_type,
+    opens_object,
+    with_json,
+)
 from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, INSTANT, KEYS, SCHEMAS, TEXT
 
 ACCEPTED = "accepted"
@@ -18,7 +24,7 @@ _DOCUMENT, _TYPES = "_document", "_types"
 
 
 def judge_records(records: DataFrame, table: str) -> DataFrame:
-    """The records meant for one table, each with an ``outcome`` and, if accepted, its typed ``row``.
+    """One table's records, each with an ``outcome`` and, if accepted, its typed ``row``.
 
     The outcome is the first that applies:
 

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from stocktrace.model import BUSINESS_SCHEMAS, TEXT, struct_of
 from stocktrace.operators.core.joins import flag_matches
-from stocktrace.operators.validation import RowRule, blank_key, breaks_any, null_values, quantity_rules
+from stocktrace.operators.validation import (
+    RowRule,
+    blank_key,
+    breaks_any,
+    null_values,
+    quantity_rules,
+)
 from stocktrace.sources import filesystem
 from stocktrace.streaming.base import StreamJob
 
@@ -38,7 +44,9 @@ class LineChecker(StreamJob):
     Both folders belong to one file sink, so a batch reaches the two together or not at all.
     """
 
-    SCHEMA = StructType([*BUSINESS_SCHEMAS["order_lines"], *struct_of(broken_rules=TEXT, verdict=TEXT)])
+    SCHEMA = StructType(
+        [*BUSINESS_SCHEMAS["order_lines"], *struct_of(broken_rules=TEXT, verdict=TEXT)]
+    )
 
     def __init__(self, orders: DataFrame, products: DataFrame, folder: str):
         super().__init__(orders.sparkSession, folder)
@@ -48,8 +56,13 @@ class LineChecker(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         verdict = F.when(F.col("broken_rules") == "", "accepted").otherwise("quarantined")
-        checked = with_broken_rules(stream, self._orders, self._products).withColumn("verdict", verdict)
-        return checked.writeStream.format("parquet").partitionBy("verdict").option("path", self._sink)
+        return (
+            with_broken_rules(stream, self._orders, self._products)
+            .withColumn("verdict", verdict)
+            .writeStream.format("parquet")
+            .partitionBy("verdict")
+            .option("path", self._sink)
+        )
 
     def accepted(self) -> DataFrame:
         """The lines that broke no rule."""

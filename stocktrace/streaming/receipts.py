@@ -32,7 +32,10 @@ class LineReplenisher(ReceiptJob):
     """Adds receipts to the stored lines' allocations, and sets aside those for unknown lines."""
 
     SCHEMA = StructType(
-        [*BUSINESS_SCHEMAS["order_lines"], *struct_of(receipt_count=BIGINT, last_received_at=INSTANT)]
+        [
+            *BUSINESS_SCHEMAS["order_lines"],
+            *struct_of(receipt_count=BIGINT, last_received_at=INSTANT),
+        ]
     )
 
     def __init__(self, lines: DataFrame, folder: str):
@@ -77,18 +80,18 @@ class HourlyReceipts(ReceiptJob):
         self.totals = KeyedTable(self.spark, f"{folder}/hourly_receipts", self.SCHEMA, self.KEY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        line_products = (
-            matching(self._lines, batch, _LINE).groupBy(_LINE).agg(F.min("product_id").alias("product_id"))
-        )
+        named_lines = matching(self._lines, batch, _LINE)
+        line_products = named_lines.groupBy(_LINE).agg(F.min("product_id").alias("product_id"))
         line_suppliers = join(line_products, main_suppliers(self._products), "product_id")
         received_at = F.col("received_at")
+        is_late = F.col("recorded_at") > shifted(received_at, hours=1)
         gained = materialize(
             join(batch.filter(received_at.isNotNull()), line_suppliers, _LINE)
             .groupBy("supplier_id", utc_hour(received_at).alias("hour_start"))
             .agg(
                 F.count("*").alias("receipt_count"),
                 F.sum("qty").alias("received_qty"),
-                F.count_if(F.col("recorded_at") > shifted(received_at, hours=1)).alias("late_count"),
+                F.count_if(is_late).alias("late_count"),
             )
         )
         totals = (
@@ -111,7 +114,11 @@ class ClearedShortages(ReceiptJob):
     """
 
     SCHEMA = struct_of(
-        order_line_id=TEXT, shortage_qty=BIGINT, receipt_id=BIGINT, cleared_at=INSTANT, still_clear=FLAG
+        order_line_id=TEXT,
+        shortage_qty=BIGINT,
+        receipt_id=BIGINT,
+        cleared_at=INSTANT,
+        still_clear=FLAG,
     )
 
     def __init__(self, lines: DataFrame, folder: str):

@@ -38,7 +38,9 @@ class RunRecorder(UpsertJob):
         self._run_logs = run_logs
         self._logged = logged
         self.runs = KeyedTable(self.spark, f"{folder}/runs", self.SCHEMA, RUN_KEY)
-        self.foreign = Journal(self.spark, f"{folder}/foreign_responses", SCHEMAS["agent_responses"])
+        self.foreign = Journal(
+            self.spark, f"{folder}/foreign_responses", SCHEMAS["agent_responses"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["response_id"])

@@ -15,8 +15,23 @@ START, END = REPORTING_WEEK.start, REPORTING_WEEK.end
 TICK = timedelta(microseconds=1)
 
 ID_COUNTS = {"S": 8, "P": 40, "I": 45, "O": 150, "OL": 900}
-LABELS = {"Suppliers": "S", "Products": "P", "InventoryItems": "I", "SalesOrders": "O", "OrderLines": "OL"}
-CASE_IDS = ["listing", "vague", "cause", "access", "supplier-1", "supplier-2", "short-1", "status-1"]
+LABELS = {
+    "Suppliers": "S",
+    "Products": "P",
+    "InventoryItems": "I",
+    "SalesOrders": "O",
+    "OrderLines": "OL",
+}
+CASE_IDS = [
+    "listing",
+    "vague",
+    "cause",
+    "access",
+    "supplier-1",
+    "supplier-2",
+    "short-1",
+    "status-1",
+]
 
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_IDS = [None, None, "", " ", "X1", "Ｐ", "\U0001f4e6"]
@@ -47,7 +62,9 @@ class _Builder(Random):
         tables["suppliers"] = self.keyed("S", lambda: (self.name(), self.lead_time()))
         tables["products"] = self.keyed("P", lambda: (self.id("S"), self.name()))
         tables["inventory"] = self.keyed("I", self.stock)
-        tables["sales_orders"] = self.keyed("O", lambda: (self.status(), self.maybe(self.instant())))
+        tables["sales_orders"] = self.keyed(
+            "O", lambda: (self.status(), self.maybe(self.instant()))
+        )
         tables["order_lines"] = self.keyed("OL", self.line)
         tables["receipts"] = self.with_copies([self.receipt(n) for n in range(500)])
         tables["source_records"] = [self.record(n) for n in range(700)]
@@ -119,7 +136,9 @@ class _Builder(Random):
     def written_value(self, value) -> str:
         is_spoiled = self.chance(0.04)
         if isinstance(value, datetime):
-            return json.dumps(self.choice(BAD_TIMES) if self.chance(0.1) else self.written_time(value))
+            return json.dumps(
+                self.choice(BAD_TIMES) if self.chance(0.1) else self.written_time(value)
+            )
         if isinstance(value, int):
             return self.choice(BAD_NUMBERS) if is_spoiled else str(value)
         return self.choice(["7", "{}", "null"]) if is_spoiled else json.dumps(value)
@@ -166,7 +185,10 @@ class _Builder(Random):
 
     def suite(self) -> str:
         names = ["orderId", "orderLineId", "productId", "supplierId", "shortageQty"]
-        bounds = [START, END] if self.chance(0.3) else [self.instant(), self.instant() + timedelta(4)]
+        bounds = [START, END] if self.chance(0.3) else [
+            self.instant(),
+            self.instant() + timedelta(4),
+        ]
         guessed = [dict(zip(names, self.report_row())) for _ in range(20)]
         suite = {
             "window": dict(zip(["startInclusive", "endExclusive"], map(self.written_time, bounds))),
@@ -184,17 +206,28 @@ class _Builder(Random):
         context = (self.choice(["initial", "replenished"]), "w", f"agent-{number % 3}", "o", "g")
         wanted = self.choice([None, None, None, [], ["listing", "listing"], ["vague", "cause"]])
         if self.chance(0.15):
-            wanted = self.choice([["access"], [None], ["listing", "Vague", None, "\U0001f4e6", "Ｐ"]])
+            wanted = self.choice(
+                [["access"], [None], ["listing", "Vague", None, "\U0001f4e6", "Ｐ"]]
+            )
         return number, self.randint(0, 31), *context, self.choice([None, 1, 2, 3]), wanted
 
     def run_key(self) -> tuple:
-        return 0 if self.chance(0.2) else self.randint(0, 41), self.choice(CASE_IDS), self.randint(1, 4)
+        return 0 if self.chance(0.2) else self.randint(0, 41), self.choice(
+            CASE_IDS
+        ), self.randint(1, 4)
 
     def logged_run(self) -> tuple:
         log_id, case_id, repeat_no = self.run_key()
         table = "\n".join(" | ".join(map(str, self.report_row())) for _ in range(3))
         subject = self.id("O")
-        replies = [table, f"Rows:\n{table}\r\n", "O1 | OL0 | P1 | S1 | 007", "", "Fine.", " FINE.\t\n"]
+        replies = [
+            table,
+            f"Rows:\n{table}\r\n",
+            "O1 | OL0 | P1 | S1 | 007",
+            "",
+            "Fine.",
+            " FINE.\t\n",
+        ]
         actual = self.choice([*replies, "É 📦 \x00", "é", f"{subject}はI2, xO1, S1_P2 OL7x"])
         evidence = self.maybe(("test", "o", "g", self.choice([True, False, None]), None))
         verdict = self.choice(["pending-review", "pending-review", "passed", None])
@@ -207,8 +240,16 @@ class _Builder(Random):
         logs = self.tables["run_logs"]
         context = dict(zip(RUN_CONTEXT.names, logs[log_id % len(logs)][2:7]))
         if log_id % 7 == 3 and self.chance(0.3):
-            context = self.choice([None, {**context, "ontology_id": None}, {**context, "scenario": "x"}])
-        pieces = [("text", "Yes"), ("text", f"No {number}"), ("text", ""), ("text", None), ("Text", "x")]
+            context = self.choice(
+                [None, {**context, "ontology_id": None}, {**context, "scenario": "x"}]
+            )
+        pieces = [
+            ("text", "Yes"),
+            ("text", f"No {number}"),
+            ("text", ""),
+            ("text", None),
+            ("Text", "x"),
+        ]
         blocks = self.maybe(self.choices([*pieces, ("image", "y"), None], k=self.randint(0, 3)))
         is_error = self.choice([False, False, False, None, True])
         return number, log_id, case_id, repeat_no, self.instant(), context, is_error, blocks

@@ -99,7 +99,11 @@ def test_a_log_is_resumed_only_on_request_and_gains_only_missing_runs(spark, col
 
     log = RunLog(spark, output, resume=True)
     assert set(rows(log.runs.read().select("executed_at", "review_result", "source_evidence"))) == {
-        ("2026-09-15T10:00:00.250000Z", "pending-review", ("agent endpoint", "ontology", "refresh", True, None))
+        (
+            "2026-09-15T10:00:00.250000Z",
+            "pending-review",
+            ("agent endpoint", "ontology", "refresh", True, None),
+        )
     }
     assert bag(log.refused_logs()) == bag(
         [(2, "unavailable_case", "access"), (3, "foreign_context", "scenario"), (4, "no_suite", "")]
@@ -114,7 +118,12 @@ def test_suite_files_are_checked_and_unusable_ones_reported(spark, demo_rows, tm
         "window": WINDOW,
         "expectedRows": {"initial": [{**row, "shortageQty": 4}], "replenished": []},
         "cases": [
-            {"id": "supplier", "question": "Who waits on S01?", "initial": ["O001"], "replenished": []},
+            {
+                "id": "supplier",
+                "question": "Who waits on S01?",
+                "initial": ["O001"],
+                "replenished": [],
+            },
             {"id": "short", "question": "Is O001 short?", "initial": True, "replenished": False},
         ],
     }
@@ -125,18 +134,24 @@ def test_suite_files_are_checked_and_unusable_ones_reported(spark, demo_rows, tm
     (suites / "timeless.json").write_text("{}")
 
     checked = jobs.acceptance_golden_check(spark, data, str(suites), f"{tmp_path}/out", strict=True)
-    assert bag(checked.select("scenario", "actual_rows")) == bag([("initial", 1), ("replenished", 0)])
+    assert bag(checked.select("scenario", "actual_rows")) == bag(
+        [("initial", 1), ("replenished", 0)]
+    )
     problems = spark.read.parquet(f"{tmp_path}/out/suite_problems.parquet")
     assert bag(problems.select("problem")) == bag([("unreadable",), ("no_window",)])
     cases = jobs.acceptance_expectation_check(spark, data, str(suites))
     assert bag(cases.select("passed")) == {(True,): 4}
 
     (suites / "wrong.json").write_text(json.dumps({"window": WINDOW}))
-    with pytest.raises(VerificationFailed, match="initial: 0 rows are missing and 1 are unexpected"):
+    with pytest.raises(
+        VerificationFailed, match="initial: 0 rows are missing and 1 are unexpected"
+    ):
         jobs.acceptance_golden_check(spark, data, str(suites), strict=True)
 
 
-def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(spark, messy, messy_dir, tmp_path):
+def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(
+    spark, messy, messy_dir, tmp_path
+):
     output = f"{tmp_path}/evidence"
     jobs.evidence_export(spark, messy_dir, output)
     documents = evidence.read_evidence(spark, output)

@@ -71,10 +71,14 @@ def contested(seed, group="", orders=60, products=8):
     random = Random(seed)
     items = [f"{group}P{n}" for n in range(products)]
     needs = {
-        f"{group}O{n:02}": {item: random.randint(1, 6) for item in random.sample(items, random.randint(1, 3))}
+        f"{group}O{n:02}": {
+            item: random.randint(1, 6) for item in random.sample(items, random.randint(1, 3))
+        }
         for n in range(orders)
     }
-    return tables_for(needs, {item: random.randint(6, 3 * orders // products + 6) for item in items})
+    return tables_for(
+        needs, {item: random.randint(6, 3 * orders // products + 6) for item in items}
+    )
 
 
 def allocate(spark, operator, tables):

@@ -74,21 +74,28 @@ def test_a_missing_namespace_is_not_created_without_a_location(spark, pair):
 
 
 def test_create_writes_nothing_if_a_later_target_exists(spark, store, pair):
-    second_only = TableStore(spark, store.namespace, {"products": PAIR["products"]}, location=store.location)
+    second_only = TableStore(
+        spark, store.namespace, {"products": PAIR["products"]}, location=store.location
+    )
     second_only.load({"products": pair["products"]}, confirm=store.namespace)
     with pytest.raises(WriteRefused, match="never overwrites"):
         store.load(pair, confirm=store.namespace)
     assert store.existing() == ["products"]
 
     loaded = store.load(pair, mode=REPLACE, confirm=store.namespace)
-    assert loaded == {"suppliers": LoadedTable("created", 3), "products": LoadedTable("replaced", 12)}
+    assert loaded == {
+        "suppliers": LoadedTable("created", 3),
+        "products": LoadedTable("replaced", 12),
+    }
     assert bag(spark.table("stored_products")) == bag(pair["products"])
 
 
 @pytest.mark.parametrize("fault", UNREPLACEABLE)
 def test_replace_writes_nothing_if_a_target_is_not_its_own(spark, store, pair, tmp_path, fault):
     spark.sql(f"CREATE NAMESPACE {store.namespace} LOCATION '{store.location}'")
-    spark.sql(f"CREATE TABLE {store.namespace}.products {UNREPLACEABLE[fault].format(folder=tmp_path)}")
+    spark.sql(
+        f"CREATE TABLE {store.namespace}.products {UNREPLACEABLE[fault].format(folder=tmp_path)}"
+    )
     with pytest.raises(WriteRefused, match=fault):
         store.load(pair, mode=REPLACE, confirm=store.namespace)
     assert store.existing() == ["products"]
@@ -98,7 +105,9 @@ def test_tables_can_be_replaced_by_data_read_from_them(store, pair):
     store.load(pair, confirm=store.namespace)
     suppliers = store.table("suppliers").filter("supplier_id = 'S01'")
     products = store.table("products").join(suppliers, "supplier_id").to(PAIR["products"])
-    store.load({"suppliers": suppliers, "products": products}, mode=REPLACE, confirm=store.namespace)
+    store.load(
+        {"suppliers": suppliers, "products": products}, mode=REPLACE, confirm=store.namespace
+    )
     assert [table.count() for table in store.tables().values()] == [1, 4]
 
 
@@ -131,7 +140,12 @@ def test_a_stopped_load_is_completed(spark, messy, messy_dir, pair):
     target.store(spark, PAIR).load(pair, confirm=target.confirm)
     found = {"suppliers": ("replaced", 3), "products": ("replaced", 12)}
     assert bag(jobs.recover_load(spark, messy_dir, target)) == bag(
-        (name, *found.get(name, ("created", None)), len(messy[name]), 0) for name in BUSINESS_SCHEMAS
+        (
+            name,
+            *found.get(name, ("created", None)),
+            len(messy[name]),
+            0,
+        ) for name in BUSINESS_SCHEMAS
     )
 
 
@@ -139,5 +153,7 @@ def test_other_sql_can_be_asked_of_stored_tables_without_confirmation(spark, dem
     target = Target.fresh(spark)
     target.store(spark).load(frames(spark, demo_rows), confirm=target.confirm)
     statement = "SELECT order_id FROM stored_sales_orders WHERE due_at >= :window_end"
-    answer = jobs.stored_shortage_sql(spark, "unused", target=Target(target.namespace), statement=statement)
+    answer = jobs.stored_shortage_sql(
+        spark, "unused", target=Target(target.namespace), statement=statement
+    )
     assert rows(answer) == [("O008",)]

@@ -95,7 +95,9 @@ def test_window_figures_equal_a_range_join(spark, any_group_limit):
     times = [(random.randrange(25), random.choice([*instants, None])) for _ in range(90)]
     members = [(random.choice("aab"), random.randrange(28)) for _ in range(50)]
     windows = [(random.choice("abc"), *random.choices(instants, k=2)) for _ in range(60)]
-    facts = [(group, item, time, 1) for group, item in members for own, time in times if own == item]
+    facts = [
+        (group, item, time, 1) for group, item in members for own, time in times if own == item
+    ]
     inside = defaultdict(list)
     for group, start, end in set(windows):
         inside[group, start, end] = [
@@ -104,7 +106,9 @@ def test_window_figures_equal_a_range_join(spark, any_group_limit):
 
     asked = frame(spark, "owner string, window_start timestamp, window_end timestamp", windows)
     totals = ranges.window_totals(
-        frame(spark, "owner string, item int, at timestamp, n int", facts), asked, "owner", "at", ["n"]
+        frame(
+            spark, "owner string, item int, at timestamp, n int", facts
+        ), asked, "owner", "at", ["n"]
     )
     assert bag(totals) == bag((*window, len(items)) for window, items in inside.items())
     counts = ranges.window_distinct_counts(

@@ -95,10 +95,14 @@ def test_the_data_questions_get_their_known_answers(spark, demo_rows):
     orders = tables["sales_orders"]
     waiting = lookups.supplier_short_orders(asking(spark, "Suppliers", "S01"), tables)
     assert rows(waiting) == [("S01", "O001")]
-    assert ("O004", 2, 0, False) in bag(shortages.order_shortage_flags(orders, tables["order_lines"]))
+    assert ("O004", 2, 0, False) in bag(
+        shortages.order_shortage_flags(orders, tables["order_lines"])
+    )
     statuses = lookups.order_statuses(asking(spark, "SalesOrders", "O999", "o001"), orders)
     assert bag(statuses) == bag([(0, "O999", False, None, None), (1, "o001", False, None, None)])
-    stock = lookups.product_stock(asking(spark, "Products", "P01"), tables["products"], tables["inventory"])
+    stock = lookups.product_stock(
+        asking(spark, "Products", "P01"), tables["products"], tables["inventory"]
+    )
     assert rows(stock.select("warehouse_id", "on_hand_qty")) == [("W01", 16)]
 
 

@@ -25,7 +25,10 @@ def assert_counts_are_close(found, truth, share, slack):
     """The first figure of each row is exact and the others are estimates."""
     assert found.keys() == truth.keys()
     for key, (count, *figures) in truth.items():
-        assert found[key] == [count, *(pytest.approx(n, rel=share, abs=min(n, slack)) for n in figures)]
+        assert found[key] == [
+            count,
+            *(pytest.approx(n, rel=share, abs=min(n, slack)) for n in figures),
+        ]
 
 
 def test_supplier_exposure(spark, folder):
@@ -65,7 +68,9 @@ def test_column_profile(spark, folder):
         for position, column in enumerate(schema.names):
             values = [row[position] for row in table_rows]
             distinct = pytest.approx(len(set(values) - {None}), rel=0.05)
-            expected.append((table, column, len(values), values.count(None), values.count(""), distinct))
+            expected.append(
+                (table, column, len(values), values.count(None), values.count(""), distinct)
+            )
     assert sorted(rows(jobs.approx_column_profile(spark, folder))) == sorted(expected)
 
 

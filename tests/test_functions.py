@@ -66,7 +66,12 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark):
         lambda instant: instants.shifted(instant, days=10, hours=-1),
     )
     assert found == [
-        (date(2026, 9, 20), date(2026, 9, 14), at("2026-09-20T23"), at("2026-09-30T22:59:59.999999"))
+        (
+            date(2026, 9, 20),
+            date(2026, 9, 14),
+            at("2026-09-20T23"),
+            at("2026-09-30T22:59:59.999999"),
+        )
     ]
 
 

@@ -52,7 +52,10 @@ def test_paths_follow_any_bindings_in_both_directions(parts):
     ("hop", "message"),
     [
         (Hop("supplies", Node("Suppliers", "b")), "leads from Suppliers to Products"),
-        (Hop("supplies", Node("SalesOrders", "b"), reverse=True), "not from Products to SalesOrders"),
+        (
+            Hop("supplies", Node("SalesOrders", "b"), reverse=True),
+            "not from Products to SalesOrders",
+        ),
         (Hop("sells", Node("Suppliers", "b")), "Unknown relationship"),
         (Hop("supplies", Node("Suppliers", "a"), reverse=True), "names of their own"),
     ],
@@ -77,7 +80,11 @@ def test_components_of_long_chains_and_stars(spark):
     random = Random(11)
     vertices = random.sample(range(10_000), 1_500)
     chain, ascending, star = vertices[:600], sorted(vertices[600:1_000]), vertices[1_000:]
-    edges = [*zip(chain, chain[1:]), *zip(ascending, ascending[1:]), *((star[0], leaf) for leaf in star)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *zip(ascending, ascending[1:]),
+        *((star[0], leaf) for leaf in star),
+    ]
     found = component_roots(frame(spark, "a int, b int", edges + edges[:50]))
     assert bag(found) == bag(
         (vertex, min(group)) for group in (chain, ascending, star) for vertex in sorted(group)[1:]
@@ -87,7 +94,11 @@ def test_components_of_long_chains_and_stars(spark):
 def test_scores_do_not_depend_on_the_relay_label(spark, messy_dir):
     graph = Graph(DataFolder(spark, messy_dir))
     by_lines, by_products = (
-        dict(rows(criticality(graph, ["Suppliers"], relay, iterations=3).select("vertex_id", "score")))
+        dict(
+            rows(
+                criticality(graph, ["Suppliers"], relay, iterations=3).select("vertex_id", "score")
+            )
+        )
         for relay in ("OrderLines", "Products")
     )
     assert by_lines == pytest.approx(by_products)

@@ -36,7 +36,9 @@ def with_other_future(data, column):
     lines = data["order_lines"]
     is_future = F.col("due_at") >= F.lit(REPORTING_WEEK.start)
     changed = F.when(is_future, F.col(column) + 5).otherwise(F.col(column))
-    return dated_lines(lines, data["sales_orders"]).withColumn(column, changed).select(*lines.columns)
+    return dated_lines(
+        lines, data["sales_orders"]
+    ).withColumn(column, changed).select(*lines.columns)
 
 
 def test_every_upcoming_line_gets_one_probability(spark, folder):
@@ -61,7 +63,9 @@ def test_risk_ranks_held_out_lines_better_than_the_products_past_share(spark, me
 def test_risk_does_not_look_at_the_scored_lines_allocations(spark, messy_dir):
     data = DataFolder(spark, messy_dir)
     altered = {**data.business_tables(), "order_lines": with_other_future(data, "allocated_qty")}
-    before, after = (bag(score_upcoming_lines(tables).drop("is_short")) for tables in (data, altered))
+    before, after = (
+        bag(score_upcoming_lines(tables).drop("is_short")) for tables in (data, altered)
+    )
     assert before == after
 
 
@@ -72,7 +76,9 @@ def test_the_forecast_stands_beside_exact_totals(spark, folder):
 
 
 def test_the_forecast_beats_last_week_and_zero(spark, medium_dir):
-    _, _, last_week, actual, forecast = map(np.array, zip(*rows(jobs.product_demand_forecast(spark, medium_dir))))
+    _, _, last_week, actual, forecast = map(
+        np.array, zip(*rows(jobs.product_demand_forecast(spark, medium_dir)))
+    )
     assert abs(forecast - actual).sum() < min(abs(last_week - actual).sum(), actual.sum())
 
 
@@ -92,7 +98,9 @@ def test_every_profiled_supplier_gets_a_segment(spark, folder):
 
 
 def test_segments_are_compact(spark, medium_dir):
-    _, lead, lines, share, segment = map(np.array, zip(*rows(jobs.supplier_segments(spark, medium_dir))))
+    _, lead, lines, share, segment = map(
+        np.array, zip(*rows(jobs.supplier_segments(spark, medium_dir)))
+    )
     points = np.column_stack([np.log1p(lead), np.log(lines), share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == {0, 1, 2, 3}
@@ -110,7 +118,9 @@ def test_fewer_distinct_suppliers_than_segments(spark, lead_times, segments):
 
 
 def basket_lines(baskets):
-    return [(None, order, f"P{item}", 1, 1, 0) for order, items in baskets.items() for item in items]
+    return [
+        (None, order, f"P{item}", 1, 1, 0) for order, items in baskets.items() for item in items
+    ]
 
 
 def test_companions_are_exact_when_large_baskets_are_skipped(spark, tmp_path):

@@ -75,7 +75,9 @@ def test_upserts_replace_and_clear_whole_keys(spark, pairs, tmp_path, compact_af
 
 
 @pytest.mark.parametrize("stop_at", ["/changes/", "/rejected_"])
-def test_a_merge_that_is_stopped_or_repeated_leaves_the_same_tables(spark, messy_dir, tmp_path, stop_at):
+def test_a_merge_that_is_stopped_or_repeated_leaves_the_same_tables(
+    spark, messy_dir, tmp_path, stop_at
+):
     def stored(folder):
         target = MergeTarget(spark, folder, "order_lines")
         return bag(target.table.read()), bag(target.rejected.read())
@@ -88,7 +90,12 @@ def test_a_merge_that_is_stopped_or_repeated_leaves_the_same_tables(spark, messy
         jobs.merge_line_changes(spark, messy_dir, rough)
     table, rejected = stored(smooth)
     assert stored(rough) == (table, rejected)
-    assert {row[-1] for row in rejected} == {"malformed", "missing_value", "wrong_type", "bad_quantity"}
+    assert {row[-1] for row in rejected} == {
+        "malformed",
+        "missing_value",
+        "wrong_type",
+        "bad_quantity",
+    }
 
 
 def test_ingestion_stores_every_record_in_its_table_or_the_quarantine(spark, messy, messy_dir):
@@ -96,11 +103,16 @@ def test_ingestion_stores_every_record_in_its_table_or_the_quarantine(spark, mes
     outcomes = rows(jobs.ingest_source_records(spark, messy_dir, target=target))
     stored = target.store(spark, jobs.INGESTED_SCHEMAS).tables()
     for name in BUSINESS_SCHEMAS:
-        keys = [key for _, table, outcome, key, *_ in outcomes if (table, outcome) == (name, "accepted")]
+        keys = [
+            key for _, table, outcome, key, *_ in outcomes if (table, outcome) == (name, "accepted")
+        ]
         assert keys and sorted(row[0] for row in rows(stored[name])) == sorted(keys)
     rejected = {number: outcome for number, _, outcome, *_ in outcomes if outcome != "accepted"}
     assert bag(stored[jobs.QUARANTINE]) == bag(
-        (*record, rejected[record[0]]) for record in messy["source_records"] if record[0] in rejected
+        (
+            *record,
+            rejected[record[0]],
+        ) for record in messy["source_records"] if record[0] in rejected
     )
 
 

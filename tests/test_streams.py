@@ -45,14 +45,18 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, messy, tmp
     for part, is_committed in ((1, False), (2, True)):
         write_tables(tmp_path / "data", {streamed: arrivals[part::3]}, f"part-{part}")
         if job is not jobs.stream_line_checks:
-            with stopping_at_commit("/changes/", is_committed), pytest.raises(StreamingQueryException):
+            with stopping_at_commit("/changes/", is_committed), pytest.raises(
+                StreamingQueryException
+            ):
                 job(spark, folder, output)
         result = job(spark, folder, output)
     assert_matches_sql(result, statement_of(job), folder)
 
 
 def test_a_late_correction_withdraws_a_clearance(spark, tmp_path):
-    job = ClearedShortages(frame(spark, "order_lines", [("OL1", "O1", "P1", 9, 5, 4)]), f"{tmp_path}/out")
+    job = ClearedShortages(
+        frame(spark, "order_lines", [("OL1", "O1", "P1", 9, 5, 4)]), f"{tmp_path}/out"
+    )
 
     def deliver(number, units, hour):
         receipt = (number, "OL1", units, at(f"2026-09-14T{hour}"), at("2026-09-20"))
@@ -64,9 +68,13 @@ def test_a_late_correction_withdraws_a_clearance(spark, tmp_path):
     assert deliver(3, -1, "11") == []
 
 
-def test_a_running_job_takes_one_file_per_batch_and_sets_unknown_lines_aside(spark, messy, tmp_path):
+def test_a_running_job_takes_one_file_per_batch_and_sets_unknown_lines_aside(
+    spark, messy, tmp_path
+):
     for part in range(2):
-        folder = write_tables(tmp_path / "data", {"receipts": messy["receipts"][part::2]}, f"part-{part}")
+        folder = write_tables(
+            tmp_path / "data", {"receipts": messy["receipts"][part::2]}, f"part-{part}"
+        )
     job = LineReplenisher(frame(spark, "order_lines", messy["order_lines"]), f"{tmp_path}/out")
     query = job.start(DataFolder(spark, folder).stream("receipts", files_per_batch=1))
     try:
@@ -98,7 +106,9 @@ def test_unusable_stock_records_are_quarantined(spark, messy_dir, tmp_path):
     assert found == {("inventory", outcome) for outcome in outcomes}
 
 
-def test_answered_runs_await_review_and_foreign_responses_are_set_aside(spark, messy, messy_dir, tmp_path):
+def test_answered_runs_await_review_and_foreign_responses_are_set_aside(
+    spark, messy, messy_dir, tmp_path
+):
     data = DataFolder(spark, messy_dir)
     job = RunRecorder(data["run_logs"], data["logged_runs"], str(tmp_path))
     job.drain(data.stream("agent_responses"))

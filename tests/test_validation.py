@@ -60,7 +60,9 @@ def test_closed_orders_hold_no_stock(spark, demo_rows):
 @pytest.mark.parametrize("kind", ["double", "string", "boolean"])
 def test_quantities_must_be_of_an_integer_type(spark, demo_rows, kind):
     tables = frames(spark, demo_rows)
-    tables["inventory"] = tables["inventory"].withColumn("on_hand_qty", F.col("on_hand_qty").cast(kind))
+    tables["inventory"] = tables["inventory"].withColumn(
+        "on_hand_qty", F.col("on_hand_qty").cast(kind)
+    )
     with pytest.raises(InvalidData, match=f"on_hand_qty is {kind}"):
         find_violations(tables)
 
@@ -82,5 +84,7 @@ def test_publishing_loses_no_row_and_can_be_repeated(spark, messy, messy_dir):
 
 def test_repaired_lines_need_no_further_repair(spark, messy, messy_dir, tmp_path):
     assert rows(jobs.repair_stored_shortage(spark, messy_dir, str(tmp_path)))
-    assert spark.read.parquet(f"{tmp_path}/order_lines.parquet").count() == len(messy["order_lines"])
+    assert spark.read.parquet(
+        f"{tmp_path}/order_lines.parquet"
+    ).count() == len(messy["order_lines"])
     assert not rows(jobs.repair_stored_shortage(spark, str(tmp_path)))
