@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.operators.core.joins import Keys, join, key_list, union_all
+from stocktrace.operators.core.joins import Keys, join, key_list, matching, union_all
 from stocktrace.operators.core.ordered import in_order, previous, running_sum
+from stocktrace.sources.scratch import materialize
 
 BOUNDS = ("window_start", "window_end")
 
@@ -78,19 +79,19 @@ def window_distinct_counts(
     )
     predecessor = F.col("predecessor")
     first_time = F.array(F.struct(F.lit(-1).alias("bit"), F.lit(0).cast("bigint").alias("prefix")))
-    facts = join(members.select(*keys, item).distinct(), chained, item).select(
-        *keys,
-        at,
-        F.inline(F.when(predecessor.isNull(), first_time).otherwise(_prefixes(predecessor, 0))),
-        F.lit(1).alias("items"),
-    )
-    probes = (
-        windows.select(*keys, *BOUNDS)
-        .distinct()
-        .select("*", F.inline(F.concat(first_time, _prefixes(F.col("window_start"), 1))))
+    prefixes = F.when(predecessor.isNull(), first_time).otherwise(_prefixes(predecessor, 0))
+    facts = materialize(
+        join(members.select(*keys, item).distinct(), chained, item).select(
+            *keys, at, F.inline(prefixes), F.lit(1).alias("items")
+        )
     )
+    group = [*keys, "bit", "prefix"]
+    asked = windows.select(*keys, *BOUNDS).distinct()
+    # Few items have a second time, so most prefixes of a window's start have nothing to sum.
+    later = matching(asked.select("*", F.inline(_prefixes(F.col("window_start"), 1))), facts, group)
+    probes = asked.select("*", F.inline(first_time)).unionByName(later)
     return (
-        window_totals(facts, probes, [*keys, "bit", "prefix"], at, ["items"])
+        window_totals(facts, probes, group, at, ["items"])
         .groupBy(*keys, *BOUNDS)
         .agg(F.sum("items").alias("items"))
     )

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktrace.functions.quantities import or_zero, total
+from stocktrace.functions.quantities import or_zero
 from stocktrace.operators.core.joins import join
 from stocktrace.sources.scratch import ScratchTable, materialize
 
 # Baskets of up to 2 ** 5 products are cheap enough to be searched always.
 _SMALL_SIZE_CLASS = 5
 
+# In weighing costs, which never affects the result, a small basket counts as 2 ** 3 products.
+_TYPICAL_SIZE_CLASS = 3
+
 
 def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5) -> DataFrame:
     """Each product's companions: those in ``min_orders`` of its orders and one in ``one_in``.
@@ -34,7 +37,7 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     products = materialize(_search_limits(sized_items, min_orders, one_in))
 
     holdings = join(sized_items, products, "product_id")
-    is_searched = F.col("size_class") <= F.col("largest_searched")
+    is_skipped = (F.col("size_class") >= F.col("smallest_skipped")).eqNullSafe(True)
     companions = join(items, products, "product_id").select(
         "order_id",
         F.col("product_id").alias("companion_id"),
@@ -42,7 +45,7 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     )
     pair = ["product_id", "companion_id"]
     candidates = materialize(
-        join(holdings.filter(is_searched), companions, "order_id")
+        join(holdings.filter(~is_skipped), companions, "order_id")
         .filter(F.col("product_id") != F.col("companion_id"))
         .filter(F.col("companion_orders") >= F.col("quota"))
         .groupBy(*pair, "orders", "companion_orders", "quota", "skipped")
@@ -50,9 +53,10 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
         .filter(F.col("found") + F.col("skipped") >= F.col("quota"))
     )
 
-    skipped = holdings.filter(~is_searched).select("product_id", "order_id")
-    probes = join(skipped, candidates.select(*pair), "product_id")
-    members = items.withColumnRenamed("product_id", "companion_id")
+    large_items = join(items, large_baskets, "order_id")
+    skipped = join(large_items, products, "product_id").filter(is_skipped)
+    probes = join(skipped.select("product_id", "order_id"), candidates.select(*pair), "product_id")
+    members = large_items.withColumnRenamed("product_id", "companion_id")
     confirmed = join(probes, members, ["order_id", "companion_id"]).groupBy(*pair).count()
 
     shared = F.col("found") + or_zero("count")
@@ -70,25 +74,32 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
 
 
 def _search_limits(sized_items: DataFrame, min_orders: int, one_in: int) -> DataFrame:
-    """Per frequent product: its ``orders``, its ``quota`` and which of its baskets it may skip.
+    """Per frequent product: its ``orders``, its ``quota`` and which of its baskets it skips.
 
-    At most half the quota is skipped, beyond the minimum, so that few candidates survive.
+    A candidate must be found ``quota - skipped`` times in the searched baskets, which bounds how
+    many there can be. Baskets are skipped if they hold more products than that bound.
     """
     # A product has one row per power of two here, so these windows are tiny.
     classes = Window.partitionBy("product_id")
-    quota = F.greatest(F.lit(min_orders), F.ceil(F.col("orders") / one_in))
-    allowance = F.greatest(F.lit(min_orders - 1), F.floor(F.col("quota") / 2))
-    is_skipped = (F.col("size_class") > 0) & (F.col("this_size_or_more") <= allowance)
+    size_class, count = F.col("size_class"), F.col("count")
+    size = F.pow(2, F.greatest(size_class, F.lit(_TYPICAL_SIZE_CLASS)))
+    smaller = classes.orderBy(size_class).rowsBetween(Window.unboundedPreceding, -1)
+    pays_off = size * (F.col("quota") - F.col("skipped")) >= F.col("searched_items")
     return (
         sized_items.groupBy("product_id", "size_class")
         .count()
-        .withColumn("orders", F.sum("count").over(classes))
-        .withColumn("this_size_or_more", F.sum("count").over(classes.orderBy(F.desc("size_class"))))
+        .withColumns(
+            {
+                "orders": F.sum(count).over(classes),
+                "skipped": F.sum(count).over(classes.orderBy(size_class.desc())),
+                "searched_items": F.sum(count * size).over(smaller),
+            }
+        )
         .filter(F.col("orders") >= min_orders)
-        .withColumn("quota", quota)
+        .withColumn("quota", F.greatest(F.lit(min_orders), F.ceil(F.col("orders") / one_in)))
         .groupBy("product_id", "orders", "quota")
         .agg(
-            total(F.when(is_skipped, F.col("count"))).alias("skipped"),
-            F.max(F.when(~is_skipped, F.col("size_class"))).alias("largest_searched"),
+            or_zero(F.max(F.when(pays_off, F.col("skipped")))).alias("skipped"),
+            F.min(F.when(pays_off, size_class)).alias("smallest_skipped"),
         )
     )

@@ -20,6 +20,9 @@ from stocktrace.operators.core.ordered import in_order, running_sum
 from stocktrace.session import max_group_rows
 from stocktrace.sources.scratch import ScratchTable, materialize
 
+# A pass has stalled if it leaves more than this share of the needs undecided.
+_STALLED_SHARE = 0.9
+
 
 def feasible_needs(needs: DataFrame) -> DataFrame:
     """The needs of the orders that the free stock could complete if they went first."""
@@ -32,26 +35,37 @@ def fill_in_turn(needs: DataFrame, priority: Sequence[str]) -> DataFrame:
     The result is exactly that of going through the orders one by one. Each pass settles the
     orders whose fate does not hang on undecided ones: those that fit even if all before them
     are filled, and those that no longer fit at all. That is nearly all orders in the first pass.
-    Once the rest is small enough for one task it is settled there, since a chain of orders that
-    each wait for the last would take a pass per link.
+
+    A chain of orders that each wait for the last would take a pass per link. So once the rest
+    fits one task it is settled there, and a pass that achieves little is followed by one that
+    settles as much of the head of the queue as fits one task.
     """
     turn = [*priority, "order_id"]
     limit = max_group_rows(needs.sparkSession)
     undecided = ScratchTable(feasible_needs(needs))
-    filled = []
-    while True:
-        certain = materialize(_certain_to_fit(undecided, turn))
-        filled.append(certain)
-        rest = ScratchTable(feasible_needs(_after(undecided.rows, certain)))
+    filled, has_stalled = [], False
+    while not filled or undecided.count > limit:
+        if has_stalled:
+            certain = _fill_one_by_one(_head_of_queue(undecided, turn, limit), turn)
+        else:
+            certain = _certain_to_fit(undecided, turn)
+        filled.append(materialize(certain))
+        rest = ScratchTable(feasible_needs(_after(undecided.rows, filled[-1])))
+        has_stalled = not has_stalled and rest.count > _STALLED_SHARE * undecided.count
         undecided.discard()
         undecided = rest
-        if undecided.count <= limit:
-            break
     if undecided.count:
         filled.append(_fill_one_by_one(undecided.rows, turn))
     return union_all(filled)
 
 
+def _head_of_queue(needs: ScratchTable, turn: Sequence[str], limit: int) -> DataFrame:
+    """The needs of the first orders, as many whole orders as have ``limit`` needs at most."""
+    first = in_order(needs, [], turn, place=running_sum(F.lit(1)))
+    cut_order = first.filter(F.col("place") == limit + 1)
+    return materialize(unmatched(first.filter(F.col("place") <= limit), cut_order, "order_id"))
+
+
 def _certain_to_fit(needs: ScratchTable, turn: Sequence[str]) -> DataFrame:
     return (
         in_order(needs, "product_id", turn, claimed=running_sum("need_qty"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -31,6 +32,9 @@ OWNER_PROPERTY = "dataset.owner"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 
+# Stores may share view names, so no other thread may repoint them while a statement is resolved.
+_VIEWS_LOCK = threading.RLock()
+
 
 @dataclass(frozen=True)
 class LoadedTable:
@@ -90,13 +94,15 @@ class TableStore:
 
     def register_views(self) -> None:
         """Expose each table as the session view ``<view_prefix><table>``."""
-        for name, rows in self.tables().items():
-            rows.createOrReplaceTempView(self.view_prefix + name)
+        with _VIEWS_LOCK:
+            for name, rows in self.tables().items():
+                rows.createOrReplaceTempView(self.view_prefix + name)
 
     def sql(self, statement: str, **parameters: Any) -> DataFrame:
         """Run SQL with ``:named`` parameters over this store's views."""
-        self.register_views()
-        return self.spark.sql(statement, args=parameters)
+        with _VIEWS_LOCK:
+            self.register_views()
+            return self.spark.sql(statement, args=parameters)
 
     def check_intent(self, mode: str, confirm: str | None) -> None:
         """Refuse an unknown mode or a missing confirmation, without any call to Spark."""

@@ -106,10 +106,12 @@ def test_parallel_passes_alone_reach_the_same_result(spark):
     assert found == problem.outcomes(problem.filled_by_due_time())
 
 
-def test_a_long_chain_of_dependent_orders_is_settled(spark):
+@pytest.mark.parametrize("task_limit", [1_501, 10_000])
+def test_a_long_chain_of_dependent_orders_is_settled(spark, task_limit):
     needs = {f"O{n:04}": {f"P{n}": 1, f"P{n + 1}": 1} for n in range(2_000)}
     tables = tables_for(needs, {f"P{n}": 1 for n in range(2_001)})
-    found = sorted(rows(allocate(spark, whole_order_allocation, tables)))
+    with settings(spark, {MAX_GROUP_ROWS: task_limit}):
+        found = sorted(rows(allocate(spark, whole_order_allocation, tables)))
     assert [filled for *_, filled in found] == [True, False] * 1_000
 
 

@@ -125,7 +125,7 @@ def basket_lines(baskets):
 
 def test_companions_are_exact_when_large_baskets_are_skipped(spark, tmp_path):
     random = Random(13)
-    sizes = [2, 3, 4] * 250 + [40, 50, 70, 90, 150, 280]
+    sizes = [2, 3, 4] * 250 + [40, 50, 70, 90, 150, 280, 290]
     baskets = {f"O{n}": random.sample(range(300), size) for n, size in enumerate(sizes)}
     folder = write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
     found = jobs.co_ordered_products(spark, folder)
@@ -139,3 +139,13 @@ def test_a_giant_basket_counts_without_being_paired(spark, tmp_path):
     folder = write_tables(tmp_path, {"order_lines": basket_lines({**small, "all": range(count)})})
     found = jobs.co_ordered_products(spark, folder)
     assert bag(found.select("shared_orders", "confidence")) == {(3, 1.0): count}
+
+
+def test_several_giant_baskets_just_below_the_quota_are_not_paired_either(spark, tmp_path):
+    count = 20_000
+    alone = {f"A{n}-{copy}": [n] for n in range(count) for copy in range(12)}
+    paired = {f"B{n}": [n, n + 1] for n in range(0, count, 2)}
+    giants = {f"C{copy}": range(count) for copy in range(3)}
+    folder = write_tables(tmp_path, {"order_lines": basket_lines({**alone, **paired, **giants})})
+    found = jobs.co_ordered_products(spark, folder)
+    assert bag(found.select("shared_orders", "confidence")) == {(4, 0.25): count}
