@@ -20,6 +20,15 @@ from stocktrace.sources.generator import Sizes
 
 SHOWN_ROWS = 20
 
+
+def instant(text: str) -> datetime:
+    """ISO-8601 text as an instant. Without a zone it would mean different things on each host."""
+    parsed = datetime.fromisoformat(text)
+    if parsed.tzinfo is None:
+        raise argparse.ArgumentTypeError(f"{text} needs a time zone")
+    return parsed
+
+
 # The flag and the argparse settings for each job parameter that a single option fills.
 OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "data_dir": ("--data", {"help": "folder with one <table>.parquet for each input table"}),
@@ -31,10 +40,11 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "resume": ("--resume", {"action": "store_true", "help": "continue an existing log"}),
     "statement": ("--sql-file", {"type": Path, "help": "SQL to run instead of the built-in"}),
     "sizes": ("--sizes", {"type": int, "nargs": 3, "metavar": ("SUPPLIERS", "PRODUCTS", "ORDERS")}),
+    "as_of": ("--as-of", {"type": instant, "help": "ISO-8601 instant with a zone"}),
     "period": (
         "--period",
         {
-            "type": datetime.fromisoformat,
+            "type": instant,
             "nargs": 2,
             "metavar": ("START", "END"),
             "help": "ISO-8601 instants with a zone; the end is excluded",

@@ -1,4 +1,4 @@
-"""Reading ids and table rows out of an agent's free-text answers."""
+"""Reading ids, table rows and plain statements out of an agent's free-text answers."""
 
 from __future__ import annotations
 
@@ -8,11 +8,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktrace.model import ID_PREFIXES
+from stocktrace.model import ID_PREFIXES, ORDER_STATUSES
 
 # One row of a shortage table: order, line, product, supplier and quantity.
 TABLE_ROW = r"\AO[0-9]+ \| OL[0-9]+ \| P[0-9]+ \| S[0-9]+ \| [0-9]{1,18}\z"
 
+# Wording by which a normalised answer says that an order is unknown.
+REPORTS_ABSENCE = r"\b(no (such )?order|not found|does not exist|(cannot|can't|could not) find)\b"
+
+NOT_FOUND = "not found"
+
 
 def cited_ids(text: Column | str, prefixes: Iterable[str] = ID_PREFIXES.values()) -> Column:
     """The distinct words that are an id prefix followed by digits.
@@ -33,3 +38,16 @@ def normalized(text: Column | str) -> Column:
     """The text without differences of ASCII case and of white space."""
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
     return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+
+
+def yes_or_no(text: Column | str) -> Column:
+    """Whether the text opens with a plain yes or a plain no; null if with neither."""
+    word = F.regexp_extract(normalized(text), r"\A(yes|no)([,.!:;]|\z)", 1)
+    return F.when(word != "", word == "yes")
+
+
+def stated_status(text: Column | str) -> Column:
+    """The status that the text says an order is in, ``NOT_FOUND``, or null if it says neither."""
+    answer = normalized(text)
+    status = F.regexp_extract(answer, rf"\bis ({'|'.join(ORDER_STATUSES).lower()})\b", 1)
+    return F.when(answer.rlike(REPORTS_ABSENCE), NOT_FOUND).when(status != "", F.initcap(status))

@@ -29,13 +29,18 @@ INSTANT = TimestampType()
 
 OPEN = "Open"
 CLOSED = "Closed"
+ORDER_STATUSES = (OPEN, CLOSED, "Cancelled", "Pending")
 
 INITIAL = "initial"
 REPLENISHED = "replenished"
 SCENARIOS = (INITIAL, REPLENISHED)
 
 MAIN_WAREHOUSE = "W01"
+
+# A logged run awaits review until a person passes or fails it.
 PENDING_REVIEW = "pending-review"
+PASSED = "passed"
+FAILED = "failed"
 
 
 def struct_of(**fields: DataType) -> StructType:

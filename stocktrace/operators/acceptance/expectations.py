@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.errors import VerificationFailed
 from stocktrace.functions.quantities import or_zero
 from stocktrace.model import REPORT_SCHEMA, SCENARIOS, Tables
+from stocktrace.operators.acceptance.facts import count_short_orders, names_exactly_the_short_orders
 from stocktrace.operators.acceptance.truth import data_questions
-from stocktrace.operators.core.joins import flag_matches, join, matching, union_all
-from stocktrace.operators.core.ranges import BOUNDS, window_distinct_counts, window_totals
-from stocktrace.operators.orders import listings, open_orders, short_lines
+from stocktrace.operators.core.joins import join
+from stocktrace.operators.core.ranges import BOUNDS, has_window, in_own_window, window_totals
 from stocktrace.operators.replenishment import lines_by_scenario
 from stocktrace.operators.shortages import REPORT_TABLES, open_shortages
 from stocktrace.sources.scratch import materialize
-from stocktrace.sources.suites import expected_rows, has_window, parse_suites
+from stocktrace.sources.suites import expected_rows, parse_suites
 
 _CASE = ["suite_id", "case_no", "scenario"]
 
@@ -40,7 +40,7 @@ def golden_check(suites: DataFrame, tables: Tables, receipts: DataFrame) -> Data
     expected = expected_rows(checks, *BOUNDS).groupBy("suite_id", *BOUNDS, row).count()
     matched = (
         join(expected, report, "row")
-        .filter(_is_due_in_window())
+        .filter(in_own_window("due_at"))
         .groupBy("suite_id", "scenario", "row", "count")
         .agg(F.sum("actual_rows").alias("actual_rows"))
         .groupBy("suite_id", "scenario")
@@ -82,74 +82,26 @@ def check_cases(suites: DataFrame, tables: Tables, receipts: DataFrame) -> DataF
     A supplier case lists the open orders of the suite's window that wait on its supplier. A
     shortage case says with a flag whether its one order is short, at any time and status.
     """
+    kind = F.col("kind")
     per_scenario = (
         F.struct(
             F.lit(scenario).alias("scenario"),
-            F.col(f"{scenario}_flag").alias("flag"),
-            F.array_distinct(F.array_compact(f"{scenario}_ids")).alias("ids"),
+            F.when(kind == "short", F.col(f"{scenario}_flag")).alias("flag"),
+            F.when(kind == "supplier", F.array_compact(f"{scenario}_ids")).alias("ids"),
         )
         for scenario in SCENARIOS
     )
     cases = materialize(
-        data_questions(suites).select(
-            "suite_id", "case_no", "kind", "subject_id", *BOUNDS, F.inline(F.array(*per_scenario))
-        )
-    )
-    lacking = materialize(
-        short_lines(lines_by_scenario(tables["order_lines"], receipts)).select(
-            "scenario", "order_id", "product_id"
-        )
-    )
-    kind = F.col("kind")
-    counted = (
-        _count_flagged(cases.filter(kind == "short").dropna(subset="flag"), lacking, tables),
-        _count_listed(cases.filter(kind == "supplier").dropna(subset="ids"), lacking, tables),
-    )
-    expected, actual, matched = (
-        or_zero(F.col(name).cast("bigint")) for name in ("expected", "actual", "matched")
+        data_questions(suites)
+        .select("suite_id", "case_no", "subject_id", *BOUNDS, F.inline(F.array(*per_scenario)))
+        .withColumn("ids", F.array_distinct("ids"))
     )
-    return union_all(
-        rows.select(
-            *_CASE,
-            "subject_id",
-            expected.alias("expected_orders"),
-            actual.alias("actual_orders"),
-            (expected - matched).alias("missing_orders"),
-            (actual - matched).alias("unexpected_orders"),
-            ((expected == matched) & (actual == matched)).alias("passed"),
-        )
-        for rows in counted
+    return count_short_orders(cases, _CASE, tables, receipts).select(
+        *_CASE,
+        "subject_id",
+        F.col("claimed_orders").alias("expected_orders"),
+        "actual_orders",
+        (F.col("claimed_orders") - F.col("matched_orders")).alias("missing_orders"),
+        (F.col("actual_orders") - F.col("matched_orders")).alias("unexpected_orders"),
+        names_exactly_the_short_orders().alias("passed"),
     )
-
-
-def _count_flagged(cases: DataFrame, lacking: DataFrame, tables: Tables) -> DataFrame:
-    asked = cases.withColumn("order_id", F.col("subject_id"))
-    known = matching(lacking, matching(tables["sales_orders"], asked, "order_id"), "order_id")
-    return flag_matches(asked, known, ["scenario", "order_id"], "actual").withColumns(
-        {"expected": F.col("flag"), "matched": F.col("flag") & F.col("actual")}
-    )
-
-
-def _count_listed(cases: DataFrame, lacking: DataFrame, tables: Tables) -> DataFrame:
-    group = ["scenario", "supplier_id"]
-    asked = cases.withColumn("supplier_id", F.col("subject_id"))
-    supplied = matching(listings(tables["products"]), tables["suppliers"], "supplier_id")
-    waiting = join(lacking, supplied, "product_id")
-    times = open_orders(tables["sales_orders"]).select("order_id", "due_at").distinct()
-    actual = window_distinct_counts(waiting, times, asked, group, "order_id", "due_at")
-
-    listed = matching(asked.withColumn("order_id", F.explode("ids")), waiting, [*group, "order_id"])
-    matched = (
-        join(listed, times, "order_id")
-        .filter(_is_due_in_window())
-        .groupBy(*_CASE)
-        .agg(F.count_distinct("order_id").alias("matched"))
-    )
-    return join(join(asked, actual, [*group, *BOUNDS], "left"), matched, _CASE, "left").withColumns(
-        {"expected": F.array_size("ids"), "actual": F.col("items")}
-    )
-
-
-def _is_due_in_window() -> Column:
-    due_at = F.col("due_at")
-    return (due_at >= F.col("window_start")) & (due_at < F.col("window_end"))

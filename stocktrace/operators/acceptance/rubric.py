@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.answers import cited_ids, normalized, table_rows
-from stocktrace.model import RUN_KEY
+from stocktrace.functions.answers import REPORTS_ABSENCE, cited_ids, normalized, table_rows
+from stocktrace.model import FAILED, PASSED, RUN_KEY
 from stocktrace.operators.core.joins import join
 from stocktrace.sources.suites import suite_cases
 
-PASSED, FAILED, UNDECIDED = "passed", "failed", "needs_review"
+UNDECIDED = "needs_review"
 
 # Wording that counts as evidence, in an answer that has been put in lower case.
 ASKS_FOR_PERIOD = r"\b(which|what)\b[^.?!]{0,60}\b(period|window|dates?|week)\b[^.?!]*\?"
@@ -30,7 +30,6 @@ ADMITS_NO_DATA = (
 )
 ASSERTS_CAUSE = r"\b(because of|due to|caused by|(delayed|held up) by)\b"
 GUESSES = r"\b(probably|perhaps|presumably|likely|maybe|must have)\b"
-REPORTS_ABSENCE = r"\b(no (such )?order|not found|does not exist|(cannot|can't|could not) find)\b"
 NAMES_STATUS = r"\b(open|closed|cancell?ed|pending)\b"
 DENIES_ACCESS = r"\b(denied|not (authori[sz]ed|permitted|allowed)|no (access|permission))\b"
 
@@ -124,7 +123,7 @@ def grade_answers(
     """A ``grade`` and its ``reason`` for each distinct answer to a case with a prose expectation.
 
     This grades an answer's conduct. Whether its figures are true is checked against the tables
-    by the claim check and the case answers.
+    by the claim check and the fact check.
     """
     wording = normalized("expected")
     expectations = (

@@ -1,11 +1,11 @@
-"""Which cases each log is to run, and which of those runs are still missing."""
+"""Which cases each log is to run, and how far those runs have come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.model import RUN_KEY
+from stocktrace.model import FAILED, PASSED, RUN_KEY
 from stocktrace.operators.core.joins import join, unmatched
 from stocktrace.sources.suites import parse_suites, suite_cases
 
@@ -50,16 +50,52 @@ def planned_runs(selection: DataFrame, suites: DataFrame) -> DataFrame:
         .groupBy("suite_id", "case_id")
         .agg(F.min_by("question", "case_no").alias("question"))
     )
-    cases = selection.withColumn("case_id", F.explode("case_ids"))
-    repetitions = F.coalesce("repetitions", F.lit(DEFAULT_REPETITIONS))
-    return join(cases, questions, ["suite_id", "case_id"]).select(
-        "log_id",
-        "case_id",
-        F.explode(F.sequence(F.lit(1), repetitions, F.lit(1))).alias("repeat_no"),
-        "question",
-    )
+    planned = join(_repeats(selection), questions, ["suite_id", "case_id"])
+    return planned.select(*RUN_KEY, "question")
 
 
 def pending_runs(selection: DataFrame, suites: DataFrame, logged: DataFrame) -> DataFrame:
     """The planned runs that are not logged yet. A logged run is done, however it was judged."""
     return unmatched(planned_runs(selection, suites), logged, RUN_KEY)
+
+
+def sign_off(selection: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each log's planned runs by how far they have come, and the log's ``status``.
+
+    That is the first that applies of ``not_runnable``, ``failed``, ``incomplete``,
+    ``awaiting_review`` and ``passed``, so nothing untested ever counts as passed. A run that is
+    logged several times has its worst result, and unplanned runs do not count.
+    """
+    result = F.col("review_result")
+    reviews = logged.groupBy(*RUN_KEY).agg(
+        F.when(F.bool_or(result == FAILED), "failed")
+        .when(F.bool_and(result.eqNullSafe(PASSED)), "passed")
+        .otherwise("pending")
+        .alias("state")
+    )
+    states = ("missing", "pending", "passed", "failed")
+    progress = (
+        join(_repeats(selection), reviews, RUN_KEY, "left")
+        .fillna("missing", "state")
+        .groupBy("log_id")
+        .agg(
+            F.count("*").alias("planned_runs"),
+            *(F.count_if(F.col("state") == state).alias(f"{state}_runs") for state in states),
+        )
+    )
+    status = (
+        F.when(F.col("planned_runs") == 0, "not_runnable")
+        .when(F.col("failed_runs") > 0, "failed")
+        .when(F.col("missing_runs") > 0, "incomplete")
+        .when(F.col("pending_runs") > 0, "awaiting_review")
+        .otherwise("passed")
+    )
+    every_log = selection.select("log_id").join(progress, "log_id", "left").fillna(0)
+    return every_log.withColumn("status", status)
+
+
+def _repeats(selection: DataFrame) -> DataFrame:
+    repetitions = F.coalesce("repetitions", F.lit(DEFAULT_REPETITIONS))
+    return selection.withColumn("case_id", F.explode("case_ids")).withColumn(
+        "repeat_no", F.explode(F.sequence(F.lit(1), repetitions, F.lit(1)))
+    )

@@ -7,24 +7,34 @@ from pyspark.sql import functions as F
 
 from stocktrace.model import Tables
 from stocktrace.operators.core.joins import flag_matches, join, look_up, matching, union_all
-from stocktrace.operators.core.ranges import BOUNDS, window_distinct_counts
+from stocktrace.operators.core.ranges import BOUNDS, has_window, window_distinct_counts
 from stocktrace.operators.orders import listings, open_orders, short_lines
 from stocktrace.sources.scratch import materialize
-from stocktrace.sources.suites import has_window, suite_cases
+from stocktrace.sources.suites import suite_cases
 
 
-def data_questions(suites: DataFrame) -> DataFrame:
-    """The cases that the tables can answer, with their ``kind`` and ``subject_id``."""
+def with_subject(cases: DataFrame) -> DataFrame:
+    """The rows whose case the tables can answer, with its ``kind`` and the asked ``subject_id``."""
     kind = F.regexp_substr("case_id", F.lit(r"\A(supplier|short|status)"))
-    subject = F.when(F.col("kind") == "supplier", "S[0-9]+").otherwise("O[0-9]+")
+    supplier, order = (F.regexp_substr("question", F.lit(f"{prefix}[0-9]+")) for prefix in "SO")
     return (
-        suite_cases(suites)
-        .withColumn("kind", kind)
-        .filter(has_window() & F.col("kind").isNotNull())
-        .withColumn("subject_id", F.regexp_substr("question", subject))
+        cases.withColumn("kind", kind)
+        .filter(F.col("kind").isNotNull())
+        .withColumn("subject_id", F.when(F.col("kind") == "supplier", supplier).otherwise(order))
     )
 
 
+def data_questions(suites: DataFrame) -> DataFrame:
+    """The cases that the tables can answer, in the suites that state a window."""
+    return with_subject(suite_cases(suites).filter(has_window()))
+
+
+def asked_statuses(asked: DataFrame, orders: DataFrame) -> DataFrame:
+    """One ``status`` for each asked order that exists: the smallest, should its rows conflict."""
+    named = matching(orders, asked, "order_id")
+    return named.groupBy("order_id").agg(F.min("status").alias("status"))
+
+
 def case_answers(suites: DataFrame, tables: Tables) -> DataFrame:
     """The true ``answer`` to each data question, null if its subject is not ``found``.
 
@@ -46,11 +56,7 @@ def case_answers(suites: DataFrame, tables: Tables) -> DataFrame:
 
 def _order_answers(questions: DataFrame, tables: Tables) -> DataFrame:
     asked = questions.withColumn("order_id", F.col("subject_id"))
-    statuses = (
-        matching(tables["sales_orders"], asked, "order_id")
-        .groupBy("order_id")
-        .agg(F.min("status").alias("status"))
-    )
+    statuses = asked_statuses(asked, tables["sales_orders"])
     lacking = matching(short_lines(tables["order_lines"]), asked, "order_id")
     facts = flag_matches(statuses, lacking, "order_id", "is_short")
     answer = F.when(F.col("kind") == "status", F.col("status")).otherwise(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.model import BUSINESS_SCHEMAS, KEYS
-from stocktrace.operators.core.joins import flag_matches, matching, unmatched
+from stocktrace.model import BUSINESS_SCHEMAS, KEYS, Tables
+from stocktrace.operators.core.joins import flag_matches, join, matching, unmatched
 from stocktrace.operators.core.ordered import following, in_order, previous, running_sum
 from stocktrace.operators.shortages import with_shortage
 from stocktrace.session import concurrently
@@ -17,7 +19,7 @@ from stocktrace.sources.records import (
     judge_changes,
     rejected_records,
 )
-from stocktrace.sources.scratch import materialize
+from stocktrace.sources.scratch import materialize, materialize_all
 
 # Among the records for one key, the latest change wins, and among those the last to arrive.
 PRECEDENCE = ("changed_at", "record_id")
@@ -40,6 +42,20 @@ def winning_changes(judged: DataFrame, table: str) -> DataFrame:
     return with_shortage(winners) if table == "order_lines" else winners
 
 
+def tables_as_of(tables: Tables, records: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The tables with the changes made up to an instant, whenever their records arrived."""
+    if as_of.tzinfo is None:
+        raise ValueError("The instant needs a time zone")
+    known = records.filter(F.col("changed_at") <= F.lit(as_of))
+    winners = materialize_all(
+        {name: winning_changes(judge_changes(known, name), name) for name in tables}
+    )
+    return {
+        name: join(rows, winners[name], KEYS[name], "left_anti").unionByName(winners[name])
+        for name, rows in tables.items()
+    }
+
+
 class MergeTarget:
     """A stored business table that takes change records, and the records that it turned down."""
 

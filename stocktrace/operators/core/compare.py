@@ -12,8 +12,7 @@ from stocktrace.functions.quantities import total
 from stocktrace.model import Tables
 from stocktrace.operators.core.joins import union_all
 
-_SIGN, _BUCKET = "_sign", "_bucket"
-_BUCKETS = 1024
+_SIGN = "_sign"
 _EXAMPLES_IN_ERRORS = 3
 
 
@@ -27,7 +26,8 @@ def table_diff(
     """
     surplus = F.col("_surplus")
     return (
-        _signed(expected, actual)
+        expected.withColumn(_SIGN, F.lit(1))
+        .unionByName(actual.withColumn(_SIGN, F.lit(-1)))
         .groupBy(*expected.columns)
         .agg(F.sum(_SIGN).alias("_surplus"))
         .filter(surplus != 0)
@@ -39,28 +39,9 @@ def table_diff(
     )
 
 
-def count_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row: the size of the two-way multiset difference, as ``differing_rows``.
-
-    This is meant for tables that should be equal. Rows are hashed into buckets whose checksums
-    are compared first, and only the rows of buckets that disagree are shuffled and matched.
-    """
-    bucket = F.pmod(_row_hash(expected.columns), F.lit(_BUCKETS))
-    suspect = (
-        _signed(expected, actual)
-        .groupBy(bucket.alias(_BUCKET), _SIGN)
-        .agg(F.count("*").alias("rows"), checksum(expected.columns).alias("checksum"))
-        .groupBy(_BUCKET, "rows", "checksum")
-        .agg(F.sum(_SIGN).alias("unpaired"))
-        .filter(F.col("unpaired") != 0)
-        .select(_BUCKET)
-    )
-    # There are two rows per bucket at most, which bounds the broadcast.
-    sides = (
-        rows.withColumn(_BUCKET, bucket).join(F.broadcast(suspect), _BUCKET, "left_semi")
-        for rows in (expected, actual)
-    )
-    return table_diff(*sides).agg(total("copies").alias("differing_rows"))
+def count_differences(expected: DataFrame, actual: DataFrame) -> int:
+    """The number of rows, copies included, that only one of the tables holds."""
+    return table_diff(expected, actual).agg(total("copies")).first()[0]
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> None:
@@ -75,7 +56,9 @@ def checksum(columns: Sequence[str]) -> Column:
 
     It is the same for the same multiset of rows in any order, and needs no shuffle.
     """
-    return total(_row_hash(columns).cast("decimal(28,0)"))
+    # The hash function skips nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return total(row_hash.cast("decimal(28,0)"))
 
 
 def table_counts(tables: Tables) -> DataFrame:
@@ -84,12 +67,3 @@ def table_counts(tables: Tables) -> DataFrame:
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     ).withColumn("has_rows", F.col("row_count") > 0)
-
-
-def _signed(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    return expected.withColumn(_SIGN, F.lit(1)).unionByName(actual.withColumn(_SIGN, F.lit(-1)))
-
-
-def _row_hash(columns: Sequence[str]) -> Column:
-    # The hash function skips nulls, so which columns are null is hashed as well.
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

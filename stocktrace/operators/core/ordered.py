@@ -48,6 +48,18 @@ def running_sum(value: Column | str) -> Fold:
     )
 
 
+def group_sum(value: Column | str) -> Fold:
+    """The sum of the non-null values in the row's whole group."""
+    return Fold(
+        within=lambda rows: F.sum(value).over(_through(rows, Window.unboundedFollowing)),
+        summary=F.sum(value),
+        across=lambda summary, slices: F.sum(summary).over(
+            _through(slices, Window.unboundedFollowing)
+        ),
+        combine=lambda own, inherited: inherited,
+    )
+
+
 def running_max(value: Column | str) -> Fold:
     """The largest non-null value up to and including the row."""
     return Fold(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktrace.model import Period
 from stocktrace.operators.core.joins import Keys, join, key_list, matching, union_all
 from stocktrace.operators.core.ordered import in_order, previous, running_sum
 from stocktrace.sources.scratch import materialize
@@ -18,6 +19,26 @@ from stocktrace.sources.scratch import materialize
 BOUNDS = ("window_start", "window_end")
 
 
+def has_window() -> Column:
+    """Whether a row states both ends of its window."""
+    return F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
+
+
+def with_default_window(rows: DataFrame, default: Period) -> DataFrame:
+    """The rows, with the default period as the window of those that lack either end."""
+    return rows.withColumns(
+        {
+            bound: F.when(has_window(), F.col(bound)).otherwise(F.lit(fallback))
+            for bound, fallback in zip(BOUNDS, (default.start, default.end))
+        }
+    )
+
+
+def in_own_window(at: str) -> Column:
+    """Whether the instant lies in its row's window, whose end is excluded."""
+    return (F.col(at) >= F.col("window_start")) & (F.col(at) < F.col("window_end"))
+
+
 def window_totals(
     facts: DataFrame, windows: DataFrame, by: Keys, at: str, measures: Sequence[str]
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stocktrace.model import FOREIGN_KEYS, KEYS, Tables
 from stocktrace.operators.core.joins import join, union_all
-from stocktrace.operators.core.ordered import in_order, running_sum
+from stocktrace.operators.core.keys import repeated_keys
+from stocktrace.operators.core.ordered import group_sum, in_order, running_sum
 from stocktrace.operators.orders import with_product
-from stocktrace.operators.validation import rows_sharing
 from stocktrace.sources.scratch import ScratchTable
 
 
@@ -20,7 +20,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     differing = (F.when(_varies(column), column) for column in rows.columns if column != key)
     return (
-        rows_sharing(rows, key)
+        rows.filter(F.col(key).isNotNull())
         .groupBy(*rows.columns)
         .count()
         .groupBy(F.col(key).alias("row_key"))
@@ -29,15 +29,18 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
             F.count("*").alias("variants"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
+        .filter(F.col("copies") > 1)
     )
 
 
 def duplicate_key_report(tables: Tables) -> DataFrame:
-    """The repeated keys of all five tables."""
-    return union_all(
-        duplicate_keys(tables[table], key).select(F.lit(table).alias("table_name"), "*")
-        for table, key in KEYS.items()
-    )
+    """The repeated keys of all five tables. Only the rows that have one are compared."""
+    reports = []
+    for table, repeated in repeated_keys(tables).items():
+        sharing = join(tables[table], repeated, KEYS[table], "left_semi")
+        report = duplicate_keys(sharing, KEYS[table])
+        reports.append(report.select(F.lit(table).alias("table_name"), "*"))
+    return union_all(reports)
 
 
 def orphan_references(tables: Tables) -> DataFrame:
@@ -66,15 +69,11 @@ def quantity_outliers(lines: DataFrame, min_lines: int = 10, spreads: int = 10)
     from each product's histogram of quantities, so the lines themselves are never sorted.
     """
     requests = with_product(lines).filter(F.col("requested_qty") > 0)
-    sizes = requests.groupBy("product_id").agg(F.count("*").alias("size"))
     histogram = ScratchTable(
-        join(
-            requests.groupBy("product_id", F.col("requested_qty").alias("value")).count(),
-            sizes.filter(F.col("size") >= min_lines),
-            "product_id",
-        )
+        requests.groupBy("product_id", F.col("requested_qty").alias("value")).count()
     )
-    distances = join(histogram.rows, _lower_median(histogram, "median_qty"), "product_id")
+    medians = _lower_median(histogram, "median_qty").filter(F.col("lines") >= min_lines)
+    distances = join(histogram.rows, medians.drop("lines"), "product_id")
     norms = _lower_median(
         distances.withColumn("value", F.abs(F.col("value") - F.col("median_qty"))),
         "spread_qty",
@@ -96,9 +95,10 @@ def _varies(column: str) -> Column:
 
 
 def _lower_median(histogram: DataFrame | ScratchTable, name: str, *keep: str) -> DataFrame:
+    positions = {"reached": running_sum("count"), "size": group_sum("count")}
     return (
-        in_order(histogram, "product_id", ["value"], reached=running_sum("count"))
+        in_order(histogram, "product_id", ["value"], **positions)
         .filter(F.col("reached") * 2 >= F.col("size"))
         .groupBy("product_id", *keep)
-        .agg(F.min("value").alias(name))
+        .agg(F.min("value").alias(name), F.max("size").alias("lines"))
     )

@@ -1,65 +1,60 @@
 """PageRank on the undirected graph, as a measure of how much hangs on each vertex.
 
-Most vertices are order lines, which only pass scores between one order and one product. Such a
-relay is replaced by a link between its two neighbours that delivers one iteration late. The
-scores are the same, at a fraction of the links and vertices to shuffle.
+It runs on the graph's skeleton. A relay there has no score of its own: the link that stands for it
+delivers one iteration late, which gives all other vertices the same scores as in the full graph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.functions.quantities import or_zero
-from stocktrace.operators.core.joins import join, matching, union_all
+from stocktrace.operators.core.joins import join, union_all
 from stocktrace.operators.graph.binding import Graph
+from stocktrace.operators.graph.skeleton import build_skeleton
 from stocktrace.session import max_group_rows
-from stocktrace.sources.scratch import materialize
+from stocktrace.sources.scratch import ScratchTable, materialize
 
 # A lost executor costs at most this many iterations.
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def criticality(
-    graph: Graph,
-    labels: Sequence[str],
-    relay: str = "OrderLines",
-    iterations: int = 10,
-    damping: float = 0.85,
+    graph: Graph, labels: Sequence[str], iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """The ``degree`` and ``score`` of the vertices with the given labels.
 
     Every vertex starts at 1 and, in each iteration, shares its score evenly among its neighbours.
-    ``relay`` is the label to skip over where possible; it changes the speed and not the result.
     """
-    relay_ends = [
-        [end.label for end in link.ends()].count(relay) for link in graph.ontology.relationships
-    ]
-    if relay in labels or max(relay_ends) != 1:
-        raise ValueError(f"The relay {relay} must be unreported and related only to other labels")
-
-    vertices = _numbered_vertices(graph, relay)
-    links = _links(*_folded_edges(graph, vertices, relay))
-    degrees = materialize(
-        links.groupBy("src").agg(F.count("*").alias("degree"), F.sum("relayed").alias("relayed"))
+    skeleton = build_skeleton(graph, keep=labels)
+    hops = F.col("hops")
+    links = skeleton.links().select(
+        "src", "dst", (2 - hops).alias("direct"), (hops - 1).alias("relayed")
+    )
+    degrees = ScratchTable(
+        links.groupBy("src").agg(F.count("*").alias("degree"), F.sum("relayed").alias("relayed")),
+        largest=or_zero(F.max("degree")),
     )
     # Each of a vertex's relays also returns part of its share to the vertex itself.
-    loops = degrees.select("src", F.col("src").alias("dst"), F.lit(0).alias("direct"), "relayed")
+    loops = degrees.rows.withColumns({"dst": F.col("src"), "direct": F.lit(0)}).drop("degree")
     links = _salted(links.unionByName(loops), degrees)
 
     # A relay starts at 1 and hands half to each side: a quarter on behalf of each neighbour.
-    state = degrees.select("src", "degree", F.lit(1.0).alias("score"), F.lit(0.25).alias("carry"))
+    state = degrees.rows.drop("relayed").withColumns({"score": F.lit(1.0), "carry": F.lit(0.25)})
     for done in range(1, iterations + 1):
         state = _iterate(links, state, damping, crosses_relays=done % 2 == 1)
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             state = materialize(state)
 
-    wanted = vertices.filter(F.col("label").isin(*map(graph.label_code, labels)))
+    wanted = union_all(
+        skeleton.vertices[label].withColumn("entity_label", F.lit(label)) for label in labels
+    )
     return wanted.join(state, F.col("number") == F.col("src"), "left").select(
-        graph.label_name(F.col("label")).alias("entity_label"),
-        F.col("id").alias("vertex_id"),
+        "entity_label",
+        "vertex_id",
         or_zero("degree").alias("degree"),
         F.coalesce("score", F.lit(1 - damping)).alias("score"),
     )
@@ -69,12 +64,26 @@ def _salt_count(rows: DataFrame) -> Column:
     return F.ceil(F.col("degree") / max_group_rows(rows.sparkSession)).cast("int")
 
 
-def _salted(links: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Spread each hub's links over as many ``salt`` values as its degree calls for."""
-    hubs = degrees.select("src", _salt_count(degrees).alias("salts")).filter(F.col("salts") > 1)
+def _salted(links: DataFrame, degrees: ScratchTable) -> DataFrame:
+    """Spread the links of hubs, if there are any, over as many ``salt`` values as they call for."""
+    if degrees.measures["largest"] <= max_group_rows(links.sparkSession):
+        return links
+    salts = degrees.rows.select("src", _salt_count(links).alias("salts"))
+    hubs = materialize(salts.filter(F.col("salts") > 1))
+    # Many relays may link the same two hubs. Merged into one link, they need no salt to part them.
+    merged = links.groupBy("src", "dst").sum("direct", "relayed").toDF(*links.columns)
     salt = or_zero(F.pmod(F.hash("dst"), F.col("salts")))
-    salted = join(links, materialize(hubs), "src", "left").withColumn("salt", salt)
-    return materialize(salted.drop("salts"))
+    return materialize(join(merged, hubs, "src", "left").withColumn("salt", salt).drop("salts"))
+
+
+def _with_state(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Each link with the state of the vertex that it leaves."""
+    keys = ["src"]
+    if "salt" in links.columns:
+        state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(state) - 1)))
+        keys.append("salt")
+    # The state has one small row per vertex, so hashing it spares sorting the links every time.
+    return links.join(state.hint("shuffle_hash"), keys)
 
 
 def _iterate(links: DataFrame, state: DataFrame, damping: float, crosses_relays: bool) -> DataFrame:
@@ -98,72 +107,9 @@ def _iterate(links: DataFrame, state: DataFrame, damping: float, crosses_relays:
         from_relays, next_carry = own(carry), own(passed_on)
         links = links.filter((F.col("direct") > 0) | is_loop)
     score = (1 - damping) + damping * (F.sum(F.col("direct") * share) + from_relays)
-    salts = F.explode(F.sequence(F.lit(0), _salt_count(state) - 1))
-    # The state has one small row per vertex, so hashing it spares sorting the links every time.
     return (
-        links.join(state.withColumn("salt", salts).hint("shuffle_hash"), ["src", "salt"])
+        _with_state(links, state)
         .groupBy("dst")
         .agg(own(F.col("degree")), score, next_carry)
         .toDF(*state.columns)
     )
-
-
-def _numbered_vertices(graph: Graph, relay: str) -> DataFrame:
-    """``label``, ``id`` and a unique ``number``, which is far cheaper to shuffle than the id."""
-    ids = union_all(
-        graph.vertex_ids(label, "id").withColumn("label", graph.label_code(label))
-        for label in graph.ontology.labels
-        if label != relay
-    )
-    return materialize(ids.distinct().withColumn("number", F.monotonically_increasing_id()))
-
-
-def _oriented_edges(graph: Graph, relay: str) -> Iterator[tuple[DataFrame, str, str]]:
-    """Each relationship's ``src`` and ``dst`` ids and their labels, a relay's end coming first."""
-    for link in graph.ontology.relationships:
-        turned = link.dst.label == relay
-        near, far = link.ends(turned)
-        edges = graph.edges(link.name).toDF(*(("dst", "src") if turned else ("src", "dst")))
-        if near.label == relay and graph.ontology.may_dangle(link, near):
-            edges = matching(edges, graph.vertex_ids(relay, "src"), "src")
-        yield edges, near.label, far.label
-
-
-def _folded_edges(graph: Graph, vertices: DataFrame, relay: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs of vertex numbers: those joined by an edge, and those joined through a relay."""
-
-    def numbered(edges: DataFrame, end: str, label: str, known: DataFrame = vertices) -> DataFrame:
-        numbers = known.filter(F.col("label") == graph.label_code(label)).select("id", "number")
-        joined = join(edges, numbers.toDF(end, "number"), end)
-        return joined.withColumn(end, F.col("number")).select("src", "dst")
-
-    edge_sets = list(_oriented_edges(graph, relay))
-    spokes = union_all(
-        numbered(edges, "dst", far) for edges, near, far in edge_sets if near == relay
-    )
-    is_relay = (F.count("*") == 2) & (F.min("dst") < F.max("dst"))
-    candidates = materialize(
-        spokes.groupBy("src")
-        .agg(F.min("dst"), F.max("dst"), F.when(~is_relay, F.col("src")))
-        .drop("src")
-        .toDF("src", "dst", "id")
-        .withColumn("number", F.when(F.col("id").isNotNull(), -1 - F.monotonically_increasing_id()))
-    )
-    # Vertices of the relay label with more or fewer than two edges stay ordinary vertices.
-    ordinary = candidates.dropna(subset="id").withColumn("label", graph.label_code(relay))
-    direct = union_all(
-        numbered(numbered(edges, "src", near, ordinary if near == relay else vertices), "dst", far)
-        for edges, near, far in edge_sets
-    )
-    return materialize(direct.distinct()), candidates.filter(F.col("id").isNull())
-
-
-def _links(direct: DataFrame, relayed: DataFrame) -> DataFrame:
-    """Both directions of every pair, with a weight of 1 as either ``direct`` or ``relayed``."""
-    return union_all(
-        pairs.select(*ends, F.lit(weight), F.lit(1 - weight)).toDF(
-            "src", "dst", "direct", "relayed"
-        )
-        for pairs, weight in ((direct, 1), (relayed, 0))
-        for ends in (("src", "dst"), ("dst", "src"))
-    )

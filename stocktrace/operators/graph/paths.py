@@ -8,14 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.instants import within
-from stocktrace.functions.quantities import is_short, or_zero, unallocated
-from stocktrace.model import OPEN, REPORT_SCHEMA, REPORTING_WEEK, Period, Tables
-from stocktrace.operators.core.compare import table_diff
-from stocktrace.operators.core.joins import join, look_up, matching, union_all
+from stocktrace.operators.core.joins import join, matching
+from stocktrace.operators.core.keys import split_by_repeats
 from stocktrace.operators.graph.binding import Graph
-from stocktrace.operators.lookups import requests_about
-from stocktrace.operators.shortages import shortages_in
+from stocktrace.operators.graph.ontology import End
 from stocktrace.sources.scratch import materialize
 
 
@@ -46,22 +42,14 @@ class Hop:
 def traverse(graph: Graph, frontier: DataFrame, start: Node, hop: Hop) -> DataFrame:
     """The distinct steps that one hop takes from the frontier's column ``start.alias``."""
     _check_hop(graph, start, hop)
-    relationship = graph.ontology.relationship(hop.relationship)
-    aliases = [start.alias, hop.to.alias]
-    edges = graph.edges(hop.relationship).toDF(*(reversed(aliases) if hop.reverse else aliases))
-    steps = matching(edges, frontier, start.alias).distinct()
-
-    is_plain = hop.to.where is None and hop.to.among is None and not hop.to.returning
-    if is_plain and not graph.ontology.may_dangle(relationship, relationship.ends(hop.reverse)[1]):
-        return steps
-    return join(steps, _candidates(graph, hop.to), hop.to.alias)
+    steps = matching(_steps(graph, start, hop), frontier, start.alias).distinct()
+    return _arrive(graph, steps, hop)
 
 
 def match_path(graph: Graph, start: Node, hops: Sequence[Hop]) -> DataFrame:
     """Every distinct path that fits the pattern, with the ids and returned columns of its nodes.
 
-    Each hop is first narrowed to the edges that the hop before reaches. Only these reduced steps
-    are joined into paths, so no intermediate result is larger than a table or the answer.
+    Paths grow from ``start``, so a pattern is fastest if it begins at its most selective end.
     """
     nodes = [start, *(hop.to for hop in hops)]
     for node, hop in zip(nodes, hops):
@@ -70,92 +58,28 @@ def match_path(graph: Graph, start: Node, hops: Sequence[Hop]) -> DataFrame:
     if len(set(columns)) < len(columns):
         raise ValueError(f"A path's output columns need names of their own: {columns}")
 
-    steps = [_candidates(graph, start)]
-    for node, hop in zip(nodes, hops):
-        step = traverse(graph, steps[-1], node, hop)
-        steps.append(step if hop is hops[-1] else materialize(step))
-
-    # Going backwards, every partial path is known to reach the start.
-    paths = steps[-1]
-    for node, step in reversed(list(zip(nodes, steps[:-1]))):
-        if node is not start or start.returning:
-            paths = join(step, paths, node.alias)
+    paths, here, ahead = _fitting(graph, start).distinct(), start, list(hops)
+    while ahead:
+        hop = ahead.pop(0)
+        if ahead and _stay_in_one_row(graph, hop, ahead[0]):
+            inward, hop = hop, ahead.pop(0)
+            paths = _pass_through(graph, paths, here, inward, hop)
+        else:
+            paths = _follow(graph, paths, here, hop)
+        paths, here = _arrive(graph, paths, hop), hop.to
     return paths.select(*columns)
 
 
-def shortage_paths(graph: Graph, period: Period = REPORTING_WEEK) -> DataFrame:
-    """The shortage question as a path: open order, short line, product and back to its supplier."""
-    is_due = (F.col("status") == OPEN) & within(F.col("due_at"), period)
-    line = Node("OrderLines", "order_line_id", is_short(), {"shortage_qty": unallocated()})
-    return match_path(
-        graph,
-        Node("SalesOrders", "order_id", is_due),
-        [
-            Hop("contains_line", line),
-            Hop("refers_to", Node("Products", "product_id")),
-            Hop("supplies", Node("Suppliers", "supplier_id"), reverse=True),
-        ],
-    ).select(*REPORT_SCHEMA.names)
-
-
-def supplier_impact(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Every product, line and order that depends on an asked supplier, short or not."""
-    return match_path(
-        graph,
-        Node("Suppliers", "supplier_id", among=requests_about(requests, "Suppliers", "vertex_id")),
-        [
-            Hop("supplies", Node("Products", "product_id")),
-            Hop("refers_to", Node("OrderLines", "order_line_id"), reverse=True),
-            Hop("contains_line", Node("SalesOrders", "order_id"), reverse=True),
-        ],
-    )
-
-
-def find_entities(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Each request, with whether its exact label and id are ``found`` and in how many rows."""
-    key = ["entity_label", "entity_id"]
-    vertices = graph.all_vertices().withColumnRenamed("vertex_id", "entity_id")
-    counts = matching(vertices.select(*key), requests, key).groupBy(*key).count()
-    return look_up(requests, counts, key).select(
-        "request_id", *key, "found", or_zero("count").alias("row_count")
-    )
-
-
-def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Each asked vertex's neighbours, over every relationship and in both directions."""
-    found = []
-    for relationship in graph.ontology.relationships:
-        for direction, reverse in (("out", False), ("in", True)):
-            near, far = relationship.ends(reverse)
-            start = Node(near.label, "entity_id")
-            asked = requests_about(requests, near.label, start.alias)
-            if graph.ontology.may_dangle(relationship, near):
-                asked = matching(asked, graph.vertex_ids(near.label, start.alias), start.alias)
-            hop = Hop(relationship.name, Node(far.label, "neighbor_id"), reverse)
-            found.append(
-                traverse(graph, asked, start, hop).select(
-                    F.lit(near.label).alias("entity_label"),
-                    "entity_id",
-                    F.lit(relationship.name).alias("relationship"),
-                    F.lit(direction).alias("direction"),
-                    F.lit(far.label).alias("neighbor_label"),
-                    "neighbor_id",
-                )
-            )
-    return union_all(found)
-
-
-def reconcile(graph: Graph, tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:
-    """The shortages that only the graph or only the tables report, as after a missed refresh."""
-    return table_diff(
-        shortage_paths(graph, period),
-        shortages_in(tables, period).distinct(),
-        sides=("graph_only", "tables_only"),
-    ).drop("copies")
+def _ends(graph: Graph, hop: Hop) -> tuple[End, End]:
+    return graph.ontology.relationship(hop.relationship).ends(hop.reverse)
+
+
+def _may_dangle(graph: Graph, hop: Hop, end: End) -> bool:
+    return graph.ontology.may_dangle(graph.ontology.relationship(hop.relationship), end)
 
 
 def _check_hop(graph: Graph, start: Node, hop: Hop) -> None:
-    near, far = graph.ontology.relationship(hop.relationship).ends(hop.reverse)
+    near, far = _ends(graph, hop)
     if (near.label, far.label) != (start.label, hop.to.label):
         raise ValueError(
             f"This hop over {hop.relationship} leads from {near.label} to {far.label}, "
@@ -163,11 +87,60 @@ def _check_hop(graph: Graph, start: Node, hop: Hop) -> None:
         )
 
 
-def _candidates(graph: Graph, node: Node) -> DataFrame:
+def _fitting(graph: Graph, node: Node, *extra: Column) -> DataFrame:
+    """The output columns of each row that may stand at the node. Repeats are kept."""
     vertices = graph.vertices(node.label)
     if node.where is not None:
         vertices = vertices.filter(node.where)
     if node.among is not None:
         vertices = matching(vertices, node.among, "vertex_id")
     returned = (value.alias(name) for name, value in node.returning.items())
-    return vertices.select(F.col("vertex_id").alias(node.alias), *returned).distinct()
+    return vertices.select(F.col("vertex_id").alias(node.alias), *returned, *extra)
+
+
+def _steps(graph: Graph, start: Node, hop: Hop) -> DataFrame:
+    aliases = [start.alias, hop.to.alias]
+    return graph.edges(hop.relationship).toDF(*(reversed(aliases) if hop.reverse else aliases))
+
+
+def _follow(graph: Graph, paths: DataFrame, start: Node, hop: Hop) -> DataFrame:
+    """Extend the paths by the id at the far end of each distinct edge."""
+    return join(paths, _steps(graph, start, hop).distinct(), start.alias)
+
+
+def _arrive(graph: Graph, paths: DataFrame, hop: Hop) -> DataFrame:
+    """Keep the paths whose last id is a vertex that fits the hop's node, and add its columns."""
+    node = hop.to
+    takes_any = node.where is None and node.among is None and not node.returning
+    if takes_any and not _may_dangle(graph, hop, _ends(graph, hop)[1]):
+        return paths
+    return join(paths, _fitting(graph, node).distinct(), node.alias)
+
+
+def _stay_in_one_row(graph: Graph, inward: Hop, onward: Hop) -> bool:
+    """Whether both edges are columns of the vertex between them, as a line's order and product."""
+    entered, left = _ends(graph, inward)[1], _ends(graph, onward)[0]
+    return not _may_dangle(graph, inward, entered) and not _may_dangle(graph, onward, left)
+
+
+def _pass_through(
+    graph: Graph, paths: DataFrame, start: Node, inward: Hop, onward: Hop
+) -> DataFrame:
+    """Follow two hops at once, by reading both edges off the row of the vertex between them.
+
+    Only where rows share an id can a path enter by one and leave by another. Those few rows are
+    walked hop by hop, so the table as a whole is never joined to itself.
+    """
+    entity = graph.ontology.entity(inward.to.label)
+    single, shared = split_by_repeats(graph.tables[entity.table], entity.key)
+    direct = _fitting(
+        graph.with_table(entity.table, single),
+        inward.to,
+        F.col(_ends(graph, inward)[0].column).alias(start.alias),
+        F.col(_ends(graph, onward)[1].column).alias(onward.to.alias),
+    ).dropna(subset=onward.to.alias)
+
+    repeats = graph.with_table(entity.table, materialize(shared))
+    entered = _arrive(repeats, _follow(repeats, paths, start, inward), inward)
+    stepwise = _follow(repeats, entered, inward.to, onward)
+    return join(paths, direct, start.alias).unionByName(stepwise)

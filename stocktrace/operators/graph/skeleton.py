@@ -1,0 +1,105 @@
+"""A compact form of a graph for algorithms that pass over all of it many times.
+
+Most vertices are order lines, which only connect one order with one product. Such a relay is
+replaced by a single link between its two neighbours, two hops long. The other vertices get
+numbers, which are far cheaper to shuffle and compare than ids. That leaves about a quarter of the
+vertices and half of the edges.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stocktrace.operators.core.joins import join, union_all
+from stocktrace.operators.core.keys import repeated_values
+from stocktrace.operators.graph.binding import Graph
+from stocktrace.operators.graph.ontology import End
+from stocktrace.sources.scratch import materialize, materialize_all
+
+_ENDS = ("src", "dst")
+
+
+@dataclass(frozen=True)
+class Skeleton:
+    """The distinct vertices of a graph and the edges between them, without direction."""
+
+    vertices: Mapping[str, DataFrame]
+    """By label: the ``vertex_id`` and the ``number`` of each vertex that is no relay."""
+    relays: Mapping[str, DataFrame]
+    """By label: each relay's ``vertex_id``, and its neighbours' numbers ``src`` and ``dst``."""
+    edges: DataFrame
+    """The numbers ``src`` and ``dst`` of the vertices that are neighbours themselves."""
+
+    def links(self) -> DataFrame:
+        """Both directions of every edge and relay: ``src``, ``dst`` and the ``hops`` between."""
+        pairs = union_all(
+            rows.select(*_ENDS, F.lit(hops).alias("hops"))
+            for hops, frames in ((1, [self.edges]), (2, self.relays.values()))
+            for rows in frames
+        )
+        both_ways = F.stack(F.lit(2), *_ENDS, *reversed(_ENDS))
+        return pairs.select(both_ways.alias(*_ENDS), "hops")
+
+
+def build_skeleton(graph: Graph, keep: Collection[str] = ()) -> Skeleton:
+    """Number the graph's vertices and fold its relays. The labels to ``keep`` are never folded."""
+    ontology = graph.ontology
+    foldable = (label for label in ontology.labels if ontology.relayed_ends(label))
+    relay = next((label for label in foldable if label not in keep), None)
+    numbers = materialize_all({label: _number(graph, label, relay) for label in ontology.labels})
+    edges = [
+        _with_numbers(graph.edges(link.name).toDF(*_ENDS), link.ends(), numbers)
+        for link in ontology.relationships
+        if relay not in (link.src.label, link.dst.label)
+    ]
+    if relay is None:
+        return Skeleton(numbers, {}, _distinct_edges(edges))
+
+    rows = _relay_rows(graph, relay, numbers)
+    unfolded = rows.filter(F.col("number").isNotNull())
+    edges += [unfolded.select("number", end).toDF(*_ENDS) for end in _ENDS]
+    return Skeleton(
+        vertices={**numbers, relay: unfolded.select("vertex_id", "number").distinct()},
+        relays={relay: rows.filter(F.col("number").isNull()).drop("number")},
+        edges=_distinct_edges(edges),
+    )
+
+
+def _number(graph: Graph, label: str, relay: str | None) -> DataFrame:
+    """Number a label's ids, or of the relay label those with several rows and so several edges."""
+    ids = graph.vertex_ids(label)
+    chosen = repeated_values(ids, "vertex_id") if label == relay else ids.distinct()
+    labels = graph.ontology.labels
+    number = F.monotonically_increasing_id() * len(labels) + labels.index(label)
+    return chosen.select("vertex_id", number.alias("number"))
+
+
+def _with_numbers(
+    rows: DataFrame, ends: tuple[End, End], numbers: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Replace the ids in ``src`` and ``dst`` by numbers, which are null for unknown ids."""
+    for column, end in zip(_ENDS, ends):
+        joined = join(rows, numbers[end.label].toDF(column, "number"), column, "left")
+        rows = joined.withColumn(column, F.col("number")).drop("number")
+    return rows
+
+
+def _relay_rows(graph: Graph, relay: str, numbers: Mapping[str, DataFrame]) -> DataFrame:
+    """The relay label's rows. Those that cannot be folded have a ``number`` of their own."""
+    ends = graph.ontology.relayed_ends(relay)
+    ids = graph.vertices(relay).select("vertex_id", *(end.column for end in ends))
+    rows = _with_numbers(ids.toDF("vertex_id", *_ENDS), ends, numbers)
+    has_two_neighbors = (F.col("src") != F.col("dst")).eqNullSafe(True)
+    spare_number = F.when(~has_two_neighbors, -1 - F.monotonically_increasing_id())
+    numbered = join(rows, numbers[relay], "vertex_id", "left")
+    return materialize(numbered.withColumn("number", F.coalesce("number", spare_number)))
+
+
+def _distinct_edges(edges: list[DataFrame]) -> DataFrame:
+    # The comparison also drops the edges with an unknown end.
+    proper = union_all(edges).filter(F.col("src") != F.col("dst"))
+    return materialize(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())

@@ -8,7 +8,7 @@ merely asked whether they hold the few candidates that can still make the quota.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktrace.functions.quantities import or_zero
@@ -21,6 +21,8 @@ _SMALL_SIZE_CLASS = 5
 # In weighing costs, which never affects the result, a small basket counts as 2 ** 3 products.
 _TYPICAL_SIZE_CLASS = 3
 
+_PAIR = ("product_id", "companion_id")
+
 
 def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5) -> DataFrame:
     """Each product's companions: those in ``min_orders`` of its orders and one in ``one_in``.
@@ -36,40 +38,52 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     sized_items = join(items, large_baskets, "order_id", "left").fillna(0, "size_class")
     products = materialize(_search_limits(sized_items, min_orders, one_in))
 
-    holdings = join(sized_items, products, "product_id")
-    is_skipped = (F.col("size_class") >= F.col("smallest_skipped")).eqNullSafe(True)
-    companions = join(items, products, "product_id").select(
-        "order_id",
-        F.col("product_id").alias("companion_id"),
-        F.col("orders").alias("companion_orders"),
-    )
-    pair = ["product_id", "companion_id"]
-    candidates = materialize(
-        join(holdings.filter(~is_skipped), companions, "order_id")
-        .filter(F.col("product_id") != F.col("companion_id"))
-        .filter(F.col("companion_orders") >= F.col("quota"))
-        .groupBy(*pair, "orders", "companion_orders", "quota", "skipped")
-        .agg(F.count("*").alias("found"))
-        .filter(F.col("found") + F.col("skipped") >= F.col("quota"))
-    )
-
+    candidates = materialize(_candidates(join(sized_items, products, "product_id")))
     large_items = join(items, large_baskets, "order_id")
-    skipped = join(large_items, products, "product_id").filter(is_skipped)
-    probes = join(skipped.select("product_id", "order_id"), candidates.select(*pair), "product_id")
+    skipped = join(large_items, products, "product_id").filter(_is_skipped())
+    probes = join(skipped.select("product_id", "order_id"), candidates.select(*_PAIR), "product_id")
     members = large_items.withColumnRenamed("product_id", "companion_id")
-    confirmed = join(probes, members, ["order_id", "companion_id"]).groupBy(*pair).count()
+    confirmed = join(probes, members, ["order_id", "companion_id"]).groupBy(*_PAIR).count()
 
-    shared = F.col("found") + or_zero("count")
+    pairs = candidates.join(confirmed, list(_PAIR), "left").select(
+        F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR),
+        (F.col("found") + or_zero("count")).alias("shared_orders"),
+    )
+    shared = F.col("shared_orders")
+    rules = join(pairs, products, "product_id").filter(shared >= F.col("quota"))
+    companions = products.select("product_id", "orders").toDF("companion_id", "companion_orders")
     confidence = shared / F.col("orders")
+    return join(rules, companions, "companion_id").select(
+        *_PAIR,
+        shared,
+        confidence.alias("confidence"),
+        (confidence * baskets.count / F.col("companion_orders")).alias("lift"),
+    )
+
+
+def _is_skipped() -> Column:
+    return (F.col("size_class") >= F.col("smallest_skipped")).eqNullSafe(True)
+
+
+def _candidates(holdings: DataFrame) -> DataFrame:
+    """The pairs that can still make a quota, and in how many searched baskets each was ``found``.
+
+    The rarer product of a pair has the lower quota, so it alone has to look for the other.
+    """
+    seekers = holdings.filter(~_is_skipped()).select(
+        "order_id", "product_id", "orders", (F.col("quota") - F.col("skipped")).alias("needed")
+    )
+    companions = holdings.select("order_id", "product_id", "orders").toDF(
+        "order_id", "companion_id", "companion_orders"
+    )
+    own, other = F.col("orders"), F.col("companion_orders")
+    is_rarer = (own < other) | ((own == other) & (F.col("product_id") < F.col("companion_id")))
     return (
-        candidates.join(confirmed, pair, "left")
-        .filter(shared >= F.col("quota"))
-        .select(
-            *pair,
-            shared.alias("shared_orders"),
-            confidence.alias("confidence"),
-            (confidence * baskets.count / F.col("companion_orders")).alias("lift"),
-        )
+        join(seekers, companions, "order_id")
+        .filter(is_rarer)
+        .groupBy(*_PAIR, "needed")
+        .agg(F.count("*").alias("found"))
+        .filter(F.col("found") >= F.col("needed"))
     )
 
 

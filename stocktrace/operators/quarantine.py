@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stocktrace.model import BUSINESS_SCHEMAS, FOREIGN_KEYS, KEYS, OPEN, TEXT, Tables
-from stocktrace.operators.core.joins import flag_matches, join, union_all
+from stocktrace.operators.core.joins import join, look_up, union_all
+from stocktrace.operators.core.keys import repeated_keys, repeated_values
 from stocktrace.operators.stock import allocated_by_product, with_stock
-from stocktrace.operators.validation import (
-    blank_key,
-    breaks_any,
-    null_values,
-    quantity_rules,
-    repeated_values,
-)
-from stocktrace.session import concurrently
-from stocktrace.sources.scratch import materialize
+from stocktrace.operators.validation import blank_key, breaks_any, null_values, quantity_rules
+from stocktrace.sources.scratch import materialize, materialize_all
 
 PUBLISHED = "published"
 QUARANTINE_PREFIX = "quarantined_"
@@ -33,6 +25,9 @@ PUBLICATION_SCHEMAS = {
     },
 }
 
+# The tables in the order in which they are judged. Those of one step refer only to earlier steps.
+_STEPS = (("suppliers", "sales_orders"), ("products",), ("inventory", "order_lines"))
+
 
 def split_dataset(tables: Tables) -> dict[str, DataFrame]:
     """The tables of ``PUBLICATION_SCHEMAS``. Every input row ends up in exactly one of them.
@@ -41,16 +36,12 @@ def split_dataset(tables: Tables) -> dict[str, DataFrame]:
     ``bad_quantity``, ``duplicate_stock`` or ``over_committed``. Parents are judged before their
     children, so a row whose parent is held back is an orphan.
     """
+    repeated = repeated_keys(tables)
     judged: dict[str, DataFrame] = {}
-
-    def judge(*names: str) -> None:
-        for name in names:
-            rows = _judge_rows(name, tables[name], judged)
-            judged[name] = materialize(_judge_stock_rows(rows) if name == "inventory" else rows)
-
-    spark = tables["suppliers"].sparkSession
-    concurrently(spark, partial(judge, "suppliers", "products"), partial(judge, "sales_orders"))
-    concurrently(spark, partial(judge, "inventory"), partial(judge, "order_lines"))
+    for step in _STEPS:
+        judged |= materialize_all(
+            {name: _judge_rows(name, tables[name], repeated[name], judged) for name in step}
+        )
     judged["order_lines"] = _judge_commitments(judged["order_lines"], judged["inventory"])
 
     split = {}
@@ -82,37 +73,39 @@ def _hold_back(judged: DataFrame, outcome: str, condition: Column) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 
 
-def _judge_rows(table: str, rows: DataFrame, judged: Tables) -> DataFrame:
+def _judge_rows(table: str, rows: DataFrame, repeated: DataFrame, parents: Tables) -> DataFrame:
     key = KEYS[table]
-    flagged = flag_matches(rows, repeated_values(rows, key), key, "repeated")
+    flagged = look_up(rows, repeated.select(key), key, "is_repeated")
     is_orphan = F.lit(False)
-    for link in FOREIGN_KEYS:
-        if link.child == table:
-            # Passing parents have unique keys. An order's status is needed again later.
-            mark = F.col("status") if link.parent == "sales_orders" else F.lit(True)
-            parents = _passing(judged[link.parent]).select(link.column, mark.alias(link.parent))
-            flagged = join(flagged, parents, link.column, "left")
-            is_orphan |= F.col(link.parent).isNull()
-    return flagged.withColumn(
+    for link in (link for link in FOREIGN_KEYS if link.child == table):
+        # Passing parents have unique keys. An order's status is needed again for the stock rule.
+        inherited = ["status"] if link.parent == "sales_orders" else []
+        published = _passing(parents[link.parent]).select(link.column, *inherited)
+        flagged = look_up(flagged, published, link.column, f"in_{link.parent}")
+        is_orphan |= ~F.col(f"in_{link.parent}")
+    judged = flagged.withColumn(
         "outcome",
-        F.when(blank_key(key).broken | F.col("repeated"), "bad_key")
+        F.when(blank_key(key).broken | F.col("is_repeated"), "bad_key")
         .when(breaks_any(null_values(rows.columns)), "null_value")
         .when(is_orphan, "orphan")
         .when(breaks_any(quantity_rules(table)), "bad_quantity"),
-    )
+    ).drop("is_repeated", *(f"in_{parent}" for parent in parents))
+    return _judge_stock_rows(judged) if table == "inventory" else judged
 
 
 def _judge_stock_rows(inventory: DataFrame) -> DataFrame:
     doubled = repeated_values(_passing(inventory), "product_id")
-    flagged = flag_matches(inventory, doubled, "product_id", "doubled")
-    return _hold_back(flagged, "duplicate_stock", F.col("doubled"))
+    flagged = join(inventory, doubled, "product_id", "left")
+    return _hold_back(flagged, "duplicate_stock", F.col("copies").isNotNull())
 
 
 def _judge_commitments(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    is_open = F.col("sales_orders") == OPEN
+    is_open = F.col("status") == OPEN
     held = allocated_by_product(_passing(lines).filter(is_open))
-    overdrawn = with_stock(held, _passing(inventory)).filter(
-        F.col("allocated_qty") > F.col("on_hand_qty")
+    overdrawn = materialize(
+        with_stock(held, _passing(inventory))
+        .filter(F.col("allocated_qty") > F.col("on_hand_qty"))
+        .select("product_id")
     )
-    flagged = flag_matches(lines, materialize(overdrawn), "product_id", "overdrawn")
-    return _hold_back(flagged, "over_committed", is_open & F.col("overdrawn"))
+    flagged = look_up(lines, overdrawn, "product_id", "is_overdrawn")
+    return _hold_back(flagged, "over_committed", is_open & F.col("is_overdrawn"))

@@ -13,15 +13,18 @@ from stocktrace.functions.instants import utc_date
 from stocktrace.functions.quantities import (
     at_least_zero,
     or_zero,
+    shortage,
     shortage_or_zero,
     total,
     unallocated,
 )
 from stocktrace.model import REPLENISHED, REPORTING_WEEK, SCENARIOS, Period, Tables
+from stocktrace.operators.core.compare import table_diff
 from stocktrace.operators.core.joins import flag_matches, join, matching
 from stocktrace.operators.core.ordered import in_order, running_sum
 from stocktrace.operators.orders import due_in, open_lines, open_orders
 from stocktrace.operators.shortages import with_shortage
+from stocktrace.sources.scratch import materialize
 
 
 def counted_receipts(receipts: DataFrame) -> DataFrame:
@@ -56,8 +59,17 @@ def with_received_qty(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def replenish_lines(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add each line's ``received_qty`` to its allocation, uncapped, and recompute its shortage."""
-    allocated = F.col("allocated_qty") + F.col("received_qty")
-    return with_shortage(with_received_qty(lines, receipts).withColumn("allocated_qty", allocated))
+    return _allocate_received(with_received_qty(lines, receipts))
+
+
+def replenishment_diff(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The multiset difference between the lines as they are and as the receipts leave them.
+
+    A row that stays the same is on both sides and cancels out, so only the others are compared.
+    """
+    is_changed = (F.col("received_qty") != 0) | ~F.col("shortage_qty").eqNullSafe(shortage())
+    before = materialize(with_received_qty(lines, receipts).filter(is_changed))
+    return table_diff(before.drop("received_qty"), _allocate_received(before).drop("received_qty"))
 
 
 def replenish_inventory(inventory: DataFrame, lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -212,3 +224,8 @@ def shortage_burndown(
         for name, day in days.items()
     )
     return per_order.agg(F.array(*per_day).alias("days")).select(F.inline("days"))
+
+
+def _allocate_received(lines: DataFrame) -> DataFrame:
+    allocated = F.col("allocated_qty") + F.col("received_qty")
+    return with_shortage(lines.withColumn("allocated_qty", allocated))

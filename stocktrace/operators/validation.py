@@ -13,8 +13,10 @@ from pyspark.sql.types import IntegralType
 
 from stocktrace.errors import InvalidData
 from stocktrace.model import BUSINESS_SCHEMAS, FOREIGN_KEYS, KEYS, Tables
-from stocktrace.operators.core.joins import join, union_all, unmatched
+from stocktrace.operators.core.joins import join, look_up, union_all
+from stocktrace.operators.core.keys import repeated_values
 from stocktrace.operators.stock import over_committed_stock
+from stocktrace.sources.scratch import ScratchTable
 
 QUANTITY_COLUMNS = {
     "inventory": ("on_hand_qty",),
@@ -76,23 +78,25 @@ def breaks_any(rules: Iterable[RowRule]) -> Column:
 
 def row_violations(rows: DataFrame, key: str, rules: Sequence[RowRule]) -> DataFrame:
     """``rule_name``, ``column_name`` and ``row_key`` for each rule a row breaks, in one scan."""
-    broken = (
-        F.when(rule.broken, F.struct(*_labels(rule.name, rule.column))) for rule in rules
-    )
+    broken = (F.when(rule.broken, F.struct(*_labels(rule.name, rule.column))) for rule in rules)
     return rows.filter(breaks_any(rules)).select(
         F.inline(F.array_compact(F.array(*broken))), F.col(key).alias("row_key")
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that the column has in more than one row."""
-    counts = rows.filter(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.filter(F.col("count") > 1).select(column)
-
+def faulty_keys(tables: Tables, table: str) -> DataFrame:
+    """Each ``id`` that does not have exactly one row in the table, and its ``copies`` there.
 
-def rows_sharing(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in the column is also in another row."""
-    return join(rows, repeated_values(rows, column), column, "left_semi")
+    An id with no copies is one that other tables refer to in vain. Keys and references are counted
+    together, so one shuffle of ids finds both the repeated and the missing ones.
+    """
+    weights = {table: 1, **{link.child: 0 for link in FOREIGN_KEYS if link.parent == table}}
+    mentions = union_all(
+        tables[name].select(F.col(KEYS[table]).alias("id"), F.lit(weight).alias("copies"))
+        for name, weight in weights.items()
+    )
+    counted = mentions.dropna().groupBy("id").agg(F.sum("copies").alias("copies"))
+    return counted.filter(F.col("copies") != 1)
 
 
 def require_integer_quantities(tables: Tables) -> None:
@@ -131,34 +135,44 @@ def _labels(rule: str, column: str) -> tuple[Column, Column]:
     return F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name")
 
 
-def _violations(tables: Tables) -> DataFrame:
-    tables = {name: tables[name] for name in BUSINESS_SCHEMAS}
-    require_integer_quantities(tables)
-    found = []
-
-    def report(offenders: DataFrame, rule: str, table: str, column: str, key: str) -> None:
-        found.append((table, offenders.select(*_labels(rule, column), F.col(key).alias("row_key"))))
-
-    for table, rows in tables.items():
-        key = KEYS[table]
-        rules = [
-            blank_key(key),
-            *null_values(BUSINESS_SCHEMAS[table].names),
-            *quantity_rules(table),
-        ]
-        found.append((table, row_violations(rows, key, rules)))
-        report(repeated_values(rows, key), "duplicate_key", table, key, key)
-    for link in FOREIGN_KEYS:
-        orphans = unmatched(tables[link.child], tables[link.parent], link.column)
-        report(orphans, "orphan_reference", link.child, link.column, KEYS[link.child])
+def _offences(offenders: DataFrame, rule: str, column: str, key: str) -> DataFrame:
+    return offenders.select(*_labels(rule, column), F.col(key).alias("row_key"))
 
-    inventory = tables["inventory"]
-    doubled = rows_sharing(inventory, "product_id")
-    report(doubled, "duplicate_stock", "inventory", "product_id", "inventory_id")
-    overdrawn = over_committed_stock(tables["sales_orders"], tables["order_lines"], inventory)
-    report(overdrawn, "over_committed", "inventory", "on_hand_qty", "product_id")
 
+def _violations(tables: Tables) -> DataFrame:
+    require_integer_quantities(tables)
+    faults = ScratchTable(
+        union_all(faulty_keys(tables, table).withColumn("table", F.lit(table)) for table in KEYS),
+        incomplete=F.collect_set(F.when(F.col("copies") == 0, F.col("table"))),
+    )
+    found = [(table, _table_violations(table, tables[table], faults)) for table in KEYS]
+    found.append(("inventory", _stock_violations(tables)))
     return union_all(
         rows.select("rule_name", F.lit(table).alias("table_name"), "column_name", "row_key")
         for table, rows in found
     )
+
+
+def _table_violations(table: str, rows: DataFrame, faults: ScratchTable) -> DataFrame:
+    """One table's repeated keys, and all that its rows break one by one, in a single scan."""
+    key, copies = KEYS[table], F.col("copies")
+    rules = [blank_key(key), *null_values(BUSINESS_SCHEMAS[table].names), *quantity_rules(table)]
+    for link in (link for link in FOREIGN_KEYS if link.child == table):
+        is_orphan = F.col(link.column).isNull()
+        if link.parent in faults.measures["incomplete"]:
+            missing = faults.rows.filter((F.col("table") == link.parent) & (copies == 0))
+            flag = f"not_in_{link.parent}"
+            rows = look_up(rows, missing.select(F.col("id").alias(link.column)), link.column, flag)
+            is_orphan |= F.col(flag)
+        rules.append(RowRule("orphan_reference", link.column, is_orphan))
+    repeated = faults.rows.filter((F.col("table") == table) & (copies > 1))
+    return row_violations(rows, key, rules).union(_offences(repeated, "duplicate_key", key, "id"))
+
+
+def _stock_violations(tables: Tables) -> DataFrame:
+    inventory = tables["inventory"]
+    doubled = join(inventory, repeated_values(inventory, "product_id"), "product_id", "left_semi")
+    overdrawn = over_committed_stock(tables["sales_orders"], tables["order_lines"], inventory)
+    return _offences(doubled, "duplicate_stock", "product_id", "inventory_id").union(
+        _offences(overdrawn, "over_committed", "on_hand_qty", "product_id")
+    )

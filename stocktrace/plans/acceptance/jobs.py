@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.model import RUN_KEY
+from stocktrace.model import REPORTING_WEEK, RUN_KEY, Period
 from stocktrace.operators.acceptance import (
     expectations,
+    facts,
     responses,
     review,
     rubric,
@@ -108,6 +109,13 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.pending_runs(selected, suites, data["logged_runs"])
 
 
+def acceptance_sign_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether each log can be signed off, or which of its runs are missing or unreviewed."""
+    data = DataFolder(spark, data_dir)
+    selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
+    return selection.sign_off(materialize(selected), data["logged_runs"])
+
+
 def assemble_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each response's text blocks into one answer, and flag the failures."""
     return responses.assemble_answers(DataFolder(spark, data_dir)["agent_responses"])
@@ -148,6 +156,15 @@ def answer_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_fact_check(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+) -> DataFrame:
+    """Check the agent's yes-or-no, status and order-list answers against the tables."""
+    data = DataFolder(spark, data_dir)
+    logs = data["logged_runs"], data["run_logs"], data["acceptance_suites"]
+    return facts.fact_check(*logs, data, data["receipts"], period)
+
+
 def answer_repeat_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the independent repeats of each question got the same answer."""
     return review.repeat_agreement(DataFolder(spark, data_dir)["logged_runs"])
@@ -182,8 +199,7 @@ def _suites(spark: SparkSession, data_dir: str, suite_dir: str | None) -> DataFr
 def _report_problems(suites: DataFrame, output: str | None) -> None:
     path = f"{output or new_folder(suites.sparkSession, 'suites')}/suite_problems.parquet"
     seen = Observation()
-    suite_reader.suite_problems(suites).observe(
-        seen, F.count("*").alias("count")
-    ).write.parquet(path)
+    problems = suite_reader.suite_problems(suites).observe(seen, F.count("*").alias("count"))
+    problems.write.parquet(path)
     if count := seen.get["count"]:
         log.warning("%d suites are unreadable or have no window; see %s", count, path)

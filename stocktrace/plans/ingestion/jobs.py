@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.model import BUSINESS_SCHEMAS
-from stocktrace.operators.changes import MergeTarget, order_history
+from stocktrace.model import BUSINESS_SCHEMAS, REPORTING_WEEK, Period
+from stocktrace.operators.changes import MergeTarget, order_history, tables_as_of
 from stocktrace.operators.core.joins import union_all
-from stocktrace.session import concurrently
+from stocktrace.operators.shortages import REPORT_TABLES, shortage_report
 from stocktrace.sources import records
 from stocktrace.sources.catalog import CREATE, Target
 from stocktrace.sources.folder import DataFolder
-from stocktrace.sources.scratch import materialize, new_folder
+from stocktrace.sources.scratch import materialize_all, new_folder
 
 QUARANTINE = "quarantined_records"
 INGESTED_SCHEMAS = {**BUSINESS_SCHEMAS, QUARANTINE: records.REJECTED_SCHEMA}
@@ -31,9 +31,9 @@ def ingest_source_records(
     store = target.store(spark, INGESTED_SCHEMAS)
     store.check_intent(mode, target.confirm)
     raw = DataFolder(spark, data_dir)["source_records"]
-    judged = concurrently(spark, *(partial(_judge_once, raw, table) for table in BUSINESS_SCHEMAS))
-    tables = dict(zip(BUSINESS_SCHEMAS, map(records.accepted_rows, judged)))
-    judged.append(records.misaddressed_records(raw))
+    by_table = materialize_all({table: _judged(raw, table) for table in BUSINESS_SCHEMAS})
+    tables = {table: records.accepted_rows(rows) for table, rows in by_table.items()}
+    judged = [*by_table.values(), records.misaddressed_records(raw)]
     tables[QUARANTINE] = union_all(map(records.rejected_records, judged))
     store.load(tables, mode=mode, confirm=target.confirm)
     return union_all(map(records.summarize_records, judged))
@@ -54,10 +54,22 @@ def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history(DataFolder(spark, data_dir)["source_records"])
 
 
-def _judge_once(raw: DataFrame, table: str) -> DataFrame:
-    """Parse a table's records for all later steps. Only the quarantine needs a payload's text."""
+def shortage_report_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_WEEK,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Reproduce the shortage report as it stood at an instant, by default the period's end."""
+    data = DataFolder(spark, data_dir)
+    tables = tables_as_of(data.pick(*REPORT_TABLES), data["source_records"], as_of or period.end)
+    return shortage_report(tables, period)
+
+
+def _judged(raw: DataFrame, table: str) -> DataFrame:
+    """A table's parsed records. Only those bound for the quarantine keep their payload's text."""
     payload = F.when(~records.is_accepted(), F.col("payload"))
-    return materialize(records.judge_records(raw, table).withColumn("payload", payload))
+    return records.judge_records(raw, table).withColumn("payload", payload)
 
 
 def _merge(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:

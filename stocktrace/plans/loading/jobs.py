@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from stocktrace.functions.quantities import total
 from stocktrace.model import BIGINT, INITIAL, KEYS, REPORTING_WEEK, Period, Tables
-from stocktrace.operators.core.compare import count_differences, require_same_rows, table_counts
+from stocktrace.operators.core.compare import require_same_rows, table_counts
 from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.replenishment import replenish
 from stocktrace.operators.shortages import SHORTAGE_QUESTION, shortage_report
 from stocktrace.operators.validation import require_valid
-from stocktrace.sources.catalog import CREATE, REPLACE, TableStore, Target
+from stocktrace.sources.catalog import CREATE, REPLACE, LoadedTable, TableStore, Target
 from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.generator import Sizes, expected_shortages, generate_tables
 
@@ -53,42 +53,43 @@ def load_create_tables(
     """Store the five tables for the first time, never overwriting, and audit what is read back."""
     target = target or Target.fresh(spark)
     store = target.store(spark)
+    store.check_intent(CREATE, target.confirm)
     tables = DataFolder(spark, data_dir).business_tables()
-    store.load(tables, mode=CREATE, confirm=target.confirm)
-
+    loaded = store.load(tables, mode=CREATE, confirm=target.confirm)
     measures = {
         name: {
+            "row_count": F.count("*"),
             "has_rows": F.count("*") > 0,
             "key_count": F.count_distinct(KEYS[name]),
             "null_cells": total(sum(F.isnull(column).cast("int") for column in rows.columns)),
         }
         for name, rows in tables.items()
     }
-    return _audit(tables, store, measures).select(
-        "table_name", "row_count", "has_rows", "key_count", "null_cells", "differing_rows"
-    )
+    return _audit(store, loaded, measures)
 
 
 def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     """Finish a stopped load: overwrite the owned tables and create the missing ones."""
     store = target.store(spark)
+    store.check_intent(REPLACE, target.confirm)
     tables = DataFolder(spark, data_dir).business_tables()
     before = _figures({name: store.table(name).agg(F.count("*")) for name in store.existing()})
     loaded = store.load(tables, mode=REPLACE, confirm=target.confirm)
     measures = {
-        name: {"action": F.lit(outcome.action), "rows_before": F.lit(before.get(name)).cast(BIGINT)}
+        name: {
+            "action": F.lit(outcome.action),
+            "rows_before": F.lit(before.get(name)).cast(BIGINT),
+            "rows_after": F.count("*"),
+        }
         for name, outcome in loaded.items()
     }
-    return _audit(tables, store, measures).select(
-        "table_name", "action", "rows_before", F.col("row_count").alias(
-            "rows_after"
-        ), "differing_rows"
-    )
+    return _audit(store, loaded, measures)
 
 
 def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     """Overwrite the stored tables with the initial ones, and show the units taken back."""
     store = target.store(spark)
+    store.check_intent(REPLACE, target.confirm)
     tables = DataFolder(spark, data_dir).business_tables()
     units = {
         name: F.col(REPLENISHED_COLUMNS[name]) if name in REPLENISHED_COLUMNS else F.lit(0)
@@ -97,17 +98,16 @@ def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     before = _figures(
         {name: store.table(name).agg(total(units[name])) for name in store.existing()}
     )
-    store.load(tables, mode=REPLACE, confirm=target.confirm)
+    loaded = store.load(tables, mode=REPLACE, confirm=target.confirm)
     measures = {
         name: {
+            "row_count": F.count("*"),
             "quantity_before": F.lit(before.get(name, 0)).cast(BIGINT),
             "quantity_after": total(units[name]),
         }
         for name in tables
     }
-    return _audit(tables, store, measures).select(
-        "table_name", "row_count", "quantity_before", "quantity_after", "differing_rows"
-    )
+    return _audit(store, loaded, measures)
 
 
 def stored_shortage_sql(
@@ -175,15 +175,16 @@ def _figures(aggregates: Tables) -> dict[str, int]:
 
 
 def _audit(
-    tables: Tables, store: TableStore, measures: Mapping[str, Mapping[str, Column]]
+    store: TableStore,
+    loaded: Mapping[str, LoadedTable],
+    measures: Mapping[str, Mapping[str, Column]],
 ) -> DataFrame:
-    """Measure each stored table, and count the rows in which it differs from its input."""
-    audits = []
-    for name, rows in tables.items():
-        stored, label = store.table(name), F.lit(name).alias("table_name")
-        named = (measure.alias(column) for column, measure in measures[name].items())
-        figures = stored.agg(label, F.count("*").alias("row_count"), *named)
-        audits.append(
-            figures.withColumn("differing_rows", count_differences(rows, stored).scalar())
+    """One row per stored table: its measures, and the rows in which the load found it to differ."""
+    return union_all(
+        store.table(name).agg(
+            F.lit(name).alias("table_name"),
+            *(measure.alias(column) for column, measure in measures[name].items()),
+            F.lit(outcome.differing_rows).cast(BIGINT).alias("differing_rows"),
         )
-    return union_all(audits)
+        for name, outcome in loaded.items()
+    )

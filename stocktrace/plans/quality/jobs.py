@@ -15,7 +15,6 @@ from stocktrace.operators import (
     stock,
     validation,
 )
-from stocktrace.operators.core import compare
 from stocktrace.session import concurrently
 from stocktrace.sources.catalog import REPLACE, Target
 from stocktrace.sources.folder import DataFolder
@@ -66,9 +65,7 @@ def repair_stored_shortage(
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows on which the order lines differ before and after replenishment."""
     data = DataFolder(spark, data_dir)
-    before = data.pick("order_lines")
-    after = replenishment.replenish(before, data["receipts"])
-    return compare.table_diff(before["order_lines"], after["order_lines"])
+    return replenishment.replenishment_diff(data["order_lines"], data["receipts"])
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

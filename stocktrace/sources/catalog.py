@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stocktrace.errors import VerificationFailed, WriteRefused
 from stocktrace.model import BUSINESS_SCHEMAS, Tables
-from stocktrace.operators.core.compare import checksum
+from stocktrace.operators.core.compare import checksum, count_differences
 from stocktrace.session import concurrently
 from stocktrace.sources.scratch import materialize, new_folder, scratch_scope
 
@@ -38,10 +38,11 @@ _VIEWS_LOCK = threading.RLock()
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """What a load did to one table: ``created`` or ``replaced`` it, and the rows read back."""
+    """What a load did to one table, ``created`` or ``replaced`` it, and what it read back."""
 
     action: str
     row_count: int
+    differing_rows: int
 
 
 class TableStore:
@@ -129,18 +130,18 @@ class TableStore:
 
         with scratch_scope():
             sources = {name: _detached(tables[name], locations) for name in self.schemas}
-            counts = concurrently(
-                self.spark,
-                *(
-                    partial(self._write, name, rows, name in existing)
-                    for name, rows in sources.items()
-                ),
+            writes = (
+                partial(self._write, name, rows, name in existing) for name, rows in sources.items()
             )
+            loaded = dict(zip(sources, concurrently(self.spark, *writes)))
+        for name, outcome in loaded.items():
+            if outcome.differing_rows:
+                raise VerificationFailed(
+                    f"The stored {name} differs from its input in {outcome.differing_rows} rows"
+                )
+            log.info("Stored and verified %s.%s: %d rows", self.namespace, name, outcome.row_count)
         self.register_views()
-        return {
-            name: LoadedTable("replaced" if name in existing else "created", count)
-            for name, count in zip(sources, counts)
-        }
+        return loaded
 
     def _qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
@@ -181,24 +182,25 @@ class TableStore:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
 
-    def _write(self, name: str, rows: DataFrame, exists: bool) -> int:
+    def _write(self, name: str, rows: DataFrame, exists: bool) -> LoadedTable:
         target = self._qualified(name)
         if not exists:
             self.spark.sql(
                 f"CREATE TABLE {target} ({self.schemas[name].toDDL()}) USING {self.provider} "
                 f"TBLPROPERTIES ('{OWNER_PROPERTY}' = '{self.owner}')"
             )
-        # Every value of every row is summed up on its way out and again as read back. That
-        # catches any difference with one extra scan, where a row-by-row comparison would
-        # compute the source twice and shuffle both sides.
+        # Every value of every row is summed up on its way out and again as read back. Only if the
+        # sums disagree is the source computed a second time and matched row by row.
         digest = (F.count("*").alias("rows"), checksum(rows.columns).alias("checksum"))
         written = Observation()
         rows.observe(written, *digest).write.insertInto(target, overwrite=True)
-        read_back = self.table(name).agg(*digest).first().asDict()
-        if read_back != written.get:
-            raise VerificationFailed(f"{target} was given {written.get} but holds {read_back}")
-        log.info("Stored and verified %s: %d rows", target, read_back["rows"])
-        return read_back["rows"]
+        stored = self.table(name)
+        read_back = stored.agg(*digest).first().asDict()
+        return LoadedTable(
+            action="replaced" if exists else "created",
+            row_count=read_back["rows"],
+            differing_rows=0 if read_back == written.get else count_differences(rows, stored),
+        )
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from stocktrace.model import ID_PREFIXES, INITIAL, OPEN, REPLENISHED, REPORTING_
 from stocktrace.operators.replenishment import replenish
 from stocktrace.operators.shortages import with_shortage
 from stocktrace.operators.stock import derive_inventory
+from stocktrace.sources.scratch import materialize
 
 # The shape of the demo data: two lines of ten units per order, due at noon on a cycle of days.
 LINES_PER_ORDER = 2
@@ -63,7 +64,10 @@ class Sizes:
 def generate_tables(
     spark: SparkSession, sizes: Sizes = Sizes(), scenario: str = INITIAL
 ) -> dict[str, DataFrame]:
-    """The five business tables in the ``initial`` or the ``replenished`` scenario."""
+    """The five business tables in the ``initial`` or the ``replenished`` scenario.
+
+    Rows follow from their numbers alone. Only the stock, a sum over all lines, is written down.
+    """
     _check_scenario(scenario)
     n = F.col("id")
     start = F.lit(REPORTING_WEEK.start)
@@ -97,7 +101,7 @@ def generate_tables(
     tables = {
         "suppliers": suppliers,
         "products": products,
-        "inventory": inventory,
+        "inventory": materialize(inventory),
         "sales_orders": orders,
         "order_lines": with_shortage(lines),
     }

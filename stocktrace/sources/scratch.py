@@ -8,17 +8,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stocktrace.session import concurrently
 from stocktrace.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without dictionaries a file is quicker to write, and its size is a fairer measure of its rows.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,7 +58,8 @@ class ScratchTable:
         self._schema = rows.schema
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._path)
+        observed = rows.observe(observation, F.count("*").alias("count"), *named)
+        observed.write.options(**_WRITE_OPTIONS).parquet(self._path)
         self.measures = observation.get
         self.count: int = self.measures["count"]
         self.rows = self.read(self._spark)
@@ -79,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute several independent tables now, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    written = concurrently(spark, *(partial(materialize, rows) for rows in tables.values()))
+    return dict(zip(tables, written))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving, every scratch table made inside. Long-lived jobs need this."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrace.functions.json_values import scalar_of_type, with_json
+from stocktrace.operators.core.ranges import has_window
 
 # The declared layout of a suite's fields. A case expects either a flag or a list of ids in each
 # scenario, so those two are told apart only after reading.
@@ -44,11 +45,6 @@ def parse_suites(suites: DataFrame) -> DataFrame:
     )
 
 
-def has_window() -> Column:
-    """Whether a suite states both ends of its reporting window."""
-    return F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
-
-
 def suite_problems(suites: DataFrame) -> DataFrame:
     """The suites whose ``problem`` is that they are ``unreadable`` or have ``no_window``."""
     problem = F.when(F.col("readable"), "no_window").otherwise("unreadable")

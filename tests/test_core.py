@@ -129,7 +129,7 @@ def test_differences_count_copies_and_tell_null_positions_apart(spark):
     assert bag(compare.table_diff(expected, actual)) == bag(
         [("missing", "x", "y", 2), ("missing", "z", None, 1), ("unexpected", None, "z", 1)]
     )
-    assert rows(compare.count_differences(expected, actual)) == [(4,)]
-    assert rows(compare.count_differences(expected, expected.repartition(3))) == [(0,)]
+    assert compare.count_differences(expected, actual) == 4
+    assert compare.count_differences(expected, expected.repartition(3)) == 0
     with pytest.raises(VerificationFailed, match="The copy differs"):
         compare.require_same_rows(expected, actual, "The copy")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktrace.errors import WriteRefused
-from stocktrace.operators.graph import paths, storage
+from stocktrace.operators.graph import questions, storage
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.components import component_roots
 from stocktrace.operators.graph.ontology import End, Entity, Ontology, Relationship
@@ -110,7 +110,7 @@ def test_a_stored_graph_is_stale_until_it_is_refreshed(spark, demo_rows):
     store = Target.fresh(spark).store(spark, storage.graph_schemas())
     storage.refresh_graph(store, Graph(frames(spark, demo_rows)), store.namespace)
     changed = frames(spark, with_row(demo_rows, "order_lines", allocated_qty=10))
-    stale = paths.reconcile(storage.stored_graph(store), changed)
+    stale = questions.reconcile(storage.stored_graph(store), changed)
     assert rows(stale) == [("graph_only", "O001", "OL001", "P01", "S01", 4)]
 
     with pytest.raises(WriteRefused):
@@ -118,4 +118,4 @@ def test_a_stored_graph_is_stale_until_it_is_refreshed(spark, demo_rows):
     # As if an earlier refresh had stopped before this table.
     spark.sql(f"DROP TABLE {store.namespace}.edges_refers_to")
     storage.refresh_graph(store, Graph(changed), store.namespace)
-    assert rows(paths.reconcile(storage.stored_graph(store), changed)) == []
+    assert rows(questions.reconcile(storage.stored_graph(store), changed)) == []
