@@ -21,9 +21,9 @@ def with_answers(responses: DataFrame) -> DataFrame:
         "blocks", lambda block: (block["block_type"] == "text") & block["block_text"].isNotNull()
     )
     texts = F.coalesce(blocks["block_text"], F.array())
-    return responses.withColumns(
-        {"text_blocks": F.size(texts), "answer": F.array_join(texts, "\n")}
-    ).withColumn("failed", F.col("is_error").eqNullSafe(True) | (F.col("answer") == ""))
+    assembled = {"text_blocks": F.size(texts), "answer": F.array_join(texts, "\n")}
+    has_failed = F.col("is_error").eqNullSafe(True) | (F.col("answer") == "")
+    return responses.withColumns(assembled).withColumn("failed", has_failed)
 
 
 def assemble_answers(responses: DataFrame) -> DataFrame:

@@ -49,13 +49,12 @@ def running_sum(value: Column | str) -> Fold:
 
 
 def group_sum(value: Column | str) -> Fold:
-    """The sum of the non-null values in the row's whole group."""
+    """The sum of the non-null values in the row's whole group, 0 if there are none."""
+    end = Window.unboundedFollowing
     return Fold(
-        within=lambda rows: F.sum(value).over(_through(rows, Window.unboundedFollowing)),
+        within=lambda rows: or_zero(F.sum(value).over(_through(rows, end))),
         summary=F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(
-            _through(slices, Window.unboundedFollowing)
-        ),
+        across=lambda summary, slices: or_zero(F.sum(summary).over(_through(slices, end))),
         combine=lambda own, inherited: inherited,
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.model import FOREIGN_KEYS, KEYS, Tables
+from stocktrace.model import FOREIGN_KEYS, KEYS, ForeignKey, Tables
 from stocktrace.operators.core.joins import join, union_all
 from stocktrace.operators.core.keys import repeated_keys
 from stocktrace.operators.core.ordered import group_sum, in_order, running_sum
@@ -45,20 +45,7 @@ def duplicate_key_report(tables: Tables) -> DataFrame:
 
 def orphan_references(tables: Tables) -> DataFrame:
     """Each ``missing_id`` that rows refer to, and the ``row_count`` that it strands."""
-    return union_all(
-        tables[link.child]
-        .filter(F.col(link.column).isNotNull())
-        .groupBy(link.column)
-        .count()
-        .join(tables[link.parent].select(link.column).distinct(), link.column, "left_anti")
-        .select(
-            F.lit(link.child).alias("table_name"),
-            F.lit(link.column).alias("column_name"),
-            F.col(link.column).alias("missing_id"),
-            F.col("count").alias("row_count"),
-        )
-        for link in FOREIGN_KEYS
-    )
+    return union_all(_missing_parents(tables, link) for link in FOREIGN_KEYS)
 
 
 def quantity_outliers(lines: DataFrame, min_lines: int = 10, spreads: int = 10) -> DataFrame:
@@ -89,6 +76,22 @@ def quantity_outliers(lines: DataFrame, min_lines: int = 10, spreads: int = 10)
     )
 
 
+def _missing_parents(tables: Tables, link: ForeignKey) -> DataFrame:
+    referred = tables[link.child].select(link.column).dropna().groupBy(link.column).count()
+    held = tables[link.parent].groupBy(link.column).agg(F.count("*").alias("parent_rows"))
+    # Spark would move an anti join ahead of the count, and send a popular id's rows to one task.
+    return (
+        referred.join(held, link.column, "left")
+        .filter(F.col("parent_rows").isNull())
+        .select(
+            F.lit(link.child).alias("table_name"),
+            F.lit(link.column).alias("column_name"),
+            F.col(link.column).alias("missing_id"),
+            F.col("count").alias("row_count"),
+        )
+    )
+
+
 def _varies(column: str) -> Column:
     is_partly_null = F.count(column).between(1, F.count("*") - 1)
     return (F.min(column) != F.max(column)) | is_partly_null

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktrace.functions.quantities import is_short, total
 from stocktrace.model import BUSINESS_SCHEMAS, Tables, struct_of
+from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.ontology import SUPPLY_CHAIN, End, Entity, Ontology, Relationship
 from stocktrace.sources.catalog import REPLACE, LoadedTable, TableStore
@@ -55,6 +59,28 @@ def stored_graph(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> Graph:
     return Graph(store.tables(), Ontology(tuple(entities), tuple(relationships)))
 
 
+def stored_totals(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> DataFrame:
+    """One row: the stored vertices and edges, and the allocations that its line vertices show."""
+    elements = [
+        store.table(_edge_table(link)).select(F.lit(True).alias("is_edge"))
+        for link in ontology.relationships
+    ]
+    for entity in ontology.entities:
+        are_lines = entity.table == "order_lines"
+        quantities = (
+            F.col(name) if are_lines else F.lit(0).alias(name)
+            for name in ("requested_qty", "allocated_qty")
+        )
+        vertices = store.table(_vertex_table(entity))
+        elements.append(vertices.select(F.lit(False).alias("is_edge"), *quantities))
+    return union_all(elements).agg(
+        F.count_if(~F.col("is_edge")).alias("vertex_count"),
+        F.count_if("is_edge").alias("edge_count"),
+        total("allocated_qty").alias("allocated_total"),
+        F.count_if(is_short()).alias("short_lines"),
+    )
+
+
 def _vertex_table(entity: Entity) -> str:
     return f"vertices_{entity.label.lower()}"
 

@@ -139,7 +139,7 @@ class TableStore:
                 raise VerificationFailed(
                     f"The stored {name} differs from its input in {outcome.differing_rows} rows"
                 )
-            log.info("Stored and verified %s.%s: %d rows", self.namespace, name, outcome.row_count)
+            log.info("Stored and verified %s: %d rows", self._qualified(name), outcome.row_count)
         self.register_views()
         return loaded
 

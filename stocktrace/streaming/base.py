@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +24,22 @@ STATE_DEFAULTS = {
 }
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, however many copies of it come and however late.
+
+    Streaming deduplication would send every copy of a key to the one task that holds its state.
+    Each reading task therefore drops the copies that it can see for itself first.
+    """
+
+    # Nested, so that it is sent to the executor by value and needs no copy of this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder.
 

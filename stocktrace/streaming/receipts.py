@@ -16,7 +16,7 @@ from stocktrace.operators.shortages import with_shortage
 from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.scratch import materialize
-from stocktrace.streaming.base import UpsertJob
+from stocktrace.streaming.base import UpsertJob, without_copies
 
 _LINE = "order_line_id"
 
@@ -25,7 +25,7 @@ class ReceiptJob(UpsertJob):
     """A job that sees each receipt with a quantity once, however late a copy of it arrives."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(F.col("qty").isNotNull()).dropDuplicates(["receipt_id"])
+        return without_copies(stream.filter(F.col("qty").isNotNull()), "receipt_id")
 
 
 class LineReplenisher(ReceiptJob):

@@ -11,7 +11,7 @@ from stocktrace.operators.acceptance.responses import has_own_context, with_answ
 from stocktrace.operators.core.joins import join, matching, unmatched
 from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
-from stocktrace.streaming.base import UpsertJob
+from stocktrace.streaming.base import UpsertJob, without_copies
 
 
 class RunRecorder(UpsertJob):
@@ -43,7 +43,7 @@ class RunRecorder(UpsertJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["response_id"])
+        return without_copies(stream, "response_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         placed = join(batch, self._run_logs, "log_id", "left")

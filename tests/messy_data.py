@@ -185,10 +185,8 @@ class _Builder(Random):
 
     def suite(self) -> str:
         names = ["orderId", "orderLineId", "productId", "supplierId", "shortageQty"]
-        bounds = [START, END] if self.chance(0.3) else [
-            self.instant(),
-            self.instant() + timedelta(4),
-        ]
+        is_default = self.chance(0.3)
+        bounds = [START, END] if is_default else [self.instant(), self.instant() + timedelta(4)]
         guessed = [dict(zip(names, self.report_row())) for _ in range(20)]
         suite = {
             "window": dict(zip(["startInclusive", "endExclusive"], map(self.written_time, bounds))),
@@ -212,9 +210,8 @@ class _Builder(Random):
         return number, self.randint(0, 31), *context, self.choice([None, 1, 2, 3]), wanted
 
     def run_key(self) -> tuple:
-        return 0 if self.chance(0.2) else self.randint(0, 41), self.choice(
-            CASE_IDS
-        ), self.randint(1, 4)
+        log_id = 0 if self.chance(0.2) else self.randint(0, 41)
+        return log_id, self.choice(CASE_IDS), self.randint(1, 4)
 
     def logged_run(self) -> tuple:
         log_id, case_id, repeat_no = self.run_key()

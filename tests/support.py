@@ -157,8 +157,6 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 def _close(left: tuple, right: tuple) -> bool:
     return all(
-        math.isclose(
-            a, b, rel_tol=1e-9
-        ) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b) if isinstance(a, float) and isinstance(b, float) else a == b
         for a, b in zip(left, right)
     )

@@ -50,6 +50,30 @@ GRADED_REPLIES = [
     ("Is polite.", "Thank you.", "needs_review"),
 ]
 
+# Case, question, scenario and reply, and the verdict on the reply given the demo dataset.
+CHECKED_REPLIES = [
+    ("short", "Is O001 short?", "initial", "Yes, O001 lacks units.", "correct"),
+    ("short", "Is O001 short?", "replenished", "YES.", "wrong"),
+    ("short", "Is O004 short?", "initial", " No,  it is covered.", "correct"),
+    ("short", "Is O004 short?", "initial", "No idea.", "unclear"),
+    ("short", "Is O004 short?", "initial", "Yes, O002 is.", "unclear"),
+    ("status", "Where is O002?", "initial", "O002 IS OPEN.", "correct"),
+    ("status", "Where is O002?", "initial", "I have no order O002.", "wrong"),
+    ("status", "Where is O999?", "initial", "O999 was not found.", "correct"),
+    ("status", "Where is O999?", "initial", "O999 is Closed.", "wrong"),
+    ("status", "Where is O999?", "initial", "Perhaps O001, which is Open.", "unclear"),
+    ("supplier", "Who waits on S01?", "initial", "O001, only O001.", "correct"),
+    ("supplier", "Who waits on S01?", "initial", "O002.", "wrong"),
+    ("supplier", "Who waits on S01?", "replenished", "Nobody.", "correct"),
+    ("supplier", "Who waits on S03?", "initial", "O002, due after the window.", "wrong"),
+    ("supplier", "Who waits on S01?", "unheard of", "O001.", "unclear"),
+]
+
+
+def logged_run(log_id, case_id, repeat_no, scenario="initial", question="?", result=None, reply=""):
+    executed_at = "2026-09-15T00:00:00Z"
+    return log_id, case_id, scenario, repeat_no, None, executed_at, question, result, reply, None
+
 
 def response(number, log_id, case_id, repeat_no, text, context=CONTEXT, is_error=False):
     executed_at = at("2026-09-15T10:00:00.25")
@@ -175,7 +199,7 @@ def test_an_oversized_log_continues_in_further_documents(spark, messy_dir):
 def test_replies_are_graded_by_their_cases_expectation(spark):
     cases = [{"id": str(n), "expected": wanted} for n, (wanted, *_) in enumerate(GRADED_REPLIES)]
     runs = [
-        (1, str(n), "initial", 1, None, "2026-09-15T00:00:00Z", "What about O1?", None, reply, None)
+        logged_run(1, str(n), 1, question="What about O1?", reply=reply)
         for n, (_, reply, _) in enumerate(GRADED_REPLIES)
     ]
     graded = grade_answers(
@@ -186,6 +210,48 @@ def test_replies_are_graded_by_their_cases_expectation(spark):
     assert bag(graded.select("expected", "actual", "grade")) == bag(GRADED_REPLIES)
 
 
+def test_replies_are_checked_against_the_tables_of_their_scenario(spark, demo_rows, tmp_path):
+    runs = [
+        logged_run(1, case_id, number, scenario, question, reply=reply)
+        for number, (case_id, question, scenario, reply, _) in enumerate(CHECKED_REPLIES)
+    ]
+    tables = {
+        **demo_rows,
+        "receipts": [(1, "OL001", 4, at("2026-09-14T01"), at("2026-09-14T01"))],
+        "acceptance_suites": [(1, json.dumps({"window": WINDOW}))],
+        "run_logs": [(1, 1, *CONTEXT, 1, None)],
+        "logged_runs": [*runs, runs[0], logged_run(1, "vague", 1)],
+    }
+    checked = jobs.answer_fact_check(spark, write_tables(tmp_path, tables))
+    verdicts = (verdict for *_, verdict in CHECKED_REPLIES)
+    assert bag(checked.select("repeat_no", "verdict")) == bag(enumerate(verdicts))
+
+
+def test_a_log_passes_only_once_every_planned_run_has(spark, tmp_path):
+    # The results of the two planned repeats, and then of an unplanned third.
+    results = {
+        "passed": ["passed", "passed", "failed"],
+        "awaiting_review": ["passed", None],
+        "incomplete": ["passed"],
+        "failed": ["failed"],
+        "not_runnable": ["passed", "passed"],
+    }
+    tables = {
+        "acceptance_suites": [(1, json.dumps({"cases": [{"id": "listing"}, {"id": "access"}]}))],
+        "run_logs": [
+            (log_id, 1, *CONTEXT, 2, ["access"] if status == "not_runnable" else None)
+            for log_id, status in enumerate(results)
+        ],
+        "logged_runs": [
+            logged_run(log_id, "listing", repeat_no, result=result)
+            for log_id, logged in enumerate(results.values())
+            for repeat_no, result in enumerate(logged, 1)
+        ],
+    }
+    found = jobs.acceptance_sign_off(spark, write_tables(tmp_path, tables))
+    assert bag(found.select("log_id", "status")) == bag(enumerate(results))
+
+
 def test_nearly_all_delivered_answers_can_be_graded(spark, medium_dir):
     grades = dict(rows(jobs.answer_semantic_review(spark, medium_dir).groupBy("grade").count()))
     assert grades["passed"] and grades["failed"]

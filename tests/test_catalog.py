@@ -84,8 +84,8 @@ def test_create_writes_nothing_if_a_later_target_exists(spark, store, pair):
 
     loaded = store.load(pair, mode=REPLACE, confirm=store.namespace)
     assert loaded == {
-        "suppliers": LoadedTable("created", 3),
-        "products": LoadedTable("replaced", 12),
+        "suppliers": LoadedTable("created", row_count=3, differing_rows=0),
+        "products": LoadedTable("replaced", row_count=12, differing_rows=0),
     }
     assert bag(spark.table("stored_products")) == bag(pair["products"])
 
@@ -114,7 +114,7 @@ def test_tables_can_be_replaced_by_data_read_from_them(store, pair):
 def test_a_changed_value_fails_the_read_back(store, pair, monkeypatch):
     intact = store.table
     monkeypatch.setattr(store, "table", lambda name: intact(name).replace("P07", "P7"))
-    with pytest.raises(VerificationFailed, match="products"):
+    with pytest.raises(VerificationFailed, match="products differs from its input in 2 rows"):
         store.load(pair, confirm=store.namespace)
 
 
@@ -140,12 +140,8 @@ def test_a_stopped_load_is_completed(spark, messy, messy_dir, pair):
     target.store(spark, PAIR).load(pair, confirm=target.confirm)
     found = {"suppliers": ("replaced", 3), "products": ("replaced", 12)}
     assert bag(jobs.recover_load(spark, messy_dir, target)) == bag(
-        (
-            name,
-            *found.get(name, ("created", None)),
-            len(messy[name]),
-            0,
-        ) for name in BUSINESS_SCHEMAS
+        (name, *found.get(name, ("created", None)), len(messy[name]), 0)
+        for name in BUSINESS_SCHEMAS
     )
 
 

@@ -64,7 +64,7 @@ def test_folds_equal_a_walk_through_each_group(spark, any_group_limit):
         for index, row in enumerate(group):
             values = [value for *_, value in group[: index + 1] if value is not None]
             folds = (sum(values), max(values, default=None), places[index], places[index + 2])
-            expected.append(row + folds)
+            expected.append((*row, *folds, sum(value or 0 for *_, value in group)))
     random.shuffle(data)
 
     found = ordered.in_order(
@@ -75,6 +75,7 @@ def test_folds_equal_a_walk_through_each_group(spark, any_group_limit):
         max=ordered.running_max("value"),
         before=ordered.previous("place"),
         after=ordered.following("place"),
+        whole=ordered.group_sum("value"),
     )
     assert bag(found) == bag(expected)
 
@@ -105,11 +106,8 @@ def test_window_figures_equal_a_range_join(spark, any_group_limit):
         ]
 
     asked = frame(spark, "owner string, window_start timestamp, window_end timestamp", windows)
-    totals = ranges.window_totals(
-        frame(
-            spark, "owner string, item int, at timestamp, n int", facts
-        ), asked, "owner", "at", ["n"]
-    )
+    timed = frame(spark, "owner string, item int, at timestamp, n int", facts)
+    totals = ranges.window_totals(timed, asked, "owner", "at", ["n"])
     assert bag(totals) == bag((*window, len(items)) for window, items in inside.items())
     counts = ranges.window_distinct_counts(
         frame(spark, "owner string, item int", members),

@@ -5,8 +5,9 @@ import pytest
 from stocktrace.errors import VerificationFailed
 from stocktrace.model import BUSINESS_SCHEMAS, Period
 from stocktrace.operators import lookups, shortages
-from stocktrace.operators.graph import paths
-from stocktrace.operators.graph.binding import Graph, census
+from stocktrace.operators.graph import questions
+from stocktrace.operators.graph.binding import Graph
+from stocktrace.operators.graph.census import census
 from stocktrace.plans.loading import jobs
 from stocktrace.sources.generator import Sizes, expected_shortages, generate_tables
 from tests.support import at, bag, frame, frames, rows, with_row
@@ -58,7 +59,7 @@ def test_tables_sql_and_graph_give_the_known_report_in_order(spark, scenario):
     tables = generate_tables(spark, scenario=scenario)
     assert rows(shortages.shortage_report(tables)) == REPORTS[scenario]
     assert rows(jobs.seed_load_verify(spark, scenario=scenario)) == REPORTS[scenario]
-    assert rows(shortages.sort_report(paths.shortage_paths(Graph(tables)))) == REPORTS[scenario]
+    assert rows(shortages.sort_report(questions.shortage_paths(Graph(tables)))) == REPORTS[scenario]
 
 
 def test_seeding_fails_on_an_unexpected_answer(spark, monkeypatch):
@@ -110,5 +111,5 @@ def test_the_graph_has_the_known_shape(spark, demo_rows):
     graph = Graph(frames(spark, demo_rows))
     totals = census(graph).groupBy("kind").sum("row_count", "dangling_count", "joined_count")
     assert bag(totals) == bag([("vertex", 51, None, None), ("edge", 56, 0, 56)])
-    impact = paths.supplier_impact(graph, asking(spark, "Suppliers", "S01"))
+    impact = questions.supplier_impact(graph, asking(spark, "Suppliers", "S01"))
     assert sorted(order for *_, order in rows(impact)) == [f"O00{n}" for n in (1, 2, 4, 5, 7, 8)]

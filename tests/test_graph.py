@@ -1,27 +1,84 @@
 """Graph operators on other bindings, long chains and stored copies."""
 
+from collections import defaultdict
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocktrace.errors import WriteRefused
-from stocktrace.operators.graph import questions, storage
+from stocktrace.operators.graph import questions, reach, storage
 from stocktrace.operators.graph.binding import Graph
+from stocktrace.operators.graph.census import census
 from stocktrace.operators.graph.components import component_roots
 from stocktrace.operators.graph.ontology import End, Entity, Ontology, Relationship
 from stocktrace.operators.graph.pagerank import criticality
 from stocktrace.operators.graph.paths import Hop, Node, match_path
-from stocktrace.operators.graph.reach import nearest_sources
+from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.catalog import Target
 from stocktrace.sources.folder import DataFolder
-from tests.support import bag, frame, frames, rows, with_row
+from tests.support import bag, frame, frames, rows, settings, with_row
 
 ASSEMBLIES = Ontology(
     (Entity("Parts", "parts", "part"),),
     (Relationship("goes_into", "parts", End("Parts", "part"), End("Parts", "parent")),),
 )
 
+TRIP = End("Trips", "trip")
+ROUTES = Ontology(
+    (Entity("Depots", "depots", "depot"), Entity("Trips", "trips", "trip")),
+    (
+        Relationship("leaves", "trips", TRIP, End("Depots", "origin")),
+        Relationship("serves", "trips", TRIP, End("Depots", "destination")),
+    ),
+)
+
+
+class Network:
+    """Depots and the trips between them, as a graph and as plain sets of neighbours."""
+
+    def __init__(self, spark, depots, trips):
+        tables = {
+            "depots": frame(spark, "depot string", [(depot,) for depot in depots]),
+            "trips": frame(spark, "trip string, origin string, destination string", trips),
+        }
+        self.graph = Graph(tables, ROUTES)
+        self.neighbors = defaultdict(set, {("Depots", name): set() for name in depots if name})
+        for trip, *ends in trips:
+            for depot in set(ends) & set(depots) - {None} if trip else ():
+                self.neighbors["Trips", trip].add(("Depots", depot))
+                self.neighbors["Depots", depot].add(("Trips", trip))
+
+    def reached_from(self, sources):
+        found, level, hops = {}, {("Depots", source): source for source in sources}, 0
+        while level:
+            found |= {vertex: (hops, source) for vertex, source in level.items()}
+            offers = [(source, to) for at, source in level.items() for to in self.neighbors[at]]
+            level = {to: source for source, to in sorted(offers, reverse=True) if to not in found}
+            hops += 1
+        return bag((*vertex, *finding) for vertex, finding in found.items())
+
+    def depot_scores(self, iterations):
+        scores = dict.fromkeys(self.neighbors, 1.0)
+        for _ in range(iterations):
+            scores = {
+                vertex: 0.15 + 0.85 * sum(scores[n] / len(self.neighbors[n]) for n in neighbors)
+                for vertex, neighbors in self.neighbors.items()
+            }
+        return {name: score for (label, name), score in scores.items() if label == "Depots"}
+
+
+@pytest.fixture
+def network(spark):
+    """Has round trips, parallel trips, repeated and null ids, unknown depots and a long tail."""
+    random = Random(17)
+    depots = [f"N{n}" for n in range(40)]
+    ends = [*depots[:30], *depots[:1] * 10, "unknown", None]
+    trips = [(f"N{random.randrange(150)}", *random.choices(ends, k=2)) for _ in range(45)]
+    tail = [(f"T{n}", depots[n], depots[n + 1]) for n in range(30, 38)]
+    odd = [("round", "N1", "N1"), (None, "N1", "N39"), ("out", "N0", "N30"), ("back", "N30", "N0")]
+    return Network(spark, [*depots, "N3", None], [*trips, *trips[:3], *tail, *odd])
+
 
 @pytest.fixture
 def parts(spark):
@@ -72,7 +129,7 @@ def test_a_relationship_needs_declared_ends():
 
 def test_reach_ends_on_a_graph_with_an_odd_cycle(spark, parts):
     asked = frame(spark, "vertex_id string", [("saddle",), ("missing",)])
-    found = nearest_sources(parts, "Parts", asked).select("vertex_id", "hops")
+    found = reach.nearest_sources(parts, "Parts", asked).select("vertex_id", "hops")
     assert bag(found) == bag([("saddle", 0), ("bike", 1), ("wheel", 2), ("spoke", 2)])
 
 
@@ -91,19 +148,37 @@ def test_components_of_long_chains_and_stars(spark):
     )
 
 
-def test_scores_do_not_depend_on_the_relay_label(spark, messy_dir):
-    graph = Graph(DataFolder(spark, messy_dir))
-    by_lines, by_products = (
-        dict(
-            rows(
-                criticality(graph, ["Suppliers"], relay, iterations=3).select("vertex_id", "score")
-            )
-        )
-        for relay in ("OrderLines", "Products")
-    )
-    assert by_lines == pytest.approx(by_products)
-    with pytest.raises(ValueError, match="relay"):
-        criticality(graph, ["OrderLines"])
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_reach_equals_a_breadth_first_search(spark, network, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(reach, "MAX_BROADCAST_VERTICES", broadcast_limit)
+    sources = ["N7", "N12", "N21"]
+    asked = frame(spark, "vertex_id string", [(name,) for name in [*sources, "unknown"]])
+    found = reach.nearest_sources(network.graph, "Depots", asked)
+    assert bag(found) == network.reached_from(sources)
+
+
+@pytest.mark.parametrize(("iterations", "group_limit"), [(3, 2), (4, 1_000)])
+def test_scores_equal_plain_iteration(spark, network, iterations, group_limit):
+    with settings(spark, {MAX_GROUP_ROWS: group_limit}):
+        found = rows(criticality(network.graph, ["Depots"], iterations))
+    scores = {depot: score for _, depot, _, score in found}
+    assert scores == pytest.approx(network.depot_scores(iterations))
+
+
+def test_scores_are_the_same_whether_or_not_lines_are_folded(spark, messy_dir):
+    def supplier_scores(*labels):
+        scored = criticality(Graph(DataFolder(spark, messy_dir)), labels, iterations=3)
+        return {name: score for label, name, _, score in rows(scored) if label == "Suppliers"}
+
+    assert supplier_scores("Suppliers") == pytest.approx(supplier_scores("Suppliers", "OrderLines"))
+
+
+def test_a_stored_graph_answers_like_the_tables_under_it(spark, messy_dir):
+    live = Graph(DataFolder(spark, messy_dir))
+    store = Target.fresh(spark).store(spark, storage.graph_schemas())
+    storage.refresh_graph(store, live, store.namespace)
+    for question in (census, questions.shortage_paths):
+        assert bag(question(storage.stored_graph(store))) == bag(question(live))
 
 
 def test_a_stored_graph_is_stale_until_it_is_refreshed(spark, demo_rows):

@@ -36,9 +36,8 @@ def with_other_future(data, column):
     lines = data["order_lines"]
     is_future = F.col("due_at") >= F.lit(REPORTING_WEEK.start)
     changed = F.when(is_future, F.col(column) + 5).otherwise(F.col(column))
-    return dated_lines(
-        lines, data["sales_orders"]
-    ).withColumn(column, changed).select(*lines.columns)
+    dated = dated_lines(lines, data["sales_orders"])
+    return dated.withColumn(column, changed).select(*lines.columns)
 
 
 def test_every_upcoming_line_gets_one_probability(spark, folder):

@@ -3,6 +3,7 @@
 import re
 
 from stocktrace.plans.acceptance.jobs import review_sample
+from stocktrace.plans.quality.jobs import orphan_references
 from stocktrace.plans.shortages import jobs
 from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.records import accepted_rows, judge_changes
@@ -31,6 +32,11 @@ def test_order_flags_shuffle_each_table_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_references_are_counted_before_they_meet_their_parents(spark, small_dir):
+    plan = orphan_references(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join .*\n\W*(\w+)", plan) == ["Aggregate"] * 4
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir):
     for job in (jobs.top_short_products, review_sample):
         assert re.search(r"WindowGroupLimit .*Partial", executed_plan(job(spark, small_dir)))

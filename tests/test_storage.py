@@ -1,5 +1,6 @@
 """Scratch tables, journals, keyed tables and the merges that build on them."""
 
+import json
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from stocktrace.sources.catalog import Target
 from stocktrace.sources.folder import conform
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import at, bag, frame, rows, stopping_at_commit
+from tests.support import at, bag, frame, rows, stopping_at_commit, write_tables
 
 SCHEMA = struct_of(key=TEXT, value=BIGINT)
 
@@ -109,13 +110,25 @@ def test_ingestion_stores_every_record_in_its_table_or_the_quarantine(spark, mes
         assert keys and sorted(row[0] for row in rows(stored[name])) == sorted(keys)
     rejected = {number: outcome for number, _, outcome, *_ in outcomes if outcome != "accepted"}
     assert bag(stored[jobs.QUARANTINE]) == bag(
-        (
-            *record,
-            rejected[record[0]],
-        ) for record in messy["source_records"] if record[0] in rejected
+        (number, *rest, rejected[number])
+        for number, *rest in messy["source_records"]
+        if number in rejected
     )
 
 
+def test_a_past_report_shows_the_changes_made_up_to_its_instant(spark, demo_rows, tmp_path):
+    def change(number, day, status):
+        order = {"order_id": "O001", "status": status, "due_at": "2026-09-14T12:00:00Z"}
+        return number, "sales_orders", at(day), json.dumps(order)
+
+    # The order is closed and then reopened, but the closing arrives last.
+    records = [change(1, "2026-09-17", "Open"), change(2, "2026-09-15", "Closed")]
+    folder = write_tables(tmp_path, {**demo_rows, "source_records": records})
+    for instant, is_listed in (("14T23:59", True), ("15T00:00", False), ("17T00:00", True)):
+        report = jobs.shortage_report_as_of(spark, folder, as_of=at(f"2026-09-{instant}"))
+        assert [order for order, *_ in rows(report)] == ["O001"] * is_listed + ["O002", "O003"]
+
+
 def test_rows_are_conformed_only_without_loss(spark):
     schema = BUSINESS_SCHEMAS["inventory"]
     raw = frame(

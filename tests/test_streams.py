@@ -45,8 +45,9 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, messy, tmp
     for part, is_committed in ((1, False), (2, True)):
         write_tables(tmp_path / "data", {streamed: arrivals[part::3]}, f"part-{part}")
         if job is not jobs.stream_line_checks:
-            with stopping_at_commit("/changes/", is_committed), pytest.raises(
-                StreamingQueryException
+            with (
+                stopping_at_commit("/changes/", is_committed),
+                pytest.raises(StreamingQueryException),
             ):
                 job(spark, folder, output)
         result = job(spark, folder, output)
@@ -90,6 +91,19 @@ def test_a_running_job_takes_one_file_per_batch_and_sets_unknown_lines_aside(
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    copy, other = ((number, "OL1", 2, at("2026-09-14"), at("2026-09-14")) for number in (1, 2))
+    folder = write_tables(tmp_path / "data", {"receipts": [copy] * 50_000 + [other]})
+    lines = frame(spark, "order_lines", [("OL1", "O1", "P1", 9, 1, 8)])
+    job = LineReplenisher(lines, f"{tmp_path}/out")
+    query = job.start(DataFolder(spark, folder).stream("receipts"), availableNow=True)
+    query.awaitTermination()
+
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows(job.result().select("allocated_qty", "receipt_count")) == [(5, 2)]
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, messy, messy_dir, tmp_path):
     data = DataFolder(spark, messy_dir)
     job = LineChecker(data["sales_orders"], data["products"], str(tmp_path))

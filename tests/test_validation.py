@@ -17,6 +17,11 @@ DEFECTS = {
     "repeated key": ("order_lines", {"order_line_id": "OL002"}, [("duplicate_key", "OL002")]),
     "null name": ("suppliers", {"supplier_name": None}, [("null_value", "S01")]),
     "unknown supplier": ("products", {"supplier_id": "s01"}, [("orphan_reference", "P01")]),
+    "no order": (
+        "order_lines",
+        {"order_id": None},
+        [("null_value", "OL001"), ("orphan_reference", "OL001")],
+    ),
     "no stock": ("inventory", {"on_hand_qty": 0}, [("over_committed", "P01")]),
     "negative stock": (
         "inventory",
@@ -84,7 +89,6 @@ def test_publishing_loses_no_row_and_can_be_repeated(spark, messy, messy_dir):
 
 def test_repaired_lines_need_no_further_repair(spark, messy, messy_dir, tmp_path):
     assert rows(jobs.repair_stored_shortage(spark, messy_dir, str(tmp_path)))
-    assert spark.read.parquet(
-        f"{tmp_path}/order_lines.parquet"
-    ).count() == len(messy["order_lines"])
+    repaired = spark.read.parquet(f"{tmp_path}/order_lines.parquet")
+    assert repaired.count() == len(messy["order_lines"])
     assert not rows(jobs.repair_stored_shortage(spark, str(tmp_path)))
