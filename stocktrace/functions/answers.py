@@ -40,14 +40,15 @@ def normalized(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
 
 
-def yes_or_no(text: Column | str) -> Column:
-    """Whether the text opens with a plain yes or a plain no; null if with neither."""
-    word = F.regexp_extract(normalized(text), r"\A(yes|no)([,.!:;]|\z)", 1)
+def yes_or_no(answer: Column) -> Column:
+    """Whether a normalised answer opens with a plain yes or a plain no; null if with neither."""
+    word = F.regexp_extract(answer, r"\A(yes|no)([,.!:;]|\z)", 1)
     return F.when(word != "", word == "yes")
 
 
-def stated_status(text: Column | str) -> Column:
-    """The status that the text says an order is in, ``NOT_FOUND``, or null if it says neither."""
-    answer = normalized(text)
-    status = F.regexp_extract(answer, rf"\bis ({'|'.join(ORDER_STATUSES).lower()})\b", 1)
-    return F.when(answer.rlike(REPORTS_ABSENCE), NOT_FOUND).when(status != "", F.initcap(status))
+def stated_status(answer: Column) -> Column:
+    """The status that a normalised answer gives an order, ``NOT_FOUND``, or null if neither."""
+    status = F.when(answer.rlike(REPORTS_ABSENCE), NOT_FOUND)
+    for name in ORDER_STATUSES:
+        status = status.when(answer.rlike(rf"\bis {name.lower()}\b"), name)
+    return status

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.answers import NOT_FOUND, cited_ids, stated_status, yes_or_no
+from stocktrace.functions.answers import NOT_FOUND, cited_ids, normalized, stated_status, yes_or_no
 from stocktrace.functions.quantities import or_zero
 from stocktrace.model import REPORTING_WEEK, RUN_KEY, SCENARIOS, Period, Tables
 from stocktrace.operators.acceptance.truth import asked_statuses, with_subject
@@ -84,8 +84,8 @@ def fact_check(
             "is_correct": names_exactly_the_short_orders(),
         }
     )
-    statuses = _check_statuses(claims.dropna(subset="stated_status"), tables["sales_orders"])
-    unclear = claims.filter(F.isnull("flag") & F.isnull("ids") & F.isnull("stated_status"))
+    statuses = _check_statuses(claims.dropna(subset="said_status"), tables["sales_orders"])
+    unclear = claims.filter(F.isnull("flag") & F.isnull("ids") & F.isnull("said_status"))
     is_correct = F.col("is_correct")
     verdict = F.when(is_correct, "correct").when(~is_correct, "wrong").otherwise("unclear")
     return union_all([shortages, statuses, unclear]).select(
@@ -95,25 +95,21 @@ def fact_check(
 
 def _claims(runs: DataFrame) -> DataFrame:
     """The distinct statements that the runs' answers make about their question's subject."""
-    orders = F.sort_array(cited_ids("actual", ["O"]))
-    keeps_to_subject = F.forall(orders, lambda order: order == F.col("subject_id"))
+    kind, answer, orders = F.col("kind"), F.col("answer"), F.col("orders")
     is_checkable = F.col("subject_id").isNotNull() & F.col("scenario").isin(*SCENARIOS)
-
-    def is_about(kind: str) -> Column:
-        return is_checkable & (F.col("kind") == kind)
-
+    is_on_subject = is_checkable & (F.size(F.array_remove(orders, F.col("subject_id"))) == 0)
     return (
         with_subject(runs)
+        .withColumn("answer", normalized("actual"))
+        .withColumn("orders", F.sort_array(cited_ids("actual", ["O"])))
         .select(
             *RUN_KEY,
             "scenario",
             "kind",
             "subject_id",
-            F.when(is_about("short") & keeps_to_subject, yes_or_no("actual")).alias("flag"),
-            F.when(is_about("supplier"), orders).alias("ids"),
-            F.when(is_about("status") & keeps_to_subject, stated_status("actual")).alias(
-                "stated_status"
-            ),
+            F.when((kind == "short") & is_on_subject, yes_or_no(answer)).alias("flag"),
+            F.when((kind == "supplier") & is_checkable, orders).alias("ids"),
+            F.when((kind == "status") & is_on_subject, stated_status(answer)).alias("said_status"),
         )
         .distinct()
     )
@@ -121,7 +117,7 @@ def _claims(runs: DataFrame) -> DataFrame:
 
 def _check_statuses(claims: DataFrame, orders: DataFrame) -> DataFrame:
     asked = claims.withColumn("order_id", F.col("subject_id"))
-    claimed = F.col("stated_status")
+    claimed = F.col("said_status")
     truth = F.when(F.col("found"), F.col("status")).otherwise(NOT_FOUND)
     return look_up(asked, asked_statuses(asked, orders), "order_id").withColumns(
         {"claimed": claimed, "truth": truth, "is_correct": claimed.eqNullSafe(truth)}

@@ -40,7 +40,8 @@ def criticality(
     )
     # Each of a vertex's relays also returns part of its share to the vertex itself.
     loops = degrees.rows.withColumns({"dst": F.col("src"), "direct": F.lit(0)}).drop("degree")
-    links = _salted(links.unionByName(loops), degrees)
+    # Spark infers this filter for some iterations only. Stated for all, they share one shuffle.
+    links = _salted(links.unionByName(loops), degrees).filter(F.col("dst").isNotNull())
 
     # A relay starts at 1 and hands half to each side: a quarter on behalf of each neighbour.
     state = degrees.rows.drop("relayed").withColumns({"score": F.lit(1.0), "carry": F.lit(0.25)})

@@ -39,9 +39,8 @@ claims AS (
                 WHEN regexp_matches(answer,
                     '\b(no (such )?order|not found|does not exist|(cannot|can''t|could not) find)\b')
                 THEN 'not found'
-                ELSE MAP {'open': 'Open', 'closed': 'Closed', 'cancelled': 'Cancelled',
-                          'pending': 'Pending'}[
-                    regexp_extract(answer, '\bis (open|closed|cancelled|pending)\b', 1)]
+                ELSE list_filter(['Open', 'Closed', 'Cancelled', 'Pending'],
+                    lambda name: regexp_matches(answer, '\bis ' || lower(name) || '\b'))[1]
            END AS stated_status,
            coalesce(window_start, TIMESTAMPTZ '2026-09-14 00:00:00+00') AS window_start,
            coalesce(window_end, TIMESTAMPTZ '2026-09-21 00:00:00+00') AS window_end

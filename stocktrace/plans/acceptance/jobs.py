@@ -88,21 +88,32 @@ def suite_cases(
 def suite_expected_rows(
     spark: SparkSession, data_dir: str, suite_dir: str | None = None
 ) -> DataFrame:
-    """Flatten the suites' expected report rows into a table by scenario."""
+    """Flatten the suites' expected report rows into a table by scenario.
+
+    As a table, the testers' expectations can be joined to any report. Unreadable suites give no
+    rows.
+    """
     return suite_reader.expected_rows(
         suite_reader.parse_suites(_suites(spark, data_dir, suite_dir))
     )
 
 
 def select_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which cases each log is to run, refusing requests for unknown or excluded ones."""
+    """Work out which cases each log is to run, refusing requests for unknown or excluded ones.
+
+    A mistyped case refuses the whole log, so that it cannot pass by running less than was meant.
+    One row per log.
+    """
     data = DataFolder(spark, data_dir)
     selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
     return selected.select("log_id", "outcome", "case_ids", "rejected_ids")
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the case repeats that each log still has to run."""
+    """List the case repeats that each log still has to run.
+
+    After a stop, these are the only questions to put to the agent again.
+    """
     data = DataFolder(spark, data_dir)
     suites = data["acceptance_suites"]
     selected = selection.select_cases(data["run_logs"], suites)
@@ -110,19 +121,31 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acceptance_sign_off(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each log can be signed off, or which of its runs are missing or unreviewed."""
+    """Say whether each log can be signed off, or which of its runs are missing or unreviewed.
+
+    A log passes only if a reviewer has passed every planned run. One row per log counts its runs by
+    how far they have come.
+    """
     data = DataFolder(spark, data_dir)
     selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
     return selection.sign_off(materialize(selected), data["logged_runs"])
 
 
 def assemble_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each response's text blocks into one answer, and flag the failures."""
+    """Join each response's text blocks into one answer, and flag the failures.
+
+    An error or an empty answer is a failure, and its run has to be asked again. One row per
+    response.
+    """
     return responses.assemble_answers(DataFolder(spark, data_dir)["agent_responses"])
 
 
 def resume_context_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the logs whose new responses come from another scenario, agent or graph refresh."""
+    """Find the logs whose new responses come from another scenario, agent or graph refresh.
+
+    Such a log must not be resumed, or it would mix evidence about different systems. One row per
+    log and differing field.
+    """
     data = DataFolder(spark, data_dir)
     return responses.context_conflicts(data["run_logs"], data["agent_responses"])
 
@@ -130,26 +153,40 @@ def resume_context_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_case_answers(
     spark: SparkSession, data_dir: str, suite_dir: str | None = None
 ) -> DataFrame:
-    """Answer the suites' supplier, shortage and status questions from the tables."""
+    """Answer the suites' supplier, shortage and status questions from the tables.
+
+    Reviewers get the true answer to set beside the agent's. One row per case.
+    """
     return truth.case_answers(_suites(spark, data_dir, suite_dir), DataFolder(spark, data_dir))
 
 
 def acceptance_expectation_check(
     spark: SparkSession, data_dir: str, suite_dir: str | None = None
 ) -> DataFrame:
-    """Check what the supplier and shortage cases expect in each scenario against the data."""
+    """Check what the supplier and shortage cases expect in each scenario against the data.
+
+    A wrong expectation would fail a right answer. One row per case and scenario counts the orders
+    that are missing or unexpected.
+    """
     data = DataFolder(spark, data_dir)
     return expectations.check_cases(_suites(spark, data_dir, suite_dir), data, data["receipts"])
 
 
 def answer_id_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the ids that logged answers cite, to catch invented or substituted ones."""
+    """Check the ids that logged answers cite, to catch invented or substituted ones.
+
+    One row per run and id says whether the id exists and whether the question named it.
+    """
     data = DataFolder(spark, data_dir)
     return review.id_grounding(data["logged_runs"], data)
 
 
 def answer_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the rows of the agent's shortage tables against the data for the run's scenario."""
+    """Match the rows of the agent's shortage tables against the data for the run's scenario.
+
+    A table that looks right is not enough. Each row is ``confirmed``, or has an unknown line, a
+    wrong link or a wrong quantity.
+    """
     data = DataFolder(spark, data_dir)
     return review.claim_check(
         data["logged_runs"], data["order_lines"], data["products"], data["receipts"]
@@ -159,31 +196,51 @@ def answer_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_fact_check(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
-    """Check the agent's yes-or-no, status and order-list answers against the tables."""
+    """Check the agent's yes-or-no, status and order-list answers against the tables.
+
+    One row per distinct statement gives the truth for the run's scenario and a verdict. The period
+    applies where a run's suite states no window.
+    """
     data = DataFolder(spark, data_dir)
     logs = data["logged_runs"], data["run_logs"], data["acceptance_suites"]
     return facts.fact_check(*logs, data, data["receipts"], period)
 
 
 def answer_repeat_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the independent repeats of each question got the same answer."""
+    """Show whether the independent repeats of each question got the same answer.
+
+    An agent that is right only some of the time shows up here. One row per log and case gives the
+    most common answer.
+    """
     return review.repeat_agreement(DataFolder(spark, data_dir)["logged_runs"])
 
 
 def answer_semantic_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade logged answers against their case's prose expectation, or leave them to a person."""
+    """Grade logged answers against their case's prose expectation, or leave them to a person.
+
+    It judges conduct, such as naming the assumed period or admitting that a cause is unknown. One
+    row per distinct answer gives a grade and the reason.
+    """
     data = DataFolder(spark, data_dir)
     return rubric.grade_answers(data["logged_runs"], data["run_logs"], data["acceptance_suites"])
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of five pending runs per agent and scenario for people to review."""
+    """Draw a repeatable sample of five pending runs per agent and scenario for people to review.
+
+    The draw depends on the runs' keys alone, so nobody picks what is reviewed and anyone can check
+    it.
+    """
     data = DataFolder(spark, data_dir)
     return review.review_sample(data["logged_runs"], data["run_logs"])
 
 
 def evidence_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each log as a nested JSON document to a new folder, and summarise what is read back."""
+    """Write each log as a nested JSON document to a new folder, and summarise what is read back.
+
+    The documents are the record to hand over at sign-off, so an existing folder is refused. One row
+    per log shows how much awaits review.
+    """
     data = DataFolder(spark, data_dir)
     folder = output or new_folder(spark, "evidence")
     evidence.write_evidence(data["run_logs"], data["logged_runs"], folder)

@@ -25,6 +25,7 @@ def ingest_source_records(
 ) -> DataFrame:
     """Store raw JSON records as rows of the five tables, and quarantine those that do not fit.
 
+    Nothing is inferred or converted, so a quantity such as ``4.5`` or ``"4"`` cannot slip in as 4.
     Returns each record's outcome.
     """
     target = target or Target.fresh(spark)
@@ -40,17 +41,29 @@ def ingest_source_records(
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the latest version of each changed or new order into the stored orders."""
+    """Upsert the latest version of each changed or new order into the stored orders.
+
+    Unusable records are set aside beside the table in ``output``. Returns the whole table, each row
+    marked ``kept``, ``updated`` or ``inserted``. A rerun leaves the same table.
+    """
     return _merge(spark, data_dir, "sales_orders", output)
 
 
 def merge_line_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert changed requests and allocations into the stored lines, refusing impossible ones."""
+    """Upsert changed requests and allocations into the stored lines, refusing impossible ones.
+
+    A record that allocates less than nothing or more than is requested is set aside, even if it is
+    the newest. Returns the whole table, each row marked ``kept``, ``updated`` or ``inserted``.
+    """
     return _merge(spark, data_dir, "order_lines", output)
 
 
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the versions of each order's status and due time, with when each was valid."""
+    """List the versions of each order's status and due time, with when each was valid.
+
+    It explains why an order was, or was not, on an earlier report. An order's periods have neither
+    gaps nor overlaps, and the last one is open-ended.
+    """
     return order_history(DataFolder(spark, data_dir)["source_records"])
 
 
@@ -60,7 +73,11 @@ def shortage_report_as_of(
     period: Period = REPORTING_WEEK,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Reproduce the shortage report as it stood at an instant, by default the period's end."""
+    """Reproduce the shortage report as it stood at an instant, by default the period's end.
+
+    The delivered tables are the starting state, and every usable change made up to ``as_of`` is
+    applied to them. Nothing is stored, so any past instant can be asked for.
+    """
     data = DataFolder(spark, data_dir)
     tables = tables_as_of(data.pick(*REPORT_TABLES), data["source_records"], as_of or period.end)
     return shortage_report(tables, period)

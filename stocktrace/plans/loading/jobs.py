@@ -34,6 +34,9 @@ def seed_load_verify(
 
     Without ``sizes``, it gets as many suppliers, products and orders as ``data_dir`` has rows for
     them, or the default sizes if there is no such folder either.
+
+    This is the end-to-end check of an installation, since the right answer is known in advance.
+    Each stored table's row count is logged.
     """
     target = target or Target.fresh(spark)
     store = target.store(spark)
@@ -50,7 +53,11 @@ def seed_load_verify(
 def load_create_tables(
     spark: SparkSession, data_dir: str, target: Target | None = None
 ) -> DataFrame:
-    """Store the five tables for the first time, never overwriting, and audit what is read back."""
+    """Store the five tables for the first time, never overwriting, and audit what is read back.
+
+    Nothing is written if any target exists. Rows are stored as delivered, faults included. One row
+    per table gives the figures to compare with the sender's.
+    """
     target = target or Target.fresh(spark)
     store = target.store(spark)
     store.check_intent(CREATE, target.confirm)
@@ -69,7 +76,11 @@ def load_create_tables(
 
 
 def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
-    """Finish a stopped load: overwrite the owned tables and create the missing ones."""
+    """Finish a stopped load: overwrite the owned tables and create the missing ones.
+
+    A load is not atomic, so a stop can leave some tables full, some empty and some absent. One row
+    per table says what the rerun found and what it left.
+    """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
     tables = DataFolder(spark, data_dir).business_tables()
@@ -87,7 +98,11 @@ def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFram
 
 
 def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
-    """Overwrite the stored tables with the initial ones, and show the units taken back."""
+    """Overwrite the stored tables with the initial ones, and show the units taken back.
+
+    This undoes a replenishment, so that a scenario can be played again. One row per table gives its
+    allocated or on-hand units before and after.
+    """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
     tables = DataFolder(spark, data_dir).business_tables()
@@ -144,7 +159,10 @@ def replenish_and_report(
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the five delivered tables, to catch an empty one before it is loaded."""
+    """Count the rows of the five delivered tables, to catch an empty one before it is loaded.
+
+    It reads no column, so it is cheap enough to run before every load.
+    """
     return table_counts(DataFolder(spark, data_dir).business_tables())
 
 
