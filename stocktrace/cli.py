@@ -11,6 +11,8 @@ from datetime import datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from stocktrace.errors import StocktraceError
 from stocktrace.model import SCENARIOS, Period
 from stocktrace.plans.registry import Job, all_jobs
@@ -31,9 +33,10 @@ def instant(text: str) -> datetime:
 
 # The flag and the argparse settings for each job parameter that a single option fills.
 OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
-    "data_dir": ("--data", {"help": "folder with one <table>.parquet for each input table"}),
+    "source": ("--data", {"help": "folder with one <table>.parquet each, or catalog:NAMESPACE"}),
     "output": ("--output", {"help": "folder for the tables that the job stores"}),
     "suite_dir": ("--suites", {"help": "folder of suite files, instead of the suites table"}),
+    "log_dir": ("--log", {"help": "folder of a recorded run log, instead of the runs table"}),
     "scenario": ("--scenario", {"choices": SCENARIOS}),
     "mode": ("--mode", {"choices": WRITE_MODES, "help": "whether owned tables may be replaced"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on the first fault"}),
@@ -74,13 +77,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options["master"], dict(options["conf"]))
     try:
         result = jobs[options["job"]](spark, **arguments)
-    except StocktraceError as error:
+        if options["result"]:
+            result.write.save(options["result"], format=options["format"], header=True)
+        else:
+            result.show(SHOWN_ROWS, truncate=60)
+    except (StocktraceError, AnalysisException) as error:
         print(f"stocktrace: {error}", file=sys.stderr)
         return 1
-    if options["result"]:
-        result.write.save(options["result"], format=options["format"], header=True)
-    else:
-        result.show(SHOWN_ROWS, truncate=60)
     return 0
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.errors import WriteRefused
+from stocktrace.errors import InvalidData, WriteRefused
 from stocktrace.functions.instants import format_instant
 from stocktrace.model import BIGINT, PENDING_REVIEW, RUN_KEY, SCHEMAS, TEXT, struct_of
 from stocktrace.operators.acceptance.responses import context_conflicts, with_answers
@@ -60,6 +60,14 @@ class RunLog:
         return self.runs.read([version])
 
 
+def recorded_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """All runs of the log in a folder. A mistyped folder is an error, not a log without runs."""
+    runs = RunLog(spark, folder, resume=True).runs
+    if not runs.entries():
+        raise InvalidData(f"{folder} holds no run log")
+    return runs.read()
+
+
 def _refusals(selection: DataFrame, responses: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     unselectable = selection.filter(outcome != "ok").select(

@@ -20,9 +20,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     passes goes with the logarithm of a component's size, not with its diameter.
     """
     ends = edges.columns
-    stars = _written(
-        edges.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root"))
-    )
+    stars = _written(edges.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root")))
     while True:
         before, stars = stars, _written(_link_smaller_neighbors(_link_larger_neighbors(stars.rows)))
         before.discard()

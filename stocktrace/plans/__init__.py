@@ -1,8 +1,8 @@
 """Ready-made jobs, by subject.
 
-Each job is a function of a Spark session and a folder of tables, and returns a DataFrame. Jobs
-that store something take an ``output`` folder or a catalog ``target``; without one they use a new
-place in the shared checkpoint folder.
+Each job is a function of a Spark session and a ``source`` of tables, which is a folder or
+``catalog:<namespace>``, and returns a DataFrame. Jobs that store something take an ``output``
+folder or a catalog ``target``; without one they use a new place in the shared checkpoint folder.
 
 Beside the jobs, ``<job>.sql`` states the same result in plain DuckDB SQL, without regard for
 scale. The tests hold each job to its statement.

@@ -1,4 +1,8 @@
-"""Jobs that plan, log and check an agent's answers to suites of questions."""
+"""Jobs that plan, log and check an agent's answers to suites of questions.
+
+Jobs that read logged runs take them from the table ``logged_runs``, or else from the ``log_dir``
+in which :func:`acceptance_run_resume` has recorded them.
+"""
 
 from __future__ import annotations
 
@@ -17,18 +21,18 @@ from stocktrace.operators.acceptance import (
     selection,
     truth,
 )
-from stocktrace.operators.acceptance.run_log import RunLog
+from stocktrace.operators.acceptance.run_log import RunLog, recorded_runs
 from stocktrace.session import concurrently
 from stocktrace.sources import evidence
 from stocktrace.sources import suites as suite_reader
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.scratch import materialize, new_folder
+from stocktrace.sources.tables import TableSource, open_tables
 
 log = logging.getLogger(__name__)
 
 
 def acceptance_run_resume(
-    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False
+    spark: SparkSession, source: str, output: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Append the collected answers to the runs that each log still lacks, for review.
 
@@ -37,7 +41,7 @@ def acceptance_run_resume(
     """
     folder = output or new_folder(spark, "run-log")
     run_log = RunLog(spark, folder, resume=resume)
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     run_log.start_from(data["logged_runs"])
     earlier = run_log.runs.read()
     gained = run_log.record(data["run_logs"], data["acceptance_suites"], data["agent_responses"])
@@ -51,7 +55,7 @@ def acceptance_run_resume(
 
 def acceptance_golden_check(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     suite_dir: str | None = None,
     output: str | None = None,
     strict: bool = False,
@@ -60,8 +64,8 @@ def acceptance_golden_check(
 
     Suites that are unreadable or have no window are listed in ``output``.
     """
-    data = DataFolder(spark, data_dir)
-    suites = _suites(spark, data_dir, suite_dir)
+    data = open_tables(spark, source)
+    suites = _suites(data, suite_dir)
     checked, _ = concurrently(
         spark,
         lambda: expectations.golden_check(suites, data, data["receipts"]),
@@ -74,183 +78,193 @@ def acceptance_golden_check(
 
 
 def suite_cases(
-    spark: SparkSession, data_dir: str, suite_dir: str | None = None, output: str | None = None
+    spark: SparkSession, source: str, suite_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Flatten the suites, or the JSON files in ``suite_dir``, into a table of cases.
 
     Suites that are unreadable or have no window are listed in ``output``.
     """
-    suites = _suites(spark, data_dir, suite_dir)
+    suites = _suites(open_tables(spark, source), suite_dir)
     _report_problems(suites, output)
     return suite_reader.suite_cases(suites)
 
 
 def suite_expected_rows(
-    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+    spark: SparkSession, source: str, suite_dir: str | None = None
 ) -> DataFrame:
     """Flatten the suites' expected report rows into a table by scenario.
 
     As a table, the testers' expectations can be joined to any report. Unreadable suites give no
     rows.
     """
-    return suite_reader.expected_rows(
-        suite_reader.parse_suites(_suites(spark, data_dir, suite_dir))
-    )
+    suites = _suites(open_tables(spark, source), suite_dir)
+    return suite_reader.expected_rows(suite_reader.parse_suites(suites))
 
 
-def select_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_cases(spark: SparkSession, source: str) -> DataFrame:
     """Work out which cases each log is to run, refusing requests for unknown or excluded ones.
 
     A mistyped case refuses the whole log, so that it cannot pass by running less than was meant.
     One row per log.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
     return selected.select("log_id", "outcome", "case_ids", "rejected_ids")
 
 
-def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_runs(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """List the case repeats that each log still has to run.
 
     After a stop, these are the only questions to put to the agent again.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     suites = data["acceptance_suites"]
     selected = selection.select_cases(data["run_logs"], suites)
-    return selection.pending_runs(selected, suites, data["logged_runs"])
+    return selection.pending_runs(selected, suites, _runs(data, log_dir))
 
 
-def acceptance_sign_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceptance_sign_off(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Say whether each log can be signed off, or which of its runs are missing or unreviewed.
 
-    A log passes only if a reviewer has passed every planned run. One row per log counts its runs by
+    A log passes only if a person has passed every planned run. One row per log counts its runs by
     how far they have come.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
-    return selection.sign_off(materialize(selected), data["logged_runs"])
+    return selection.sign_off(materialize(selected), _runs(data, log_dir))
 
 
-def assemble_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_answers(spark: SparkSession, source: str) -> DataFrame:
     """Join each response's text blocks into one answer, and flag the failures.
 
     An error or an empty answer is a failure, and its run has to be asked again. One row per
     response.
     """
-    return responses.assemble_answers(DataFolder(spark, data_dir)["agent_responses"])
+    return responses.assemble_answers(open_tables(spark, source)["agent_responses"])
 
 
-def resume_context_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_context_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find the logs whose new responses come from another scenario, agent or graph refresh.
 
     Such a log must not be resumed, or it would mix evidence about different systems. One row per
     log and differing field.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return responses.context_conflicts(data["run_logs"], data["agent_responses"])
 
 
 def acceptance_case_answers(
-    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+    spark: SparkSession, source: str, suite_dir: str | None = None
 ) -> DataFrame:
     """Answer the suites' supplier, shortage and status questions from the tables.
 
-    Reviewers get the true answer to set beside the agent's. One row per case.
+    This is the truth to set beside the agent's answer in a review. One row per case.
     """
-    return truth.case_answers(_suites(spark, data_dir, suite_dir), DataFolder(spark, data_dir))
+    data = open_tables(spark, source)
+    return truth.case_answers(_suites(data, suite_dir), data)
 
 
 def acceptance_expectation_check(
-    spark: SparkSession, data_dir: str, suite_dir: str | None = None
+    spark: SparkSession, source: str, suite_dir: str | None = None
 ) -> DataFrame:
     """Check what the supplier and shortage cases expect in each scenario against the data.
 
     A wrong expectation would fail a right answer. One row per case and scenario counts the orders
     that are missing or unexpected.
     """
-    data = DataFolder(spark, data_dir)
-    return expectations.check_cases(_suites(spark, data_dir, suite_dir), data, data["receipts"])
+    data = open_tables(spark, source)
+    return expectations.check_cases(_suites(data, suite_dir), data, data["receipts"])
 
 
-def answer_id_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_id_grounding(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Check the ids that logged answers cite, to catch invented or substituted ones.
 
     One row per run and id says whether the id exists and whether the question named it.
     """
-    data = DataFolder(spark, data_dir)
-    return review.id_grounding(data["logged_runs"], data)
+    data = open_tables(spark, source)
+    return review.id_grounding(_runs(data, log_dir), data)
 
 
-def answer_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_claim_check(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Match the rows of the agent's shortage tables against the data for the run's scenario.
 
     A table that looks right is not enough. Each row is ``confirmed``, or has an unknown line, a
     wrong link or a wrong quantity.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return review.claim_check(
-        data["logged_runs"], data["order_lines"], data["products"], data["receipts"]
+        _runs(data, log_dir), data["order_lines"], data["products"], data["receipts"]
     )
 
 
 def answer_fact_check(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK, log_dir: str | None = None
 ) -> DataFrame:
     """Check the agent's yes-or-no, status and order-list answers against the tables.
 
     One row per distinct statement gives the truth for the run's scenario and a verdict. The period
     applies where a run's suite states no window.
     """
-    data = DataFolder(spark, data_dir)
-    logs = data["logged_runs"], data["run_logs"], data["acceptance_suites"]
+    data = open_tables(spark, source)
+    logs = _runs(data, log_dir), data["run_logs"], data["acceptance_suites"]
     return facts.fact_check(*logs, data, data["receipts"], period)
 
 
-def answer_repeat_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_repeat_agreement(
+    spark: SparkSession, source: str, log_dir: str | None = None
+) -> DataFrame:
     """Show whether the independent repeats of each question got the same answer.
 
     An agent that is right only some of the time shows up here. One row per log and case gives the
     most common answer.
     """
-    return review.repeat_agreement(DataFolder(spark, data_dir)["logged_runs"])
+    return review.repeat_agreement(_runs(open_tables(spark, source), log_dir))
 
 
-def answer_semantic_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_semantic_review(
+    spark: SparkSession, source: str, log_dir: str | None = None
+) -> DataFrame:
     """Grade logged answers against their case's prose expectation, or leave them to a person.
 
     It judges conduct, such as naming the assumed period or admitting that a cause is unknown. One
     row per distinct answer gives a grade and the reason.
     """
-    data = DataFolder(spark, data_dir)
-    return rubric.grade_answers(data["logged_runs"], data["run_logs"], data["acceptance_suites"])
+    data = open_tables(spark, source)
+    return rubric.grade_answers(_runs(data, log_dir), data["run_logs"], data["acceptance_suites"])
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Draw a repeatable sample of five pending runs per agent and scenario for people to review.
 
     The draw depends on the runs' keys alone, so nobody picks what is reviewed and anyone can check
     it.
     """
-    data = DataFolder(spark, data_dir)
-    return review.review_sample(data["logged_runs"], data["run_logs"])
+    data = open_tables(spark, source)
+    return review.review_sample(_runs(data, log_dir), data["run_logs"])
 
 
-def evidence_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def evidence_export(
+    spark: SparkSession, source: str, output: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Write each log as a nested JSON document to a new folder, and summarise what is read back.
 
     The documents are the record to hand over at sign-off, so an existing folder is refused. One row
     per log shows how much awaits review.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     folder = output or new_folder(spark, "evidence")
-    evidence.write_evidence(data["run_logs"], data["logged_runs"], folder)
+    evidence.write_evidence(data["run_logs"], _runs(data, log_dir), folder)
     return evidence.summarize_evidence(evidence.read_evidence(spark, folder))
 
 
-def _suites(spark: SparkSession, data_dir: str, suite_dir: str | None) -> DataFrame:
+def _suites(data: TableSource, suite_dir: str | None) -> DataFrame:
     if suite_dir:
-        return suite_reader.read_suite_files(spark, suite_dir)
-    return DataFolder(spark, data_dir)["acceptance_suites"]
+        return suite_reader.read_suite_files(data.spark, suite_dir)
+    return data["acceptance_suites"]
+
+
+def _runs(data: TableSource, log_dir: str | None) -> DataFrame:
+    return recorded_runs(data.spark, log_dir) if log_dir else data["logged_runs"]
 
 
 def _report_problems(suites: DataFrame, output: str | None) -> None:

@@ -6,57 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import REPORTING_WEEK, Period
 from stocktrace.operators import allocation
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import open_tables
 
 
-def allocate_free_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_free_stock(spark: SparkSession, source: str) -> DataFrame:
     """Hand unallocated stock to short open lines, earliest due first.
 
     Each waiting line gets a row with the units granted, which may be part of its shortage or none.
     No unit is granted twice.
     """
-    return allocation.allocate_free_stock(*_demand_and_stock(spark, data_dir))
+    return allocation.allocate_free_stock(*_demand_and_stock(spark, source))
 
 
-def release_over_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_over_commitments(spark: SparkSession, source: str) -> DataFrame:
     """Restore the stock rule by taking allocations back from the open orders due last.
 
     One row per product and order that has to give units up. Together they release exactly the
     excess.
     """
-    return allocation.release_over_commitments(*_demand_and_stock(spark, data_dir))
+    return allocation.release_over_commitments(*_demand_and_stock(spark, source))
 
 
 def reallocation_transfers(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Propose moving allocated units from orders due after the period to those short within it.
 
     Later orders have time to be restocked, so they lend to urgent ones. One row per product, giving
     order and taking order.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return allocation.reallocation_transfers(data["sales_orders"], data["order_lines"], period)
 
 
-def whole_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_order_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Spend free stock only on orders that it completes, earliest due first.
 
     Use it where orders ship only when complete, so that a partial grant would just lock stock away.
     One row per short open order says whether it is filled.
     """
-    return allocation.whole_order_allocation(*_demand_and_stock(spark, data_dir))
+    return allocation.whole_order_allocation(*_demand_and_stock(spark, source))
 
 
-def best_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_stock_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Share free stock among open orders so that as many as possible become fully allocated.
 
     Orders that need little of what is scarce go first, whenever they are due. One row per short
     open order says whether it is filled. It is a heuristic, not a proven optimum.
     """
-    return allocation.best_stock_allocation(*_demand_and_stock(spark, data_dir))
+    return allocation.best_stock_allocation(*_demand_and_stock(spark, source))
 
 
-def _demand_and_stock(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    data = DataFolder(spark, data_dir)
+def _demand_and_stock(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    data = open_tables(spark, source)
     return data["sales_orders"], data["order_lines"], data["inventory"]

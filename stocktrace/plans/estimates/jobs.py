@@ -5,51 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.operators import estimates
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import open_tables
 
 
-def approx_supplier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_supplier_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Estimate, within 10%, how many orders depend on each supplier and how many are short.
 
     A sketch per supplier spares shuffling every pair of a supplier and an order. Line counts are
     exact.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return estimates.supplier_exposure(data["order_lines"], data["products"])
 
 
-def approx_shortage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shortage_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and upper percentiles of line shortages for each due week.
 
     They tell many small gaps from a few large ones. Each is a real shortage whose position is off
     by 0.05% of the week's lines at most.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return estimates.shortage_quantiles(data["sales_orders"], data["order_lines"])
 
 
-def approx_often_short_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_often_short_products(spark: SparkSession, source: str) -> DataFrame:
     """Find the fifty products that are short most often.
 
     These point to a lasting supply problem rather than to one large order. Lines of any status
     count.
     """
-    return estimates.often_short_products(DataFolder(spark, data_dir)["order_lines"])
+    return estimates.often_short_products(open_tables(spark, source)["order_lines"])
 
 
-def approx_rolling_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_shortages(spark: SparkSession, source: str) -> DataFrame:
     """Estimate, within 5%, the short orders and products of every possible seven-day window.
 
     One row per start date shows how much the report depends on the week that is chosen.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return estimates.rolling_shortages(data["sales_orders"], data["order_lines"])
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the five tables: rows, nulls, empty texts and distinct values.
 
     Run before a load, it shows a column that has gone empty or constant. Distinct values are
     estimated within 5%; the rest is exact.
     """
-    return estimates.column_profile(DataFolder(spark, data_dir).business_tables())
+    return estimates.column_profile(open_tables(spark, source).business_tables())

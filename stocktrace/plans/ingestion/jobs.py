@@ -13,15 +13,15 @@ from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.shortages import REPORT_TABLES, shortage_report
 from stocktrace.sources import records
 from stocktrace.sources.catalog import CREATE, Target
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.scratch import materialize_all, new_folder
+from stocktrace.sources.tables import open_tables
 
 QUARANTINE = "quarantined_records"
 INGESTED_SCHEMAS = {**BUSINESS_SCHEMAS, QUARANTINE: records.REJECTED_SCHEMA}
 
 
 def ingest_source_records(
-    spark: SparkSession, data_dir: str, mode: str = CREATE, target: Target | None = None
+    spark: SparkSession, source: str, mode: str = CREATE, target: Target | None = None
 ) -> DataFrame:
     """Store raw JSON records as rows of the five tables, and quarantine those that do not fit.
 
@@ -31,7 +31,7 @@ def ingest_source_records(
     target = target or Target.fresh(spark)
     store = target.store(spark, INGESTED_SCHEMAS)
     store.check_intent(mode, target.confirm)
-    raw = DataFolder(spark, data_dir)["source_records"]
+    raw = open_tables(spark, source)["source_records"]
     by_table = materialize_all({table: _judged(raw, table) for table in BUSINESS_SCHEMAS})
     tables = {table: records.accepted_rows(rows) for table, rows in by_table.items()}
     judged = [*by_table.values(), records.misaddressed_records(raw)]
@@ -40,36 +40,36 @@ def ingest_source_records(
     return union_all(map(records.summarize_records, judged))
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_order_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the latest version of each changed or new order into the stored orders.
 
     Unusable records are set aside beside the table in ``output``. Returns the whole table, each row
     marked ``kept``, ``updated`` or ``inserted``. A rerun leaves the same table.
     """
-    return _merge(spark, data_dir, "sales_orders", output)
+    return _merge(spark, source, "sales_orders", output)
 
 
-def merge_line_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_line_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert changed requests and allocations into the stored lines, refusing impossible ones.
 
     A record that allocates less than nothing or more than is requested is set aside, even if it is
     the newest. Returns the whole table, each row marked ``kept``, ``updated`` or ``inserted``.
     """
-    return _merge(spark, data_dir, "order_lines", output)
+    return _merge(spark, source, "order_lines", output)
 
 
-def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_history(spark: SparkSession, source: str) -> DataFrame:
     """List the versions of each order's status and due time, with when each was valid.
 
     It explains why an order was, or was not, on an earlier report. An order's periods have neither
     gaps nor overlaps, and the last one is open-ended.
     """
-    return order_history(DataFolder(spark, data_dir)["source_records"])
+    return order_history(open_tables(spark, source)["source_records"])
 
 
 def shortage_report_as_of(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     period: Period = REPORTING_WEEK,
     as_of: datetime | None = None,
 ) -> DataFrame:
@@ -78,7 +78,7 @@ def shortage_report_as_of(
     The delivered tables are the starting state, and every usable change made up to ``as_of`` is
     applied to them. Nothing is stored, so any past instant can be asked for.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     tables = tables_as_of(data.pick(*REPORT_TABLES), data["source_records"], as_of or period.end)
     return shortage_report(tables, period)
 
@@ -89,8 +89,8 @@ def _judged(raw: DataFrame, table: str) -> DataFrame:
     return records.judge_records(raw, table).withColumn("payload", payload)
 
 
-def _merge(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+def _merge(spark: SparkSession, source: str, table: str, output: str | None) -> DataFrame:
+    data = open_tables(spark, source)
     stored = MergeTarget(spark, output or new_folder(spark, "merge"), table)
     stored.table.initialize(data[table])
     return stored.merge(data["source_records"])

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktrace.errors import WriteRefused
 from stocktrace.functions.quantities import total
 from stocktrace.model import BIGINT, INITIAL, KEYS, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.core.compare import require_same_rows, table_counts
@@ -15,8 +16,8 @@ from stocktrace.operators.replenishment import replenish
 from stocktrace.operators.shortages import SHORTAGE_QUESTION, shortage_report
 from stocktrace.operators.validation import require_valid
 from stocktrace.sources.catalog import CREATE, REPLACE, LoadedTable, TableStore, Target
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.generator import Sizes, expected_shortages, generate_tables
+from stocktrace.sources.tables import CATALOG_PREFIX, TableSource, open_tables
 
 # The column of each table that receipts add to.
 REPLENISHED_COLUMNS = {"inventory": "on_hand_qty", "order_lines": "allocated_qty"}
@@ -24,7 +25,7 @@ REPLENISHED_COLUMNS = {"inventory": "on_hand_qty", "order_lines": "allocated_qty
 
 def seed_load_verify(
     spark: SparkSession,
-    data_dir: str | None = None,
+    source: str | None = None,
     sizes: Sizes | None = None,
     scenario: str = INITIAL,
     mode: str = CREATE,
@@ -32,8 +33,8 @@ def seed_load_verify(
 ) -> DataFrame:
     """Generate a dataset, validate and store it, ask the shortage question and check the answer.
 
-    Without ``sizes``, it gets as many suppliers, products and orders as ``data_dir`` has rows for
-    them, or the default sizes if there is no such folder either.
+    Without ``sizes``, it gets as many suppliers, products and orders as ``source`` has rows for
+    them, or the default sizes if there is no source either.
 
     This is the end-to-end check of an installation, since the right answer is known in advance.
     Each stored table's row count is logged.
@@ -41,7 +42,7 @@ def seed_load_verify(
     target = target or Target.fresh(spark)
     store = target.store(spark)
     store.check_intent(mode, target.confirm)
-    sizes = sizes or (_sizes_of(DataFolder(spark, data_dir)) if data_dir else Sizes())
+    sizes = sizes or (_sizes_of(open_tables(spark, source)) if source else Sizes())
     tables = generate_tables(spark, sizes, scenario)
     require_valid(tables)
     store.load(tables, mode=mode, confirm=target.confirm)
@@ -50,9 +51,7 @@ def seed_load_verify(
     return answer
 
 
-def load_create_tables(
-    spark: SparkSession, data_dir: str, target: Target | None = None
-) -> DataFrame:
+def load_create_tables(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """Store the five tables for the first time, never overwriting, and audit what is read back.
 
     Nothing is written if any target exists. Rows are stored as delivered, faults included. One row
@@ -61,7 +60,7 @@ def load_create_tables(
     target = target or Target.fresh(spark)
     store = target.store(spark)
     store.check_intent(CREATE, target.confirm)
-    tables = DataFolder(spark, data_dir).business_tables()
+    tables = open_tables(spark, source).business_tables()
     loaded = store.load(tables, mode=CREATE, confirm=target.confirm)
     measures = {
         name: {
@@ -75,7 +74,7 @@ def load_create_tables(
     return _audit(store, loaded, measures)
 
 
-def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+def recover_load(spark: SparkSession, source: str, target: Target) -> DataFrame:
     """Finish a stopped load: overwrite the owned tables and create the missing ones.
 
     A load is not atomic, so a stop can leave some tables full, some empty and some absent. One row
@@ -83,7 +82,7 @@ def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
-    tables = DataFolder(spark, data_dir).business_tables()
+    tables = open_tables(spark, source).business_tables()
     before = _figures({name: store.table(name).agg(F.count("*")) for name in store.existing()})
     loaded = store.load(tables, mode=REPLACE, confirm=target.confirm)
     measures = {
@@ -97,7 +96,7 @@ def recover_load(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     return _audit(store, loaded, measures)
 
 
-def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+def reset_tables(spark: SparkSession, source: str, target: Target) -> DataFrame:
     """Overwrite the stored tables with the initial ones, and show the units taken back.
 
     This undoes a replenishment, so that a scenario can be played again. One row per table gives its
@@ -105,7 +104,8 @@ def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
-    tables = DataFolder(spark, data_dir).business_tables()
+    _require_other_source(source, target)
+    tables = open_tables(spark, source).business_tables()
     units = {
         name: F.col(REPLENISHED_COLUMNS[name]) if name in REPLENISHED_COLUMNS else F.lit(0)
         for name in tables
@@ -127,7 +127,7 @@ def reset_tables(spark: SparkSession, data_dir: str, target: Target) -> DataFram
 
 def stored_shortage_sql(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     period: Period = REPORTING_WEEK,
     target: Target | None = None,
     statement: str = SHORTAGE_QUESTION,
@@ -136,12 +136,12 @@ def stored_shortage_sql(
 
     Another ``statement`` may use the ``stored_*`` views, ``:window_start`` and ``:window_end``.
     """
-    return _ask(_loaded_store(spark, data_dir, target or Target.fresh(spark)), statement, period)
+    return _ask(_loaded_store(spark, source, target or Target.fresh(spark)), statement, period)
 
 
 def replenish_and_report(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     period: Period = REPORTING_WEEK,
     target: Target | None = None,
 ) -> DataFrame:
@@ -151,25 +151,31 @@ def replenish_and_report(
     a rerun, also after a stop, cannot apply a receipt twice.
     """
     target = target or Target.fresh(spark)
-    store = _loaded_store(spark, data_dir, target)
-    data = DataFolder(spark, data_dir)
+    _require_other_source(source, target)
+    store = _loaded_store(spark, source, target)
+    data = open_tables(spark, source)
     replenished = replenish(data.business_tables(), data["receipts"])
     store.load(replenished, mode=REPLACE, confirm=target.confirm)
     return shortage_report(store.tables(), period)
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of the five delivered tables, to catch an empty one before it is loaded.
 
     It reads no column, so it is cheap enough to run before every load.
     """
-    return table_counts(DataFolder(spark, data_dir).business_tables())
+    return table_counts(open_tables(spark, source).business_tables())
+
+
+def _require_other_source(source: str, target: Target) -> None:
+    if str(source).lower() == CATALOG_PREFIX + target.namespace.lower():
+        raise WriteRefused("A scenario is derived from the delivered tables, not from its target")
 
 
-def _loaded_store(spark: SparkSession, data_dir: str, target: Target) -> TableStore:
+def _loaded_store(spark: SparkSession, source: str, target: Target) -> TableStore:
     store = target.store(spark)
     if not store.existing():
-        store.load(DataFolder(spark, data_dir).business_tables(), confirm=target.confirm)
+        store.load(open_tables(spark, source).business_tables(), confirm=target.confirm)
     return store
 
 
@@ -177,7 +183,7 @@ def _ask(store: TableStore, statement: str, period: Period) -> DataFrame:
     return store.sql(statement, window_start=period.start, window_end=period.end)
 
 
-def _sizes_of(data: DataFolder) -> Sizes:
+def _sizes_of(data: TableSource) -> Sizes:
     counted = table_counts(data.pick("suppliers", "products", "sales_orders"))
     rows = {row.table_name: row.row_count for row in counted.collect()}
     return Sizes(rows["suppliers"], rows["products"], rows["sales_orders"])

@@ -6,46 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import REPORTING_WEEK, Period
 from stocktrace.operators.models import baskets, forecast, risk, segments
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import open_tables
 
 
 def shortage_risk_model(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Learn which lines end up short from those due before the period, and score all later ones.
 
     Each later line gets a probability from its product, supplier, lead time and size, never from
     its own allocation. What really happened stands beside it.
     """
-    return risk.score_upcoming_lines(DataFolder(spark, data_dir), period.start)
+    return risk.score_upcoming_lines(open_tables(spark, source), period.start)
 
 
 def product_demand_forecast(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Forecast each product's demand for the period's first week from the twelve before.
 
     One row per product sets the forecast beside the last week's demand and the real one, so that it
     can be judged.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return forecast.forecast_demand(data["sales_orders"], data["order_lines"], period.start)
 
 
-def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_segments(spark: SparkSession, source: str) -> DataFrame:
     """Cluster suppliers into four segments by lead time, order volume and share of short lines.
 
     Suppliers in one segment can be managed alike. The segments' numbers have no meaning or order.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     profiles = segments.supplier_profiles(data["suppliers"], data["products"], data["order_lines"])
     return segments.segment_suppliers(profiles)
 
 
-def co_ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_ordered_products(spark: SparkSession, source: str) -> DataFrame:
     """Mine which products are ordered together, to see what else waits when one is short.
 
     A companion is in at least three of a product's orders and in a fifth of them. One row per
     product and companion gives the confidence and the lift.
     """
-    return baskets.co_ordered_products(DataFolder(spark, data_dir)["order_lines"])
+    return baskets.co_ordered_products(open_tables(spark, source)["order_lines"])

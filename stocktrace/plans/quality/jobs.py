@@ -17,17 +17,17 @@ from stocktrace.operators import (
 )
 from stocktrace.session import concurrently
 from stocktrace.sources.catalog import REPLACE, Target
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.scratch import new_folder
+from stocktrace.sources.tables import open_tables
 
 
-def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def validate_dataset(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """List every broken key, null, reference, quantity and stock rule.
 
     A row is listed under each rule that it breaks, so that one pass of repairs can fix it. With
     ``strict``, the job is a gate before a load instead, and fails on the first violation.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     delivered = concurrently(
         spark, *(partial(data.as_delivered, name) for name in BUSINESS_SCHEMAS)
     )
@@ -40,7 +40,7 @@ def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 
 def quarantine_and_publish(
-    spark: SparkSession, data_dir: str, target: Target | None = None
+    spark: SparkSession, source: str, target: Target | None = None
 ) -> DataFrame:
     """Publish the rows that form a valid dataset, quarantine the rest, and count both.
 
@@ -50,7 +50,7 @@ def quarantine_and_publish(
     target = target or Target.fresh(spark)
     store = target.store(spark, quarantine.PUBLICATION_SCHEMAS)
     store.check_intent(REPLACE, target.confirm)
-    split = quarantine.split_dataset(DataFolder(spark, data_dir).business_tables())
+    split = quarantine.split_dataset(open_tables(spark, source).business_tables())
     store.load(split, mode=REPLACE, confirm=target.confirm)
     stored = store.tables()
     validation.require_valid(stored)
@@ -58,70 +58,70 @@ def quarantine_and_publish(
 
 
 def repair_stored_shortage(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Write all lines with the right shortage to a new folder, and list those that had it wrong.
 
     Sources store a shortage beside the quantities and let it go stale, which misleads whoever reads
     that column. Each listed line shows the stored value and the right one.
     """
-    lines = DataFolder(spark, data_dir)["order_lines"]
+    lines = open_tables(spark, source)["order_lines"]
     folder = output or new_folder(spark, "repaired")
     shortages.with_shortage(lines).write.parquet(f"{folder}/order_lines.parquet")
     return shortages.stale_shortages(lines)
 
 
-def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_diff(spark: SparkSession, source: str) -> DataFrame:
     """List the rows on which the order lines differ before and after replenishment.
 
     It shows exactly what applying the receipts would change. Old versions are ``missing`` and new
     ones ``unexpected``, each with its number of copies.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.replenishment_diff(data["order_lines"], data["receipts"])
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
     """Show which keys repeat in each table, and whether their rows are copies or conflict.
 
     Plain copies can be dropped, while conflicts need a decision, so each repeated key comes with
     the columns on which its rows disagree.
     """
-    return diagnostics.duplicate_key_report(DataFolder(spark, data_dir))
+    return diagnostics.duplicate_key_report(open_tables(spark, source))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """List the missing suppliers, products and orders that rows refer to, and how many do.
 
     Such rows silently drop out of the shortage report. Their count says which missing id to chase
     first.
     """
-    return diagnostics.orphan_references(DataFolder(spark, data_dir))
+    return diagnostics.orphan_references(open_tables(spark, source))
 
 
-def over_committed_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_committed_stock(spark: SparkSession, source: str) -> DataFrame:
     """Find the products whose allocations to open orders exceed their stock.
 
     Their orders look covered, but by units that do not exist. One row per product gives the excess.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return stock.over_committed_stock(data["sales_orders"], data["order_lines"], data["inventory"])
 
 
-def receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check each receipt for an unknown line, an order that is not open and excess quantity.
 
     Replenishment applies receipts as they are, so this is the place to catch wrong ones. One row
     per receipt gives its verdict and its line's running total.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.audit_receipts(data["receipts"], data["order_lines"], data["sales_orders"])
 
 
-def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantity_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Flag requests far above what is usual for the product, which show up as false shortages.
 
     Each flagged line comes with its product's median request and the usual distance from it.
     Products with fewer than ten lines are not judged.
     """
-    return diagnostics.quantity_outliers(DataFolder(spark, data_dir)["order_lines"])
+    return diagnostics.quantity_outliers(open_tables(spark, source)["order_lines"])

@@ -6,137 +6,133 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import REPORTING_WEEK, Period
 from stocktrace.operators import lookups, reports, shortages
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import open_tables
 
 
-def shortage_report(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
-) -> DataFrame:
+def shortage_report(spark: SparkSession, source: str, period: Period = REPORTING_WEEK) -> DataFrame:
     """List the short lines of open orders due in the period, with their product and supplier.
 
     This is the question that the library is built around. Shortages are worked out from the
     requested and allocated units, and rows are sorted by order and line.
     """
-    return shortages.shortage_report(DataFolder(spark, data_dir), period)
+    return shortages.shortage_report(open_tables(spark, source), period)
 
 
-def order_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Look up the asked orders, reporting unknown ids as not found.
 
     Every request about an order gets an answer, and never that of a similar id. An order with
     conflicting rows gives one row for each version.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return lookups.order_statuses(data["lookup_requests"], data["sales_orders"])
 
 
-def order_shortage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shortage_flags(spark: SparkSession, source: str) -> DataFrame:
     """Say for every order whether any of its lines is short.
 
     Status and due time do not matter here, so the flag can be joined to any list of orders.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return shortages.order_shortage_flags(data["sales_orders"], data["order_lines"])
 
 
 def supplier_short_orders(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """List the open orders due in the period that are short on each asked supplier's products.
 
     These are the orders to mention when calling that supplier. Each pair of a supplier and an order
     appears once.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return lookups.supplier_short_orders(data["lookup_requests"], data, period)
 
 
 def supplier_window_shortages(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Answer all supplier questions at once, each for its own window or else for the period.
 
     One row per request counts the short lines, orders and units. The cost grows with the lines plus
     the requests, not with their product.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return lookups.supplier_window_shortages(data["lookup_requests"], data, period)
 
 
 def supplier_shortage_scorecard(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Group the period's open demand and shortages by supplier, and rank the suppliers.
 
     Every supplier has a row, so those without any shortage show too. Rank 1 lacks the most units,
     and ties share a rank.
     """
-    return reports.supplier_scorecard(DataFolder(spark, data_dir), period)
+    return reports.supplier_scorecard(open_tables(spark, source), period)
 
 
-def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Total open shortages by due week, supplier and product, with subtotals for drilling down.
 
     ``grain`` names each row's level. Lines and units add up from level to level; orders do not,
     since one may be short on several products.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.shortage_rollup(data["sales_orders"], data["order_lines"], data["products"])
 
 
 def top_short_products(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Pick the three products to chase first with each supplier.
 
     Products are ranked by the units that open orders lack in the period, then by how soon the first
     of those is due.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.top_short_products(
         data["sales_orders"], data["order_lines"], data["products"], period
     )
 
 
-def shortage_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_pareto(spark: SparkSession, source: str) -> DataFrame:
     """Class products A, B or C by their cumulative share of all open shortage.
 
     Class A makes up the first 80% of the missing units and class B the next 15%, which shows how
     few products are worth most of the effort.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.shortage_pareto(data["sales_orders"], data["order_lines"])
 
 
-def backlog_ageing(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
-) -> DataFrame:
+def backlog_ageing(spark: SparkSession, source: str, period: Period = REPORTING_WEEK) -> DataFrame:
     """Age the open orders and their shortages against the period's first day.
 
     One row per age band shows whether shortages sit with overdue orders or with those still to
     come.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.backlog_ageing(data["sales_orders"], data["order_lines"], period.dates[0])
 
 
-def supplier_fill_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_fill_rate_trend(spark: SparkSession, source: str) -> DataFrame:
     """Follow each supplier's allocated share of requested units week by week.
 
     A four-week rate beside the weekly one tells a lasting decline from a single bad week. Open and
     closed orders count.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.fill_rate_trend(data["sales_orders"], data["order_lines"], data["products"])
 
 
-def sole_blocking_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sole_blocking_suppliers(spark: SparkSession, source: str) -> DataFrame:
     """Count the open orders that each supplier alone keeps from being fully allocated.
 
     A delivery from such a supplier completes those orders outright, so it is worth more than one
     that leaves them waiting for others.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return reports.sole_blocking_suppliers(
         data["sales_orders"], data["order_lines"], data["products"]
     )

@@ -6,106 +6,106 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import REPORTING_WEEK, Period
 from stocktrace.operators import lookups, replenishment, stock
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import open_tables
 
 
-def replenish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenish_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """Add receipts to their lines' allocations and recompute the stored shortage.
 
     Returns every line, with the units that it received. A receipt delivered twice counts once, and
     nothing is stored.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.replenish_lines(data["order_lines"], data["receipts"])
 
 
-def replenish_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenish_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Add receipts to their products' stock and move the snapshot times forward.
 
     This is the counterpart of the lines' new allocations, which keeps them covered by stock.
     Returns every inventory row, with the units that it received.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.replenish_inventory(
         data["inventory"], data["order_lines"], data["receipts"]
     )
 
 
 def scenario_order_changes(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Show, order by order, which of the period's shortages the receipts resolve.
 
     One row per open order that is short before or after gives both shortages and the effect, from
     ``resolved`` to ``worse``.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.scenario_order_changes(
         data["sales_orders"], data["order_lines"], data["receipts"], period
     )
 
 
 def shortage_burndown(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Show how open shortages fall day by day as receipts come in.
 
     One row per UTC date of the period gives the short lines, orders and units left at its end.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return replenishment.shortage_burndown(
         data["sales_orders"], data["order_lines"], data["receipts"], period
     )
 
 
-def derive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Derive one stock row per product that exactly covers its allocations.
 
     Use it for a source that delivers no stock counts: it gives the least stock that the allocations
     imply.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return stock.derive_inventory(data["products"], data["order_lines"])
 
 
-def product_stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_stock_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Give the warehouse and on-hand quantity of each asked product.
 
     Every request about a product gets an answer, which tells an unknown product from a known one
     without stock rows.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return lookups.product_stock(data["lookup_requests"], data["products"], data["inventory"])
 
 
-def product_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_stock_position(spark: SparkSession, source: str) -> DataFrame:
     """Set each product's stock against what open orders request, hold and lack.
 
     One row per product separates the shortage that free stock could cover now from the shortage
     that needs new goods.
     """
-    return stock.stock_position(DataFolder(spark, data_dir))
+    return stock.stock_position(open_tables(spark, source))
 
 
 def projected_stock_daily(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Project each product's stock through the period against the open demand falling due.
 
     One row per product and UTC date shows the day on which it runs out, if nothing arrives.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     return stock.projected_stock(
         data["sales_orders"], data["order_lines"], data["inventory"], period
     )
 
 
 def reorder_proposals(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Say what to order from whom and by when, and what is already late as the period starts.
 
     One row per product whose open demand exceeds its stock. The time to order by is the moment it
     runs out, less the supplier's lead time.
     """
-    return stock.reorder_proposals(DataFolder(spark, data_dir), period.start)
+    return stock.reorder_proposals(open_tables(spark, source), period.start)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.model import REPORTING_WEEK, Period
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.scratch import new_folder
+from stocktrace.sources.tables import open_tables
 from stocktrace.streaming.lines import LineChecker
 from stocktrace.streaming.receipts import ClearedShortages, HourlyReceipts, LineReplenisher
 from stocktrace.streaming.records import LatestStock, ShortageWatch
@@ -18,83 +18,83 @@ from stocktrace.streaming.responses import RunRecorder
 
 
 def stream_replenish_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Apply receipts to the stored line allocations as they arrive, each exactly once.
 
     Receipts for unknown lines are set aside. Returns the stored lines that have had a receipt.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = LineReplenisher(data["order_lines"], _folder(spark, output))
     return job.drain(data.stream("receipts"))
 
 
 def stream_receipts_hourly(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Keep hourly totals of received goods per supplier, late bookings included.
 
     A late receipt corrects the hour in which its goods arrived. One row per supplier and UTC hour
     also counts those booked over an hour late.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = HourlyReceipts(data["order_lines"], data["products"], _folder(spark, output))
     return job.drain(data.stream("receipts"))
 
 
 def stream_shortage_cleared(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Track the moment at which each short line became fully covered by its receipts.
 
     One row per cleared line names the receipt that did it, and whether later corrections have left
     the line covered.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = ClearedShortages(data["order_lines"], _folder(spark, output))
     return job.drain(data.stream("receipts"))
 
 
-def stream_latest_stock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_stock(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the newest stock snapshot of each inventory item from a stream of raw records.
 
     An older count never replaces a newer one, whenever it arrives. Unusable records are
     quarantined. Returns the whole stored inventory.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = LatestStock(data["inventory"], _folder(spark, output))
     return job.drain(data.stream("source_records"))
 
 
 def stream_shortage_watch(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = REPORTING_WEEK
+    spark: SparkSession, source: str, output: str | None = None, period: Period = REPORTING_WEEK
 ) -> DataFrame:
     """Keep the shortage report current while orders open, close and move their due times.
 
     Only the changed orders' rows are worked out again, or withdrawn. Returns the stored report.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = ShortageWatch(data, _folder(spark, output), period)
     return job.drain(data.stream("source_records"))
 
 
-def stream_line_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_line_checks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate order lines as they arrive, and quarantine the bad ones with the reasons.
 
     Sound lines go to an accepted folder without waiting for a batch check. Returns the quarantine.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = LineChecker(data["sales_orders"], data["products"], _folder(spark, output))
     return job.drain(data.stream("order_lines"))
 
 
-def stream_record_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_record_runs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Record agent responses as they arrive, one answer per run, skipping runs already logged.
 
     Responses from a foreign context are set aside. One row per run counts its attempts and holds
     its first good answer.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, source)
     job = RunRecorder(data["run_logs"], data["logged_runs"], _folder(spark, output))
     return job.drain(data.stream("agent_responses"))
 

@@ -4,12 +4,12 @@ import json
 
 import pytest
 
-from stocktrace.errors import VerificationFailed, WriteRefused
+from stocktrace.errors import InvalidData, VerificationFailed, WriteRefused
 from stocktrace.operators.acceptance.rubric import grade_answers
 from stocktrace.operators.acceptance.run_log import RunLog
 from stocktrace.plans.acceptance import jobs
 from stocktrace.sources import evidence
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from tests.support import (
     assert_matches_sql,
     at,
@@ -121,6 +121,11 @@ def test_a_log_is_resumed_only_on_request_and_gains_only_missing_runs(spark, col
     write_tables(tmp_path / "data", {"agent_responses": later}, "part-1")
     assert resume() == bag([("first", False), ("new", True)])
 
+    still_due = jobs.pending_runs(spark, collected, output).filter("log_id = 1")
+    assert bag(still_due.select("case_id", "repeat_no")) == bag([("listing", 2), ("vague", 1)])
+    with pytest.raises(InvalidData, match="holds no run log"):
+        jobs.pending_runs(spark, collected, f"{output}s")
+
     log = RunLog(spark, output, resume=True)
     assert set(rows(log.runs.read().select("executed_at", "review_result", "source_evidence"))) == {
         (

@@ -8,7 +8,7 @@ import pytest
 
 from stocktrace.operators.allocation import best_stock_allocation, whole_order_allocation
 from stocktrace.session import MAX_GROUP_ROWS
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from tests.support import at, bag, frames, rows, settings
 
 INPUTS = ("sales_orders", "order_lines", "inventory")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.operators.estimates import column_profile
 from stocktrace.plans.estimates import exact, jobs
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from tests.support import bag, rows, run_sql
 
 

@@ -16,7 +16,7 @@ from stocktrace.operators.graph.pagerank import criticality
 from stocktrace.operators.graph.paths import Hop, Node, match_path
 from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.catalog import Target
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from tests.support import bag, frame, frames, rows, settings, with_row
 
 ASSEMBLIES = Ontology(
@@ -70,13 +70,13 @@ class Network:
 
 @pytest.fixture
 def network(spark):
-    """Has round trips, parallel trips, repeated and null ids, unknown depots and a long tail."""
+    """Has loops, parallel trips, repeated and null ids, unknown depots and a long tail."""
     random = Random(17)
     depots = [f"N{n}" for n in range(40)]
     ends = [*depots[:30], *depots[:1] * 10, "unknown", None]
     trips = [(f"N{random.randrange(150)}", *random.choices(ends, k=2)) for _ in range(45)]
     tail = [(f"T{n}", depots[n], depots[n + 1]) for n in range(30, 38)]
-    odd = [("round", "N1", "N1"), (None, "N1", "N39"), ("out", "N0", "N30"), ("back", "N30", "N0")]
+    odd = [("loop", "N1", "N1"), (None, "N1", "N39"), ("out", "N0", "N30"), ("back", "N30", "N0")]
     return Network(spark, [*depots, "N3", None], [*trips, *trips[:3], *tail, *odd])
 
 

@@ -15,7 +15,7 @@ from stocktrace.operators.models.risk import score_upcoming_lines
 from stocktrace.operators.models.segments import segment_suppliers
 from stocktrace.operators.orders import dated_lines
 from stocktrace.plans.models import exact, jobs
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from tests.support import assert_matches_sql, bag, frame, rows, run_sql, statement_of, write_tables
 
 

@@ -5,8 +5,8 @@ import re
 from stocktrace.plans.acceptance.jobs import review_sample
 from stocktrace.plans.quality.jobs import orphan_references
 from stocktrace.plans.shortages import jobs
-from stocktrace.sources.folder import DataFolder
 from stocktrace.sources.records import accepted_rows, judge_changes
+from stocktrace.sources.tables import DataFolder
 from tests.support import executed_plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}

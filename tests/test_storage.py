@@ -12,9 +12,9 @@ from stocktrace.operators.changes import MergeTarget
 from stocktrace.plans.ingestion import jobs
 from stocktrace.sources import filesystem
 from stocktrace.sources.catalog import Target
-from stocktrace.sources.folder import conform
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.scratch import materialize, scratch_scope, shared_folder
+from stocktrace.sources.tables import conform
 from tests.support import at, bag, frame, rows, stopping_at_commit, write_tables
 
 SCHEMA = struct_of(key=TEXT, value=BIGINT)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stocktrace.plans.streams import jobs
-from stocktrace.sources.folder import DataFolder
+from stocktrace.sources.tables import DataFolder
 from stocktrace.streaming.base import STATE_DEFAULTS
 from stocktrace.streaming.lines import LineChecker
 from stocktrace.streaming.receipts import ClearedShortages, LineReplenisher
