@@ -13,7 +13,7 @@ from stocktrace.operators.acceptance.truth import data_questions
 from stocktrace.operators.core.joins import join
 from stocktrace.operators.core.ranges import BOUNDS, has_window, in_own_window, window_totals
 from stocktrace.operators.replenishment import lines_by_scenario
-from stocktrace.operators.shortages import REPORT_TABLES, open_shortages
+from stocktrace.operators.shortages import REPORT_TABLES, counted_shortages
 from stocktrace.sources.scratch import materialize
 from stocktrace.sources.suites import expected_rows, parse_suites
 
@@ -30,11 +30,8 @@ def golden_check(suites: DataFrame, tables: Tables, receipts: DataFrame) -> Data
     inputs = {name: tables[name] for name in REPORT_TABLES}
     inputs["order_lines"] = lines_by_scenario(inputs["order_lines"], receipts)
     row = F.struct("scenario", *REPORT_SCHEMA.names).alias("row")
-    report = materialize(
-        open_shortages(inputs, "scenario")
-        .groupBy(row, "scenario", "due_at")
-        .agg(F.count("*").alias("actual_rows"))
-    )
+    counted = counted_shortages(inputs, "scenario").withColumnRenamed("copies", "actual_rows")
+    report = materialize(counted.select(row, "scenario", "due_at", "actual_rows"))
 
     # Rows are joined as structs, in which a null line id equals another.
     expected = expected_rows(checks, *BOUNDS).groupBy("suite_id", *BOUNDS, row).count()

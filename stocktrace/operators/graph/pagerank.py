@@ -71,10 +71,9 @@ def _salted(links: DataFrame, degrees: ScratchTable) -> DataFrame:
         return links
     salts = degrees.rows.select("src", _salt_count(links).alias("salts"))
     hubs = materialize(salts.filter(F.col("salts") > 1))
-    # Many relays may link the same two hubs. Merged into one link, they need no salt to part them.
-    merged = links.groupBy("src", "dst").sum("direct", "relayed").toDF(*links.columns)
-    salt = or_zero(F.pmod(F.hash("dst"), F.col("salts")))
-    return materialize(join(merged, hubs, "src", "left").withColumn("salt", salt).drop("salts"))
+    # Links are dealt out in turn. They are written down, so every iteration sees the same deal.
+    salt = or_zero(F.monotonically_increasing_id() % F.col("salts")).cast("int")
+    return materialize(join(links, hubs, "src", "left").withColumn("salt", salt).drop("salts"))
 
 
 def _with_state(links: DataFrame, state: DataFrame) -> DataFrame:

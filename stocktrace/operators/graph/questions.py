@@ -13,7 +13,8 @@ from stocktrace.operators.core.joins import look_up, matching, union_all
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.paths import Hop, Node, match_path, traverse
 from stocktrace.operators.lookups import requests_about
-from stocktrace.operators.shortages import shortages_in
+from stocktrace.operators.orders import due_in
+from stocktrace.operators.shortages import counted_shortages
 
 
 def shortage_paths(graph: Graph, period: Period = REPORTING_WEEK) -> DataFrame:
@@ -80,8 +81,6 @@ def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def reconcile(graph: Graph, tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:
     """The shortages that only the graph or only the tables report, as after a missed refresh."""
-    return table_diff(
-        shortage_paths(graph, period),
-        shortages_in(tables, period).distinct(),
-        sides=("graph_only", "tables_only"),
-    ).drop("copies")
+    by_graph = shortage_paths(graph, period)
+    by_tables = due_in(counted_shortages(tables), period).select(*REPORT_SCHEMA.names).distinct()
+    return table_diff(by_graph, by_tables, sides=("graph_only", "tables_only")).drop("copies")

@@ -1,9 +1,9 @@
 """Exact mining of products that are ordered together, without listing every pair in an order.
 
-A product's companion has to be in a set number of its baskets, the quota. If some fewer than the
-quota are skipped, any true companion still shows up in the rest. Each product therefore looks for
-candidates only in its smaller baskets, and its largest ones, where pairs would be quadratic, are
-merely asked whether they hold the few candidates that can still make the quota.
+An order's products are its basket. A product's companion has to be in a set number of the product's
+baskets, the quota. As long as fewer baskets than that are skipped, any true companion still shows
+up in the rest. Each product therefore looks for candidates only in its smaller baskets. Its largest
+ones, where pairs would be quadratic, are merely asked whether they hold those few candidates.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ _SMALL_SIZE_CLASS = 5
 # In weighing costs, which never affects the result, a small basket counts as 2 ** 3 products.
 _TYPICAL_SIZE_CLASS = 3
 
-_PAIR = ("product_id", "companion_id")
+# Pairs are counted under product numbers, which are cheaper to hash and to shuffle than ids.
+_PAIR = ("product", "companion")
 
 
 def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5) -> DataFrame:
@@ -36,25 +37,26 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     )
     large_baskets = baskets.rows.filter(F.col("size_class") > _SMALL_SIZE_CLASS)
     sized_items = join(items, large_baskets, "order_id", "left").fillna(0, "size_class")
-    products = materialize(_search_limits(sized_items, min_orders, one_in))
+    limits = _search_limits(sized_items, min_orders, one_in)
+    products = materialize(limits.withColumn("product", F.monotonically_increasing_id()))
 
     candidates = materialize(_candidates(join(sized_items, products, "product_id")))
-    large_items = join(items, large_baskets, "order_id")
-    skipped = join(large_items, products, "product_id").filter(_is_skipped())
-    probes = join(skipped.select("product_id", "order_id"), candidates.select(*_PAIR), "product_id")
-    members = large_items.withColumnRenamed("product_id", "companion_id")
-    confirmed = join(probes, members, ["order_id", "companion_id"]).groupBy(*_PAIR).count()
+    confirmed = _count_in_skipped(candidates, join(items, large_baskets, "order_id"), products)
 
+    # Each pair was counted once, and is now judged in both directions.
     pairs = candidates.join(confirmed, list(_PAIR), "left").select(
         F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR),
         (F.col("found") + or_zero("count")).alias("shared_orders"),
     )
     shared = F.col("shared_orders")
-    rules = join(pairs, products, "product_id").filter(shared >= F.col("quota"))
-    companions = products.select("product_id", "orders").toDF("companion_id", "companion_orders")
+    rules = join(pairs, products, "product").filter(shared >= F.col("quota"))
+    companions = products.select("product", "product_id", "orders").toDF(
+        "companion", "companion_id", "companion_orders"
+    )
     confidence = shared / F.col("orders")
-    return join(rules, companions, "companion_id").select(
-        *_PAIR,
+    return join(rules, companions, "companion").select(
+        "product_id",
+        "companion_id",
         shared,
         confidence.alias("confidence"),
         (confidence * baskets.count / F.col("companion_orders")).alias("lift"),
@@ -71,13 +73,13 @@ def _candidates(holdings: DataFrame) -> DataFrame:
     The rarer product of a pair has the lower quota, so it alone has to look for the other.
     """
     seekers = holdings.filter(~_is_skipped()).select(
-        "order_id", "product_id", "orders", (F.col("quota") - F.col("skipped")).alias("needed")
+        "order_id", "product", "orders", (F.col("quota") - F.col("skipped")).alias("needed")
     )
-    companions = holdings.select("order_id", "product_id", "orders").toDF(
-        "order_id", "companion_id", "companion_orders"
+    companions = holdings.select("order_id", "product", "orders").toDF(
+        "order_id", "companion", "companion_orders"
     )
     own, other = F.col("orders"), F.col("companion_orders")
-    is_rarer = (own < other) | ((own == other) & (F.col("product_id") < F.col("companion_id")))
+    is_rarer = (own < other) | ((own == other) & (F.col("product") < F.col("companion")))
     return (
         join(seekers, companions, "order_id")
         .filter(is_rarer)
@@ -87,6 +89,15 @@ def _candidates(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_skipped(pairs: DataFrame, large_items: DataFrame, products: DataFrame) -> DataFrame:
+    """For each candidate pair, the ``count`` of its product's skipped baskets that hold both."""
+    holdings = join(large_items, products, "product_id")
+    skipped = holdings.filter(_is_skipped()).select("order_id", "product")
+    probes = join(skipped, pairs.select(*_PAIR), "product")
+    members = holdings.select("order_id", F.col("product").alias("companion"))
+    return join(probes, members, ["order_id", "companion"]).groupBy(*_PAIR).count()
+
+
 def _search_limits(sized_items: DataFrame, min_orders: int, one_in: int) -> DataFrame:
     """Per frequent product: its ``orders``, its ``quota`` and which of its baskets it skips.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,28 @@ def open_shortages(tables: Tables, *keep: str) -> DataFrame:
     return join(lines, supplied, "product_id").select(*REPORT_SCHEMA.names, "due_at", *keep)
 
 
+def counted_shortages(tables: Tables, *keep: str) -> DataFrame:
+    """The distinct rows of :func:`open_shortages`, each with its number of ``copies`` there.
+
+    Repeated orders, products and suppliers are counted first and multiplied as numbers, so the
+    work does not grow with the product of their repeats.
+    """
+    relevant = {
+        "sales_orders": ("order_id", "status", "due_at"),
+        "products": ("product_id", "supplier_id"),
+        "suppliers": ("supplier_id",),
+    }
+    counted = {
+        name: tables[name].groupBy(*columns).agg(F.count("*").alias(name))
+        for name, columns in relevant.items()
+    }
+    return (
+        open_shortages({**counted, "order_lines": tables["order_lines"]}, *keep, *counted)
+        .groupBy(*REPORT_SCHEMA.names, "due_at", *keep)
+        .agg(F.sum(math.prod(map(F.col, counted))).alias("copies"))
+    )
+
+
 def shortages_in(tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:
     """The short lines of open orders due in the period, in no particular order."""
     return due_in(open_shortages(tables), period).drop("due_at")
@@ -45,7 +69,8 @@ def shortages_in(tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:
 
 def sort_report(report: DataFrame) -> DataFrame:
     """Report rows in the order in which they are delivered."""
-    return report.orderBy("order_id", "order_line_id")
+    # The last key only orders ties. It lets the sort spread a much-repeated line over many tasks.
+    return report.orderBy("order_id", "order_line_id", F.spark_partition_id())
 
 
 def shortage_report(tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:

@@ -118,13 +118,18 @@ def find_violations(tables: Tables) -> DataFrame:
 
 
 def require_valid(tables: Tables) -> None:
+    """Fail unless the tables keep every rule."""
+    fail_on_first(_violations(tables))
+
+
+def fail_on_first(violations: DataFrame) -> None:
     """Fail on the first violation in ``STRICT_ORDER``; within a rule, on the smallest key."""
     subject = ("table_name", "rule_name", "column_name")
     order = F.array(*(F.lit("/".join(step)) for step in STRICT_ORDER))
     position = F.greatest(
         *(F.array_position(order, F.concat_ws("/", *subject[:parts])) for parts in (2, 3))
     )
-    first = _violations(tables).orderBy(position, "row_key", "column_name").first()
+    first = violations.orderBy(position, "row_key", "column_name").first()
     if first is not None:
         raise InvalidData(
             f"{first.rule_name} in {first.table_name}.{first.column_name}, row {first.row_key!r}"

@@ -33,11 +33,11 @@ def seed_load_verify(
 ) -> DataFrame:
     """Generate a dataset, validate and store it, ask the shortage question and check the answer.
 
-    Without ``sizes``, it gets as many suppliers, products and orders as ``source`` has rows for
-    them, or the default sizes if there is no source either.
-
     This is the end-to-end check of an installation, since the right answer is known in advance.
     Each stored table's row count is logged.
+
+    Without ``sizes``, it gets as many suppliers, products and orders as ``source`` has rows for
+    them, or the default sizes if there is no source either.
     """
     target = target or Target.fresh(spark)
     store = target.store(spark)
@@ -136,7 +136,8 @@ def stored_shortage_sql(
 
     Another ``statement`` may use the ``stored_*`` views, ``:window_start`` and ``:window_end``.
     """
-    return _ask(_loaded_store(spark, source, target or Target.fresh(spark)), statement, period)
+    store = _loaded_store(open_tables(spark, source), target or Target.fresh(spark))
+    return _ask(store, statement, period)
 
 
 def replenish_and_report(
@@ -152,8 +153,8 @@ def replenish_and_report(
     """
     target = target or Target.fresh(spark)
     _require_other_source(source, target)
-    store = _loaded_store(spark, source, target)
     data = open_tables(spark, source)
+    store = _loaded_store(data, target)
     replenished = replenish(data.business_tables(), data["receipts"])
     store.load(replenished, mode=REPLACE, confirm=target.confirm)
     return shortage_report(store.tables(), period)
@@ -164,7 +165,7 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
 
     It reads no column, so it is cheap enough to run before every load.
     """
-    return table_counts(open_tables(spark, source).business_tables())
+    return table_counts(open_tables(spark, source).pick(*KEYS))
 
 
 def _require_other_source(source: str, target: Target) -> None:
@@ -172,10 +173,10 @@ def _require_other_source(source: str, target: Target) -> None:
         raise WriteRefused("A scenario is derived from the delivered tables, not from its target")
 
 
-def _loaded_store(spark: SparkSession, source: str, target: Target) -> TableStore:
-    store = target.store(spark)
+def _loaded_store(data: TableSource, target: Target) -> TableStore:
+    store = target.store(data.spark)
     if not store.existing():
-        store.load(open_tables(spark, source).business_tables(), confirm=target.confirm)
+        store.load(data.business_tables(), confirm=target.confirm)
     return store
 
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.operators import (
     diagnostics,
     quarantine,
@@ -15,7 +12,6 @@ from stocktrace.operators import (
     stock,
     validation,
 )
-from stocktrace.session import concurrently
 from stocktrace.sources.catalog import REPLACE, Target
 from stocktrace.sources.scratch import new_folder
 from stocktrace.sources.tables import open_tables
@@ -27,15 +23,11 @@ def validate_dataset(spark: SparkSession, source: str, strict: bool = False) ->
     A row is listed under each rule that it breaks, so that one pass of repairs can fix it. With
     ``strict``, the job is a gate before a load instead, and fails on the first violation.
     """
-    data = open_tables(spark, source)
-    delivered = concurrently(
-        spark, *(partial(data.as_delivered, name) for name in BUSINESS_SCHEMAS)
-    )
-    tables = dict(zip(BUSINESS_SCHEMAS, delivered))
+    tables = open_tables(spark, source).delivered_business_tables()
     violations = validation.find_violations(tables)
     if not strict:
         return violations
-    validation.require_valid(tables)
+    validation.fail_on_first(violations)
     return violations.limit(0)
 
 

@@ -48,9 +48,10 @@ class Journal:
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Commit the rows as the given version, unless an earlier attempt already did."""
-        if version in self.entries():
+        prefix = f"{version:012d}"
+        if filesystem.find(self.spark, self.path, f"{prefix}-*/{_MARKER}"):
             return
-        folder = f"{self.path}/{version:012d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from stocktrace.errors import InvalidData
 from stocktrace.functions.instants import parse_instant
 from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, INSTANT, SCHEMAS, TEXT
+from stocktrace.session import concurrently
 from stocktrace.sources import filesystem
 
 CATALOG_PREFIX = "catalog:"
@@ -50,9 +52,17 @@ class TableSource(Mapping[str, DataFrame]):
         return {name: self[name] for name in names}
 
     def business_tables(self) -> dict[str, DataFrame]:
-        """The five business tables."""
+        """The five business tables. One that lacks a column is refused, not filled with nulls."""
+        for name, rows in self.delivered_business_tables().items():
+            if missing := [col for col in BUSINESS_SCHEMAS[name].names if col not in rows.columns]:
+                raise InvalidData(f"The delivered {name} lacks the columns {missing}")
         return self.pick(*BUSINESS_SCHEMAS)
 
+    def delivered_business_tables(self) -> dict[str, DataFrame]:
+        """The five business tables with the columns and types that they really have."""
+        opening = (partial(self.as_delivered, name) for name in BUSINESS_SCHEMAS)
+        return dict(zip(BUSINESS_SCHEMAS, concurrently(self.spark, *opening)))
+
     @abstractmethod
     def as_delivered(self, name: str) -> DataFrame:
         """The table with the types that it really has, for checks of those types."""

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
+            # Tiny tables need few tasks, and sessions may as well share their generated code.
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, off the full hour and with a clock change in late September, so that
             # any dependence on the session's zone shows.

@@ -178,6 +178,18 @@ def test_suite_files_are_checked_and_unusable_ones_reported(spark, demo_rows, tm
         jobs.acceptance_golden_check(spark, data, str(suites), strict=True)
 
 
+def test_repeated_parents_are_counted_and_not_joined_out(spark, demo_rows, tmp_path):
+    # Joined out, the one short line in the window would come to 27 billion rows.
+    copies = 3_000
+    repeated = {
+        name: demo_rows[name][:1] * copies for name in ("sales_orders", "products", "suppliers")
+    }
+    suites = [(1, json.dumps({"window": WINDOW}))]
+    tables = {**demo_rows, **repeated, "receipts": [], "acceptance_suites": suites}
+    checked = jobs.acceptance_golden_check(spark, write_tables(tmp_path, tables))
+    assert bag(checked.select("actual_rows")) == {(copies**3,): 2}
+
+
 def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(
     spark, messy, messy_dir, tmp_path
 ):

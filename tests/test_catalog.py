@@ -5,11 +5,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from stocktrace.errors import VerificationFailed, WriteRefused
+from stocktrace.errors import InvalidData, VerificationFailed, WriteRefused
 from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.plans.loading import jobs
 from stocktrace.sources.catalog import REPLACE, LoadedTable, TableStore, Target
-from tests.support import bag, frames, rows
+from tests.support import bag, frames, rows, write_tables
 
 PAIR = {name: BUSINESS_SCHEMAS[name] for name in ("suppliers", "products")}
 COLUMNS = "product_id string, supplier_id string, product_name string"
@@ -68,6 +68,17 @@ def test_input_must_have_the_declared_schema(store, pair):
         store.load(pair, confirm=store.namespace)
 
 
+def test_a_delivery_that_lacks_a_column_is_not_loaded(spark, demo_rows, pair, tmp_path):
+    others = {name: table for name, table in demo_rows.items() if name != "products"}
+    folder = write_tables(tmp_path, others)
+    renamed = pair["products"].withColumnRenamed("supplier_id", "vendor_id")
+    renamed.write.parquet(f"{folder}/products.parquet")
+    target = Target.fresh(spark)
+    with pytest.raises(InvalidData, match="products lacks the columns .'supplier_id'"):
+        jobs.load_create_tables(spark, folder, target)
+    assert target.store(spark).existing() == []
+
+
 def test_a_missing_namespace_is_not_created_without_a_location(spark, pair):
     with pytest.raises(WriteRefused, match="does not exist"):
         TableStore(spark, "absent", PAIR).load(pair, confirm="absent")

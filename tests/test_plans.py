@@ -2,12 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from stocktrace.operators.shortages import sort_report
 from stocktrace.plans.acceptance.jobs import review_sample
 from stocktrace.plans.quality.jobs import orphan_references
 from stocktrace.plans.shortages import jobs
 from stocktrace.sources.records import accepted_rows, judge_changes
 from stocktrace.sources.tables import DataFolder
-from tests.support import executed_plan, rows, settings
+from tests.support import bag, executed_plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -26,6 +29,15 @@ def test_the_report_is_delivered_in_order(spark, messy_dir):
     assert keys == sorted(keys)
 
 
+def test_the_sort_spreads_copies_of_one_line_over_tasks(spark):
+    copies = spark.range(0, 8_000, 1, 8).selectExpr(
+        "if(id = 0, 'O1', 'O2') AS order_id", "'OL1' AS order_line_id"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows_per_task = bag(sort_report(copies).select(F.spark_partition_id()))
+    assert max(rows_per_task.values()) < 8_000 / 3
+
+
 def test_order_flags_shuffle_each_table_once(spark, small_dir):
     with settings(spark, NO_BROADCASTS):
         plan = executed_plan(jobs.order_shortage_flags(spark, small_dir))
