@@ -37,6 +37,7 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "output": ("--output", {"help": "folder for the tables that the job stores"}),
     "suite_dir": ("--suites", {"help": "folder of suite files, instead of the suites table"}),
     "log_dir": ("--log", {"help": "folder of a recorded run log, instead of the runs table"}),
+    "review_file": ("--reviews", {"help": "CSV file or folder of verdicts on recorded runs"}),
     "scenario": ("--scenario", {"choices": SCENARIOS}),
     "mode": ("--mode", {"choices": WRITE_MODES, "help": "whether owned tables may be replaced"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on the first fault"}),

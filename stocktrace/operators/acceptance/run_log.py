@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 
 from stocktrace.errors import InvalidData, WriteRefused
 from stocktrace.functions.instants import format_instant
-from stocktrace.model import BIGINT, PENDING_REVIEW, RUN_KEY, SCHEMAS, TEXT, struct_of
+from stocktrace.model import (
+    BIGINT,
+    FAILED,
+    INT,
+    PASSED,
+    PENDING_REVIEW,
+    RUN_KEY,
+    SCHEMAS,
+    TEXT,
+    struct_of,
+)
 from stocktrace.operators.acceptance.responses import context_conflicts, with_answers
 from stocktrace.operators.acceptance.selection import pending_runs, select_cases
-from stocktrace.operators.core.joins import join, unmatched
-from stocktrace.sources.journal import Journal
+from stocktrace.operators.core.joins import flag_matches, join, unmatched
+from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.scratch import materialize, scratch_scope
 
 REFUSAL_SCHEMA = struct_of(log_id=BIGINT, reason=TEXT, detail=TEXT)
+REVIEW_SCHEMA = struct_of(log_id=BIGINT, case_id=TEXT, repeat_no=INT, review_result=TEXT)
 
 
 class RunLog:
@@ -24,9 +35,18 @@ class RunLog:
         """Open the folder. One that holds runs already is refused unless ``resume`` is set."""
         self.runs = Journal(spark, f"{folder}/runs", SCHEMAS["logged_runs"])
         self._refusals = Journal(spark, f"{folder}/refused_logs", REFUSAL_SCHEMA)
+        self._reviews = KeyedTable(spark, f"{folder}/reviews", REVIEW_SCHEMA, RUN_KEY)
         if self.runs.entries() and not resume:
             raise WriteRefused(f"{folder} holds a run log; resume it or choose another folder")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> RunLog:
+        """Open a log that was started before. A mistyped folder is an error, not an empty log."""
+        run_log = cls(spark, folder, resume=True)
+        if not run_log.runs.entries():
+            raise InvalidData(f"{folder} holds no run log")
+        return run_log
+
     def start_from(self, logged: DataFrame) -> None:
         """Take over runs recorded elsewhere as version 0, unless the log has been started."""
         self.runs.append(0, logged)
@@ -59,13 +79,28 @@ class RunLog:
             self.runs.append(version, _as_runs(answered, identity_alias, transport))
         return self.runs.read([version])
 
+    def review(self, reviews: DataFrame) -> None:
+        """Store people's verdicts beside the runs, in place of earlier verdicts on the same runs.
 
-def recorded_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """All runs of the log in a folder. A mistyped folder is an error, not a log without runs."""
-    runs = RunLog(spark, folder, resume=True).runs
-    if not runs.entries():
-        raise InvalidData(f"{folder} holds no run log")
-    return runs.read()
+        Nothing is stored unless every verdict passes or fails a recorded run. Where the given
+        verdicts on one run disagree, it has failed.
+        """
+        is_verdict = F.col("review_result").isin(PASSED, FAILED).eqNullSafe(True)
+        flagged = flag_matches(reviews, self.runs.read(), RUN_KEY, "is_recorded")
+        if stray := flagged.filter(~is_verdict | ~F.col("is_recorded")).first():
+            raise InvalidData(f"A review must pass or fail a recorded run, unlike {stray}")
+        worst = F.when(F.bool_or(F.col("review_result") == FAILED), FAILED).otherwise(PASSED)
+        verdicts = reviews.groupBy(*RUN_KEY).agg(worst.alias("review_result"))
+        self._reviews.upsert(self._reviews.latest_version() + 1, verdicts)
+
+    def reviewed_runs(self) -> DataFrame:
+        """All runs, each with its latest verdict as its ``review_result`` if it has had one."""
+        verdicts = self._reviews.read().withColumnRenamed("review_result", "verdict")
+        return (
+            join(self.runs.read(), verdicts, RUN_KEY, "left")
+            .withColumn("review_result", F.coalesce("verdict", "review_result"))
+            .select(*self.runs.schema.names)
+        )
 
 
 def _refusals(selection: DataFrame, responses: DataFrame) -> DataFrame:

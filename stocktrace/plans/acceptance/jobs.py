@@ -21,7 +21,7 @@ from stocktrace.operators.acceptance import (
     selection,
     truth,
 )
-from stocktrace.operators.acceptance.run_log import RunLog, recorded_runs
+from stocktrace.operators.acceptance.run_log import REVIEW_SCHEMA, RunLog
 from stocktrace.session import concurrently
 from stocktrace.sources import evidence
 from stocktrace.sources import suites as suite_reader
@@ -123,6 +123,19 @@ def pending_runs(spark: SparkSession, source: str, log_dir: str | None = None) -
     return selection.pending_runs(selected, suites, _runs(data, log_dir))
 
 
+def record_reviews(spark: SparkSession, log_dir: str, review_file: str) -> DataFrame:
+    """Store people's verdicts on recorded runs, and count each log's runs by their result.
+
+    The file is CSV with the header ``log_id,case_id,repeat_no,review_result``, and each result is
+    ``passed`` or ``failed``. A later verdict on a run replaces an earlier one.
+    """
+    run_log = RunLog.existing(spark, log_dir)
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    run_log.review(spark.read.csv(review_file, REVIEW_SCHEMA, **strictly))
+    by_result = run_log.reviewed_runs().groupBy("log_id", "review_result")
+    return by_result.agg(F.count("*").alias("run_count"))
+
+
 def acceptance_sign_off(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Say whether each log can be signed off, or which of its runs are missing or unreviewed.
 
@@ -264,7 +277,7 @@ def _suites(data: TableSource, suite_dir: str | None) -> DataFrame:
 
 
 def _runs(data: TableSource, log_dir: str | None) -> DataFrame:
-    return recorded_runs(data.spark, log_dir) if log_dir else data["logged_runs"]
+    return RunLog.existing(data.spark, log_dir).reviewed_runs() if log_dir else data["logged_runs"]
 
 
 def _report_problems(suites: DataFrame, output: str | None) -> None:

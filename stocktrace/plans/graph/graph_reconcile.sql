@@ -1,5 +1,6 @@
 -- The shortages that only the stale graph or only the replenished tables report.
-WITH received AS (
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+received AS (
     SELECT order_line_id, sum(qty)::BIGINT AS qty, max(received_at) AS received_at
     FROM (SELECT DISTINCT * FROM receipts WHERE qty IS NOT NULL) GROUP BY 1
 ),
@@ -11,9 +12,9 @@ by_graph AS (
     SELECT DISTINCT o.order_id, l.order_line_id, p.product_id, s.supplier_id,
            l.requested_qty - l.allocated_qty AS shortage_qty
     FROM sales_orders o
-    JOIN order_lines contains_line ON contains_line.order_id = o.order_id
-    JOIN order_lines l ON l.order_line_id = contains_line.order_line_id
-    JOIN order_lines refers_to ON refers_to.order_line_id = l.order_line_id
+    JOIN lines contains_line ON contains_line.order_id = o.order_id
+    JOIN lines l ON l.order_line_id = contains_line.order_line_id
+    JOIN lines refers_to ON refers_to.order_line_id = l.order_line_id
     JOIN products p ON p.product_id = refers_to.product_id
     JOIN suppliers s ON s.supplier_id = p.supplier_id
     WHERE status = 'Open' AND l.requested_qty > l.allocated_qty

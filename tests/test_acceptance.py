@@ -139,6 +139,24 @@ def test_a_log_is_resumed_only_on_request_and_gains_only_missing_runs(spark, col
     )
 
 
+def test_the_latest_verdict_on_a_recorded_run_counts(spark, collected, tmp_path):
+    output = f"{tmp_path}/log"
+    jobs.acceptance_run_resume(spark, collected, output)
+
+    def review(name, *verdicts):
+        file = tmp_path / f"{name}.csv"
+        file.write_text("\n".join(["log_id,case_id,repeat_no,review_result", *verdicts]))
+        return rows(jobs.record_reviews(spark, output, str(file)))
+
+    assert review("disputed", "1,listing,1,passed", "1,listing,1,failed") == [(1, "failed", 1)]
+    assert review("settled", "1,listing,1,passed") == [(1, "passed", 1)]
+    for name, stray in (("unrecorded", "1,listing,2,passed"), ("misspelt", "1,listing,1,ok")):
+        with pytest.raises(InvalidData, match="must pass or fail a recorded run"):
+            review(name, "1,listing,1,failed", stray)
+    progress = jobs.acceptance_sign_off(spark, collected, output).filter("log_id = 1")
+    assert rows(progress) == [(1, 4, 3, 0, 1, 0, "incomplete")]
+
+
 def test_suite_files_are_checked_and_unusable_ones_reported(spark, demo_rows, tmp_path):
     receipt = (1, "OL001", 4, at("2026-09-14T01"), at("2026-09-14T01"))
     data = write_tables(tmp_path / "data", {**demo_rows, "receipts": [receipt]})
