@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.model import REPORTING_WEEK, Period
-from stocktrace.operators.core.compare import checksum
 from stocktrace.operators.core.joins import join, matching
 from stocktrace.operators.orders import due_in, open_orders, short_lines, with_product
 from stocktrace.sources.scratch import ScratchTable, materialize
@@ -21,11 +20,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     stars = _written(edges.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root")))
-    while True:
+    while stars.count and not _are_stars(stars.rows):
         before, stars = stars, _written(_link_smaller_neighbors(_link_larger_neighbors(stars.rows)))
         before.discard()
-        if stars.measures == before.measures:
-            return stars.rows
+    return stars.rows
 
 
 def shortage_clusters(
@@ -57,8 +55,14 @@ def shortage_clusters(
 
 
 def _written(edges: DataFrame) -> ScratchTable:
-    proper = edges.filter(F.col("vertex") != F.col("root")).distinct()
-    return ScratchTable(proper, checksum=checksum(proper.columns))
+    return ScratchTable(edges.filter(F.col("vertex") != F.col("root")).distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each vertex that has a smaller neighbour has no other neighbour at all."""
+    ends = edges.select(F.posexplode(F.array("root", "vertex")).alias("is_larger", "end"))
+    degrees = ends.groupBy("end").agg(F.max("is_larger").alias("is_leaf"), F.count("*").alias("n"))
+    return not degrees.filter((F.col("is_leaf") == 1) & (F.col("n") > 1)).count()
 
 
 def _smallest_neighbors(edges: DataFrame) -> DataFrame:

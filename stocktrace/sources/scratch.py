@@ -6,7 +6,7 @@ size, so whether it is broadcast afterwards rests on a measurement.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,27 +16,32 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.session import concurrently
+from stocktrace.session import concurrently, max_group_rows
 from stocktrace.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STOCKTRACE_LOCAL_FOLDER"
 
 # Without dictionaries a file is quicker to write, and its size is a fairer measure of its rows.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
-_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[list[ScratchTable], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without one."""
+    """The folder that all executors can reach.
+
+    A cluster must name it. A session within one process that names none uses the folder in the
+    environment variable ``STOCKTRACE_LOCAL_FOLDER``, or else one inside its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stocktrace-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/_checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -66,13 +71,25 @@ class ScratchTable:
 
         system, location = filesystem.resolve(self._spark, self._path)
         system.deleteOnExit(location)
-        if (scope := _scope.get()) is not None:
-            scope.append(self)
+        if scopes := _scopes.get():
+            scopes[-1].append(self)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, as a DataFrame of the given session."""
         return spark.read.schema(self._schema).parquet(filesystem.literal(self._path))
 
+    def broadcast_if_few(self) -> DataFrame:
+        """The rows, marked for broadcast if one task may hold that many. Rows must be narrow."""
+        return F.broadcast(self.rows) if self.count <= max_group_rows(self._spark) else self.rows
+
+    def outlive_scope(self) -> ScratchTable:
+        """Hand the table on from the current scope to the one around it, as a result."""
+        *outer, current = _scopes.get()
+        current.remove(self)
+        if outer:
+            outer[-1].append(self)
+        return self
+
     def discard(self) -> None:
         """Remove the files that this object wrote. Its rows cannot be read afterwards."""
         system, location = filesystem.resolve(self._spark, self._path)
@@ -96,10 +113,10 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving, every scratch table made inside. Long-lived jobs need this."""
     made: list[ScratchTable] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for table in made:
             table.discard()

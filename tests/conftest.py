@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             # Tiny tables need few tasks, and sessions may as well share their generated code.
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, off the full hour and with a clock change in late September, so that
             # any dependence on the session's zone shows.
@@ -36,14 +37,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_dir(scale: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(root, scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
