@@ -12,6 +12,14 @@ from stocktrace.sources.generator import generate_tables
 from tests.messy_data import messy_tables
 from tests.support import rows, write_tables
 
+# On tiny tables the optimising compiler costs more time than it saves.
+JAVA_OPTIONS = [
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             # Tiny tables need few tasks, and sessions may as well share their generated code.
             "spark.sql.leafNodeDefaultParallelism": "3",
