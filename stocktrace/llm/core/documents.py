@@ -7,6 +7,8 @@ they share every result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,30 @@ def keyed_rows(docs: DataFrame, **further: Column) -> DataFrame:
     return docs.select(*_key(), F.struct("*").alias("row"), *named)
 
 
+def keyed_records(docs: DataFrame, **further: Column) -> DataFrame:
+    """Like ``keyed_rows``, but rows that differ in any column have different keys."""
+    rows = keyed_rows(docs, whole=row_hash(docs), **further)
+    return rows.withColumn("version", F.col("whole")).drop("whole")
+
+
 def row_hash(docs: DataFrame) -> Column:
     """A hash of all columns, of whatever type. Repeated rows have the same."""
+    return F.xxhash64(F.col("text").cast("string"), metadata_json(docs))
+
+
+def metadata_json(docs: DataFrame) -> Column:
+    """All columns but ``text`` as one string."""
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
-    return F.xxhash64(F.col("text").cast("string"), F.to_json(F.struct(*others)))
+    return F.to_json(F.struct(*others))
 
 
-def join_documents(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def join_documents(
+    left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """Join on the document key. Null ids match, and Spark may split a document that is hot."""
     known_id = F.coalesce("doc_id", F.lit(0))
     left, right = left.withColumn("known_id", known_id), right.withColumn("known_id", known_id)
-    return left.join(right.drop("doc_id"), ["known_id", "version"], how).drop("known_id")
+    return left.join(right.drop("doc_id"), ["known_id", "version", *also_on], how).drop("known_id")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
