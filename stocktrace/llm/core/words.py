@@ -75,6 +75,10 @@ class Words:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def as_array(self) -> pa.Array:
+        """All words, each followed by one space."""
+        return pieces(self.data, self.bounds)
+
     def span(self, first: int, count: int) -> bytes:
         """Consecutive words, each followed by one space."""
         return self.data[self.bounds[first] : self.bounds[first + count]].tobytes()
