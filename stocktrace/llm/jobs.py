@@ -6,12 +6,27 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktrace.llm.decontamination import find_contamination
+from stocktrace.llm.embedding_duplicates import Hashing, embedding_duplicate_groups
+from stocktrace.llm.extraction import extract_main_text
+from stocktrace.llm.language_model import score_texts
+from stocktrace.llm.mixing import Mix, Recipe
 from stocktrace.llm.near_duplicates import Similarity, near_duplicate_groups
+from stocktrace.llm.quality import fit_quality_classifier
 from stocktrace.llm.repeated_spans import remove_repeated_spans
+from stocktrace.llm.sharding import write_shards
+from stocktrace.llm.token_counts import Vocabulary, count_tokens
 from stocktrace.sources import filesystem
+from stocktrace.sources.scratch import new_folder
+
+SHARDS = 40
+RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2, whole_documents=False)
+VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +42,80 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of documents whose five-word shingles are at least 85% alike."""
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of vectors with the same label and a cosine of at least 0.98."""
+    vectors = read_table(spark, folder, "embeddings")
+    return embedding_duplicate_groups(vectors, Hashing(cosine=0.98), within="label")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under models of six sevenths of the corpus."""
+    return score_texts(read_table(spark, folder, "documents"), held_out=_in_fold(2, of=7))
+
+
+def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's tokens under a SentencePiece model file, by default in ``TOKENIZER_DIR``."""
+    if not (vocabulary or "TOKENIZER_DIR" in os.environ):
+        raise ValueError(f"Name a vocabulary, or set TOKENIZER_DIR to a folder with {VOCABULARY_FILE}")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return count_tokens(read_table(spark, folder, "documents"), Vocabulary.from_sentencepiece(path))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus, at weights 3, 1, 2, takes from each document."""
+    return Mix(read_table(spark, folder, "documents"), RECIPE).usage()
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, as learned from the labels of two thirds of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    return fit_quality_classifier(docs, labels).score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the documents as 40 shuffled shards of equal row counts, and list what was stored.
+
+    Without ``output``, the shards go to a new folder in the shared one.
+    """
     docs = read_table(spark, folder, "documents")
-    return near_duplicate_groups(docs, Similarity(percent=85)).drop("version")
+    stored = write_shards(docs, output or new_folder(spark, "shards"), SHARDS)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return stored.select(
+        "doc_id",
+        (F.length(text).cast("long") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
