@@ -7,17 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.errors import WriteRefused
 from stocktrace.functions.quantities import total
 from stocktrace.model import BIGINT, INITIAL, KEYS, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.core.compare import require_same_rows, table_counts
 from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.replenishment import replenish
-from stocktrace.operators.shortages import SHORTAGE_QUESTION, shortage_report
+from stocktrace.operators.shortages import SHORTAGE_QUESTION, shortage_report, sort_report
 from stocktrace.operators.validation import require_valid
 from stocktrace.sources.catalog import CREATE, REPLACE, LoadedTable, TableStore, Target
 from stocktrace.sources.generator import Sizes, expected_shortages, generate_tables
-from stocktrace.sources.tables import CATALOG_PREFIX, TableSource, open_tables
+from stocktrace.sources.scratch import materialize
+from stocktrace.sources.tables import TableSource, open_tables
 
 # The column of each table that receipts add to.
 REPLENISHED_COLUMNS = {"inventory": "on_hand_qty", "order_lines": "allocated_qty"}
@@ -46,9 +46,9 @@ def seed_load_verify(
     tables = generate_tables(spark, sizes, scenario)
     require_valid(tables)
     store.load(tables, mode=mode, confirm=target.confirm)
-    answer = _ask(store, SHORTAGE_QUESTION, REPORTING_WEEK)
+    answer = materialize(_ask(store, SHORTAGE_QUESTION, REPORTING_WEEK))
     require_same_rows(expected_shortages(spark, sizes, scenario), answer, "The shortage report")
-    return answer
+    return sort_report(answer)
 
 
 def load_create_tables(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
@@ -82,6 +82,7 @@ def recover_load(spark: SparkSession, source: str, target: Target) -> DataFrame:
     """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
+    target.require_other_source(source)
     tables = open_tables(spark, source).business_tables()
     before = _figures({name: store.table(name).agg(F.count("*")) for name in store.existing()})
     loaded = store.load(tables, mode=REPLACE, confirm=target.confirm)
@@ -104,7 +105,7 @@ def reset_tables(spark: SparkSession, source: str, target: Target) -> DataFrame:
     """
     store = target.store(spark)
     store.check_intent(REPLACE, target.confirm)
-    _require_other_source(source, target)
+    target.require_other_source(source)
     tables = open_tables(spark, source).business_tables()
     units = {
         name: F.col(REPLENISHED_COLUMNS[name]) if name in REPLENISHED_COLUMNS else F.lit(0)
@@ -152,7 +153,7 @@ def replenish_and_report(
     a rerun, also after a stop, cannot apply a receipt twice.
     """
     target = target or Target.fresh(spark)
-    _require_other_source(source, target)
+    target.require_other_source(source)
     data = open_tables(spark, source)
     store = _loaded_store(data, target)
     replenished = replenish(data.business_tables(), data["receipts"])
@@ -168,11 +169,6 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     return table_counts(open_tables(spark, source).pick(*KEYS))
 
 
-def _require_other_source(source: str, target: Target) -> None:
-    if str(source).lower() == CATALOG_PREFIX + target.namespace.lower():
-        raise WriteRefused("A scenario is derived from the delivered tables, not from its target")
-
-
 def _loaded_store(data: TableSource, target: Target) -> TableStore:
     store = target.store(data.spark)
     if not store.existing():

@@ -42,6 +42,7 @@ def quarantine_and_publish(
     target = target or Target.fresh(spark)
     store = target.store(spark, quarantine.PUBLICATION_SCHEMAS)
     store.check_intent(REPLACE, target.confirm)
+    target.require_other_source(source)
     split = quarantine.split_dataset(open_tables(spark, source).business_tables())
     store.load(split, mode=REPLACE, confirm=target.confirm)
     stored = store.tables()

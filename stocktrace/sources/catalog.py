@@ -20,7 +20,9 @@ from stocktrace.errors import VerificationFailed, WriteRefused
 from stocktrace.model import BUSINESS_SCHEMAS, Tables
 from stocktrace.operators.core.compare import checksum, count_differences
 from stocktrace.session import concurrently
-from stocktrace.sources.scratch import materialize, new_folder, scratch_scope
+from stocktrace.sources.scratch import new_folder
+from stocktrace.sources.staging import StagingArea
+from stocktrace.sources.tables import CATALOG_PREFIX
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +121,10 @@ class TableStore:
 
         ``create`` refuses if any target exists. ``replace`` overwrites owned tables and creates
         the missing ones. ``confirm`` must repeat the namespace, as proof that it was meant.
+
+        Input that is read from the stored tables is first copied to ``_staged`` in the namespace's
+        folder. If that load stops, the stored tables may be damaged, so the next load that reads
+        from them completes the stopped one from those copies instead.
         """
         self.check_intent(mode, confirm)
         self._check_inputs(tables)
@@ -128,21 +134,37 @@ class TableStore:
         locations = [self._check_replaceable(name) for name in existing]
         self._ensure_namespace()
 
-        with scratch_scope():
-            sources = {name: _detached(tables[name], locations) for name in self.schemas}
-            writes = (
-                partial(self._write, name, rows, name in existing) for name, rows in sources.items()
-            )
-            loaded = dict(zip(sources, concurrently(self.spark, *writes)))
+        folder = self.spark.catalog.getDatabase(self.namespace).locationUri
+        staging = StagingArea(self.spark, f"{folder}/_staged")
+        sources = {name: tables[name] for name in self.schemas}
+        if endangered := {n: rows for n, rows in sources.items() if self._reads(rows, locations)}:
+            if staged := staging.unapplied():
+                log.warning("Completing a stopped load of %s from its staged copies", list(staged))
+            sources |= staged or staging.stage(endangered)
+        writes = (partial(self._write, name, rows, name in existing) for name, rows in sources.items())
+        loaded = dict(zip(sources, concurrently(self.spark, *writes)))
         for name, outcome in loaded.items():
             if outcome.differing_rows:
                 raise VerificationFailed(
                     f"The stored {name} differs from its input in {outcome.differing_rows} rows"
                 )
             log.info("Stored and verified %s: %d rows", self._qualified(name), outcome.row_count)
+        staging.release()
         self.register_views()
         return loaded
 
+    def _reads(self, rows: DataFrame, locations: list[str]) -> bool:
+        """Whether the rows come from the stored tables, by their name or by their files."""
+        if not locations:
+            return False
+        plan = rows._jdf.queryExecution().analyzed().toString().lower()
+        if any(f".{self.namespace}.{name}".lower() in plan for name in self.schemas):
+            return True
+        # File lists and table locations spell schemes and escapes differently, so only the folder
+        # name is compared. A false alarm costs a copy and nothing else.
+        folders = [f"/{location.rstrip('/').rsplit('/', 1)[-1]}/" for location in locations]
+        return any(folder in file for file in rows.inputFiles() for folder in folders)
+
     def _qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
@@ -217,17 +239,15 @@ class Target:
         namespace = f"stocktrace_{uuid.uuid4().hex}"
         return cls(namespace, confirm=namespace, location=new_folder(spark, "tables"))
 
+    def require_other_source(self, source: str) -> None:
+        """Refuse to derive this namespace from itself: a rerun would not find the same input."""
+        source = str(source).lower().replace("`", "")
+        namespace = source.removeprefix(CATALOG_PREFIX).rpartition(".")[2].strip()
+        if source.startswith(CATALOG_PREFIX) and namespace == self.namespace.lower():
+            raise WriteRefused("The job starts from the delivered tables, not from its target")
+
     def store(
         self, spark: SparkSession, schemas: Mapping[str, StructType] = BUSINESS_SCHEMAS
     ) -> TableStore:
         """The store of the given tables in this namespace."""
         return TableStore(spark, self.namespace, schemas, location=self.location)
-
-
-def _detached(rows: DataFrame, locations: list[str]) -> DataFrame:
-    """The rows, copied aside first if they are read from a table that is about to be replaced."""
-    # File lists and table locations spell schemes and escapes differently, so only the folder
-    # name is compared. A false alarm costs a copy and nothing else.
-    folders = [f"/{location.rstrip('/').rsplit('/', 1)[-1]}/" for location in locations]
-    files = rows.inputFiles() if folders else []
-    return materialize(rows) if any(name in file for file in files for name in folders) else rows

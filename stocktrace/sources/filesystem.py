@@ -34,3 +34,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below the folder that match a wildcard pattern."""
     system, location = resolve(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The names of a Parquet file's columns, from its footer and without a Spark job."""
+    java = spark._jvm
+    location = java.org.apache.hadoop.fs.Path(java.java.net.URI(uri))
+    reader = java.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]

@@ -29,7 +29,10 @@ def open_tables(spark: SparkSession, source: str) -> TableSource:
 
 
 class TableSource(Mapping[str, DataFrame]):
-    """The declared tables by name. Each is opened only when asked for, with its declared schema."""
+    """The declared tables by name. Each is opened only when asked for, with its declared schema.
+
+    A table that lacks a column is refused, not filled with nulls.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -52,10 +55,7 @@ class TableSource(Mapping[str, DataFrame]):
         return {name: self[name] for name in names}
 
     def business_tables(self) -> dict[str, DataFrame]:
-        """The five business tables. One that lacks a column is refused, not filled with nulls."""
-        for name, rows in self.delivered_business_tables().items():
-            if missing := [col for col in BUSINESS_SCHEMAS[name].names if col not in rows.columns]:
-                raise InvalidData(f"The delivered {name} lacks the columns {missing}")
+        """The five business tables."""
         return self.pick(*BUSINESS_SCHEMAS)
 
     def delivered_business_tables(self) -> dict[str, DataFrame]:
@@ -91,12 +91,19 @@ class DataFolder(TableSource):
         return self.spark.read.parquet(f"{self._path}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self._stream_reader(files_per_batch).schema(SCHEMAS[name])
+        reader = self._stream_reader(files_per_batch).schema(self[name].schema)
         # The file source takes a single file only if it is written as a pattern.
         return reader.parquet(f"{self._path}/{{{name}.parquet}}")
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._path}/{name}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._path}/{name}.parquet")
+        # As in Spark's own schema inference, one file speaks for the table.
+        for file in rows.inputFiles()[:1]:
+            delivered = filesystem.parquet_columns(self.spark, file)
+            delivered += [column for column in rows.columns if f"/{column}=" in file]
+            if missing := [column for column in rows.columns if column not in delivered]:
+                raise InvalidData(f"The delivered {name} lacks the columns {missing}")
+        return rows
 
 
 class CatalogTables(TableSource):

@@ -1,6 +1,6 @@
 """The guards of the table store, and moving stored tables between scenarios."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stocktrace.errors import InvalidData, VerificationFailed, WriteRefused
 from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.plans.loading import jobs
+from stocktrace.plans.quality.jobs import quarantine_and_publish
+from stocktrace.plans.shortages.jobs import shortage_report
 from stocktrace.sources.catalog import REPLACE, LoadedTable, TableStore, Target
 from tests.support import bag, frames, rows, write_tables
 
@@ -77,6 +79,8 @@ def test_a_delivery_that_lacks_a_column_is_not_loaded(spark, demo_rows, pair, tm
     with pytest.raises(InvalidData, match="products lacks the columns .'supplier_id'"):
         jobs.load_create_tables(spark, folder, target)
     assert target.store(spark).existing() == []
+    with pytest.raises(InvalidData, match="products lacks the columns"):
+        shortage_report(spark, folder)
 
 
 def test_a_missing_namespace_is_not_created_without_a_location(spark, pair):
@@ -164,3 +168,34 @@ def test_other_sql_can_be_asked_of_stored_tables_without_confirmation(spark, dem
         spark, "unused", target=Target(target.namespace), statement=statement
     )
     assert rows(answer) == [("O008",)]
+
+
+def test_a_failed_replace_from_its_own_tables_is_completed_by_its_rerun(store, pair, demo_rows):
+    def replace_from_itself(change):
+        tables = {**store.tables(), "suppliers": change(store.table("suppliers"))}
+        store.load(tables, mode=REPLACE, confirm=store.namespace)
+
+    def slower(suppliers):
+        return suppliers.withColumn("lead_time_days", F.col("lead_time_days") + 1)
+
+    def emptied_and_stopped(own, name, table, exists):
+        table.limit(0).write.insertInto(f"{own.namespace}.{name}", overwrite=True)
+        raise InterruptedError(name)
+
+    store.load(pair, confirm=store.namespace)
+    with patch.object(TableStore, "_write", emptied_and_stopped), pytest.raises(InterruptedError):
+        replace_from_itself(slower)
+    assert store.table("products").count() == 0
+
+    for added_days in (1, 2):
+        replace_from_itself(slower)
+        suppliers = [(*names, days + added_days) for *names, days in demo_rows["suppliers"]]
+        assert sorted(rows(store.table("suppliers"))) == suppliers
+        assert sorted(rows(store.table("products"))) == demo_rows["products"]
+
+
+@pytest.mark.parametrize("source", ["catalog:supply", "catalog:spark_catalog.`Supply`"])
+@pytest.mark.parametrize("job", [quarantine_and_publish, jobs.recover_load])
+def test_a_namespace_is_neither_published_nor_recovered_into_itself(spark, job, source):
+    with pytest.raises(WriteRefused, match="not from its target"):
+        job(spark, source, Target("supply", confirm="supply"))
