@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stocktrace.model import BUSINESS_SCHEMAS, KEYS, Tables
+from stocktrace.model import BUSINESS_SCHEMAS, KEYS, SCHEMAS, Tables
 from stocktrace.operators.core.joins import flag_matches, join, matching, unmatched
 from stocktrace.operators.core.ordered import following, in_order, previous, running_sum
 from stocktrace.operators.shortages import with_shortage
@@ -23,6 +24,7 @@ from stocktrace.sources.scratch import materialize, materialize_all
 
 # Among the records for one key, the latest change wins, and among those the last to arrive.
 PRECEDENCE = ("changed_at", "record_id")
+_PRECEDENCE_FIELDS = [SCHEMAS["source_records"][name] for name in PRECEDENCE]
 
 
 def latest_per_key(rows: DataFrame, key: list[str], precedence: tuple[str, ...]) -> DataFrame:
@@ -37,8 +39,11 @@ def latest_per_key(rows: DataFrame, key: list[str], precedence: tuple[str, ...])
 
 def winning_changes(judged: DataFrame, table: str) -> DataFrame:
     """The newest accepted version of each key of a table, in the table's columns."""
-    versions = accepted_rows(judged, *PRECEDENCE)
-    winners = latest_per_key(versions, [KEYS[table]], PRECEDENCE).drop(*PRECEDENCE)
+    return _winners(judged, table).drop(*PRECEDENCE)
+
+
+def _winners(judged: DataFrame, table: str) -> DataFrame:
+    winners = latest_per_key(accepted_rows(judged, *PRECEDENCE), [KEYS[table]], PRECEDENCE)
     return with_shortage(winners) if table == "order_lines" else winners
 
 
@@ -57,13 +62,23 @@ def tables_as_of(tables: Tables, records: DataFrame, as_of: datetime) -> dict[st
 
 
 class MergeTarget:
-    """A stored business table that takes change records, and the records that it turned down."""
+    """A stored business table that takes change records, and the records that it turned down.
+
+    Each row keeps the ``changed_at`` and ``record_id`` of the record that wrote it, so that an
+    older record in a later delivery cannot replace it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, table: str):
         self.name = table
-        self.table = KeyedTable(spark, f"{folder}/{table}", BUSINESS_SCHEMAS[table], KEYS[table])
+        schema = StructType([*BUSINESS_SCHEMAS[table], *_PRECEDENCE_FIELDS])
+        self.table = KeyedTable(spark, f"{folder}/{table}", schema, KEYS[table])
         self.rejected = Journal(spark, f"{folder}/rejected_{table}", REJECTED_SCHEMA)
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the starting rows, which any record replaces, unless the table was started."""
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PRECEDENCE_FIELDS}
+        self.table.initialize(rows.withColumns(unknown))
+
     def merge(self, records: DataFrame) -> DataFrame:
         """Upsert the records' winning versions, and return the whole table with an ``action``.
 
@@ -74,21 +89,25 @@ class MergeTarget:
         judged = materialize(judge_changes(records, self.name))
         newly_rejected = unmatched(rejected_records(judged), self.rejected.read(), "record_id")
         before = self.table.read()
+        key, precedence = KEYS[self.name], F.struct(*PRECEDENCE)
+        stored = before.dropna(subset="record_id").select(key, precedence.alias("stored"))
+        # Both sides have one row per key.
+        winners = _winners(judged, self.name).join(stored, key, "left")
+        newer = winners.filter(F.isnull("stored") | (precedence >= F.col("stored")))
         version = self.table.latest_version() + 1
         concurrently(
             records.sparkSession,
-            lambda: self.table.upsert(version, winning_changes(judged, self.name)),
+            lambda: self.table.upsert(version, newer),
             lambda: self.rejected.append(self.rejected.next_version(), newly_rejected),
         )
 
         after = self.table.read_versioned()
         kept = after.filter(F.col(VERSION) < version).withColumn("action", F.lit("kept"))
         merged = after.filter(F.col(VERSION) == version)
-        key = KEYS[self.name]
         changed = flag_matches(merged, matching(before, merged, key), key, "existed").withColumn(
             "action", F.when(F.col("existed"), "updated").otherwise("inserted")
         )
-        return kept.unionByName(changed.drop("existed")).drop(VERSION)
+        return kept.unionByName(changed.drop("existed")).drop(VERSION, *PRECEDENCE)
 
 
 def order_history(records: DataFrame) -> DataFrame:

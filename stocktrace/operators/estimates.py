@@ -15,6 +15,7 @@ from stocktrace.functions.sketches import (
 )
 from stocktrace.model import TEXT, Tables
 from stocktrace.operators.core.joins import join, union_all
+from stocktrace.operators.core.ordered import group_sum, in_order, running_sum
 from stocktrace.operators.orders import (
     dated_lines,
     listings,
@@ -25,9 +26,6 @@ from stocktrace.operators.orders import (
 
 QUANTILES = {"p50_qty": 0.5, "p90_qty": 0.9, "p99_qty": 0.99}
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
-
 
 def supplier_exposure(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per supplier: its exact number of lines, and estimates of its orders and short orders."""
@@ -44,15 +42,22 @@ def supplier_exposure(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def shortage_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per due week: the estimated median and upper percentiles of open lines' shortages."""
-    quantiles = F.percentile_approx("shortage_qty", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Per due week: the median and upper percentiles of open lines' shortages.
+
+    They are read off a histogram, which is small because shortages repeat. Spark's quantile
+    sketch would round values beyond 53 bits.
+    """
+    week = utc_week("due_at").alias("week_start")
+    histogram = _dated_shortages(orders, lines).groupBy(week, "shortage_qty").count()
+    positions = {"reached": running_sum("count"), "size": group_sum("count")}
+    shortage, reached = F.col("shortage_qty"), F.col("reached") / F.col("size")
     return (
-        _dated_shortages(orders, lines)
-        .groupBy(utc_week("due_at").alias("week_start"))
+        in_order(histogram, "week_start", ["shortage_qty"], **positions)
+        .groupBy("week_start")
         .agg(
-            F.count("*").alias("short_lines"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-            F.max("shortage_qty").alias("max_qty"),
+            F.sum("count").alias("short_lines"),
+            *(F.min(F.when(reached >= q, shortage)).alias(name) for name, q in QUANTILES.items()),
+            F.max(shortage).alias("max_qty"),
         )
     )
 

@@ -73,13 +73,14 @@ def shortage_report_as_of(
     period: Period = REPORTING_WEEK,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Reproduce the shortage report as it stood at an instant, by default the period's end.
+    """Reproduce the shortage report as it stood at an instant, by default the period's middle.
 
     The delivered tables are the starting state, and every usable change made up to ``as_of`` is
     applied to them. Nothing is stored, so any past instant can be asked for.
     """
     data = open_tables(spark, source)
-    tables = tables_as_of(data.pick(*REPORT_TABLES), data["source_records"], as_of or period.end)
+    as_of = as_of or period.start + (period.end - period.start) / 2
+    tables = tables_as_of(data.pick(*REPORT_TABLES), data["source_records"], as_of)
     return shortage_report(tables, period)
 
 
@@ -92,5 +93,5 @@ def _judged(raw: DataFrame, table: str) -> DataFrame:
 def _merge(spark: SparkSession, source: str, table: str, output: str | None) -> DataFrame:
     data = open_tables(spark, source)
     stored = MergeTarget(spark, output or new_folder(spark, "merge"), table)
-    stored.table.initialize(data[table])
+    stored.initialize(data[table])
     return stored.merge(data["source_records"])

@@ -1,7 +1,7 @@
 -- The shortage report on the tables as the change records had left them at the week's end.
 WITH payloads AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc
-    FROM source_records WHERE changed_at <= TIMESTAMPTZ '2026-09-21 00:00:00+00'
+    FROM source_records WHERE changed_at <= TIMESTAMPTZ '2026-09-17 12:00:00+00'
 ),
 integers AS (
     SELECT *, list_transform(

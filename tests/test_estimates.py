@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktrace.model import BUSINESS_SCHEMAS
-from stocktrace.operators.estimates import column_profile
+from stocktrace.operators.estimates import column_profile, shortage_quantiles
 from stocktrace.plans.estimates import exact, jobs
 from stocktrace.sources.tables import DataFolder
-from tests.support import bag, rows, run_sql
+from tests.support import at, bag, frame, rows, run_sql
 
 
 @pytest.fixture(params=["medium_dir", "messy_dir", "empty_dir"])
@@ -79,3 +79,10 @@ def test_repeats_and_partitioning_change_no_estimate(spark):
     profile = column_profile({"once": ids, "thrice": ids.union(ids).union(ids).repartition(5)})
     ((estimate,),) = bag(profile.select("approx_distinct"))
     assert estimate == pytest.approx(200_000, rel=0.05)
+
+
+def test_quantiles_keep_all_64_bits(spark):
+    units = 2**53 + 3
+    orders = frame(spark, "sales_orders", [("O1", "Open", at("2026-09-15"))])
+    lines = frame(spark, "order_lines", [("OL1", "O1", "P1", units, 0, units)])
+    assert rows(shortage_quantiles(orders, lines).drop("week_start")) == [(1, *[units] * 4)]

@@ -142,3 +142,16 @@ def test_rows_are_conformed_only_without_loss(spark):
         conform(raw.withColumn("on_hand_qty", raw.on_hand_qty / 8), schema)
     with pytest.raises(InvalidData, match="product_id is missing"):
         conform(raw.drop("product_id"), schema)
+
+
+def test_an_older_record_in_a_later_delivery_does_not_win(spark, tmp_path):
+    def deliver(number, status, day):
+        payload = json.dumps({"order_id": "O1", "status": status, "due_at": "2026-09-20T00:00:00Z"})
+        record = (number, "sales_orders", at(f"2026-09-{day}"), payload)
+        return rows(target.merge(frame(spark, "source_records", [record])).select("status", "action"))
+
+    target = MergeTarget(spark, str(tmp_path), "sales_orders")
+    target.initialize(frame(spark, "sales_orders", [("O1", "Pending", None)]))
+    assert deliver(1, "Closed", 18) == [("Closed", "updated")]
+    assert deliver(2, "Open", 15) == [("Closed", "kept")]
+    assert deliver(3, "Cancelled", 18) == [("Cancelled", "updated")]
