@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stocktrace.model import Period
 from stocktrace.operators.core.joins import Keys, join, key_list, matching, union_all
 from stocktrace.operators.core.ordered import in_order, previous, running_sum
-from stocktrace.sources.scratch import materialize
+from stocktrace.sources.scratch import ScratchTable, materialize
 
 BOUNDS = ("window_start", "window_end")
 
@@ -89,46 +89,70 @@ def window_distinct_counts(
 
     ``members`` pairs groups with items, and ``times`` gives each item any number of instants.
 
-    An item is counted at its first time in the window: a time with no predecessor, or whose
-    predecessor is earlier than the window's start. One number is below another exactly if they
-    share a binary prefix after which it has a 0 and the other a 1. Grouping by such prefixes
-    turns the comparison into an equality, and the count into plain window totals.
+    Items with a single time are plain window totals. Any other is counted at its first time in
+    the window: a time with no predecessor, or whose predecessor is earlier than the window's
+    start. Only the gap between asked bounds that a time falls into matters for that, so one time
+    per gap is kept and gaps are compared by their ranks. One number is below another exactly if
+    they share a binary prefix after which it has a 0 and the other a 1. Grouping by such prefixes
+    turns the comparison into an equality, and this count too into plain window totals.
     """
     keys = key_list(by)
-    chained = in_order(
-        times.select(item, at).dropna().distinct(), item, [at], predecessor=previous(at)
-    )
-    predecessor = F.col("predecessor")
-    first_time = F.array(F.struct(F.lit(-1).alias("bit"), F.lit(0).cast("bigint").alias("prefix")))
-    prefixes = F.when(predecessor.isNull(), first_time).otherwise(_prefixes(predecessor, 0))
-    facts = materialize(
-        join(members.select(*keys, item).distinct(), chained, item).select(
-            *keys, at, F.inline(prefixes), F.lit(1).alias("items")
-        )
-    )
-    group = [*keys, "bit", "prefix"]
     asked = windows.select(*keys, *BOUNDS).distinct()
-    # Few items have a second time, so most prefixes of a window's start have nothing to sum.
-    later = matching(asked.select("*", F.inline(_prefixes(F.col("window_start"), 1))), facts, group)
-    probes = asked.select("*", F.inline(first_time)).unionByName(later)
+    relevant = materialize(matching(members, asked, keys).select(*keys, item).distinct())
+    own_times = matching(times.select(item, at).dropna(), relevant, item)
+    spans = ScratchTable(
+        own_times.groupBy(item).agg(F.min(at).alias(at), (F.min(at) < F.max(at)).alias("recurs")),
+        recurring=F.count_if("recurs"),
+    )
+    moments = spans.rows.filter(~F.col("recurs")).select(item, at, F.inline(_no_prefix()))
+    probes = asked.select("*", F.inline(_no_prefix()))
+    if spans.measures["recurring"]:
+        recurring = matching(times.select(item, at).dropna(), spans.rows.filter("recurs"), item)
+        further_times, further_probes = _by_gap_prefix(recurring, asked, item, at)
+        moments, probes = moments.unionByName(further_times), probes.unionByName(further_probes)
+    facts = join(relevant, moments, item).withColumn("items", F.lit(1))
     return (
-        window_totals(facts, probes, group, at, ["items"])
+        window_totals(facts, probes, [*keys, "bit", "prefix"], at, ["items"])
         .groupBy(*keys, *BOUNDS)
         .agg(F.sum("items").alias("items"))
     )
 
 
-def _prefixes(instant: Column, digit: int) -> Column:
-    """Each position at which the instant's binary form has the digit, with the bits above it."""
-    # With the sign bit flipped, instants before 1970 order correctly as unsigned numbers.
-    number = F.unix_micros(instant).bitwiseXOR(F.lit(-(2**63)))
+def _by_gap_prefix(
+    times: DataFrame, asked: DataFrame, item: str, at: str
+) -> tuple[DataFrame, DataFrame]:
+    """One time per item and gap by the prefixes of the gap before, and windows by their start's."""
+    bounds = asked.select(F.explode(F.array(*BOUNDS)).alias(at), F.lit(1).alias("step")).distinct()
+    marks = ScratchTable(union_all([bounds, times.distinct()]), gaps=F.count("step"))
+    bits = marks.measures["gaps"].bit_length()
+    # Times have no step and so sort after a bound at the same instant.
+    ranked = in_order(marks, [], [at, "step"], gap=running_sum("step"))
+
+    thinned = ranked.filter(F.isnull("step")).groupBy(item, "gap").agg(F.min(at).alias(at))
+    before = F.col("before")
+    prefixes = F.when(before.isNull(), _no_prefix()).otherwise(_prefixes(before, 0, bits))
+    chained = in_order(thinned, item, ["gap"], before=previous("gap"))
+    starts = ranked.dropna(subset="step").select(F.col(at).alias("window_start"), "gap")
+    return (
+        chained.select(item, at, F.inline(prefixes)),
+        join(asked, starts, "window_start").select(
+            *asked.columns, F.inline(_prefixes(F.col("gap"), 1, bits))
+        ),
+    )
+
+
+def _no_prefix() -> Column:
+    return F.array(F.struct(F.lit(-1).alias("bit"), F.lit(0).cast("bigint").alias("prefix")))
+
+
+def _prefixes(number: Column, digit: int, bits: int) -> Column:
+    """Each position at which the number's binary form has the digit, with the bits above it."""
     positions = F.filter(
-        F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(number, bit) == digit
+        F.sequence(F.lit(0), F.lit(max(bits - 1, 0))), lambda bit: F.getbit(number, bit) == digit
     )
     return F.transform(
         positions,
         lambda bit: F.struct(
-            bit.alias("bit"),
-            F.call_function("shiftrightunsigned", number, bit).bitwiseOR(1).alias("prefix"),
+            bit.alias("bit"), F.call_function("shiftright", number, bit + 1).alias("prefix")
         ),
     )

@@ -4,6 +4,10 @@ An order's products are its basket. A product's companion has to be in a set num
 baskets, the quota. As long as fewer baskets than that are skipped, any true companion still shows
 up in the rest. Each product therefore looks for candidates only in its smaller baskets. Its largest
 ones, where pairs would be quadratic, are merely asked whether they hold those few candidates.
+
+A product with only a few large baskets skips them all, even if they could make its quota. A
+companion that is in none of its small baskets is then in several of the large ones, so it is found
+by joining on sets of baskets, which unrelated products hardly ever share.
 """
 
 from __future__ import annotations
@@ -11,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktrace.functions.quantities import or_zero
-from stocktrace.operators.core.joins import join
+from stocktrace.functions.quantities import or_zero, total
+from stocktrace.operators.core.joins import join, union_all
 from stocktrace.sources.scratch import ScratchTable, materialize
 
 # Baskets of up to 2 ** 5 products are cheap enough to be searched always.
@@ -21,6 +25,10 @@ _SMALL_SIZE_CLASS = 5
 # In weighing costs, which never affects the result, a small basket counts as 2 ** 3 products.
 _TYPICAL_SIZE_CLASS = 3
 
+# A product in up to so many large baskets has at most 220 sets of three of them.
+_FEW_LARGE_BASKETS = 12
+_SET_SIZE = 3
+
 # Pairs are counted under product numbers, which are cheaper to hash and to shuffle than ids.
 _PAIR = ("product", "companion")
 
@@ -38,10 +46,18 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     large_baskets = baskets.rows.filter(F.col("size_class") > _SMALL_SIZE_CLASS)
     sized_items = join(items, large_baskets, "order_id", "left").fillna(0, "size_class")
     limits = _search_limits(sized_items, min_orders, one_in)
-    products = materialize(limits.withColumn("product", F.monotonically_increasing_id()))
+    numbered = ScratchTable(
+        limits.withColumn("product", F.monotonically_increasing_id()), by_sets=F.count_if("by_sets")
+    )
+    products = numbered.rows
 
-    candidates = materialize(_candidates(join(sized_items, products, "product_id")))
-    confirmed = _count_in_skipped(candidates, join(items, large_baskets, "order_id"), products)
+    in_large = join(join(items, large_baskets, "order_id"), products, "product_id")
+    found = _candidates(join(sized_items, products, "product_id"))
+    if numbered.measures["by_sets"]:
+        further = _candidates_by_sets(materialize(in_large), min(min_orders, _SET_SIZE))
+        found = union_all([found, further]).groupBy(*_PAIR).agg(total("found").alias("found"))
+    candidates = materialize(found)
+    confirmed = _count_in_skipped(candidates, in_large)
 
     # Each pair was counted once, and is now judged in both directions.
     pairs = candidates.join(confirmed, list(_PAIR), "left").select(
@@ -75,23 +91,56 @@ def _candidates(holdings: DataFrame) -> DataFrame:
     seekers = holdings.filter(~_is_skipped()).select(
         "order_id", "product", "orders", (F.col("quota") - F.col("skipped")).alias("needed")
     )
-    companions = holdings.select("order_id", "product", "orders").toDF(
-        "order_id", "companion", "companion_orders"
-    )
-    own, other = F.col("orders"), F.col("companion_orders")
-    is_rarer = (own < other) | ((own == other) & (F.col("product") < F.col("companion")))
     return (
-        join(seekers, companions, "order_id")
-        .filter(is_rarer)
+        _rarer_with_other(seekers, holdings, "order_id")
         .groupBy(*_PAIR, "needed")
         .agg(F.count("*").alias("found"))
         .filter(F.col("found") >= F.col("needed"))
     )
 
 
-def _count_in_skipped(pairs: DataFrame, large_items: DataFrame, products: DataFrame) -> DataFrame:
+def _rarer_with_other(seekers: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    companions = others.select(on, "product", "orders").toDF(on, "companion", "companion_orders")
+    own, other = F.col("orders"), F.col("companion_orders")
+    is_rarer = (own < other) | ((own == other) & (F.col("product") < F.col("companion")))
+    return join(seekers, companions, on).filter(is_rarer)
+
+
+def _candidates_by_sets(in_large: DataFrame, size: int) -> DataFrame:
+    """For the products that skip enough for a quota, who else is in ``size`` of those baskets.
+
+    A companion in many large baskets would have too many sets. It is looked for directly, in as
+    few of the product's baskets as it cannot miss.
+    """
+    has_few = F.col("large") <= _FEW_LARGE_BASKETS
+    sets = (
+        in_large.filter(has_few & (F.col("large") >= size))
+        .groupBy("product", "orders", "by_sets")
+        .agg(F.sort_array(F.collect_list("order_id")).alias("rest"))
+        .withColumn("chosen", F.slice("rest", 1, 0))
+    )
+    for _ in range(size):
+        sets = sets.select("*", F.posexplode("rest").alias("position", "basket")).select(
+            "product",
+            "orders",
+            "by_sets",
+            F.array_append("chosen", F.col("basket")).alias("chosen"),
+            F.slice("rest", F.col("position") + 2, _FEW_LARGE_BASKETS).alias("rest"),
+        )
+    place = F.row_number().over(Window.partitionBy("product").orderBy("size_class", "order_id"))
+    smallest = in_large.filter("by_sets").withColumn("place", place)
+    searched = smallest.filter(F.col("place") <= F.col("large") - F.col("quota") + 1)
+    return union_all(
+        pairs.select(*_PAIR)
+        for pairs in (
+            _rarer_with_other(sets.filter("by_sets"), sets, "chosen"),
+            _rarer_with_other(searched, in_large.filter(~has_few), "order_id"),
+        )
+    )
+
+
+def _count_in_skipped(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     """For each candidate pair, the ``count`` of its product's skipped baskets that hold both."""
-    holdings = join(large_items, products, "product_id")
     skipped = holdings.filter(_is_skipped()).select("order_id", "product")
     probes = join(skipped, pairs.select(*_PAIR), "product")
     members = holdings.select("order_id", F.col("product").alias("companion"))
@@ -109,20 +158,25 @@ def _search_limits(sized_items: DataFrame, min_orders: int, one_in: int) -> Data
     size_class, count = F.col("size_class"), F.col("count")
     size = F.pow(2, F.greatest(size_class, F.lit(_TYPICAL_SIZE_CLASS)))
     smaller = classes.orderBy(size_class).rowsBetween(Window.unboundedPreceding, -1)
-    pays_off = size * (F.col("quota") - F.col("skipped")) >= F.col("searched_items")
+    is_large = size_class > _SMALL_SIZE_CLASS
+    pays_off = F.when(F.col("by_sets"), is_large).otherwise(
+        size * (F.col("quota") - F.col("skipped")) >= F.col("searched_items")
+    )
     return (
         sized_items.groupBy("product_id", "size_class")
         .count()
         .withColumns(
             {
                 "orders": F.sum(count).over(classes),
+                "large": F.sum(F.when(is_large, count).otherwise(0)).over(classes),
                 "skipped": F.sum(count).over(classes.orderBy(size_class.desc())),
                 "searched_items": F.sum(count * size).over(smaller),
             }
         )
         .filter(F.col("orders") >= min_orders)
         .withColumn("quota", F.greatest(F.lit(min_orders), F.ceil(F.col("orders") / one_in)))
-        .groupBy("product_id", "orders", "quota")
+        .withColumn("by_sets", F.col("large").between(F.col("quota"), _FEW_LARGE_BASKETS))
+        .groupBy("product_id", "orders", "quota", "large", "by_sets")
         .agg(
             or_zero(F.max(F.when(pays_off, F.col("skipped")))).alias("skipped"),
             F.min(F.when(pays_off, size_class)).alias("smallest_skipped"),

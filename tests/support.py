@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from stocktrace.model import SCHEMAS
 from stocktrace.sources import filesystem
+from stocktrace.sources.scratch import ScratchTable
 
 
 def at(text: str) -> datetime:
@@ -131,6 +132,19 @@ def stopping_at_commit(path_part: str, is_committed: bool = False) -> Iterator[N
         yield
 
 
+@contextmanager
+def scratch_sizes() -> Iterator[list[int]]:
+    """The row counts of the scratch tables that are written during a block."""
+    sizes, write = [], ScratchTable.__init__
+
+    def counted(table: ScratchTable, *arguments, **measures) -> None:
+        write(table, *arguments, **measures)
+        sizes.append(table.count)
+
+    with patch.object(ScratchTable, "__init__", counted):
+        yield sizes
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and describe the plan that adaptive execution settled on."""
     result.collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktrace.errors import VerificationFailed
 from stocktrace.operators.core import compare, joins, ordered, ranges
 from stocktrace.session import MAX_GROUP_ROWS
-from tests.support import at, bag, executed_plan, frame, rows, settings
+from tests.support import at, bag, executed_plan, frame, rows, scratch_sizes, settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -131,3 +131,19 @@ def test_differences_count_copies_and_tell_null_positions_apart(spark):
     assert compare.count_differences(expected, expected.repartition(3)) == 0
     with pytest.raises(VerificationFailed, match="The copy differs"):
         compare.require_same_rows(expected, actual, "The copy")
+
+
+def test_an_item_with_many_times_and_groups_is_not_multiplied_out(spark):
+    instants = [at("2026-09-14") + timedelta(minutes=7 * n) for n in range(200)]
+    windows = [(owner, instants[50], instants[120]) for owner in range(200)]
+    with scratch_sizes() as written:
+        counts = ranges.window_distinct_counts(
+            frame(spark, "owner int, item int", [(owner, 1) for owner in range(200)]),
+            frame(spark, "item int, at timestamp", [(1, instant) for instant in instants]),
+            frame(spark, "owner int, window_start timestamp, window_end timestamp", windows),
+            by="owner",
+            item="item",
+            at="at",
+        )
+    assert bag(counts) == bag((*window, 1) for window in windows)
+    assert sum(written) < 3_000

@@ -148,3 +148,26 @@ def test_several_giant_baskets_just_below_the_quota_are_not_paired_either(spark,
     folder = write_tables(tmp_path, {"order_lines": basket_lines({**alone, **paired, **giants})})
     found = jobs.co_ordered_products(spark, folder)
     assert bag(found.select("shared_orders", "confidence")) == {(4, 0.25): count}
+
+
+def test_products_that_are_only_in_large_baskets_are_not_paired(spark, tmp_path):
+    # Two baskets hold everything, 200 million pairs each. Few products share their third basket.
+    count = 20_400
+    thirds = {f"T{start}": range(start, start + 40) for start in range(0, 400, 40)}
+    alone = {f"A{n}": [n, *(f"{n}-{other}" for other in range(33))] for n in range(400, count)}
+    baskets = {**thirds, **alone, "all": range(count), "again": range(count)}
+    found = jobs.co_ordered_products(
+        spark, write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
+    )
+    assert bag(found.select("shared_orders", "confidence")) == {(3, 1.0): 400 * 39}
+
+
+def test_companions_are_exact_among_rare_and_busy_products_in_large_baskets(spark, tmp_path):
+    random = Random(17)
+    baskets = {
+        f"O{n}": random.sample(range(10, 400), size) + random.sample(range(10), min(size, 5))
+        for n, size in enumerate([35, 40, 70] * 15 + [1, 2] * 100)
+    }
+    folder = write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
+    found = jobs.co_ordered_products(spark, folder)
+    assert_matches_sql(found, statement_of(jobs.co_ordered_products), folder)
