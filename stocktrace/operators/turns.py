@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from stocktrace.functions.quantities import or_zero
 from stocktrace.operators.core.joins import join, union_all, unmatched
 from stocktrace.operators.core.ordered import in_order, running_sum
+from stocktrace.operators.graph.components import component_roots
 from stocktrace.session import max_group_rows
 from stocktrace.sources.scratch import ScratchTable, materialize
 
-# A pass has stalled if it leaves more than this share of the needs undecided.
-_STALLED_SHARE = 0.9
+_QUEUE = "_queue"
 
 
 def feasible_needs(needs: DataFrame) -> DataFrame:
@@ -36,34 +36,51 @@ def fill_in_turn(needs: DataFrame, priority: Sequence[str]) -> DataFrame:
     orders whose fate does not hang on undecided ones: those that fit even if all before them
     are filled, and those that no longer fit at all. That is nearly all orders in the first pass.
 
-    A chain of orders that each wait for the last would take a pass per link. So once the rest
-    fits one task it is settled there, and a pass that achieves little is followed by one that
-    settles as much of the head of the queue as fits one task.
+    A chain of orders that each wait for the last would take a pass per link. So the rest is split
+    into queues that share no scarce product, and the queues are walked side by side. Only a queue
+    that is too long for one task needs further passes, each of which also settles its head.
     """
     turn = [*priority, "order_id"]
     limit = max_group_rows(needs.sparkSession)
-    undecided = ScratchTable(feasible_needs(needs))
-    filled, has_stalled = [], False
-    while not filled or undecided.count > limit:
-        if has_stalled:
-            certain = _fill_one_by_one(_head_of_queue(undecided, turn, limit), turn)
-        else:
-            certain = _certain_to_fit(undecided, turn)
+    undecided, filled = ScratchTable(feasible_needs(needs)), []
+
+    def settle(certain: DataFrame, before: ScratchTable) -> ScratchTable:
         filled.append(materialize(certain))
-        rest = ScratchTable(feasible_needs(_after(undecided.rows, filled[-1])))
-        has_stalled = not has_stalled and rest.count > _STALLED_SHARE * undecided.count
-        undecided.discard()
-        undecided = rest
+        rest = ScratchTable(feasible_needs(_after(before.rows, filled[-1])))
+        before.discard()
+        return rest
+
+    while not filled or undecided.count > limit:
+        undecided = settle(_certain_to_fit(undecided, turn), undecided)
+        if undecided.count > limit:
+            if _QUEUE not in undecided.rows.columns:
+                undecided = ScratchTable(_with_queues(undecided.rows))
+            undecided = settle(_walk_queues(_heads(undecided, turn, limit), turn), undecided)
     if undecided.count:
-        filled.append(_fill_one_by_one(undecided.rows, turn))
+        # So few needs are walked faster than they could be split.
+        filled.append(_walk_queues(undecided.rows.withColumn(_QUEUE, F.lit("")), turn))
     return union_all(filled)
 
 
-def _head_of_queue(needs: ScratchTable, turn: Sequence[str], limit: int) -> DataFrame:
-    """The needs of the first orders, as many whole orders as have ``limit`` needs at most."""
-    first = in_order(needs, [], turn, place=running_sum(F.lit(1)))
-    cut_order = first.filter(F.col("place") == limit + 1)
-    return materialize(unmatched(first.filter(F.col("place") <= limit), cut_order, "order_id"))
+def _with_queues(needs: DataFrame) -> DataFrame:
+    """Add the queue: orders are in the same one if a chain of scarce products connects them.
+
+    A product whose whole remaining demand fits its stock holds nobody up and connects nothing.
+    """
+    is_scarce = (F.sum("need_qty") > F.max("free_qty")).alias("is_scarce")
+    scarce = needs.groupBy("product_id").agg(is_scarce).filter("is_scarce")
+    contested = materialize(join(needs, scarce, "product_id").select("order_id", "product_id"))
+    anchors = contested.groupBy("order_id").agg(F.min("product_id").alias("vertex"))
+    roots = component_roots(join(contested, anchors, "order_id").select("product_id", "vertex"))
+    placed = join(needs, join(anchors, roots, "vertex", "left"), "order_id", "left")
+    return placed.select(*needs.columns, F.coalesce("root", "vertex", "order_id").alias(_QUEUE))
+
+
+def _heads(needs: ScratchTable, turn: Sequence[str], limit: int) -> DataFrame:
+    """The needs of each queue's first orders, as many whole ones as have ``limit`` needs at most."""
+    first = in_order(needs, _QUEUE, turn, place=running_sum(F.lit(1)))
+    cut_orders = first.filter(F.col("place") == limit + 1)
+    return unmatched(first.filter(F.col("place") <= limit), cut_orders, "order_id")
 
 
 def _certain_to_fit(needs: ScratchTable, turn: Sequence[str]) -> DataFrame:
@@ -94,21 +111,22 @@ def _after(needs: DataFrame, filled: DataFrame) -> DataFrame:
     )
 
 
-def _fill_one_by_one(needs: DataFrame, turn: Sequence[str]) -> DataFrame:
+def _walk_queues(needs: DataFrame, turn: Sequence[str]) -> DataFrame:
     # Nested, so that it is sent to the executor by value and needs no copy of this package.
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        used, filled = {}, []
-        for order, order_rows in groupby(rows, key=itemgetter(0)):
-            claims = [(item, used.get(item, 0) + need, free) for _, item, need, free in order_rows]
-            if all(claimed <= free for _, claimed, free in claims):
-                used.update((item, claimed) for item, claimed, _ in claims)
-                filled.append(order)
-        yield pa.record_batch({"order_id": pa.array(filled, pa.string())})
+        for _, queue in groupby(rows, key=itemgetter(0)):
+            used, filled = {}, []
+            for order, own in groupby(queue, key=itemgetter(1)):
+                claims = [(item, used.get(item, 0) + need, free) for *_, item, need, free in own]
+                if all(claimed <= free for _, claimed, free in claims):
+                    used.update((item, claimed) for item, claimed, _ in claims)
+                    filled.append(order)
+            yield pa.record_batch({"order_id": pa.array(filled, pa.string())})
 
     return (
-        needs.coalesce(1)
-        .sortWithinPartitions(*(F.asc_nulls_last(name) for name in turn))
-        .select("order_id", "product_id", "need_qty", "free_qty")
+        needs.repartition(_QUEUE)
+        .sortWithinPartitions(_QUEUE, *(F.asc_nulls_last(name) for name in turn))
+        .select(_QUEUE, "order_id", "product_id", "need_qty", "free_qty")
         .mapInArrow(fill, "order_id string")
     )

@@ -9,7 +9,7 @@ import pytest
 from stocktrace.operators.allocation import best_stock_allocation, whole_order_allocation
 from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.tables import DataFolder
-from tests.support import at, bag, frames, rows, settings
+from tests.support import at, bag, frames, rows, scratch_sizes, settings
 
 INPUTS = ("sales_orders", "order_lines", "inventory")
 
@@ -115,6 +115,19 @@ def test_a_long_chain_of_dependent_orders_is_settled(spark, task_limit):
     assert [filled for *_, filled in found] == [True, False] * 1_000
 
 
+def test_many_independent_chains_take_no_more_passes_than_one(spark):
+    def steps_for(chains):
+        links = [(chain, n) for chain in range(chains) for n in range(10)]
+        needs = {f"O{c}-{n}": {f"P{c}-{n}": 1, f"P{c}-{n + 1}": 1} for c, n in links}
+        tables = tables_for(needs, {item: 1 for wanted in needs.values() for item in wanted})
+        with settings(spark, {MAX_GROUP_ROWS: 12}), scratch_sizes() as written:
+            found = sorted(rows(allocate(spark, whole_order_allocation, tables)))
+        assert [filled for *_, filled in found] == [True, False] * 5 * chains
+        return len(written)
+
+    assert steps_for(30) <= steps_for(1)
+
+
 @pytest.mark.parametrize("source", ["delivered", "messy"])
 def test_the_best_allocation_is_feasible_maximal_and_beats_taking_turns(spark, request, source):
     tables = request.getfixturevalue(source)
