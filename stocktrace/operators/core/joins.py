@@ -43,6 +43,11 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return join(rows, _distinct_keys(other, on), on, "left_anti").select(*rows.columns)
 
 
+def common_keys(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """The distinct keys that both sides have. None can be hot, so their shuffles are reused."""
+    return _distinct_keys(left, on).join(_distinct_keys(right, on), key_list(on))
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Keys, flag: str = "found") -> DataFrame:
     """Attach the row of ``table`` that has the row's key; the table has one per key at most.
 

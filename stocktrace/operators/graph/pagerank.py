@@ -82,8 +82,7 @@ def _with_state(links: DataFrame, state: DataFrame) -> DataFrame:
     if "salt" in links.columns:
         state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(state) - 1)))
         keys.append("salt")
-    # The state has one small row per vertex, so hashing it spares sorting the links every time.
-    return links.join(state.hint("shuffle_hash"), keys)
+    return links.join(state, keys)
 
 
 def _iterate(links: DataFrame, state: DataFrame, damping: float, crosses_relays: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from stocktrace.functions.instants import within
 from stocktrace.functions.quantities import is_short, or_zero, unallocated
 from stocktrace.model import OPEN, REPORT_SCHEMA, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.core.compare import table_diff
-from stocktrace.operators.core.joins import look_up, matching, union_all
+from stocktrace.operators.core.joins import common_keys, look_up, matching, union_all
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.paths import Hop, Node, match_path, traverse
 from stocktrace.operators.lookups import requests_about
@@ -64,7 +64,7 @@ def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
             start = Node(near.label, "entity_id")
             asked = requests_about(requests, near.label, start.alias)
             if graph.ontology.may_dangle(relationship, near):
-                asked = matching(asked, graph.vertex_ids(near.label, start.alias), start.alias)
+                asked = common_keys(asked, graph.vertex_ids(near.label, start.alias), start.alias)
             hop = Hop(relationship.name, Node(far.label, "neighbor_id"), reverse)
             found.append(
                 traverse(graph, asked, start, hop).select(
