@@ -1,7 +1,8 @@
 """Jobs that consume a table's files as a stream and then stop.
 
-Run again with the same ``output``, a job reads only the files that are new. To keep one running
-instead, call ``start`` on its class in :mod:`stocktrace.streaming`.
+Run again with the same ``output``, a job reads only the files that are new. A backlog is one
+micro-batch unless ``files_per_batch`` limits it. To keep a job running instead, call ``start`` on
+its class in :mod:`stocktrace.streaming`.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from stocktrace.streaming.responses import RunRecorder
 
 
 def stream_replenish_lines(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Apply receipts to the stored line allocations as they arrive, each exactly once.
 
@@ -26,11 +27,11 @@ def stream_replenish_lines(
     """
     data = open_tables(spark, source)
     job = LineReplenisher(data["order_lines"], _folder(spark, output))
-    return job.drain(data.stream("receipts"))
+    return job.drain(data.stream("receipts", files_per_batch))
 
 
 def stream_receipts_hourly(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep hourly totals of received goods per supplier, late bookings included.
 
@@ -39,11 +40,11 @@ def stream_receipts_hourly(
     """
     data = open_tables(spark, source)
     job = HourlyReceipts(data["order_lines"], data["products"], _folder(spark, output))
-    return job.drain(data.stream("receipts"))
+    return job.drain(data.stream("receipts", files_per_batch))
 
 
 def stream_shortage_cleared(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Track the moment at which each short line became fully covered by its receipts.
 
@@ -52,10 +53,12 @@ def stream_shortage_cleared(
     """
     data = open_tables(spark, source)
     job = ClearedShortages(data["order_lines"], _folder(spark, output))
-    return job.drain(data.stream("receipts"))
+    return job.drain(data.stream("receipts", files_per_batch))
 
 
-def stream_latest_stock(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_latest_stock(
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the newest stock snapshot of each inventory item from a stream of raw records.
 
     An older count never replaces a newer one, whenever it arrives. Unusable records are
@@ -63,11 +66,15 @@ def stream_latest_stock(spark: SparkSession, source: str, output: str | None = N
     """
     data = open_tables(spark, source)
     job = LatestStock(data["inventory"], _folder(spark, output))
-    return job.drain(data.stream("source_records"))
+    return job.drain(data.stream("source_records", files_per_batch))
 
 
 def stream_shortage_watch(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = REPORTING_WEEK
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    period: Period = REPORTING_WEEK,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the shortage report current while orders open, close and move their due times.
 
@@ -75,20 +82,24 @@ def stream_shortage_watch(
     """
     data = open_tables(spark, source)
     job = ShortageWatch(data, _folder(spark, output), period)
-    return job.drain(data.stream("source_records"))
+    return job.drain(data.stream("source_records", files_per_batch))
 
 
-def stream_line_checks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_line_checks(
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Validate order lines as they arrive, and quarantine the bad ones with the reasons.
 
     Sound lines go to an accepted folder without waiting for a batch check. Returns the quarantine.
     """
     data = open_tables(spark, source)
     job = LineChecker(data["sales_orders"], data["products"], _folder(spark, output))
-    return job.drain(data.stream("order_lines"))
+    return job.drain(data.stream("order_lines", files_per_batch))
 
 
-def stream_record_runs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_record_runs(
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Record agent responses as they arrive, one answer per run, skipping runs already logged.
 
     Responses from a foreign context are set aside. One row per run counts its attempts and holds
@@ -96,7 +107,7 @@ def stream_record_runs(spark: SparkSession, source: str, output: str | None = No
     """
     data = open_tables(spark, source)
     job = RunRecorder(data["run_logs"], data["logged_runs"], _folder(spark, output))
-    return job.drain(data.stream("agent_responses"))
+    return job.drain(data.stream("agent_responses", files_per_batch))
 
 
 def _folder(spark: SparkSession, output: str | None) -> str:

@@ -93,7 +93,7 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless the table was started before."""
         if not self._snapshots.entries():
-            self._snapshots.append(0, rows.withColumn(VERSION, F.lit(0)))
+            self._write_snapshot(0, rows.withColumn(VERSION, F.lit(0)))
 
     def latest_version(self) -> int:
         """The version of the last upsert, 0 if there was none."""
@@ -131,10 +131,14 @@ class KeyedTable:
             newest = join(changes, last_writes, [*self.key, VERSION], "left_semi")
         return unmatched(snapshot, changes, self.key).unionByName(newest.filter(_LIVE).drop(_LIVE))
 
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return self._changes.read([version]).filter(_LIVE).drop(_LIVE, VERSION)
+
     def compact(self) -> None:
         """Write the current rows as a new snapshot, so that readers have nothing to merge."""
         if self._pending():
-            self._snapshots.append(self.latest_version(), self.read_versioned())
+            self._write_snapshot(self.latest_version(), self.read_versioned())
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
@@ -145,6 +149,10 @@ class KeyedTable:
             *(folder for version, folder in changes.items() if version <= latest),
         ]
 
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        # Sorted files let a reader that asks for a range of keys skip the rest.
+        self._snapshots.append(version, rows.sortWithinPartitions(*self.key))
+
     def _pending(self) -> list[int]:
         compacted = self._snapshots.latest_version() or 0
         return [version for version in self._changes.entries() if version > compacted]

@@ -17,6 +17,7 @@ from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.scratch import materialize
 from stocktrace.streaming.base import UpsertJob, without_copies
+from stocktrace.streaming.lookup import key_range, laid_out_by
 
 _LINE = "order_line_id"
 
@@ -46,7 +47,8 @@ class LineReplenisher(ReceiptJob):
         self.lines.initialize(lines.withColumns(untouched))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        current = materialize(matching(self.lines.read(), batch, _LINE))
+        nearby = self.lines.read().filter(key_range(batch, _LINE))
+        current = materialize(matching(nearby, batch, _LINE))
         received = received_by_line(batch).select(_LINE, F.struct("*").alias("batch"))
         updated = join(current, received, _LINE).withColumns(
             {
@@ -75,14 +77,13 @@ class HourlyReceipts(ReceiptJob):
 
     def __init__(self, lines: DataFrame, products: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        self._lines = lines
-        self._products = products
+        line_products = lines.groupBy(_LINE).agg(F.min("product_id").alias("product_id"))
+        supplied = join(line_products, main_suppliers(products), "product_id")
+        self._suppliers = laid_out_by(_LINE, supplied.select(_LINE, "supplier_id"))
         self.totals = KeyedTable(self.spark, f"{folder}/hourly_receipts", self.SCHEMA, self.KEY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        named_lines = matching(self._lines, batch, _LINE)
-        line_products = named_lines.groupBy(_LINE).agg(F.min("product_id").alias("product_id"))
-        line_suppliers = join(line_products, main_suppliers(self._products), "product_id")
+        line_suppliers = self._suppliers.filter(key_range(batch, _LINE))
         received_at = F.col("received_at")
         is_late = F.col("recorded_at") > shifted(received_at, hours=1)
         gained = materialize(
@@ -109,8 +110,8 @@ class HourlyReceipts(ReceiptJob):
 class ClearedShortages(ReceiptJob):
     """Tracks the receipt with which each short line first became fully covered.
 
-    A late receipt or a correction can move that moment or undo it, so receipts are kept in a
-    ledger and each batch works out afresh the lines that it touches.
+    A late receipt or a correction can move that moment or undo it, so the receipts of short lines
+    are kept in a ledger by line, and each batch works out afresh the lines that it touches.
     """
 
     SCHEMA = struct_of(
@@ -123,19 +124,18 @@ class ClearedShortages(ReceiptJob):
 
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        self._lines = lines
-        self.ledger = Journal(self.spark, f"{folder}/receipts", SCHEMAS["receipts"])
+        largest = F.max("shortage_qty").alias("shortage_qty")
+        self._shortages = laid_out_by(_LINE, short_lines(lines).groupBy(_LINE).agg(largest))
+        self.ledger = KeyedTable(self.spark, f"{folder}/ledger", SCHEMAS["receipts"], _LINE)
         self.cleared = KeyedTable(self.spark, f"{folder}/cleared_lines", self.SCHEMA, _LINE)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.ledger.append(version, batch.dropna(subset=[_LINE, "received_at"]))
-        shortages = (
-            matching(short_lines(self._lines), batch, _LINE)
-            .groupBy(_LINE)
-            .agg(F.max("shortage_qty").alias("shortage_qty"))
-        )
+        is_near = key_range(batch, _LINE)
+        shortages = materialize(matching(self._shortages.filter(is_near), batch, _LINE))
+        receipts = self.ledger.read().filter(is_near).unionByName(batch.dropna(subset="received_at"))
+        self.ledger.upsert(version, matching(receipts, shortages, _LINE))
         history = in_order(
-            join(self.ledger.read(), shortages, _LINE),
+            join(self.ledger.written_by(version), shortages, _LINE),
             _LINE,
             ["received_at", "receipt_id"],
             covered=running_sum("qty"),
@@ -151,7 +151,7 @@ class ClearedShortages(ReceiptJob):
             .filter(F.col("first").isNotNull())
             .select(_LINE, "shortage_qty", "first.*", "still_clear")
         )
-        self.cleared.upsert(version, findings, clear=matching(self.cleared.read(), batch, _LINE))
+        self.cleared.upsert(version, findings, clear=history.select(_LINE).distinct())
 
     def result(self) -> DataFrame:
         """One current row per line that has been cleared."""

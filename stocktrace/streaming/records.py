@@ -8,8 +8,8 @@ from pyspark.sql.types import StructField, StructType
 
 from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, REPORT_SCHEMA, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.changes import latest_per_key, winning_changes
-from stocktrace.operators.core.joins import matching
-from stocktrace.operators.shortages import REPORT_TABLES, shortages_in
+from stocktrace.operators.core.joins import join, matching
+from stocktrace.operators.orders import due_in, open_orders, short_lines
 from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.sources.records import (
@@ -19,6 +19,7 @@ from stocktrace.sources.records import (
     rejected_records,
 )
 from stocktrace.streaming.base import UpsertJob
+from stocktrace.streaming.lookup import key_range, laid_out_by
 
 
 class LatestStock(UpsertJob):
@@ -58,20 +59,26 @@ class ShortageWatch(UpsertJob):
     """Keeps a stored shortage report current while orders open, close and move their due times."""
 
     def __init__(self, tables: Tables, folder: str, period: Period = REPORTING_WEEK):
-        self._tables = {name: tables[name] for name in REPORT_TABLES}
+        super().__init__(tables["sales_orders"].sparkSession, folder)
         self._period = period
-        super().__init__(self._tables["sales_orders"].sparkSession, folder)
+        # Only orders change, so everything else about a short line is joined once.
+        supplied = join(tables["products"], tables["suppliers"], "supplier_id")
+        lacking = join(short_lines(tables["order_lines"]), supplied, "product_id")
+        self._short_lines = laid_out_by("order_id", lacking.select(*REPORT_SCHEMA.names))
         self.report = KeyedTable(self.spark, f"{folder}/shortage_report", REPORT_SCHEMA, "order_id")
-        self.report.initialize(shortages_in(self._tables, period))
+        self.report.initialize(self._report_rows(self._short_lines, tables["sales_orders"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark's state holds each order's winning version, so a late, older record cannot win.
         return winning_changes(judge_changes(stream, "sales_orders"), "sales_orders")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = shortages_in({**self._tables, "sales_orders": batch}, self._period)
-        self.report.upsert(version, rows, clear=batch)
+        nearby = self._short_lines.filter(key_range(batch, "order_id"))
+        self.report.upsert(version, self._report_rows(nearby, batch), clear=batch)
 
     def result(self) -> DataFrame:
         """The stored report."""
         return self.report.read()
+
+    def _report_rows(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        return join(lines, due_in(open_orders(orders), self._period), "order_id")

@@ -18,6 +18,7 @@ from tests.support import (
     bag,
     frame,
     rows,
+    scratch_sizes,
     statement_of,
     stopping_at_commit,
     write_tables,
@@ -136,3 +137,21 @@ def test_answered_runs_await_review_and_foreign_responses_are_set_aside(
         if not context or tuple(context.values()) != contexts.get(log_id)
     }
     assert bag(job.foreign.read().select("response_id")) == bag(foreign)
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_lines_or_the_ledger(spark, tmp_path):
+    lines = [(f"OL{n:04}", "O1", "P1", 2, 2 * (n % 2), 0) for n in range(2_000)]
+    folder = write_tables(tmp_path / "data", {"order_lines": lines})
+    for part in range(4):
+        numbers = range(10 * part, 10 * part + 10)
+        receipts = [(n, f"OL{n:04}", 2, at("2026-09-14"), at("2026-09-14")) for n in numbers]
+        write_tables(tmp_path / "data", {"receipts": receipts}, f"part-{part}")
+
+    data = DataFolder(spark, folder)
+    job = ClearedShortages(data["order_lines"], f"{tmp_path}/out")
+    # The job must do without the delivered lines from here on.
+    write_tables(tmp_path / "data", {"order_lines": []})
+    with scratch_sizes() as written:
+        assert job.drain(data.stream("receipts", files_per_batch=1)).count() == 20
+    assert max(written) == 10
+    assert (job.ledger.latest_version(), job.ledger.read().count()) == (4, 20)
