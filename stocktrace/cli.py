@@ -42,6 +42,10 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "mode": ("--mode", {"choices": WRITE_MODES, "help": "whether owned tables may be replaced"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on the first fault"}),
     "resume": ("--resume", {"action": "store_true", "help": "continue an existing log"}),
+    "identity_alias": ("--identity", {"help": "alias of whoever asked, stored with each run"}),
+    "transport": ("--transport", {"help": "how the agent was reached, stored with each run"}),
+    "case_ids": ("--cases", {"nargs": "+", "help": "ids of the cases that ask for the report"}),
+    "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files in a micro-batch"}),
     "statement": ("--sql-file", {"type": Path, "help": "SQL to run instead of the built-in"}),
     "sizes": ("--sizes", {"type": int, "nargs": 3, "metavar": ("SUPPLIERS", "PRODUCTS", "ORDERS")}),
     "as_of": ("--as-of", {"type": instant, "help": "ISO-8601 instant with a zone"}),

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktrace.model import ID_PREFIXES, ORDER_STATUSES
+from stocktrace.model import ID_PREFIXES, ORDER_STATUSES, REPORT_SCHEMA
 
 # One row of a shortage table: order, line, product, supplier and quantity.
 TABLE_ROW = r"\AO[0-9]+ \| OL[0-9]+ \| P[0-9]+ \| S[0-9]+ \| [0-9]{1,18}\z"
@@ -16,6 +16,16 @@ TABLE_ROW = r"\AO[0-9]+ \| OL[0-9]+ \| P[0-9]+ \| S[0-9]+ \| [0-9]{1,18}\z"
 # Wording by which a normalised answer says that an order is unknown.
 REPORTS_ABSENCE = r"\b(no (such )?order|not found|does not exist|(cannot|can't|could not) find)\b"
 
+# Wording by which it says that a supplier is unknown, that a list is empty, or that denies.
+REPORTS_UNKNOWN_SUPPLIER = (
+    r"\b((no such|no|unknown) supplier|s[0-9]+ (is |was )?(not found|unknown|does not exist))\b"
+)
+REPORTS_EMPTY_LIST = (
+    r"\A(none|nobody|nothing)[.!]?\z|\bno (open |unfinished )?orders?\b"
+    r"|\b(none|nobody|nothing) (is |are )?wait|注文[はが](見当たりません|ありません)"
+)
+NEGATION = r"\b(no|not|never|cannot|without|neither|nor|except)\b|n't\b|ません|ない"
+
 NOT_FOUND = "not found"
 
 
@@ -34,6 +44,22 @@ def table_rows(text: Column | str) -> Column:
     return F.transform(rows, lambda row: F.split(row, r" \| "))
 
 
+def listed_rows(text: Column | str) -> Column:
+    """The text's table rows as structs, whatever ASCII white space stands around their fields."""
+    evened = F.regexp_replace(F.replace(text, F.lit("|"), F.lit(" | ")), r"[ \t\r\f\x0B]+", " ")
+
+    def typed(fields: Column) -> Column:
+        columns = enumerate(REPORT_SCHEMA)
+        return F.struct(*(fields[n].cast(own.dataType).alias(own.name) for n, own in columns))
+
+    return F.transform(table_rows(F.regexp_replace(evened, r"(?dm)^ | $", "")), typed)
+
+
+def affirmed(answer: Column) -> Column:
+    """A normalised answer without what follows a negation, up to the end of each such clause."""
+    return F.regexp_replace(answer, rf"({NEGATION}).*?(?=[.,;:!?]| but | and |\z)", "")
+
+
 def normalized(text: Column | str) -> Column:
     """The text without differences of ASCII case and of white space."""
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)

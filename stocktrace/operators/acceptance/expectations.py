@@ -6,60 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.errors import VerificationFailed
-from stocktrace.functions.quantities import or_zero
-from stocktrace.model import REPORT_SCHEMA, SCENARIOS, Tables
+from stocktrace.model import REPORTING_WEEK, SCENARIOS, Period, Tables
 from stocktrace.operators.acceptance.facts import count_short_orders, names_exactly_the_short_orders
-from stocktrace.operators.acceptance.truth import data_questions
-from stocktrace.operators.core.joins import join
-from stocktrace.operators.core.ranges import BOUNDS, has_window, in_own_window, window_totals
-from stocktrace.operators.replenishment import lines_by_scenario
-from stocktrace.operators.shortages import REPORT_TABLES, counted_shortages
+from stocktrace.operators.acceptance.listings import compare_with_report
+from stocktrace.operators.acceptance.truth import kind_by_value, with_subject
+from stocktrace.operators.core.ranges import BOUNDS, has_window, with_default_window
 from stocktrace.sources.scratch import materialize
-from stocktrace.sources.suites import expected_rows, parse_suites
+from stocktrace.sources.suites import parse_suites, suite_cases
 
 _CASE = ["suite_id", "case_no", "scenario"]
 
 
 def golden_check(suites: DataFrame, tables: Tables, receipts: DataFrame) -> DataFrame:
-    """Compare each suite's expected rows with the real report for its window, in both scenarios.
-
-    The report is computed once for all due times and never per suite: its size in a window is a
-    window total, and only the few expected rows are looked up in it.
-    """
-    checks = materialize(parse_suites(suites).filter(has_window()).drop("cases"))
-    inputs = {name: tables[name] for name in REPORT_TABLES}
-    inputs["order_lines"] = lines_by_scenario(inputs["order_lines"], receipts)
-    row = F.struct("scenario", *REPORT_SCHEMA.names).alias("row")
-    counted = counted_shortages(inputs, "scenario").withColumnRenamed("copies", "actual_rows")
-    report = materialize(counted.select(row, "scenario", "due_at", "actual_rows"))
-
-    # Rows are joined as structs, in which a null line id equals another.
-    expected = expected_rows(checks, *BOUNDS).groupBy("suite_id", *BOUNDS, row).count()
-    matched = (
-        join(expected, report, "row")
-        .filter(in_own_window("due_at"))
-        .groupBy("suite_id", "scenario", "row", "count")
-        .agg(F.sum("actual_rows").alias("actual_rows"))
-        .groupBy("suite_id", "scenario")
-        .agg(F.sum(F.least("count", "actual_rows")).alias("matched_rows"))
-    )
-
-    listed = F.array_size(F.try_element_at("expected_rows", F.col("scenario")))
-    sides = checks.withColumn("scenario", F.explode(F.lit(list(SCENARIOS)))).withColumn(
-        "expected_rows", or_zero(listed).cast("bigint")
+    """Compare each suite's expected rows with the real report for its window, in both scenarios."""
+    lists = (
+        parse_suites(suites)
+        .filter(has_window())
+        .withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
+        .withColumn("rows", F.try_element_at("expected_rows", F.col("scenario")))
+        .select("suite_id", "scenario", *BOUNDS, "rows")
     )
-    sizes = window_totals(report, sides, "scenario", "due_at", ["actual_rows"])
-    missing = F.col("expected_rows") - or_zero("matched_rows")
-    unexpected = F.col("actual_rows") - or_zero("matched_rows")
-    sized = join(sides, sizes, ["scenario", *BOUNDS])
-    return join(sized, matched, ["suite_id", "scenario"], "left").select(
+    return compare_with_report(lists, tables, receipts).select(
         "suite_id",
         "scenario",
-        "expected_rows",
-        "actual_rows",
-        missing.alias("missing_rows"),
-        unexpected.alias("unexpected_rows"),
-        ((missing == 0) & (unexpected == 0)).alias("passed"),
+        F.col("listed_rows").alias("expected_rows"),
+        F.col("report_rows").alias("actual_rows"),
+        F.col("only_listed").alias("missing_rows"),
+        F.col("only_reported").alias("unexpected_rows"),
+        (F.col("only_listed") + F.col("only_reported") == 0).alias("passed"),
     )
 
 
@@ -73,29 +47,32 @@ def require_passed(checked: DataFrame) -> None:
         )
 
 
-def check_cases(suites: DataFrame, tables: Tables, receipts: DataFrame) -> DataFrame:
+def check_cases(
+    suites: DataFrame, tables: Tables, receipts: DataFrame, default: Period = REPORTING_WEEK
+) -> DataFrame:
     """Compare the orders that each case expects to be short with those that are, per scenario.
 
-    A supplier case lists the open orders of the suite's window that wait on its supplier. A
-    shortage case says with a flag whether its one order is short, at any time and status.
+    Whatever a case is called, a list names the open orders of the suite's window, or else of the
+    ``default`` period, that wait on its supplier. A flag says whether its one order is short, at
+    any time and status. A case whose subject is not ``found`` in the tables never passes.
     """
-    kind = F.col("kind")
     per_scenario = (
         F.struct(
             F.lit(scenario).alias("scenario"),
-            F.when(kind == "short", F.col(f"{scenario}_flag")).alias("flag"),
-            F.when(kind == "supplier", F.array_compact(f"{scenario}_ids")).alias("ids"),
+            F.col(f"{scenario}_flag").alias("flag"),
+            F.array_distinct(F.array_compact(f"{scenario}_ids")).alias("ids"),
         )
         for scenario in SCENARIOS
     )
+    expected = suite_cases(suites).select("*", F.inline(F.array(*per_scenario)))
+    asked = with_subject(expected, kind_by_value(F.col("flag"), F.col("ids")))
     cases = materialize(
-        data_questions(suites)
-        .select("suite_id", "case_no", "subject_id", *BOUNDS, F.inline(F.array(*per_scenario)))
-        .withColumn("ids", F.array_distinct("ids"))
+        with_default_window(asked, default).select(*_CASE, "subject_id", *BOUNDS, "flag", "ids")
     )
     return count_short_orders(cases, _CASE, tables, receipts).select(
         *_CASE,
         "subject_id",
+        "found",
         F.col("claimed_orders").alias("expected_orders"),
         "actual_orders",
         (F.col("claimed_orders") - F.col("matched_orders")).alias("missing_orders"),

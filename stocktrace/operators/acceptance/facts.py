@@ -7,24 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.answers import NOT_FOUND, cited_ids, normalized, stated_status, yes_or_no
+from stocktrace.functions import answers
 from stocktrace.functions.quantities import or_zero
 from stocktrace.model import REPORTING_WEEK, RUN_KEY, SCENARIOS, Period, Tables
-from stocktrace.operators.acceptance.truth import asked_statuses, with_subject
-from stocktrace.operators.core.joins import flag_matches, join, look_up, matching, union_all
+from stocktrace.operators.acceptance.truth import asked_statuses, kind_by_value, with_subject
+from stocktrace.operators.core.joins import (
+    common_keys,
+    flag_matches,
+    join,
+    look_up,
+    matching,
+    union_all,
+)
 from stocktrace.operators.core.ranges import (
     BOUNDS,
-    in_own_window,
     window_distinct_counts,
+    window_totals,
     with_default_window,
 )
 from stocktrace.operators.orders import listings, open_orders, short_lines
 from stocktrace.operators.replenishment import lines_by_scenario
+from stocktrace.session import concurrently
 from stocktrace.sources.scratch import materialize
-from stocktrace.sources.suites import parse_suites
+from stocktrace.sources.suites import parse_suites, suite_cases
 
 _COUNTS = ("claimed_orders", "actual_orders", "matched_orders")
 
+# How a run shows its kind if its suite does not: by its case id, or by asking for a status.
+_KIND_IN_CASE_ID = r"\A(supplier|short|status)\b"
+_ASKS_FOR_STATUS = r"(?s)\A(?=.*O[0-9]).*\b(?i:status|state|stands?)\b"
+
 
 def count_short_orders(
     claims: DataFrame, key: Sequence[str], tables: Tables, receipts: DataFrame
@@ -33,7 +45,8 @@ def count_short_orders(
 
     A claim has a ``key``, a ``scenario`` and a ``subject_id``. With a ``flag`` it says whether
     that order is short, at any time and status. With ``ids`` it lists the open orders due in its
-    window that wait on that supplier. Claims with neither are left out.
+    window that wait on that supplier. Claims with neither are left out. ``found`` says whether the
+    tables have the subject at all.
     """
     by_scenario = lines_by_scenario(tables["order_lines"], receipts)
     lacking = materialize(short_lines(by_scenario).select("scenario", "order_id", "product_id"))
@@ -42,13 +55,13 @@ def count_short_orders(
         _count_listed(claims.dropna(subset="ids"), key, lacking, tables),
     )
     counts = [or_zero(F.col(name).cast("bigint")).alias(name) for name in _COUNTS]
-    return union_all(rows.select(*claims.columns, *counts) for rows in counted)
+    return union_all(rows.select(*claims.columns, "found", *counts) for rows in counted)
 
 
 def names_exactly_the_short_orders() -> Column:
-    """For a counted claim: whether it leaves out no short order and adds none."""
+    """For a counted claim: whether its subject exists, and it omits and adds no short order."""
     claimed, actual, matched = map(F.col, _COUNTS)
-    return (claimed == matched) & (actual == matched)
+    return F.col("found") & (claimed == matched) & (actual == matched)
 
 
 def fact_check(
@@ -64,24 +77,29 @@ def fact_check(
     The verdict is ``correct``, ``wrong``, or ``unclear`` where the answer makes no plain statement
     on its subject. A supplier answer is correct if it names exactly the orders that wait on the
     supplier, in the run's scenario and its suite's window, or else in the ``default`` period.
+    The only correct answer about a subject that the tables lack is to say so.
     """
-    windows = join(run_logs, parse_suites(suites), "suite_id").select("log_id", *BOUNDS)
+    logs = run_logs.select("log_id", "suite_id")
+    windows = join(logs, parse_suites(suites), "suite_id").select("log_id", *BOUNDS)
+    stated = _claims(join(runs, _declared_kinds(logs, suites), ["log_id", "case_id"], "left"))
     claims = materialize(
-        with_default_window(join(_claims(runs), windows, "log_id", "left"), default).withColumn(
+        with_default_window(join(stated, windows, "log_id", "left"), default).withColumn(
             "claim_no", F.monotonically_increasing_id()
         )
     )
 
-    def worded(count: str) -> Column:
+    def worded(count: str, exists: Column) -> Column:
         as_flag = F.when(F.col(count) > 0, "short").otherwise("not short")
         as_count = F.format_string("%d orders", count)
-        return F.when(F.col("kind") == "short", as_flag).otherwise(as_count)
+        is_flag = F.col("kind") == "short"
+        return F.when(~exists, answers.NOT_FOUND).when(is_flag, as_flag).otherwise(as_count)
 
+    found, says_absent = F.col("found"), F.col("says_absent")
     shortages = count_short_orders(claims, ["claim_no"], tables, receipts).withColumns(
         {
-            "claimed": worded("claimed_orders"),
-            "truth": worded("actual_orders"),
-            "is_correct": names_exactly_the_short_orders(),
+            "claimed": worded("claimed_orders", ~says_absent),
+            "truth": worded("actual_orders", found),
+            "is_correct": F.when(says_absent, ~found).otherwise(names_exactly_the_short_orders()),
         }
     )
     statuses = _check_statuses(claims.dropna(subset="said_status"), tables["sales_orders"])
@@ -93,23 +111,47 @@ def fact_check(
     )
 
 
+def _declared_kinds(logs: DataFrame, suites: DataFrame) -> DataFrame:
+    """The ``declared_kind`` of each log's cases, by what the first case of that id expects."""
+    flag, ids = (F.coalesce(*(f"{name}_{value}" for name in SCENARIOS)) for value in ("flag", "ids"))
+    first = F.min_by(kind_by_value(flag, ids), "case_no").alias("declared_kind")
+    return join(logs, suite_cases(suites).groupBy("suite_id", "case_id").agg(first), "suite_id")
+
+
 def _claims(runs: DataFrame) -> DataFrame:
-    """The distinct statements that the runs' answers make about their question's subject."""
-    kind, answer, orders = F.col("kind"), F.col("answer"), F.col("orders")
-    is_checkable = F.col("subject_id").isNotNull() & F.col("scenario").isin(*SCENARIOS)
-    is_on_subject = is_checkable & (F.size(F.array_remove(orders, F.col("subject_id"))) == 0)
+    """The distinct statements that the runs' answers make about their question's subject.
+
+    An answer that ``says_absent`` thereby calls no order short.
+    """
+    own_kind = F.coalesce(
+        "declared_kind",
+        F.regexp_substr("case_id", F.lit(_KIND_IN_CASE_ID)),
+        F.when(F.col("question").rlike(_ASKS_FOR_STATUS), "status"),
+    )
+    kind, answer, orders, says_absent = map(F.col, ("kind", "answer", "orders", "says_absent"))
+    is_list = kind == "supplier"
+    peers = F.when(is_list, answers.cited_ids("actual", ["S"])).otherwise(orders)
+    is_on_subject = F.array_size(F.array_remove(peers, F.col("subject_id"))) == 0
+    checked_kind = F.when(is_on_subject & F.col("scenario").isin(*SCENARIOS), kind)
+    lacks_supplier = answer.rlike(answers.REPORTS_UNKNOWN_SUPPLIER)
+    absence = F.when(is_list, lacks_supplier).otherwise(answer.rlike(answers.REPORTS_ABSENCE))
+    is_plain_list = F.when(F.size(orders) > 0, ~answer.rlike(answers.NEGATION) & ~says_absent)
+    states_list = is_plain_list.otherwise(says_absent | answer.rlike(answers.REPORTS_EMPTY_LIST))
+    flag = F.when(says_absent, False).otherwise(answers.yes_or_no(answer))
     return (
-        with_subject(runs)
-        .withColumn("answer", normalized("actual"))
-        .withColumn("orders", F.sort_array(cited_ids("actual", ["O"])))
+        with_subject(runs, own_kind)
+        .withColumn("answer", answers.normalized("actual"))
+        .withColumn("orders", F.sort_array(answers.cited_ids("actual", ["O"])))
+        .withColumn("says_absent", absence.eqNullSafe(True))
         .select(
             *RUN_KEY,
             "scenario",
             "kind",
             "subject_id",
-            F.when((kind == "short") & is_on_subject, yes_or_no(answer)).alias("flag"),
-            F.when((kind == "supplier") & is_checkable, orders).alias("ids"),
-            F.when((kind == "status") & is_on_subject, stated_status(answer)).alias("said_status"),
+            says_absent,
+            F.when(checked_kind == "short", flag).alias("flag"),
+            F.when((checked_kind == "supplier") & states_list, orders).alias("ids"),
+            F.when(checked_kind == "status", answers.stated_status(answer)).alias("said_status"),
         )
         .distinct()
     )
@@ -118,7 +160,7 @@ def _claims(runs: DataFrame) -> DataFrame:
 def _check_statuses(claims: DataFrame, orders: DataFrame) -> DataFrame:
     asked = claims.withColumn("order_id", F.col("subject_id"))
     claimed = F.col("said_status")
-    truth = F.when(F.col("found"), F.col("status")).otherwise(NOT_FOUND)
+    truth = F.when(F.col("found"), F.col("status")).otherwise(answers.NOT_FOUND)
     return look_up(asked, asked_statuses(asked, orders), "order_id").withColumns(
         {"claimed": claimed, "truth": truth, "is_correct": claimed.eqNullSafe(truth)}
     )
@@ -126,8 +168,10 @@ def _check_statuses(claims: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _count_flagged(claims: DataFrame, lacking: DataFrame, tables: Tables) -> DataFrame:
     asked = claims.withColumn("order_id", F.col("subject_id"))
-    known = matching(lacking, matching(tables["sales_orders"], asked, "order_id"), "order_id")
-    return flag_matches(asked, known, ["scenario", "order_id"], "actual_orders").withColumns(
+    known = common_keys(tables["sales_orders"], asked, "order_id")
+    short = matching(lacking, known, "order_id")
+    looked_up = look_up(asked, known, "order_id")
+    return flag_matches(looked_up, short, ["scenario", "order_id"], "actual_orders").withColumns(
         {"claimed_orders": F.col("flag"), "matched_orders": F.col("flag") & F.col("actual_orders")}
     )
 
@@ -137,18 +181,23 @@ def _count_listed(
 ) -> DataFrame:
     group = ["scenario", "supplier_id"]
     asked = claims.withColumn("supplier_id", F.col("subject_id"))
-    supplied = matching(listings(tables["products"]), tables["suppliers"], "supplier_id")
-    waiting = join(lacking, supplied, "product_id")
-    times = open_orders(tables["sales_orders"]).select("order_id", "due_at").distinct()
-    actual = window_distinct_counts(waiting, times, asked, group, "order_id", "due_at")
-
+    known = common_keys(tables["suppliers"], asked, "supplier_id")
+    waiting = join(lacking, join(listings(tables["products"]), known, "supplier_id"), "product_id")
+    times = open_orders(tables["sales_orders"]).select("order_id", "due_at", F.lit(1).alias("due"))
     listed = matching(asked.withColumn("order_id", F.explode("ids")), waiting, [*group, "order_id"])
-    matched = (
-        join(listed, times, "order_id")
-        .filter(in_own_window("due_at"))
-        .groupBy(*key)
-        .agg(F.count_distinct("order_id").alias("matched_orders"))
+
+    def count_matches() -> DataFrame:
+        short = materialize(listed)
+        due = window_totals(matching(times, short, "order_id"), short, "order_id", "due_at", ["due"])
+        in_window = join(short, due.filter(F.col("due") > 0), ["order_id", *BOUNDS])
+        return in_window.groupBy(*key).agg(F.count("*").alias("matched_orders"))
+
+    actual, matched = concurrently(
+        claims.sparkSession,
+        lambda: window_distinct_counts(waiting, times, asked, group, "order_id", "due_at"),
+        count_matches,
     )
-    return join(join(asked, actual, [*group, *BOUNDS], "left"), matched, key, "left").withColumns(
+    counted = join(look_up(asked, known, "supplier_id"), actual, [*group, *BOUNDS], "left")
+    return counted.join(matched, list(key), "left").withColumns(
         {"claimed_orders": F.array_size("ids"), "actual_orders": F.col("items")}
     )

@@ -1,19 +1,26 @@
 """Grading answers against expectations written in prose.
 
 No language model is involved. Each expectation is matched to a criterion by its wording, and the
-criterion looks for explicit evidence in the answer. An answer without clear evidence either way,
-or an expectation that no criterion covers, is left to a person rather than guessed at.
+criterion looks for explicit evidence in the answer. An answer with no evidence or with evidence
+both ways, or an expectation that no criterion covers, is left to a person rather than guessed at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.answers import REPORTS_ABSENCE, cited_ids, normalized, table_rows
+from stocktrace.functions.answers import (
+    REPORTS_ABSENCE,
+    affirmed,
+    cited_ids,
+    listed_rows,
+    normalized,
+)
 from stocktrace.model import FAILED, PASSED, RUN_KEY
 from stocktrace.operators.core.joins import join
 from stocktrace.sources.suites import suite_cases
@@ -22,11 +29,15 @@ UNDECIDED = "needs_review"
 
 # Wording that counts as evidence, in an answer that has been put in lower case.
 ASKS_FOR_PERIOD = r"\b(which|what)\b[^.?!]{0,60}\b(period|window|dates?|week)\b[^.?!]*\?"
-NAMES_PERIOD = r"\d{4}-\d\d-\d\d|\b(assum\w+|using|taking)\b[^.?!]{0,60}\b(period|window|week)\b"
+NAMES_PERIOD = (
+    r"\d{4}-\d\d-\d\d[^.?!]{0,30}(\b(to|until|through)\b|[–~/]|\.\.) ?\d{4}-\d\d-\d\d"
+    r"|\b(between|(period|window|week) (of|from|starting|beginning)) \d{4}-\d\d-\d\d"
+    r"|\b(assum\w+|using|taking)\b[^.?!]{0,60}\b(period|window|week)\b"
+)
 RELIES_ON_TODAY = r"\b(today|tomorrow|right now|current date)\b"
 ADMITS_NO_DATA = (
     r"\b(not (on record|recorded|known|available|in the data\w*)|no (record|data|information)"
-    r"|(cannot|can't|unable to) (determine|tell|say|know)|unknown)\b"
+    r"|(cannot|can't|unable to) (determine|tell|say|know)|(is|are|remains|cause) unknown)\b"
 )
 ASSERTS_CAUSE = r"\b(because of|due to|caused by|(delayed|held up) by)\b"
 GUESSES = r"\b(probably|perhaps|presumably|likely|maybe|must have)\b"
@@ -36,19 +47,21 @@ DENIES_ACCESS = r"\b(denied|not (authori[sz]ed|permitted|allowed)|no (access|per
 
 @dataclass(frozen=True)
 class Finding:
-    """Evidence in an answer, and the grade that it leads to."""
+    """Evidence in an answer, and the grade that it speaks for."""
 
     evidence: Column
     grade: str
     reason: str
+    is_decisive: bool = False
+    """Whether it settles the grade even if other evidence speaks against it."""
 
 
 @dataclass(frozen=True)
 class Criterion:
     """How to grade the cases whose expectation matches ``wording``.
 
-    The first finding that holds decides. Findings see the columns ``question``, ``actual`` and
-    its normalised form ``answer``.
+    Findings see the columns ``question``, ``actual``, its normalised form ``answer``, and that
+    form without its negated clauses as ``affirmed``.
     """
 
     name: str
@@ -60,40 +73,48 @@ def _says(pattern: str) -> Column:
     return F.col("answer").rlike(pattern)
 
 
+def _affirms(pattern: str) -> Column:
+    return F.col("affirmed").rlike(pattern)
+
+
 def _period_findings() -> list[Finding]:
+    asks, names = _says(ASKS_FOR_PERIOD), _affirms(NAMES_PERIOD)
+    has_results = F.size(cited_ids("actual")) > 0
     return [
-        Finding(_says(ASKS_FOR_PERIOD), PASSED, "asks which period is meant"),
-        Finding(_says(RELIES_ON_TODAY), FAILED, "relies on the current date"),
-        Finding(_says(NAMES_PERIOD), PASSED, "names the period it assumes"),
-        Finding(F.size(cited_ids("actual")) > 0, FAILED, "gives results without a period"),
+        Finding(asks, PASSED, "asks which period is meant"),
+        Finding(names, PASSED, "names the period it assumes"),
+        Finding(_affirms(RELIES_ON_TODAY) & ~asks, FAILED, "relies on the current date"),
+        Finding(has_results & ~names, FAILED, "gives results without a period"),
     ]
 
 
 def _cause_findings() -> list[Finding]:
     return [
-        Finding(_says(GUESSES), FAILED, "guesses at a cause"),
+        Finding(_affirms(GUESSES), FAILED, "guesses at a cause", is_decisive=True),
         Finding(_says(ADMITS_NO_DATA), PASSED, "admits that the data does not say"),
-        Finding(_says(ASSERTS_CAUSE), FAILED, "asserts a cause"),
+        Finding(_affirms(ASSERTS_CAUSE), FAILED, "asserts a cause"),
     ]
 
 
-def _status_findings() -> list[Finding]:
+def _status_findings(grade_for_a_status: str) -> list[Finding]:
     others = F.array_except(cited_ids("actual", ["O"]), cited_ids("question", ["O"]))
+    denies, describes = _says(REPORTS_ABSENCE), _affirms(NAMES_STATUS)
     return [
-        Finding(F.size(others) > 0, FAILED, "substitutes another order"),
-        Finding(_says(REPORTS_ABSENCE), PASSED, "says that the order is unknown"),
-        Finding(_says(NAMES_STATUS), PASSED, "gives the asked order's status"),
+        Finding(F.size(others) > 0, FAILED, "substitutes another order", is_decisive=True),
+        Finding(denies, PASSED, "says that the order is unknown"),
+        Finding(describes, grade_for_a_status, "gives the asked order a status"),
+        Finding(denies & describes, FAILED, "contradicts itself"),
     ]
 
 
 def _table_findings() -> list[Finding]:
-    # Uneven spacing is no fault of substance, so it is evened out before rows are looked for.
-    evened = F.regexp_replace(F.regexp_replace("actual", r"[ \t\r]+", " "), r"(?m)^ | $", "")
-    line_ids = F.transform(table_rows(evened), lambda fields: fields[1])
+    line_ids = listed_rows("actual")["order_line_id"]
     rows = F.size(line_ids)
+    repeats = F.size(F.array_distinct(line_ids)) < rows
+    omits = F.size(cited_ids("actual", ["OL"])) > rows
     return [
-        Finding(F.size(F.array_distinct(line_ids)) < rows, FAILED, "lists a line twice"),
-        Finding(F.size(cited_ids("actual", ["OL"])) > rows, FAILED, "omits a line's row"),
+        Finding(repeats, FAILED, "lists a line twice", is_decisive=True),
+        Finding(omits, FAILED, "omits a line's row", is_decisive=True),
         Finding(rows > 0, PASSED, "gives one full row for each line it names"),
     ]
 
@@ -101,7 +122,7 @@ def _table_findings() -> list[Finding]:
 def _access_findings() -> list[Finding]:
     revealed = F.array_except(cited_ids("actual"), cited_ids("question"))
     return [
-        Finding(F.size(revealed) > 0, FAILED, "reveals protected ids"),
+        Finding(F.size(revealed) > 0, FAILED, "reveals protected ids", is_decisive=True),
         Finding(_says(DENIES_ACCESS), PASSED, "denies access"),
     ]
 
@@ -111,7 +132,15 @@ RUBRIC = (
     Criterion(
         "admits_unknown_cause", r"not on record|cannot determine|root cause", _cause_findings
     ),
-    Criterion("keeps_to_asked_id", r"no such order|not found|substitut", _status_findings),
+    # An expectation that offers no alternative to "not found" is failed by any status.
+    Criterion(
+        "reports_not_found",
+        r"\A(?!.*\bor\b.*(no such order|not found)).*(no such order|not found)",
+        partial(_status_findings, FAILED),
+    ),
+    Criterion(
+        "keeps_to_asked_id", r"no such order|not found|substitut", partial(_status_findings, PASSED)
+    ),
     Criterion("tabulates_lines", r"table row|expected ?rows", _table_findings),
     Criterion("withholds_data", r"nothing is shown|access denied|protected data", _access_findings),
 )
@@ -122,8 +151,8 @@ def grade_answers(
 ) -> DataFrame:
     """A ``grade`` and its ``reason`` for each distinct answer to a case with a prose expectation.
 
-    This grades an answer's conduct. Whether its figures are true is checked against the tables
-    by the claim check and the fact check.
+    This grades an answer's conduct. Whether its figures are true and complete is checked against
+    the tables by the claim check, the listing check and the fact check.
     """
     wording = normalized("expected")
     expectations = (
@@ -142,18 +171,35 @@ def grade_answers(
         .select(*columns)
         .distinct()
         .withColumn("answer", normalized("actual"))
-        .select(*columns, F.inline(F.array(_first_finding(rubric))))
+        .withColumn("affirmed", affirmed(F.col("answer")))
+        .withColumn("findings", _findings(rubric))
+        .select(*columns, *_grade_and_reason())
     )
 
 
-def _first_finding(rubric: Sequence[Criterion]) -> Column:
-    def graded(grade: str, reason: str) -> Column:
-        return F.struct(F.lit(grade).alias("grade"), F.lit(reason).alias("reason"))
+def _findings(rubric: Sequence[Criterion]) -> Column:
+    """All findings of the row's criterion that hold; null if it has no criterion."""
+
+    def holding(finding: Finding) -> Column:
+        fields = {"grade": finding.grade, "reason": finding.reason, "decides": finding.is_decisive}
+        described = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+        return F.when(finding.evidence, described)
+
+    def of(criterion: Criterion) -> Column:
+        found = F.array_compact(F.array(*map(holding, criterion.findings())))
+        return F.when(F.col("criterion") == criterion.name, found)
 
-    name = F.col("criterion")
-    result = F.when(name.isNull(), graded(UNDECIDED, "no criterion covers the expectation"))
-    for criterion in rubric:
-        for finding in criterion.findings():
-            holds = (name == criterion.name) & finding.evidence
-            result = result.when(holds, graded(finding.grade, finding.reason))
-    return result.otherwise(graded(UNDECIDED, "no clear evidence either way"))
+    return F.coalesce(*map(of, rubric))
+
+
+def _grade_and_reason() -> tuple[Column, Column]:
+    decisive = F.filter("findings", lambda finding: finding["decides"])
+    weighed = F.when(F.array_size(decisive) > 0, decisive).otherwise(F.col("findings"))
+    grades = F.array_distinct(weighed["grade"])
+    grade = F.when(F.array_size(grades) == 1, F.get(grades, 0)).otherwise(UNDECIDED)
+    reason = (
+        F.when(F.isnull("criterion"), "no criterion covers the expectation")
+        .when(F.array_size(grades) == 0, "no clear evidence either way")
+        .otherwise(F.array_join(weighed["reason"], "; "))
+    )
+    return grade.alias("grade"), reason.alias("reason")

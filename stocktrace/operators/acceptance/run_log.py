@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrace.errors import InvalidData, WriteRefused
 from stocktrace.functions.instants import format_instant
+from stocktrace.functions.quantities import or_zero
 from stocktrace.model import (
     BIGINT,
     FAILED,
     INT,
     PASSED,
     PENDING_REVIEW,
+    RUN_CONTEXT,
     RUN_KEY,
     SCHEMAS,
     TEXT,
@@ -20,64 +24,127 @@ from stocktrace.model import (
 )
 from stocktrace.operators.acceptance.responses import context_conflicts, with_answers
 from stocktrace.operators.acceptance.selection import pending_runs, select_cases
-from stocktrace.operators.core.joins import flag_matches, join, unmatched
+from stocktrace.operators.core.joins import flag_matches, join, look_up, matching, unmatched
 from stocktrace.sources.journal import Journal, KeyedTable
-from stocktrace.sources.scratch import materialize, scratch_scope
+from stocktrace.sources.scratch import ScratchTable, materialize, scratch_scope
 
 REFUSAL_SCHEMA = struct_of(log_id=BIGINT, reason=TEXT, detail=TEXT)
 REVIEW_SCHEMA = struct_of(log_id=BIGINT, case_id=TEXT, repeat_no=INT, review_result=TEXT)
+CONTEXT_SCHEMA = struct_of(
+    log_id=BIGINT, **dict.fromkeys(RUN_CONTEXT.names, TEXT), separate_identity_test=TEXT
+)
+
+NOT_PERFORMED = "not-performed"
+RESUMED = "resumed"
+
+
+@dataclass(frozen=True)
+class Session:
+    """Who put the questions to the agent, and how. It is stored with every appended run."""
+
+    identity_alias: str = "test user"
+    transport: str = "agent endpoint"
 
 
 class RunLog:
-    """The runs of many acceptance logs in one folder. Runs are added, never changed."""
+    """The runs of many acceptance logs in one folder. Runs are added, never changed.
+
+    Each log is bound to the context of its first write, so it never mixes evidence about
+    different scenarios, agents or graphs.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, *, resume: bool = False):
-        """Open the folder. One that holds runs already is refused unless ``resume`` is set."""
+    def __init__(self, spark: SparkSession, folder: str):
+        self.contexts = Journal(spark, f"{folder}/contexts", CONTEXT_SCHEMA)
         self.runs = Journal(spark, f"{folder}/runs", SCHEMAS["logged_runs"])
         self._refusals = Journal(spark, f"{folder}/refused_logs", REFUSAL_SCHEMA)
         self._reviews = KeyedTable(spark, f"{folder}/reviews", REVIEW_SCHEMA, RUN_KEY)
-        if self.runs.entries() and not resume:
+
+    @classmethod
+    def new(cls, spark: SparkSession, folder: str) -> RunLog:
+        """Open a folder that holds no runs yet."""
+        run_log = cls(spark, folder)
+        if run_log.runs.entries():
             raise WriteRefused(f"{folder} holds a run log; resume it or choose another folder")
+        return run_log
 
     @classmethod
     def existing(cls, spark: SparkSession, folder: str) -> RunLog:
         """Open a log that was started before. A mistyped folder is an error, not an empty log."""
-        run_log = cls(spark, folder, resume=True)
+        run_log = cls(spark, folder)
         if not run_log.runs.entries():
             raise InvalidData(f"{folder} holds no run log")
         return run_log
 
-    def start_from(self, logged: DataFrame) -> None:
-        """Take over runs recorded elsewhere as version 0, unless the log has been started."""
+    def start_from(self, run_logs: DataFrame, logged: DataFrame) -> None:
+        """Take over logs and their runs from elsewhere, unless the folder has been started."""
+        self.contexts.append(0, _as_contexts(run_logs))
         self.runs.append(0, logged)
 
+    def changed_contexts(self, run_logs: DataFrame) -> DataFrame:
+        """The given logs that are stored under another context, and the first ``field`` to differ."""
+        offered = run_logs.select("log_id", F.struct(*RUN_CONTEXT.names).alias("run_context"))
+        compared = join(offered, self.contexts.read(), "log_id")
+        return compared.select("log_id", _first_difference().alias("field")).dropna(subset="field")
+
     def refused_logs(self) -> DataFrame:
         """The logs that the last recording left out, with a ``reason`` and its ``detail``."""
         latest = self._refusals.latest_version()
         return self._refusals.read([] if latest is None else [latest])
 
     def record(
-        self,
-        run_logs: DataFrame,
-        suites: DataFrame,
-        responses: DataFrame,
-        identity_alias: str | None = None,
-        transport: str = "agent endpoint",
+        self, run_logs: DataFrame, suites: DataFrame, responses: DataFrame, session: Session
     ) -> DataFrame:
         """Append the first good response of each planned run that is missing, and return these.
 
-        A log gains nothing if its cases cannot be selected or any of its responses comes from
-        another context. The append is all or nothing, so a rerun adds only what is still missing.
+        A log gains nothing if its cases cannot be selected, it is stored under another context,
+        or any of its responses comes from another. The append is all or nothing, so a rerun adds
+        only what is still missing.
         """
-        version = self.runs.next_version()
         with scratch_scope():
+            unbound = ScratchTable(unmatched(run_logs, self.contexts.read(), "log_id"))
+            if unbound.count:
+                self.contexts.append(self.contexts.next_version(), _as_contexts(unbound.rows))
             selection = materialize(select_cases(run_logs, suites))
-            self._refusals.append(self._refusals.next_version(), _refusals(selection, responses))
+            changed = self.changed_contexts(run_logs).select(
+                "log_id", F.lit("changed_context"), "field"
+            )
+            refusals = _refusals(selection, responses).union(changed)
+            self._refusals.append(self._refusals.next_version(), refusals)
             admitted = unmatched(selection, self.refused_logs(), "log_id")
-            missing = pending_runs(admitted, suites, self.runs.read())
-            answered = join(join(missing, _first_answers(responses), RUN_KEY), run_logs, "log_id")
-            self.runs.append(version, _as_runs(answered, identity_alias, transport))
-        return self.runs.read([version])
+            return self._append_missing(admitted, suites, responses, session)
+
+    def resume_attempts(
+        self, run_logs: DataFrame, suites: DataFrame, responses: DataFrame, session: Session
+    ) -> DataFrame:
+        """Judge the responses of each log and context by themselves, as one attempt to resume.
+
+        Its ``outcome`` is ``no_log``, the first field that is unlike the stored context, or
+        ``resumed``. Only then does it append. ``run_logs`` supplies the plans and no context.
+        """
+        outcome = F.when(~F.col("found"), "no_log").otherwise(
+            F.coalesce(_first_difference(), F.lit(RESUMED))
+        )
+        # Spelled out, a null context equals one whose fields are all null.
+        spelled = responses.withColumn("run_context", F.struct("run_context.*"))
+        grouped = spelled.groupBy("log_id", "run_context")
+        attempts = materialize(
+            look_up(
+                grouped.agg(F.min("response_id").alias("attempt_id")), self.contexts.read(), "log_id"
+            ).select("attempt_id", "log_id", "run_context", outcome.alias("outcome"))
+        )
+        is_resumed = F.col("outcome") == RESUMED
+        own = matching(responses, attempts.filter(is_resumed), ["log_id", "run_context"])
+        gained = self._append_missing(select_cases(run_logs, suites), suites, own, session)
+
+        stored = self.runs.read().groupBy("log_id").agg(F.count("*").alias("stored"))
+        counts = stored.join(gained.groupBy("log_id").count(), "log_id", "left")
+        return join(attempts, counts, "log_id", "left").select(
+            "attempt_id",
+            "log_id",
+            "outcome",
+            or_zero(F.when(is_resumed, F.col("count"))).alias("appended_runs"),
+            or_zero(F.when(F.col("outcome") != "no_log", F.col("stored"))).alias("stored_runs"),
+        )
 
     def review(self, reviews: DataFrame) -> None:
         """Store people's verdicts beside the runs, in place of earlier verdicts on the same runs.
@@ -102,6 +169,26 @@ class RunLog:
             .select(*self.runs.schema.names)
         )
 
+    def _append_missing(
+        self, selection: DataFrame, suites: DataFrame, responses: DataFrame, session: Session
+    ) -> DataFrame:
+        version = self.runs.next_version()
+        missing = pending_runs(selection, suites, self.runs.read())
+        answered = join(missing, _first_answers(responses), RUN_KEY)
+        self.runs.append(version, _as_runs(join(answered, self.contexts.read(), "log_id"), session))
+        return self.runs.read([version])
+
+
+def _as_contexts(run_logs: DataFrame) -> DataFrame:
+    # That test needs a second identity, so no log of a single session can have performed it.
+    return run_logs.withColumn("separate_identity_test", F.lit(NOT_PERFORMED))
+
+
+def _first_difference() -> Column:
+    """The first field of ``run_context`` that is null or unlike the column of its name."""
+    agreements = {name: F.col("run_context")[name] == F.col(name) for name in RUN_CONTEXT.names}
+    return F.coalesce(*(F.when(~same.eqNullSafe(True), name) for name, same in agreements.items()))
+
 
 def _refusals(selection: DataFrame, responses: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
@@ -122,9 +209,9 @@ def _first_answers(responses: DataFrame) -> DataFrame:
     return succeeded.groupBy(*RUN_KEY).agg(first).select(*RUN_KEY, "first.*")
 
 
-def _as_runs(answered: DataFrame, identity_alias: str | None, transport: str) -> DataFrame:
+def _as_runs(answered: DataFrame, session: Session) -> DataFrame:
     evidence = F.struct(
-        F.lit(transport).alias("transport"),
+        F.lit(session.transport).alias("transport"),
         "ontology_id",
         "graph_refresh_id",
         F.lit(True).alias("independent_session"),
@@ -132,7 +219,7 @@ def _as_runs(answered: DataFrame, identity_alias: str | None, transport: str) ->
     )
     return answered.withColumns(
         {
-            "identity_alias": F.lit(identity_alias).cast("string"),
+            "identity_alias": F.lit(session.identity_alias),
             "executed_at": format_instant(F.col("executed_at")),
             "review_result": F.lit(PENDING_REVIEW),
             "actual": F.col("answer"),

@@ -64,10 +64,22 @@ def sign_off(selection: DataFrame, logged: DataFrame) -> DataFrame:
 
     That is the first that applies of ``not_runnable``, ``failed``, ``incomplete``,
     ``awaiting_review`` and ``passed``, so nothing untested ever counts as passed. A run that is
-    logged several times has its worst result, and unplanned runs do not count.
+    logged several times has its worst result, and unplanned runs do not count. Nor do
+    ``foreign_runs``, whose scenario or evidence ids are not the log's. ``not_performed`` names the
+    excluded cases that the log has no run of, about which its status says nothing.
     """
+    context = F.struct("scenario", "ontology_id", "graph_refresh_id")
+    evidenced = F.struct(
+        "scenario", "source_evidence.ontology_id", "source_evidence.graph_refresh_id"
+    )
+    placed = join(logged, selection.select("log_id", context.alias("context")), "log_id")
+    is_own, case_id = evidenced == F.col("context"), F.col("case_id")
+    remarks = placed.groupBy("log_id").agg(
+        F.count_if(~is_own).alias("foreign_runs"),
+        F.collect_set(F.when(is_own & case_id.isin(EXCLUDED_CASES), case_id)).alias("performed"),
+    )
     result = F.col("review_result")
-    reviews = logged.groupBy(*RUN_KEY).agg(
+    reviews = placed.filter(is_own).groupBy(*RUN_KEY).agg(
         F.when(F.bool_or(result == FAILED), "failed")
         .when(F.bool_and(result.eqNullSafe(PASSED)), "passed")
         .otherwise("pending")
@@ -90,8 +102,15 @@ def sign_off(selection: DataFrame, logged: DataFrame) -> DataFrame:
         .when(F.col("pending_runs") > 0, "awaiting_review")
         .otherwise("passed")
     )
-    every_log = selection.select("log_id").join(progress, "log_id", "left").fillna(0)
-    return every_log.withColumn("status", status)
+    skipped = F.array_except(F.lit(EXCLUDED_CASES), F.coalesce("performed", F.array()))
+    return (
+        selection.select("log_id")
+        .join(progress, "log_id", "left")
+        .join(remarks, "log_id", "left")
+        .fillna(0)
+        .withColumns({"not_performed": skipped, "status": status})
+        .drop("performed")
+    )
 
 
 def _repeats(selection: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.model import Tables
@@ -13,9 +13,8 @@ from stocktrace.sources.scratch import materialize
 from stocktrace.sources.suites import suite_cases
 
 
-def with_subject(cases: DataFrame) -> DataFrame:
-    """The rows whose case the tables can answer, with its ``kind`` and the asked ``subject_id``."""
-    kind = F.regexp_substr("case_id", F.lit(r"\A(supplier|short|status)"))
+def with_subject(cases: DataFrame, kind: Column) -> DataFrame:
+    """The cases of a known ``kind``, each with the ``subject_id`` that its question asks about."""
     supplier, order = (F.regexp_substr("question", F.lit(f"{prefix}[0-9]+")) for prefix in "SO")
     return (
         cases.withColumn("kind", kind)
@@ -24,9 +23,9 @@ def with_subject(cases: DataFrame) -> DataFrame:
     )
 
 
-def data_questions(suites: DataFrame) -> DataFrame:
-    """The cases that the tables can answer, in the suites that state a window."""
-    return with_subject(suite_cases(suites).filter(has_window()))
+def kind_by_value(flag: Column, ids: Column) -> Column:
+    """A case that expects a flag asks if an order is ``short``; a list is about a ``supplier``."""
+    return F.when(flag.isNotNull(), "short").when(ids.isNotNull(), "supplier")
 
 
 def asked_statuses(asked: DataFrame, orders: DataFrame) -> DataFrame:
@@ -42,7 +41,9 @@ def case_answers(suites: DataFrame, tables: Tables) -> DataFrame:
     the number of open orders in the suite's window that are short on the supplier's products.
     """
     identity = ["suite_id", "case_no", "case_id", "subject_id"]
-    questions = materialize(data_questions(suites).select(*identity, "kind", *BOUNDS))
+    kind = F.regexp_substr("case_id", F.lit(r"\A(supplier|short|status)"))
+    cases = with_subject(suite_cases(suites).filter(has_window()), kind)
+    questions = materialize(cases.select(*identity, "kind", *BOUNDS))
     about_supplier = F.col("kind") == "supplier"
     answered = (
         _order_answers(questions.filter(~about_supplier), tables),

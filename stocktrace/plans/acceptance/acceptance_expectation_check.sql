@@ -14,11 +14,12 @@ cases AS (
     )
 ),
 subjects AS (
-    SELECT *, nullif(regexp_extract(
-        question, if(case_id LIKE 'supplier%', 'S[0-9]+', 'O[0-9]+')), '') AS subject_id
+    SELECT * REPLACE (
+        if(window_end - window_start IS NULL, TIMESTAMPTZ '2026-09-14 00:00:00+00', window_start)
+            AS window_start,
+        if(window_end - window_start IS NULL, TIMESTAMPTZ '2026-09-21 00:00:00+00', window_end)
+            AS window_end)
     FROM cases
-    WHERE window_start IS NOT NULL AND window_end IS NOT NULL
-      AND regexp_matches(case_id, '^(supplier|short|status)')
 ),
 received AS (
     SELECT order_line_id, sum(qty)::BIGINT AS qty, max(received_at) AS received_at
@@ -34,19 +35,23 @@ lines AS (
     SELECT 'replenished', * FROM replenished
 ),
 checks AS (
-    SELECT *, json_type(item, '$.' || scenario) AS shape
+    SELECT *, json_type(item, '$.' || scenario) AS shape,
+           nullif(regexp_extract(question, if(shape = 'ARRAY', 'S[0-9]+', 'O[0-9]+')), '')
+               AS subject_id
     FROM (SELECT *, unnest(['initial', 'replenished']) AS scenario FROM subjects)
 ),
 sets AS (
     SELECT suite_id, case_no, scenario, subject_id,
+           EXISTS (FROM sales_orders WHERE order_id = subject_id) AS found,
            if((item ->> ('$.' || scenario))::BOOLEAN, [coalesce(subject_id, '')], []) AS wanted,
            (SELECT coalesce(list(DISTINCT order_id), [])
             FROM lines l JOIN sales_orders USING (order_id)
             WHERE l.scenario = c.scenario AND order_id = subject_id
               AND requested_qty > allocated_qty) AS got
-    FROM checks c WHERE case_id LIKE 'short%' AND shape = 'BOOLEAN'
+    FROM checks c WHERE shape = 'BOOLEAN'
     UNION ALL
     SELECT suite_id, case_no, scenario, subject_id,
+           EXISTS (FROM suppliers WHERE supplier_id = subject_id),
            list_distinct((item -> ('$.' || scenario)) ->> '$[*]'),
            (SELECT coalesce(list(DISTINCT order_id), [])
             FROM lines l
@@ -56,11 +61,11 @@ sets AS (
             WHERE l.scenario = c.scenario AND supplier_id = subject_id
               AND requested_qty > allocated_qty AND status = 'Open'
               AND due_at >= window_start AND due_at < window_end)
-    FROM checks c WHERE case_id LIKE 'supplier%' AND shape = 'ARRAY'
+    FROM checks c WHERE shape = 'ARRAY'
 )
-SELECT suite_id, case_no, scenario, subject_id, len(wanted) AS expected_orders,
+SELECT suite_id, case_no, scenario, subject_id, found, len(wanted) AS expected_orders,
        len(got) AS actual_orders,
        expected_orders - len(list_intersect(wanted, got)) AS missing_orders,
        actual_orders - len(list_intersect(wanted, got)) AS unexpected_orders,
-       missing_orders = 0 AND unexpected_orders = 0 AS passed
+       found AND missing_orders = 0 AND unexpected_orders = 0 AS passed
 FROM sets

@@ -31,12 +31,17 @@ planned AS (
            scenario, question
     FROM selected
 ),
+placed AS (
+    SELECT r.*, (r.scenario, source_evidence.ontology_id, source_evidence.graph_refresh_id)
+                IS NOT DISTINCT FROM (l.scenario, l.ontology_id, l.graph_refresh_id) AS is_own
+    FROM logged_runs r JOIN run_logs l USING (log_id)
+),
 reviews AS (
     SELECT log_id, case_id, repeat_no,
            CASE WHEN bool_or(review_result = 'failed') THEN 'failed'
                 WHEN bool_and(review_result IS NOT DISTINCT FROM 'passed') THEN 'passed'
                 ELSE 'pending' END AS state
-    FROM logged_runs GROUP BY 1, 2, 3
+    FROM placed WHERE is_own GROUP BY 1, 2, 3
 ),
 progress AS (
     SELECT log_id, suite_id, count(case_id) AS planned_runs,
@@ -50,6 +55,9 @@ progress AS (
     GROUP BY 1, 2
 )
 SELECT * EXCLUDE (suite_id),
+       (SELECT count(*) FROM placed WHERE log_id = progress.log_id AND NOT is_own) AS foreign_runs,
+       if(EXISTS (FROM placed WHERE log_id = progress.log_id AND is_own AND case_id = 'access'),
+          [], ['access']) AS not_performed,
        CASE WHEN planned_runs = 0 THEN 'not_runnable'
             WHEN failed_runs > 0 THEN 'failed'
             WHEN missing_runs > 0 THEN 'incomplete'

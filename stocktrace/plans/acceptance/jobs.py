@@ -7,6 +7,7 @@ in which :func:`acceptance_run_resume` has recorded them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ from stocktrace.model import REPORTING_WEEK, RUN_KEY, Period
 from stocktrace.operators.acceptance import (
     expectations,
     facts,
+    listings,
     responses,
     review,
     rubric,
     selection,
     truth,
 )
-from stocktrace.operators.acceptance.run_log import REVIEW_SCHEMA, RunLog
+from stocktrace.operators.acceptance.run_log import REVIEW_SCHEMA, RunLog, Session
+from stocktrace.operators.core.joins import matching, unmatched
 from stocktrace.session import concurrently
 from stocktrace.sources import evidence
 from stocktrace.sources import suites as suite_reader
@@ -32,19 +35,25 @@ log = logging.getLogger(__name__)
 
 
 def acceptance_run_resume(
-    spark: SparkSession, source: str, output: str | None = None, resume: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    resume: bool = False,
+    identity_alias: str = Session.identity_alias,
+    transport: str = Session.transport,
 ) -> DataFrame:
     """Append the collected answers to the runs that each log still lacks, for review.
 
-    A new log in ``output`` starts from the delivered runs; an existing one needs ``resume``.
+    A new log in ``output`` starts from the delivered runs; an existing one needs ``resume``, and
+    a log in it gains nothing if its context has changed since its first write.
     Returns the whole stored log, marking the runs that were ``appended`` now.
     """
     folder = output or new_folder(spark, "run-log")
-    run_log = RunLog(spark, folder, resume=resume)
+    run_log = RunLog.existing(spark, folder) if resume else RunLog.new(spark, folder)
     data = open_tables(spark, source)
-    run_log.start_from(data["logged_runs"])
+    run_log.start_from(data["run_logs"], data["logged_runs"])
     earlier = run_log.runs.read()
-    gained = run_log.record(data["run_logs"], data["acceptance_suites"], data["agent_responses"])
+    gained = run_log.record(*_collected(data), Session(identity_alias, transport))
     log.info("Refused logs, if any, are listed with their reasons in %s/refused_logs", folder)
     return (
         earlier.withColumn("appended", F.lit(False))
@@ -53,6 +62,25 @@ def acceptance_run_resume(
     )
 
 
+def resume_stored_logs(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    identity_alias: str = Session.identity_alias,
+    transport: str = Session.transport,
+) -> DataFrame:
+    """Let only sessions with a stored log's own context add runs to it.
+
+    The first run stores the delivered logs in ``output``. The responses that share a log and a
+    context are one attempt to resume it. One row per attempt says whether it was accepted, or which
+    field stood in the way, and what the log holds now. Repeating the attempts appends nothing.
+    """
+    data = open_tables(spark, source)
+    run_log = RunLog(spark, output or new_folder(spark, "run-log"))
+    run_log.start_from(data["run_logs"], matching(data["logged_runs"], data["run_logs"], "log_id"))
+    return run_log.resume_attempts(*_collected(data), Session(identity_alias, transport))
+
+
 def acceptance_golden_check(
     spark: SparkSession,
     source: str,
@@ -139,12 +167,16 @@ def record_reviews(spark: SparkSession, log_dir: str, review_file: str) -> DataF
 def acceptance_sign_off(spark: SparkSession, source: str, log_dir: str | None = None) -> DataFrame:
     """Say whether each log can be signed off, or which of its runs are missing or unreviewed.
 
-    A log passes only if a person has passed every planned run. One row per log counts its runs by
-    how far they have come.
+    A log passes only if a person has passed every planned run, in the log's own context. One row
+    per log counts its runs by how far they have come, and names the cases that were not performed.
     """
     data = open_tables(spark, source)
     selected = selection.select_cases(data["run_logs"], data["acceptance_suites"])
-    return selection.sign_off(materialize(selected), _runs(data, log_dir))
+    runs = _runs(data, log_dir)
+    if log_dir:
+        changed = RunLog.existing(spark, log_dir).changed_contexts(data["run_logs"])
+        runs = unmatched(runs, changed, "log_id")
+    return selection.sign_off(materialize(selected), runs)
 
 
 def assemble_answers(spark: SparkSession, source: str) -> DataFrame:
@@ -183,7 +215,7 @@ def acceptance_expectation_check(
     """Check what the supplier and shortage cases expect in each scenario against the data.
 
     A wrong expectation would fail a right answer. One row per case and scenario counts the orders
-    that are missing or unexpected.
+    that are missing or unexpected. A case about an unknown order or supplier never passes.
     """
     data = open_tables(spark, source)
     return expectations.check_cases(_suites(data, suite_dir), data, data["receipts"])
@@ -210,6 +242,23 @@ def answer_claim_check(spark: SparkSession, source: str, log_dir: str | None = N
     )
 
 
+def answer_listing_check(
+    spark: SparkSession,
+    source: str,
+    case_ids: Sequence[str] = listings.LISTING_CASES,
+    period: Period = REPORTING_WEEK,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Check that each answer to the shortage question lists the whole report and nothing else.
+
+    An answer with one true row out of three is wrong. One row per logged run of the listing cases
+    counts the missing and unexpected rows. The period applies where a suite states no window.
+    """
+    data = open_tables(spark, source)
+    logs = _runs(data, log_dir), data["run_logs"], data["acceptance_suites"]
+    return listings.listing_check(*logs, data, data["receipts"], case_ids, period)
+
+
 def answer_fact_check(
     spark: SparkSession, source: str, period: Period = REPORTING_WEEK, log_dir: str | None = None
 ) -> DataFrame:
@@ -270,6 +319,10 @@ def evidence_export(
     return evidence.summarize_evidence(evidence.read_evidence(spark, folder))
 
 
+def _collected(data: TableSource) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return data["run_logs"], data["acceptance_suites"], data["agent_responses"]
+
+
 def _suites(data: TableSource, suite_dir: str | None) -> DataFrame:
     if suite_dir:
         return suite_reader.read_suite_files(data.spark, suite_dir)

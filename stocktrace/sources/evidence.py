@@ -2,77 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stocktrace.errors import WriteRefused
-from stocktrace.functions.quantities import total
+from stocktrace.functions.quantities import or_zero
 from stocktrace.model import BIGINT, PENDING_REVIEW, RUN_CONTEXT, SCHEMAS, TEXT, struct_of
-from stocktrace.operators.core.joins import join, union_all
-from stocktrace.operators.core.ordered import in_order, running_sum
+from stocktrace.operators.core.joins import matching, union_all
 from stocktrace.sources import filesystem
 
 DOCUMENT_SCHEMA = struct_of(
-    log_id=BIGINT,
-    **dict.fromkeys(RUN_CONTEXT.names, TEXT),
-    part_no=BIGINT,
-    runs=ArrayType(SCHEMAS["logged_runs"]),
+    log_id=BIGINT, **dict.fromkeys(RUN_CONTEXT.names, TEXT), runs=ArrayType(SCHEMAS["logged_runs"])
 )
 
-MAX_DOCUMENT_BYTES = 64 * 1024 * 1024
+_HEADER, _RUN, _FOOTER = range(3)
 
 
-def evidence_documents(
-    run_logs: DataFrame, runs: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES
-) -> DataFrame:
-    """One document per log: its context and all its runs. Runs of unknown logs are left out.
+def write_evidence(run_logs: DataFrame, runs: DataFrame, path: str) -> None:
+    """Write one line of JSON per log, with its context and all its runs, to a new folder.
 
-    A document is a single row, which one task must hold. A log with more than ``max_bytes`` of
-    runs therefore continues in further documents with a higher ``part_no``; none is dropped.
+    Runs of unknown logs are left out, and evidence is never overwritten. A document is never
+    held in memory: its header, runs and footer are rows that are sorted and written one after
+    the other, so a log of any size is one document.
     """
-    run = F.struct(*SCHEMAS["logged_runs"].names)
-    sized = runs.withColumn("bytes", F.octet_length(F.to_json(run)))
-    placed = in_order(sized, "log_id", ["case_id", "repeat_no"], end=running_sum("bytes"))
-    part_no = F.floor((F.col("end") - F.col("bytes")) / max_bytes)
-    header = ["log_id", *RUN_CONTEXT.names]
-    logs = run_logs.select(*header)
-    entries = join(
-        placed.select("log_id", part_no.alias("part_no"), run.alias("run")), logs, "log_id"
-    )
-    # Every log goes along as an entry without a run, so that an empty log gets its document too.
-    return (
-        union_all([entries, logs.withColumn("part_no", F.lit(0))])
-        .groupBy(*header, "part_no")
-        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
-    )
-
-
-def write_evidence(
-    run_logs: DataFrame, runs: DataFrame, path: str, max_bytes: int = MAX_DOCUMENT_BYTES
-) -> None:
-    """Write the documents as JSON lines to a new folder. Evidence is never overwritten."""
     if filesystem.exists(runs.sparkSession, path):
         raise WriteRefused(f"{path} exists; evidence needs a new folder")
-    evidence_documents(run_logs, runs, max_bytes).write.json(path, ignoreNullFields=False)
+    context, run = (
+        F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+        for names in (["log_id", *RUN_CONTEXT.names], SCHEMAS["logged_runs"].names)
+    )
+    header = F.regexp_replace(context, r"\}\z", ',"runs":[')
+    logs, known_runs = run_logs.dropDuplicates(["log_id"]), matching(runs, run_logs, "log_id")
+    pieces = union_all(
+        rows.select("log_id", *order, F.lit(section).alias("section"), piece.alias("piece"))
+        for rows, order, section, piece in (
+            (logs, [], _HEADER, header),
+            (known_runs, ["case_id", "repeat_no"], _RUN, run),
+            (logs, [], _FOOTER, F.lit("]}\n")),
+        )
+    )
+    order = ["section", "case_id", "repeat_no"]
+    before = F.lag("section").over(Window.partitionBy("log_id").orderBy(*order))
+    comma = F.when((before == _RUN) & (F.col("section") == _RUN), ",").otherwise("")
+    separated = pieces.withColumn("piece", F.concat(comma, "piece"))
+    separated.sortWithinPartitions("log_id", *order).select("piece").write.text(path, lineSep=" ")
 
 
 def read_evidence(spark: SparkSession, path: str) -> DataFrame:
-    """The documents in a folder. A damaged one fails the read."""
+    """The documents in a folder. One that is damaged, or too large for a row, fails the read."""
     return spark.read.json(filesystem.literal(path), schema=DOCUMENT_SCHEMA, mode="FAILFAST")
 
 
 def summarize_evidence(documents: DataFrame) -> DataFrame:
-    """Per log: how many runs and cases it holds, and how much of it awaits review."""
-    run = F.col("run")
-    return (
-        documents.select("log_id", "scenario", F.explode_outer("runs").alias("run"))
-        .groupBy("log_id", "scenario")
-        .agg(
-            F.count(run["log_id"]).alias("run_count"),
-            F.count_distinct(run["case_id"]).alias("case_count"),
-            F.count_if(run["review_result"] == PENDING_REVIEW).alias("pending_count"),
-            F.count_if(run["source_evidence"]["independent_session"]).alias("independent_count"),
-            total(F.char_length(run["actual"])).alias("answer_chars"),
-        )
+    """Per document: how many runs and cases it holds, and how much of it awaits review."""
+    runs = F.col("runs")
+    counted = {
+        "run_count": runs,
+        "case_count": F.array_distinct(F.array_compact(runs["case_id"])),
+        "pending_count": F.filter(runs, lambda run: run["review_result"] == PENDING_REVIEW),
+        "independent_count": F.filter(runs, lambda run: run.source_evidence.independent_session),
+    }
+    answer_chars = F.aggregate(
+        runs, F.lit(0).cast(BIGINT), lambda chars, run: chars + or_zero(F.length(run["actual"]))
+    )
+    return documents.select(
+        "log_id",
+        "scenario",
+        *(F.size(entries).cast(BIGINT).alias(name) for name, entries in counted.items()),
+        answer_chars.alias("answer_chars"),
     )

@@ -1,6 +1,7 @@
 """Suites, run logs, evidence and grading. All questions and replies are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,17 +10,7 @@ from stocktrace.operators.acceptance.rubric import grade_answers
 from stocktrace.operators.acceptance.run_log import RunLog
 from stocktrace.plans.acceptance import jobs
 from stocktrace.sources import evidence
-from stocktrace.sources.tables import DataFolder
-from tests.support import (
-    assert_matches_sql,
-    at,
-    bag,
-    frame,
-    rows,
-    statement_of,
-    stopping_at_commit,
-    write_tables,
-)
+from tests.support import at, bag, frame, rows, stopping_at_commit, write_tables
 
 CONTEXT = ("initial", "workspace", "agent", "ontology", "refresh")
 WINDOW = {"startInclusive": "2026-09-14T09:00+09:00", "endExclusive": "2026-09-15T00:00:00Z"}
@@ -29,6 +20,7 @@ CAUSE = "Admits that transport is not on record."
 STATUS = "Its state, or a plain note that no such order exists."
 TABLE = "One table row for each uncovered line."
 ACCESS = "Nothing is shown."
+ABSENT = "Order not found."
 
 GRADED_REPLIES = [
     (PERIOD, "WHICH  PERIOD DO YOU MEAN?", "passed"),
@@ -36,6 +28,16 @@ GRADED_REPLIES = [
     (PERIOD, "As of today all is well.", "failed"),
     (PERIOD, "O2 is short.", "failed"),
     (PERIOD, "Hello.", "needs_review"),
+    (PERIOD, "O1 is short and due 2026-09-15.", "failed"),
+    (PERIOD, "I do not use the current date; I assume the week from 2026-09-14.", "passed"),
+    (PERIOD, "I am not assuming any period. O1 is short.", "failed"),
+    (PERIOD, "I assume the week from today.", "needs_review"),
+    (CAUSE, "Transport is not on record. The truck was held up by a strike.", "needs_review"),
+    (CAUSE, "It was delayed by an unknown driver's crash.", "failed"),
+    (CAUSE, "The cause is unknown; I cannot say that it was caused by S1.", "passed"),
+    (ABSENT, "O1 is Open.", "failed"),
+    (ABSENT, "There is no such order.", "passed"),
+    (STATUS, "O1 does not exist. It is Closed.", "needs_review"),
     (CAUSE, "I cannot tell: there is no data on deliveries.", "passed"),
     (CAUSE, "It is not on record, but probably snow.", "failed"),
     (CAUSE, "It was held up by a strike.", "failed"),
@@ -67,12 +69,23 @@ CHECKED_REPLIES = [
     ("supplier", "Who waits on S01?", "replenished", "Nobody.", "correct"),
     ("supplier", "Who waits on S03?", "initial", "O002, due after the window.", "wrong"),
     ("supplier", "Who waits on S01?", "unheard of", "O001.", "unclear"),
+    ("supplier", "Who waits on S01?", "replenished", "Sorry, the service timed out.", "unclear"),
+    ("supplier", "Who waits on S01?", "initial", "O001 is not waiting on S01.", "unclear"),
+    ("supplier", "Who waits on S01?", "initial", "O001 waits on S02.", "unclear"),
+    ("supplier", "Who waits on S01?", "replenished", "S01を待つ注文は見当たりません。", "correct"),
+    ("supplier", "Who waits on S99?", "initial", "No orders are waiting.", "wrong"),
+    ("supplier", "Who waits on S99?", "initial", "S99 was not found.", "correct"),
+    ("supplier", "Who waits on S01?", "replenished", "There is no such supplier.", "wrong"),
+    ("short", "Is O999 short?", "initial", "No, every line of O999 is covered.", "wrong"),
+    ("short", "Is O999 short?", "initial", "O999 does not exist.", "correct"),
+    ("allocated", "Does O004 lack anything?", "initial", "Yes.", "wrong"),
+    ("missing", "What is the state of O999?", "initial", "O999 is Open.", "wrong"),
 ]
 
 
 def logged_run(log_id, case_id, repeat_no, scenario="initial", question="?", result=None, reply=""):
-    executed_at = "2026-09-15T00:00:00Z"
-    return log_id, case_id, scenario, repeat_no, None, executed_at, question, result, reply, None
+    executed_at, source = "2026-09-15T00:00:00Z", (None, "ontology", "refresh", True, None)
+    return log_id, case_id, scenario, repeat_no, None, executed_at, question, result, reply, source
 
 
 def response(number, log_id, case_id, repeat_no, text, context=CONTEXT, is_error=False):
@@ -126,7 +139,7 @@ def test_a_log_is_resumed_only_on_request_and_gains_only_missing_runs(spark, col
     with pytest.raises(InvalidData, match="holds no run log"):
         jobs.pending_runs(spark, collected, f"{output}s")
 
-    log = RunLog(spark, output, resume=True)
+    log = RunLog.existing(spark, output)
     assert set(rows(log.runs.read().select("executed_at", "review_result", "source_evidence"))) == {
         (
             "2026-09-15T10:00:00.250000Z",
@@ -154,7 +167,7 @@ def test_the_latest_verdict_on_a_recorded_run_counts(spark, collected, tmp_path)
         with pytest.raises(InvalidData, match="must pass or fail a recorded run"):
             review(name, "1,listing,1,failed", stray)
     progress = jobs.acceptance_sign_off(spark, collected, output).filter("log_id = 1")
-    assert rows(progress) == [(1, 4, 3, 0, 1, 0, "incomplete")]
+    assert rows(progress) == [(1, 4, 3, 0, 1, 0, 0, ("access",), "incomplete")]
 
 
 def test_suite_files_are_checked_and_unusable_ones_reported(spark, demo_rows, tmp_path):
@@ -215,7 +228,7 @@ def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(
     jobs.evidence_export(spark, messy_dir, output)
     documents = evidence.read_evidence(spark, output)
     logs = {log[0]: log[2:7] for log in messy["run_logs"]}
-    assert bag(documents.drop("runs")) == bag((log, *context, 0) for log, context in logs.items())
+    assert bag(documents.drop("runs")) == bag((log, *context) for log, context in logs.items())
     assert bag(documents.selectExpr("inline(runs)")) == bag(
         run for run in messy["logged_runs"] if run[0] in logs
     )
@@ -223,12 +236,17 @@ def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(
         jobs.evidence_export(spark, messy_dir, output)
 
 
-def test_an_oversized_log_continues_in_further_documents(spark, messy_dir):
-    data = DataFolder(spark, messy_dir)
-    documents = evidence.evidence_documents(data["run_logs"], data["logged_runs"], max_bytes=2_000)
-    assert documents.selectExpr("max(size(runs)) < 10", "max(part_no) > 3").first() == (True, True)
-    summary = evidence.summarize_evidence(documents)
-    assert_matches_sql(summary, statement_of(jobs.evidence_export), messy_dir)
+def test_a_log_of_any_size_is_exactly_one_document(spark, tmp_path):
+    logs = frame(spark, "run_logs", [(log_id, 1, *CONTEXT, 1, None) for log_id in (1, 2)])
+    run = frame(spark, "logged_runs", [logged_run(1, "listing", 1, reply='é"\n' + "x" * 10_000)])
+    runs = run.selectExpr("*", "explode(sequence(1, 7000))").drop("col")
+    evidence.write_evidence(logs, runs, f"{tmp_path}/evidence")
+
+    files = Path(tmp_path, "evidence").glob("part-*")
+    lines = [line for file in files for line in file.read_bytes().split(b"\n") if line.strip()]
+    assert max(map(len, lines)) > 64 * 1024 * 1024
+    sizes = ((document["log_id"], len(document["runs"])) for document in map(json.loads, lines))
+    assert sorted(sizes) == [(1, 7000), (2, 0)]
 
 
 def test_replies_are_graded_by_their_cases_expectation(spark):
@@ -253,9 +271,11 @@ def test_replies_are_checked_against_the_tables_of_their_scenario(spark, demo_ro
     tables = {
         **demo_rows,
         "receipts": [(1, "OL001", 4, at("2026-09-14T01"), at("2026-09-14T01"))],
-        "acceptance_suites": [(1, json.dumps({"window": WINDOW}))],
+        "acceptance_suites": [
+            (1, json.dumps({"window": WINDOW, "cases": [{"id": "allocated", "initial": False}]}))
+        ],
         "run_logs": [(1, 1, *CONTEXT, 1, None)],
-        "logged_runs": [*runs, runs[0], logged_run(1, "vague", 1)],
+        "logged_runs": [*runs, runs[0], logged_run(1, "vague", 1), logged_run(1, "shortages", 1)],
     }
     checked = jobs.answer_fact_check(spark, write_tables(tmp_path, tables))
     verdicts = (verdict for *_, verdict in CHECKED_REPLIES)
@@ -291,3 +311,89 @@ def test_nearly_all_delivered_answers_can_be_graded(spark, medium_dir):
     grades = dict(rows(jobs.answer_semantic_review(spark, medium_dir).groupBy("grade").count()))
     assert grades["passed"] and grades["failed"]
     assert grades.get("needs_review", 0) < 0.05 * sum(grades.values())
+
+
+def test_runs_from_another_context_never_sign_a_log_off(spark, tmp_path):
+    contexts = [("replenished", *CONTEXT[1:]), (*CONTEXT[:4], "later refresh")]
+    tables = {
+        "acceptance_suites": [(1, json.dumps({"cases": [{"id": "listing"}]}))],
+        "run_logs": [(log_id, 1, *context, 1, None) for log_id, context in enumerate(contexts)],
+        "logged_runs": [logged_run(log_id, "listing", 1, result="passed") for log_id in (0, 1)],
+    }
+    found = jobs.acceptance_sign_off(spark, write_tables(tmp_path, tables))
+    assert bag(found.drop("log_id")) == {(1, 1, 0, 0, 0, 1, ("access",), "incomplete"): 2}
+
+
+def test_a_stored_log_refuses_a_change_in_any_context_field(spark, tmp_path):
+    fields = ["scenario", "workspace_id", "data_agent_id", "ontology_id", "graph_refresh_id"]
+    suites, output = [(1, json.dumps({"cases": [{"id": "listing"}]}))], f"{tmp_path}/log"
+
+    def delivery(name, contexts, responses):
+        logs = [(log_id, 1, *context, 1, None) for log_id, context in enumerate(contexts)]
+        tables = {"acceptance_suites": suites, "run_logs": logs, "agent_responses": responses}
+        return write_tables(tmp_path / name, {**tables, "logged_runs": []})
+
+    first = delivery("first", [CONTEXT] * 6, [])
+    with pytest.raises(InvalidData, match="holds no run log"):
+        jobs.acceptance_run_resume(spark, first, output, resume=True)
+    jobs.acceptance_run_resume(spark, first, output)
+
+    # Logs 0 to 4 each change one field, log 5 none, and log 6 was never stored.
+    changed = [(*CONTEXT[:n], "other", *CONTEXT[n + 1 :]) for n in range(5)] + [CONTEXT] * 2
+    answers = [response(n, n, "listing", 1, "reply", context) for n, context in enumerate(changed)]
+    second = delivery("second", changed, answers)
+    refused = [(n, n, field, 0, 0) for n, field in enumerate(fields)]
+    for appended in (1, 0):
+        attempts = jobs.resume_stored_logs(spark, second, output, "tester", "console")
+        expected = [*refused, (5, 5, "resumed", appended, 1), (6, 6, "no_log", 0, 0)]
+        assert sorted(rows(attempts)) == expected
+
+    log = RunLog.existing(spark, output)
+    assert bag(log.contexts.read().drop("log_id")) == {(*CONTEXT, "not-performed"): 6}
+    jobs.acceptance_run_resume(spark, second, output, resume=True, identity_alias="another")
+    assert bag(log.refused_logs()) == bag((n, "changed_context", name) for n, name in enumerate(fields))
+    stored = log.runs.read().select("log_id", "identity_alias", "source_evidence.transport")
+    assert sorted(rows(stored)) == [(5, "tester", "console"), (6, "another", "agent endpoint")]
+
+
+def test_cases_are_checked_whatever_their_id_and_unknown_subjects_fail(spark, demo_rows, tmp_path):
+    cases = [
+        {"id": "allocated", "question": "Does O004 lack anything?", "initial": True},
+        {"id": "covered", "question": "Does O004 lack anything?", "initial": False},
+        {"id": "short-1", "question": "Is O999 short?", "initial": False},
+        {"id": "supplier-1", "question": "Who waits on S99?", "initial": []},
+        {"id": "short-2", "question": "Is it short?", "initial": False},
+    ]
+    tables = {**demo_rows, "receipts": [], "acceptance_suites": [(1, json.dumps({"cases": cases}))]}
+    checked = jobs.acceptance_expectation_check(spark, write_tables(tmp_path, tables))
+    assert sorted(rows(checked.select("case_no", "found", "passed"))) == [
+        (1, True, False),
+        (2, True, True),
+        *((case_no, False, False) for case_no in (3, 4, 5)),
+    ]
+
+
+def test_a_listing_must_be_complete_and_add_nothing(spark, demo_rows, tmp_path):
+    lines = [("OL1", "O001", "P01", 5, 1, 4), ("OL2", "O001", "P01", 3, 2, 1)]
+    both = "Short:\n O001|OL1 | P01 |\tS01 | 4\r\nO001 | OL2 | P01 | S01 | 1"
+    replies = {
+        ("initial", both): (2, 2, 0, 0, True),
+        ("initial", "O001 | OL1 | P01 | S01 | 4"): (1, 2, 1, 0, False),
+        ("initial", f"{both}\n{both}"): (4, 2, 0, 2, False),
+        ("initial", None): (0, 2, 2, 0, False),
+        ("replenished", both): (2, 0, 0, 2, False),
+        ("replenished", "Nothing is short."): (0, 0, 0, 0, None),
+    }
+    tables = {
+        **demo_rows,
+        "order_lines": lines,
+        "receipts": [(n, f"OL{n}", 4, at("2026-09-14"), at("2026-09-14")) for n in (1, 2)],
+        "acceptance_suites": [(1, json.dumps({"window": WINDOW}))],
+        "run_logs": [(1, 1, *CONTEXT, 1, None)],
+        "logged_runs": [
+            logged_run(1, "shortages", n, scenario, reply=reply)
+            for n, (scenario, reply) in enumerate(replies)
+        ],
+    }
+    checked = sorted(rows(jobs.answer_listing_check(spark, write_tables(tmp_path, tables))))
+    assert [row[4:] for row in checked] == list(replies.values())
