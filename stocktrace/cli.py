@@ -67,9 +67,9 @@ CONVERSIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run one job, then write its result or show the first rows. Returns the exit status."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = vars(parser.parse_args(argv))
     try:

@@ -113,7 +113,8 @@ def fact_check(
 
 def _declared_kinds(logs: DataFrame, suites: DataFrame) -> DataFrame:
     """The ``declared_kind`` of each log's cases, by what the first case of that id expects."""
-    flag, ids = (F.coalesce(*(f"{name}_{value}" for name in SCENARIOS)) for value in ("flag", "ids"))
+    flag = F.coalesce(*(f"{scenario}_flag" for scenario in SCENARIOS))
+    ids = F.coalesce(*(f"{scenario}_ids" for scenario in SCENARIOS))
     first = F.min_by(kind_by_value(flag, ids), "case_no").alias("declared_kind")
     return join(logs, suite_cases(suites).groupBy("suite_id", "case_id").agg(first), "suite_id")
 
@@ -188,7 +189,8 @@ def _count_listed(
 
     def count_matches() -> DataFrame:
         short = materialize(listed)
-        due = window_totals(matching(times, short, "order_id"), short, "order_id", "due_at", ["due"])
+        own_times = matching(times, short, "order_id")
+        due = window_totals(own_times, short, "order_id", "due_at", ["due"])
         in_window = join(short, due.filter(F.col("due") > 0), ["order_id", *BOUNDS])
         return in_window.groupBy(*key).agg(F.count("*").alias("matched_orders"))
 

@@ -81,7 +81,7 @@ class RunLog:
         self.runs.append(0, logged)
 
     def changed_contexts(self, run_logs: DataFrame) -> DataFrame:
-        """The given logs that are stored under another context, and the first ``field`` to differ."""
+        """The logs that are stored under another context, and the first ``field`` to differ."""
         offered = run_logs.select("log_id", F.struct(*RUN_CONTEXT.names).alias("run_context"))
         compared = join(offered, self.contexts.read(), "log_id")
         return compared.select("log_id", _first_difference().alias("field")).dropna(subset="field")
@@ -127,11 +127,9 @@ class RunLog:
         # Spelled out, a null context equals one whose fields are all null.
         spelled = responses.withColumn("run_context", F.struct("run_context.*"))
         grouped = spelled.groupBy("log_id", "run_context")
-        attempts = materialize(
-            look_up(
-                grouped.agg(F.min("response_id").alias("attempt_id")), self.contexts.read(), "log_id"
-            ).select("attempt_id", "log_id", "run_context", outcome.alias("outcome"))
-        )
+        offered = grouped.agg(F.min("response_id").alias("attempt_id"))
+        judged = look_up(offered, self.contexts.read(), "log_id")
+        attempts = materialize(judged.select(*offered.columns, outcome.alias("outcome")))
         is_resumed = F.col("outcome") == RESUMED
         own = matching(responses, attempts.filter(is_resumed), ["log_id", "run_context"])
         gained = self._append_missing(select_cases(run_logs, suites), suites, own, session)

@@ -77,7 +77,7 @@ def _with_queues(needs: DataFrame) -> DataFrame:
 
 
 def _heads(needs: ScratchTable, turn: Sequence[str], limit: int) -> DataFrame:
-    """The needs of each queue's first orders, as many whole ones as have ``limit`` needs at most."""
+    """The needs of as many whole orders from each queue's head as have ``limit`` at most."""
     first = in_order(needs, _QUEUE, turn, place=running_sum(F.lit(1)))
     cut_orders = first.filter(F.col("place") == limit + 1)
     return unmatched(first.filter(F.col("place") <= limit), cut_orders, "order_id")

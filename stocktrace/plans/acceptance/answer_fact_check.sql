@@ -59,7 +59,8 @@ readings AS (
 claims AS (
     SELECT DISTINCT log_id, case_id, repeat_no, scenario, kind, subject_id, says_absent,
            CASE WHEN checked_kind = 'short' THEN NOT says_absent
-               AND nullif(regexp_extract(answer, '^(yes|no)([,.!:;]|$)', 1), '') = 'yes' END AS flag,
+               AND nullif(regexp_extract(answer, '^(yes|no)([,.!:;]|$)', 1), '') = 'yes'
+           END AS flag,
            CASE WHEN checked_kind = 'supplier' AND if(len(orders) > 0,
                NOT says_absent AND NOT regexp_matches(answer,
                    '\b(no|not|never|cannot|without|neither|nor|except)\b|n''t\b|ません|ない'),

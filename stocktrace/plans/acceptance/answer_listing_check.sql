@@ -36,7 +36,8 @@ listed AS (
         '\s*O\d+\s*\|\s*OL\d+\s*\|\s*P\d+\s*\|\s*S\d+\s*\|\s*\d{1,18}\s*')
 ),
 sides AS (
-    SELECT run_no, count(*) FILTER (is_listed) AS listed, count(*) FILTER (NOT is_listed) AS reported
+    SELECT run_no, count(*) FILTER (is_listed) AS listed,
+           count(*) FILTER (NOT is_listed) AS reported
     FROM (
         SELECT run_no, fields[1:4] AS ids, fields[5]::BIGINT AS quantity, true AS is_listed
         FROM listed

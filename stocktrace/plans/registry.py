@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,13 @@ def all_jobs() -> dict[str, Job]:
     """The public functions of every subject's ``jobs`` module."""
     subjects = (info.name for info in pkgutil.iter_modules(plans.__path__) if info.ispkg)
     modules = (import_module(f"{plans.__name__}.{subject}.jobs") for subject in subjects)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -141,7 +141,7 @@ class TableStore:
             if staged := staging.unapplied():
                 log.warning("Completing a stopped load of %s from its staged copies", list(staged))
             sources |= staged or staging.stage(endangered)
-        writes = (partial(self._write, name, rows, name in existing) for name, rows in sources.items())
+        writes = (partial(self._write, name, sources[name], name in existing) for name in sources)
         loaded = dict(zip(sources, concurrently(self.spark, *writes)))
         for name, outcome in loaded.items():
             if outcome.differing_rows:

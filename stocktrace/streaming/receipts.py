@@ -132,7 +132,8 @@ class ClearedShortages(ReceiptJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         is_near = key_range(batch, _LINE)
         shortages = materialize(matching(self._shortages.filter(is_near), batch, _LINE))
-        receipts = self.ledger.read().filter(is_near).unionByName(batch.dropna(subset="received_at"))
+        earlier = self.ledger.read().filter(is_near)
+        receipts = earlier.unionByName(batch.dropna(subset="received_at"))
         self.ledger.upsert(version, matching(receipts, shortages, _LINE))
         history = in_order(
             join(self.ledger.written_by(version), shortages, _LINE),

@@ -351,7 +351,8 @@ def test_a_stored_log_refuses_a_change_in_any_context_field(spark, tmp_path):
     log = RunLog.existing(spark, output)
     assert bag(log.contexts.read().drop("log_id")) == {(*CONTEXT, "not-performed"): 6}
     jobs.acceptance_run_resume(spark, second, output, resume=True, identity_alias="another")
-    assert bag(log.refused_logs()) == bag((n, "changed_context", name) for n, name in enumerate(fields))
+    reasons = [(n, "changed_context", field) for n, field in enumerate(fields)]
+    assert sorted(rows(log.refused_logs())) == reasons
     stored = log.runs.read().select("log_id", "identity_alias", "source_evidence.transport")
     assert sorted(rows(stored)) == [(5, "tester", "console"), (6, "another", "agent endpoint")]
 

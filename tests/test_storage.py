@@ -148,7 +148,8 @@ def test_an_older_record_in_a_later_delivery_does_not_win(spark, tmp_path):
     def deliver(number, status, day):
         payload = json.dumps({"order_id": "O1", "status": status, "due_at": "2026-09-20T00:00:00Z"})
         record = (number, "sales_orders", at(f"2026-09-{day}"), payload)
-        return rows(target.merge(frame(spark, "source_records", [record])).select("status", "action"))
+        merged = target.merge(frame(spark, "source_records", [record]))
+        return rows(merged.select("status", "action"))
 
     target = MergeTarget(spark, str(tmp_path), "sales_orders")
     target.initialize(frame(spark, "sales_orders", [("O1", "Pending", None)]))
