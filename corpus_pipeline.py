@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrace.llm.core.steps import steps_on
 from stocktrace.llm.decontamination import drop_contaminated
-from stocktrace.llm.jobs import RECIPE, SHARDS, read_table
+from stocktrace.llm.jobs import RECIPE, SHARDS
 from stocktrace.llm.mixing import Mix
 from stocktrace.llm.near_duplicates import Similarity, drop_near_duplicates
 from stocktrace.llm.quality import fit_quality_classifier
 from stocktrace.llm.sharding import shuffle_into_shards
 from stocktrace.sources.scratch import ScratchTable
+from stocktrace.sources.tables import open_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to ``labels`` rejects. Without usable labels, all stays."""
-    return fit_quality_classifier(docs, read_table(spark, sf_dir, "labels")).drop_rejected(docs)
+    labels = open_tables(spark, sf_dir).as_delivered("labels")
+    return fit_quality_classifier(docs, labels).drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    benchmark = open_tables(spark, sf_dir).as_delivered("benchmark")
+    return drop_contaminated(docs, benchmark, window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read again, so a lost executor never
     sends the work back to an earlier stage. What a stage needed is freed when it is written.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = open_tables(spark, sf_dir).as_delivered("documents"), None
     for _, stage in STAGES:
         with steps_on(docs):
             written = ScratchTable(stage(spark, docs, sf_dir)).outlive_scope()
