@@ -64,7 +64,8 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     )
     top = _top_levels(_Level(*(column.to_numpy() for column in sums.columns)))
     shared = grams.sparkSession.sparkContext.broadcast(top)
-    return map_partitions(subtrees, partial(_lengths, depth=depth, top=shared), "gram long, bits double")
+    predict = partial(_lengths, depth=depth, top=shared)
+    return map_partitions(subtrees, predict, "gram long, bits double")
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

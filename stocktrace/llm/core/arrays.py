@@ -48,7 +48,7 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fewest links that connect what these links connect: each id to the smallest it reaches."""
+    """The fewest links that connect what these connect: each id to the smallest it reaches."""
     ids, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends = positions.reshape(2, -1)
     roots = np.arange(len(ids))

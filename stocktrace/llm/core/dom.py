@@ -24,7 +24,9 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _UNREAD = "iframe noscript script style textarea title".split()
-_EMPTY = frozenset("area base body col embed head html img input link meta source track wbr".split())
+_IGNORED = frozenset(
+    "area base body col embed head html img input link meta source track wbr".split()
+)
 _ENDED_BY = {
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
@@ -79,7 +81,7 @@ class Node:
         """
         if self.tag in _FURNITURE:
             return True
-        is_menu = self.links > 1 and self.tag not in ("p", TEXT) and self.link_chars > 0.7 * self.chars
+        is_menu = self.tag != "p" and self.links > 1 and self.link_chars > 0.7 * self.chars
         if not (self.is_marked or is_menu):
             return False
         is_large = 2 * self.chars > page.chars - page.link_chars
@@ -135,7 +137,7 @@ class _Builder:
         if tag in ("br", "hr"):
             self._parts.append(" ")
             return
-        if tag in _EMPTY or tag in _FURNITURE and attributes.endswith("/"):
+        if tag in _IGNORED or tag in _FURNITURE and attributes.endswith("/"):
             return
         label, words, is_marked = tag, (), tag == "form"
         if attributes and (tag != "a" or "class" in attributes):
@@ -144,7 +146,8 @@ class _Builder:
             is_marked |= is_hidden or not (is_heading or _FURNITURE_WORDS.isdisjoint(words))
         if (tag == "header" or "header" in words) and not self._open_tags["article"]:
             is_marked = True
-        if tag not in PROSE and tag not in _LAYOUT and (self._open_tags["pre"] or self._open_tags["code"]):
+        # In a listing, names such as "comment" only say how to highlight the code.
+        if is_marked and (self._open_tags["pre"] or self._open_tags["code"]):
             is_marked = False
         is_block = is_marked or tag in PROSE or tag in _LAYOUT or tag in _FURNITURE
         if is_block:

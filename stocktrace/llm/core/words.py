@@ -38,7 +38,9 @@ class Runs(NamedTuple):
     windows: np.ndarray
 
 
-def flat_bytes(texts: pa.Array, prefix: bytes = b"", suffix: bytes = b"") -> tuple[bytes, np.ndarray]:
+def flat_bytes(
+    texts: pa.Array, prefix: bytes = b"", suffix: bytes = b""
+) -> tuple[bytes, np.ndarray]:
     """All texts in a row, each between prefix and suffix, and their offsets. Null is empty."""
     present = texts.cast(pa.binary()).fill_null(b"")
     joined = pc.binary_join_element_wise(prefix, present, suffix, b"")
@@ -86,11 +88,9 @@ class Words:
     def source_span(self, text: int, start: int, end: int) -> bytes:
         """The words ``start`` to ``end`` of one text with the separators that it has itself."""
         begins = self._source_bounds[self.first[text] :]
-        return self._source[
-            begins[start] if start else self._offsets[text] : (
-                begins[end] if end < self.counts[text] else self._offsets[text + 1] - 1
-            )
-        ]
+        low = begins[start] if start else self._offsets[text]
+        high = begins[end] if end < self.counts[text] else self._offsets[text + 1] - 1
+        return self._source[low:high]
 
     @cached_property
     def hashes(self) -> np.ndarray:

@@ -88,7 +88,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     hit = find_contamination(docs, benchmark, window).filter(F.size("hit_words") > 0)
-    return without_documents(docs, ScratchTable(hit.select(*DOCUMENT).distinct()).broadcast_if_few())
+    contaminated = ScratchTable(hit.select(*DOCUMENT).distinct())
+    return without_documents(docs, contaminated.broadcast_if_few())
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:

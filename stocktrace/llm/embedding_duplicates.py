@@ -133,7 +133,8 @@ def _compare_buckets(distinct: DataFrame, hashing: Hashing) -> DataFrame:
     ).select("vertex", "table", F.xxhash64("group", "signature").alias("bucket"))
     crowded = members.groupBy("bucket").count().filter(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / hashing.block_rows)
-    blocked = join(members, crowded, "bucket").withColumn("block", F.pmod(F.xxhash64("vertex"), blocks))
+    block = F.pmod(F.xxhash64("vertex"), blocks)
+    blocked = join(members, crowded, "bucket").withColumn("block", block)
     tiles = join(into_tiles(blocked, F.lit(0), blocks - 1), distinct, "vertex")
     return map_partitions(
         arranged(tiles, "table", "vertex", "group", "copies", "embedding"),

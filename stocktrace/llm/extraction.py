@@ -68,18 +68,19 @@ def _induce(pages: DataFrame, seed_pages: int) -> ScratchTable:
         .groupBy("host")
         .agg(F.sort_array(F.collect_set("html")).alias("pages"))
     )
-    skeletons = ScratchTable(map_partitions(seeds, _merge_seeds, "host string, outline string")).rows
+    merged = map_partitions(seeds, _merge_seeds, "host string, outline string")
+    skeletons = ScratchTable(merged).rows
     counted = map_partitions(
-        join(pages, skeletons, "host"), _count_nodes, "host string, node long, pages long, chars long"
+        join(pages, skeletons, "host"),
+        _count_nodes,
+        "host string, node long, pages long, chars long",
     )
+    by_node = F.sort_array(F.collect_list(F.array("node", "pages", "chars")))
     usage = (
         counted.groupBy("host", "node")
         .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
         .groupBy("host")
-        .agg(
-            F.to_json(F.sort_array(F.collect_list(F.array("node", "pages", "chars")))).alias("usage"),
-            (F.max("chars") > 0).alias("varies"),
-        )
+        .agg(F.to_json(by_node).alias("usage"), (F.max("chars") > 0).alias("varies"))
     )
     return ScratchTable(skeletons.join(usage.filter("varies").drop("varies"), "host"))
 

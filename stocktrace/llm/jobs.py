@@ -21,55 +21,50 @@ from stocktrace.llm.quality import fit_quality_classifier
 from stocktrace.llm.repeated_spans import remove_repeated_spans
 from stocktrace.llm.sharding import write_shards
 from stocktrace.llm.token_counts import Vocabulary, count_tokens
-from stocktrace.sources import filesystem
 from stocktrace.sources.scratch import new_folder
+from stocktrace.sources.tables import open_tables
 
 SHARDS = 40
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2, whole_documents=False)
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{filesystem.literal(str(folder).rstrip('/'))}/{name}.parquet")
-
-
-def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to passages of 50 words that an earlier document has."""
-    docs = read_table(spark, folder, "documents")
+    docs = _table(spark, source, "documents")
     return remove_repeated_spans(docs, window=50, keep_layout=False).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
 
 
-def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_near_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The groups of vectors with the same label and a cosine of at least 0.98."""
-    vectors = read_table(spark, folder, "embeddings")
+    vectors = _table(spark, source, "embeddings")
     return embedding_duplicate_groups(vectors, Hashing(cosine=0.98), within="label")
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """How probable each document is under models of six sevenths of the corpus."""
-    return score_texts(read_table(spark, folder, "documents"), held_out=_in_fold(2, of=7))
+    return score_texts(_table(spark, source, "documents"), held_out=_in_fold(2, of=7))
 
 
-def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's tokens under a SentencePiece model file, by default in ``TOKENIZER_DIR``."""
     if not (vocabulary or "TOKENIZER_DIR" in os.environ):
-        raise ValueError(f"Name a vocabulary, or set TOKENIZER_DIR to a folder with {VOCABULARY_FILE}")
+        raise ValueError(f"Name a vocabulary, or set TOKENIZER_DIR to where {VOCABULARY_FILE} is")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(read_table(spark, folder, "documents"), Vocabulary.from_sentencepiece(path))
+    return count_tokens(_table(spark, source, "documents"), Vocabulary.from_sentencepiece(path))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words that a mix of 150% of the corpus, at weights 3, 1, 2, takes from each document."""
-    return Mix(read_table(spark, folder, "documents"), RECIPE).usage()
+    return Mix(_table(spark, source, "documents"), RECIPE).usage()
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality, as learned from the labels of two thirds of the documents."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
-    labels = read_table(spark, folder, "labels").filter(~held_out)
+    docs, held_out = _table(spark, source, "documents"), _in_fold(1, of=3)
+    labels = _table(spark, source, "labels").filter(~held_out)
     return fit_quality_classifier(docs, labels).score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -78,14 +73,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of each web page."""
-    return extract_main_text(read_table(spark, folder, "pages"))
+    return extract_main_text(_table(spark, source, "pages"))
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (_table(spark, source, name) for name in ("documents", "benchmark"))
     n_hit = F.size("hit_words").cast("long")
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",
@@ -97,18 +92,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def minhash_near_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The groups of documents whose five-word shingles are at least 85% alike."""
-    docs = read_table(spark, folder, "documents")
+    docs = _table(spark, source, "documents")
     return near_duplicate_groups(docs, Similarity(percent=85)).drop("version")
 
 
-def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def shuffled_shards(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the documents as 40 shuffled shards of equal row counts, and list what was stored.
 
     Without ``output``, the shards go to a new folder in the shared one.
     """
-    docs = read_table(spark, folder, "documents")
+    docs = _table(spark, source, "documents")
     stored = write_shards(docs, output or new_folder(spark, "shards"), SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return stored.select(
@@ -122,6 +117,10 @@ def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return open_tables(spark, source).as_delivered(name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -81,10 +81,9 @@ class Mix:
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
         self._records = keyed_records(docs, source=F.col("source").cast("string"), size=size)
         with steps_on(docs):
-            census = ScratchTable(
-                self._records.groupBy(*DOCUMENT, "source", "size").agg(F.count("*").alias("copies")),
-                most=F.max("copies"),
-            ).outlive_scope()
+            alike = self._records.groupBy(*DOCUMENT, "source", "size")
+            counted = alike.agg(F.count("*").alias("copies"))
+            census = ScratchTable(counted, most=F.max("copies")).outlive_scope()
             self._most_copies = census.measures["most"] or 1
             sources = _targets(census.rows, recipe).outlive_scope()
             known = F.broadcast(sources.rows.withColumnRenamed("source", "known"))
@@ -220,7 +219,7 @@ def _shard_draws(sources: ScratchTable, recipe: Recipe) -> DataFrame:
         {"before": F.array_repeat(zero, kinds + 1), "shard": F.lit(0), "shards": F.lit(shards)}
     )
 
-    shard, width, quotas, before, drawn = map(F.col, ("shard", "shards", "quotas", "before", "drawn"))
+    quotas, before, shard, width, drawn = map(F.col, [*nodes.columns, "drawn"])
     left_width = F.shiftright(width + 1, 1)
     left_blocks = F.call_function("div", quotas[kinds] * left_width, width)
     split = multivariate_hypergeometric(quotas, kinds, left_blocks, _draw(recipe, shard, width))

@@ -25,7 +25,7 @@ from itertools import accumulate, count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktrace.llm.core.arrays import offsets_of, run_starts, spanning_links
@@ -116,7 +116,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(first_of_each(repeated, DOCUMENT, "order").select("row.*"))
 
 
-def _precedence():
+def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), *DOCUMENT)
 
 
@@ -274,7 +274,8 @@ def _list_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``earlier`` names a member's lists that sort before this one. Two members that share one of
     those have met there.
     """
-    before = Window.partitionBy("vertex").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    own_lists = Window.partitionBy("vertex").orderBy("bucket")
+    before = own_lists.rowsBetween(Window.unboundedPreceding, -1)
     loaded = ScratchTable(
         members.withColumn("earlier", F.collect_list("bucket").over(before)).join(
             sets.select("vertex", "load"), "vertex"
@@ -294,7 +295,7 @@ def _list_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     return into_tiles(blocked, F.lit(0), partners - 1)
 
 
-def _blocks_for(load):
+def _blocks_for(load: Column) -> Column:
     return F.ceil(F.sum(load) / _BLOCK_DOCUMENTS)
 
 
@@ -376,10 +377,10 @@ def _passes_estimate(
     The union sketch has the values of either up to the end of the sketch that ends first. It is
     a uniform sample of the union of the sets. A sketch that holds its whole set has no end.
     """
-    size = similarity.sketch_size
+    size, no_end = similarity.sketch_size, np.iinfo(np.int64).max
 
     def within_reach(sketches: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
-        ends = [other[size - 1] if len(other) > size else np.iinfo(np.int64).max for other in others]
+        ends = [other[size - 1] if len(other) > size else no_end for other in others]
         return np.stack([sketch.searchsorted(ends, side="right") for sketch in sketches])
 
     ours, theirs = ([shingles[:size] for shingles in side] for side in (left, right))

@@ -167,7 +167,12 @@ def _places(batch: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
 
 
 def _piece_columns(
-    batch: pa.RecordBatch, words: Words, window: int, text: np.ndarray, first: np.ndarray, edges
+    batch: pa.RecordBatch,
+    words: Words,
+    window: int,
+    text: np.ndarray,
+    first: np.ndarray,
+    edges: np.ndarray,
 ) -> Columns:
     # No path has more edges than an edge has words, so its first and last edge spell it out.
     edge_hashes = words.gram_hashes(window)
@@ -180,7 +185,8 @@ def _minimizer_paths(batch: pa.RecordBatch, window: int) -> Columns:
     words = Words(batch["text"], AS_WRITTEN)
     # Long enough that stock phrases rarely match, short enough that paths have many edges.
     runs = words.minimum_runs(window, gram=max(2 * window // 5, 1))
-    return [*_piece_columns(batch, words, window, runs.text, runs.first, runs.windows), runs.minimum]
+    paths = _piece_columns(batch, words, window, runs.text, runs.first, runs.windows)
+    return [*paths, runs.minimum]
 
 
 def _single_edges(batch: pa.RecordBatch, window: int) -> Columns:

@@ -53,7 +53,7 @@ def shuffle_into_shards(
         most_copies = census.measures["most"] or 1
         buckets = math.ceil((census.measures["bytes"] or 1) / bucket_bytes)
         tasks = min(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        scatter = partial(_scatter, most_copies=most_copies, buckets=buckets, tasks=tasks, seed=seed)
+        scatter = partial(_scatter, most=most_copies, buckets=buckets, tasks=tasks, seed=seed)
         counts = dict(scatter(census.rows).groupBy("task").count().collect())
     starts = [0, *accumulate(counts.get(task, 0) for task in range(tasks))]
 
@@ -103,11 +103,11 @@ def fisher_yates(count: int, generator: np.random.Generator) -> list[int]:
     return order
 
 
-def _scatter(rows: DataFrame, most_copies: int, buckets: int, tasks: int, seed: int) -> DataFrame:
+def _scatter(rows: DataFrame, most: int, buckets: int, tasks: int, seed: int) -> DataFrame:
     """Give each copy of each row its ``bucket``, and each ``task`` consecutive buckets."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *DOCUMENT, "copy"), F.lit(buckets))
     return (
-        numbered_copies(rows, most_copies)
+        numbered_copies(rows, most)
         .withColumn("bucket", bucket)
         .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
     )

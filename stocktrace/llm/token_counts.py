@@ -143,8 +143,9 @@ def _count(
             trie.clear()
         pre_tokens, lengths = _pre_tokens(batch["text"])
         coded = pre_tokens.dictionary_encode()
-        distinct = (raw.decode(errors="surrogateescape") for raw in coded.dictionary.to_numpy(False))
-        nodes = np.fromiter(map(trie.insert, distinct), np.int64)[coded.indices.to_numpy()]
-        sums = (piece_sums(np.array(stored)[nodes], lengths) for stored in (trie.counts, trie.scores))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ends = (trie.insert(raw.decode(errors="surrogateescape")) for raw in distinct)
+        nodes = np.fromiter(ends, np.int64)[coded.indices.to_numpy()]
+        sums = (piece_sums(np.array(own)[nodes], lengths) for own in (trie.counts, trie.scores))
         n_bytes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield [batch["doc_id"], n_bytes, *(np.where(n_bytes, own, 0) for own in (lengths, *sums))]

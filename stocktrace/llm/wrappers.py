@@ -145,7 +145,8 @@ def main_text(page: Node, usage: dict[Node, Usage]) -> str:
 
     template = constant(_TEMPLATE_SHARE)
     sizes = varying_chars(page, template)
-    expected = sizes | {n: own.mean_chars for n, own in usage.items() if n in sizes and n.tag not in PROSE}
+    slots = (node for node in usage if node in sizes and node.tag not in PROSE)
+    expected = sizes | {node: usage[node].mean_chars for node in slots}
     slot = page
     while slot.tag != "article" and (inner := _main_child(slot, expected)):
         slot = inner

@@ -43,18 +43,19 @@ def test_every_occurrence_of_every_window_is_found(spark):
         words = prose(draws, draws.randrange(8))
         for passage in draws.choices(passages, k=draws.randrange(3)):
             start = draws.randrange(max(len(passage) - 9, 1))
-            words += passage[start : start + draws.randint(8, 14)] + prose(draws, draws.randrange(3))
+            words += passage[start : start + draws.randint(8, 14)]
+            words += prose(draws, draws.randrange(3))
         text = draws.choice([" ", ", ", "-", "\n"]).join(words)
         docs.append((number, text.title() if number % 4 == 0 else text))
 
-    found = find_contamination(
-        with_clashing_columns(documents(spark, docs)), with_clashing_columns(benchmark(spark, items))
-    )
+    tables = documents(spark, docs), benchmark(spark, items)
+    found = find_contamination(*map(with_clashing_columns, tables))
     assert bag(found.drop("version")) == bag(by_brute_force(docs, items))
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs = documents(spark, [(1, "a b c"), (1, "clean"), (None, "A, b; c"), (None, None), (2, "a b")])
+    texts = [(1, "a b c"), (1, "clean"), (None, "A, b; c"), (None, None), (2, "a b")]
+    docs = documents(spark, texts)
     kept = drop_contaminated(with_clashing_columns(docs), benchmark(spark, [(7, "a b c")]))
     assert bag(kept.select("doc_id", "text", "version")) == bag(
         [(1, "clean", "extra"), (None, None, "extra"), (2, "a b", "extra")]

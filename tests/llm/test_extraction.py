@@ -57,7 +57,7 @@ def test_articles_come_out_of_their_templates(spark):
         ("https://declared.example/menu", "<nav>Home</nav><footer>End</footer>", ""),
         ("https://opaque.example/plain", "Just  text", "Just text"),
         ("https://deep.example/", "<div>" * 5000 + "core", "core"),
-        ("https://long.example/", "<article>" + "<p>word</p>" * 50_000, " ".join(["word"] * 50_000)),
+        ("https://long.example/", "<article>" + "<p>word" * 50_000, " ".join(["word"] * 50_000)),
     ]
     table = pages(spark, [(n // 2 or None, url, html) for n, (url, html, _) in enumerate(cases)])
     expected = [(n // 2 or None, url, text, len(text)) for n, (url, _, text) in enumerate(cases)]
@@ -78,11 +78,11 @@ def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
         ("<p>a&amp;b &lt;c&gt; &#233;&#x1F642;&nbsp;d &amp;amp;", "a&b <c> é🙂 d &amp;"),
         ("<P>in<B>line</B><br>next<!-- <p>no</p> --> 1 < 2</P>", "inline next 1 < 2"),
         ("<p title='a > b'>kept<style>p {}</style><script>cut off", "kept"),
-        ("<article><header><h1>Title</h1></header><p><a href=/>Only a link</a></article>", "Title Only a link"),
+        ("<article><header><h1>Title</h1></header><p><a href=/>A link</a>", "Title A link"),
         ("<form class=has-sidebar><h1>Title</h1><p>Body</p></form>", "Title Body"),
         ("<p>seen<span hidden>not</span><p style='display: none'>not", "seen"),
         ("<pre>x <span class=comment># note</span></pre>", "x # note"),
-        ("<main><section><p>first and longer</section><section><p>second</section>", "first and longer second"),
+        ("<main><section><p>longer</section><section><p>next</section>", "longer next"),
     ],
 )
 def test_a_page_by_itself(html, text):

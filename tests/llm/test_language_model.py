@@ -21,8 +21,9 @@ from tests.support import bag, rows
 
 
 def decisions(text, depth):
-    """Each bit of the text, with the earlier bits of its byte and the bytes before, nearest first."""
-    coded = ("\n" * depth + "".join(f"{w} " for w in split_words(lower_ascii(text))) + "\n").encode()
+    """Each bit, with the earlier bits of its byte and the bytes before, nearest first."""
+    spaced = "".join(f"{word} " for word in split_words(lower_ascii(text)))
+    coded = ("\n" * depth + spaced + "\n").encode()
     for position in range(depth, len(coded)):
         bits = f"{coded[position]:08b}"
         for index in range(8):

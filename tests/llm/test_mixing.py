@@ -13,7 +13,7 @@ from stocktrace.llm.mixing import Mix, Recipe
 from tests.llm.corpus import odd_documents, split_words, with_clashing_columns
 from tests.support import bag, frame, rows
 
-RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, whole_documents=False, block_words=10, shard_blocks=25)
+RECIPE = Recipe((3, 1, 2), budget=1.5, whole_documents=False, block_words=10, shard_blocks=25)
 
 
 def sourced(spark, docs):

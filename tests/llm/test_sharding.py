@@ -15,7 +15,7 @@ def assert_even_and_gapless(places, shards):
     counts = Counter(shard for shard, _ in places)
     sizes = [counts[shard] for shard in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(places) == [(n, slot) for n, size in enumerate(sizes) for slot in range(size)]
 
 
 def test_every_row_is_stored_once_with_all_its_columns(spark, tmp_path):

@@ -12,7 +12,7 @@ from stocktrace.llm.token_counts import PrefixTrie, Vocabulary, count_tokens
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import rows
 
-SMALL = Vocabulary({" ": -2.0, "a": -2.0, "b": -2.0, "c": -2.0, " ab": -3.0, " a": -1.0, "bc": -1.0})
+SMALL = Vocabulary({**dict.fromkeys(" abc", -2.0), " ab": -3.0, " a": -1.0, "bc": -1.0})
 
 
 def by_brute_force(text, vocabulary):
