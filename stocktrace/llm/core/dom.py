@@ -16,6 +16,7 @@ PROSE = frozenset(
     f"{TEXT} address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol"
     " p pre summary ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset(
     "article center details div fieldset form header main section table tbody td tfoot th thead"
     " tr".split()
@@ -54,6 +55,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>|\Z", re.IGNORECASE) for tag in _UNREAD}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Parts of names that number one page, such as "post-1234", or describe it, such as "has-sidebar".
+_INCIDENTAL_NAME = re.compile(r"[-_]\d{3,}\b|\b(has|no|with|without)[-_]\S+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -81,12 +84,24 @@ class Node:
         """
         if self.tag in _FURNITURE:
             return True
-        is_menu = self.tag != "p" and self.links > 1 and self.link_chars > 0.7 * self.chars
-        if not (self.is_marked or is_menu):
+        if not (self.is_marked or self._is_mostly_links() or self._is_titled_as_furniture()):
             return False
         is_large = 2 * self.chars > page.chars - page.link_chars
         return not any(node.tag == "main" or is_large and node.tag == "h1" for node in self.walk())
 
+    def _is_mostly_links(self) -> bool:
+        if self.tag == "p" or self.link_chars <= 0.7 * self.chars:
+            return False
+        is_lone_link = self.tag == "div" and all(node.tag != "h1" for node in self.walk())
+        return self.links > 1 or is_lone_link
+
+    def _is_titled_as_furniture(self) -> bool:
+        """Whether this is a box under a heading such as "3 comments" or "Related posts"."""
+        if self.tag != "div" or not self.children or self.children[0].tag not in _SUBHEADINGS:
+            return False
+        title = " ".join(node.text for node in self.children[0].walk()).lower().split()
+        return len(title) <= 2 and not _FURNITURE_WORDS.isdisjoint(title)
+
 
 def parse(html: str | None) -> Node:
     """The tree of a whole page. Blocks nested very deeply are read as part of their parent."""
@@ -111,12 +126,13 @@ def parse(html: str | None) -> Node:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's label, the words in its names without digits, and whether it is hidden."""
+    """An element's label, the words in its names, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set(re.findall("[a-z]+", names))
+    listed = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _INCIDENTAL_NAME.sub("", listed)
+    words = {word.rstrip("0123456789") for word in re.findall("[a-z0-9]+", names)}
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return " ".join([tag, *sorted(words)]), words, is_hidden
+    return " ".join([tag, *sorted(names.split())]), words, is_hidden
 
 
 class _Builder:
@@ -142,10 +158,10 @@ class _Builder:
         label, words, is_marked = tag, (), tag == "form"
         if attributes and (tag != "a" or "class" in attributes):
             label, words, is_hidden = _describe(tag, attributes)
-            is_heading = tag[0] == "h" and tag in PROSE
+            is_heading = tag == "h1" or tag in _SUBHEADINGS
             is_marked |= is_hidden or not (is_heading or _FURNITURE_WORDS.isdisjoint(words))
-        if (tag == "header" or "header" in words) and not self._open_tags["article"]:
-            is_marked = True
+        if tag == "header" or "header" in words:
+            is_marked |= not (self._open_tags["article"] or self._open_tags["main"])
         # In a listing, names such as "comment" only say how to highlight the code.
         if is_marked and (self._open_tags["pre"] or self._open_tags["code"]):
             is_marked = False

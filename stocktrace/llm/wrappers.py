@@ -17,6 +17,9 @@ _MAX_CHILDREN = 64
 _TEMPLATE_SHARE = 0.6
 _TEMPLATE_SHARE_IN_ARTICLE = 0.8
 
+# The share of the varying text from which a slot with headline and paragraphs is the article.
+_LEAST_STORY_SHARE = 0.25
+
 Pairs = list[tuple[Node, Node]]
 
 
@@ -147,18 +150,16 @@ def main_text(page: Node, usage: dict[Node, Usage]) -> str:
     sizes = varying_chars(page, template)
     slots = (node for node in usage if node in sizes and node.tag not in PROSE)
     expected = sizes | {node: usage[node].mean_chars for node in slots}
-    slot = page
-    while slot.tag != "article" and (inner := _main_child(slot, expected)):
-        slot = inner
 
-    texts = [node for node in _readable(slot, sizes) if node.text]
-    if slot.tag == "article":
-        template = constant(_TEMPLATE_SHARE_IN_ARTICLE)
-    # A slot that is mostly constant holds one article that the site shows again and again.
-    constant_chars = sum(node.chars for node in texts if node in template)
-    if slot is not page and constant_chars > max(expected[slot], sizes[slot]):
-        template = set()
-    return " ".join(node.text for node in texts if node not in template)
+    def content_of(slot: Node) -> list[str]:
+        dropped = constant(_TEMPLATE_SHARE_IN_ARTICLE) if slot.tag == "article" else template
+        texts = [node for node in _readable(slot, sizes) if node.text]
+        # A slot that is mostly constant holds one article that the site shows again and again.
+        constant_chars = sum(node.chars for node in texts if node in dropped)
+        is_reprint = slot is not page and constant_chars > max(expected[slot], sizes[slot])
+        return [node.text for node in texts if is_reprint or node not in dropped]
+
+    return " ".join(text for slot in _article_slots(page, expected) for text in content_of(slot))
 
 
 def _readable(node: Node, sizes: dict[Node, float]) -> Iterator[Node]:
@@ -166,31 +167,39 @@ def _readable(node: Node, sizes: dict[Node, float]) -> Iterator[Node]:
     return (inner for inner in node.walk() if inner in sizes)
 
 
-def _main_child(parent: Node, expected: dict[Node, float]) -> Node | None:
-    """The child that holds the whole article, if the article is not the parent's own."""
+def _article_slots(parent: Node, expected: dict[Node, float]) -> list[Node]:
+    """The smallest nodes from this one down that hold the whole article, in page order."""
 
-    def holds(node: Node, *tags: str) -> bool:
-        return any(inner.tag in tags and expected[inner] for inner in _readable(node, expected))
+    def holding(tag: str) -> list[Node]:
+        return [
+            child
+            for child in slots
+            if child.tag not in PROSE
+            and any(inner.tag == tag and expected[inner] for inner in _readable(child, expected))
+        ]
 
     slots = [child for child in parent.children if expected.get(child)]
-    declared = [child for child in slots if holds(child, "main")] or [
-        child for child in slots if holds(child, "article")
-    ]
-    # Teasers and comments are articles too, so a declaration does not outweigh a headline.
-    headed = [child for child in slots if child.tag not in PROSE and holds(child, "h1")]
-    slots = list(dict.fromkeys(declared + headed)) if declared else slots
-    if not slots:
-        return None
-    best = max(slots, key=expected.get)
-    others = [child for child in slots if child is not best]
-    if best.tag in PROSE or expected[best] <= sum(map(expected.get, others)):
-        return None
+    if parent.tag == "article" or not slots:
+        return [parent]
+    declared, headed = holding("main") or holding("article"), holding("h1")
+    # Teasers and comments may be articles too, and longer, so the headline has the first say.
+    if declared:
+        slots = [child for child in slots if child in declared or child in headed]
+    all_chars = sum(map(expected.get, slots))
+    stories = [child for child in holding("p") if child in headed]
+    best = stories[0] if len(stories) == 1 else None
+    if not best or expected[best] < _LEAST_STORY_SHARE * all_chars:
+        best = max(slots, key=expected.get)
+        if best.tag in PROSE or 2 * expected[best] <= all_chars:
+            return slots if declared else [parent]
+
     is_paragraph = all(child.tag == TEXT for child in best.children)
-    is_one_of_many = best.tag in ("article", "section") or is_paragraph or best.label != best.tag
-    belongs_too = (
-        other.tag in PROSE
-        or (is_one_of_many and other.label == best.label)
-        or (other in headed and best not in headed + declared)
-        for other in others
-    )
-    return None if any(belongs_too) else best
+    is_one_of_many = best.tag == "section" or is_paragraph or best.label != best.tag
+    found = []
+    for child in slots:
+        is_sequel = is_one_of_many and child.label == best.label
+        if child is best:
+            found += _article_slots(best, expected)
+        elif is_sequel or child.tag in PROSE or (child in headed and best not in headed):
+            found.append(child)
+    return found

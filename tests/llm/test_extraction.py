@@ -23,6 +23,11 @@ SITES = {
         <div class=b><div class=c><p>About us: {constant}</p></div>
         <div class=d><h2>{title}</h2><p>Listen to this story{body}<p>Printed on request.</div>
         <div class=e><p>{other}</div></div><div class=f>All rights reserved</div>""",
+    "talkative.example": """<div class="k3ad7f has-sidebar"><div class=c1><h1>{title}</h1>{body}
+        <div class=c4><a href=/buy>{other}</a></div><div><h3>Related posts</h3><p>{other}</div>
+        </div><div class=c2><div><p>{long}</div></div><div class=c3><p>{other}</div></div>""",
+    "split.example": """<div class=t><h1>{title}</h1></div><div class=u>{other}</div>
+        <div class=v>{body}</div><div class=w><p>{constant}</div>""",
     "tables.example": """<table><tr><td><a href=/a>{other}</a> <a href=/b>{other}</a>
         <td><h1>{title}</h1>{body}<td><p>{constant}</table>""",
 }
@@ -45,12 +50,10 @@ def article_on(host, draws):
 def test_articles_come_out_of_their_templates(spark):
     draws = random.Random(16)
     cases = [(f"https://{host}/{n}", *article_on(host, draws)) for host in SITES for n in range(20)]
-    cases += [(None, *article_on("declared.example", draws)), cases[0], cases[0]]
-    cases += [("https://mirror.example/", *article_on("declared.example", draws))] * 6
-    cases[60:] = [
-        (url, html, text if "declared" in (url or "") else f"{text} Tell a friend about us.")
-        for url, html, text in cases[60:]
-    ]
+    # Without other pages to compare it with, nothing marks the last sentence as template.
+    html, text = article_on("declared.example", draws)
+    lone_urls = [None, *["https://mirror.example/"] * 6]
+    cases += [(url, html, f"{text} Tell a friend about us.") for url in lone_urls] + cases[:1] * 2
     cases += [
         ("https://declared.example/null", None, ""),
         ("https://declared.example/empty", "", ""),
