@@ -50,15 +50,15 @@ def fill_in_turn(needs: DataFrame, priority: Sequence[str]) -> DataFrame:
         before.discard()
         return rest
 
-    while not filled or undecided.count > limit:
+    while not filled or undecided.count:
         undecided = settle(_certain_to_fit(undecided, turn), undecided)
-        if undecided.count > limit:
-            if _QUEUE not in undecided.rows.columns:
-                undecided = ScratchTable(_with_queues(undecided.rows))
-            undecided = settle(_walk_queues(_heads(undecided, turn, limit), turn), undecided)
-    if undecided.count:
-        # So few needs are walked faster than they could be split.
-        filled.append(_walk_queues(undecided.rows.withColumn(_QUEUE, F.lit("")), turn))
+        if undecided.count <= limit:
+            # So few needs are walked faster than they could be split.
+            filled.append(_walk_queues(undecided.rows.withColumn(_QUEUE, F.lit("")), turn))
+            break
+        if _QUEUE not in undecided.rows.columns:
+            undecided = ScratchTable(_with_queues(undecided.rows))
+        undecided = settle(_walk_queues(_heads(undecided, turn, limit), turn), undecided)
     return union_all(filled)
 
 

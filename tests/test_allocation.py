@@ -3,13 +3,15 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from stocktrace.operators import turns
 from stocktrace.operators.allocation import best_stock_allocation, whole_order_allocation
 from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.tables import DataFolder
-from tests.support import at, bag, frames, rows, scratch_sizes, settings
+from tests.support import at, bag, frames, rows, settings
 
 INPUTS = ("sales_orders", "order_lines", "inventory")
 
@@ -116,16 +118,20 @@ def test_a_long_chain_of_dependent_orders_is_settled(spark, task_limit):
 
 
 def test_many_independent_chains_take_no_more_passes_than_one(spark):
-    def steps_for(chains):
+    def passes_for(chains):
         links = [(chain, n) for chain in range(chains) for n in range(10)]
         needs = {f"O{c}-{n}": {f"P{c}-{n}": 1, f"P{c}-{n + 1}": 1} for c, n in links}
         tables = tables_for(needs, {item: 1 for wanted in needs.values() for item in wanted})
-        with settings(spark, {MAX_GROUP_ROWS: 12}), scratch_sizes() as written:
+        with (
+            settings(spark, {MAX_GROUP_ROWS: 12}),
+            patch.object(turns, "_walk_queues", wraps=turns._walk_queues) as walks,
+            patch.object(turns, "_certain_to_fit", wraps=turns._certain_to_fit) as passes,
+        ):
             found = sorted(rows(allocate(spark, whole_order_allocation, tables)))
         assert [filled for *_, filled in found] == [True, False] * 5 * chains
-        return len(written)
+        return passes.call_count, walks.call_count
 
-    assert steps_for(30) <= steps_for(1)
+    assert passes_for(30) == passes_for(1) == (2, 2)
 
 
 @pytest.mark.parametrize("source", ["delivered", "messy"])
