@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from stocktrace.operators.shortages import sort_report
 from stocktrace.plans.acceptance.jobs import review_sample
+from stocktrace.plans.graph.jobs import graph_neighbors
 from stocktrace.plans.quality.jobs import orphan_references
 from stocktrace.plans.shortages import jobs
+from stocktrace.plans.stock.jobs import product_stock_lookup
 from stocktrace.sources.records import accepted_rows, judge_changes
 from stocktrace.sources.tables import DataFolder
 from tests.support import bag, executed_plan, rows, settings
@@ -44,6 +47,17 @@ def test_order_flags_shuffle_each_table_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [(graph_neighbors, 48), (product_stock_lookup, 12), (jobs.supplier_short_orders, 11)],
+)
+def test_distinct_keys_are_not_shuffled_again_to_be_joined(spark, small_dir, job, most):
+    with settings(spark, NO_BROADCASTS):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = plan.count("Exchange hashpartitioning")
+    assert shuffles <= most
+
+
 def test_references_are_counted_before_they_meet_their_parents(spark, small_dir):
     plan = orphan_references(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert re.findall(r"Join .*\n\W*(\w+)", plan) == ["Aggregate"] * 4
