@@ -42,6 +42,9 @@ PENDING_REVIEW = "pending-review"
 PASSED = "passed"
 FAILED = "failed"
 
+# What every log says of the access test: that needs a second identity, which no session has.
+NOT_PERFORMED = "not-performed"
+
 
 def struct_of(**fields: DataType) -> StructType:
     """A schema with the given nullable fields, in order."""

@@ -14,6 +14,7 @@ from stocktrace.model import (
     BIGINT,
     FAILED,
     INT,
+    NOT_PERFORMED,
     PASSED,
     PENDING_REVIEW,
     RUN_CONTEXT,
@@ -34,7 +35,6 @@ CONTEXT_SCHEMA = struct_of(
     log_id=BIGINT, **dict.fromkeys(RUN_CONTEXT.names, TEXT), separate_identity_test=TEXT
 )
 
-NOT_PERFORMED = "not-performed"
 RESUMED = "resumed"
 
 
@@ -178,7 +178,6 @@ class RunLog:
 
 
 def _as_contexts(run_logs: DataFrame) -> DataFrame:
-    # That test needs a second identity, so no log of a single session can have performed it.
     return run_logs.withColumn("separate_identity_test", F.lit(NOT_PERFORMED))
 
 

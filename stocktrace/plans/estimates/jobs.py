@@ -21,8 +21,8 @@ def approx_supplier_exposure(spark: SparkSession, source: str) -> DataFrame:
 def approx_shortage_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and upper percentiles of line shortages for each due week.
 
-    They tell many small gaps from a few large ones. Each is a real shortage whose position is off
-    by 0.05% of the week's lines at most.
+    They tell many small gaps from a few large ones. Each is the smallest real shortage that reaches
+    its share of the week's lines.
     """
     data = open_tables(spark, source)
     return estimates.shortage_quantiles(data["sales_orders"], data["order_lines"])

@@ -8,12 +8,23 @@ from pyspark.sql.types import ArrayType
 
 from stocktrace.errors import WriteRefused
 from stocktrace.functions.quantities import or_zero
-from stocktrace.model import BIGINT, PENDING_REVIEW, RUN_CONTEXT, SCHEMAS, TEXT, struct_of
+from stocktrace.model import (
+    BIGINT,
+    NOT_PERFORMED,
+    PENDING_REVIEW,
+    RUN_CONTEXT,
+    SCHEMAS,
+    TEXT,
+    struct_of,
+)
 from stocktrace.operators.core.joins import matching, union_all
 from stocktrace.sources import filesystem
 
 DOCUMENT_SCHEMA = struct_of(
-    log_id=BIGINT, **dict.fromkeys(RUN_CONTEXT.names, TEXT), runs=ArrayType(SCHEMAS["logged_runs"])
+    log_id=BIGINT,
+    **dict.fromkeys(RUN_CONTEXT.names, TEXT),
+    separate_identity_test=TEXT,
+    runs=ArrayType(SCHEMAS["logged_runs"]),
 )
 
 _HEADER, _RUN, _FOOTER = range(3)
@@ -30,10 +41,11 @@ def write_evidence(run_logs: DataFrame, runs: DataFrame, path: str) -> None:
         raise WriteRefused(f"{path} exists; evidence needs a new folder")
     context, run = (
         F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-        for names in (["log_id", *RUN_CONTEXT.names], SCHEMAS["logged_runs"].names)
+        for names in (DOCUMENT_SCHEMA.names[:-1], SCHEMAS["logged_runs"].names)
     )
     header = F.regexp_replace(context, r"\}\z", ',"runs":[')
-    logs, known_runs = run_logs.dropDuplicates(["log_id"]), matching(runs, run_logs, "log_id")
+    noted = run_logs.withColumn("separate_identity_test", F.lit(NOT_PERFORMED))
+    logs, known_runs = noted.dropDuplicates(["log_id"]), matching(runs, run_logs, "log_id")
     pieces = union_all(
         rows.select("log_id", *order, F.lit(section).alias("section"), piece.alias("piece"))
         for rows, order, section, piece in (

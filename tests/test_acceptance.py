@@ -228,7 +228,8 @@ def test_evidence_holds_every_value_of_every_run_and_is_never_overwritten(
     jobs.evidence_export(spark, messy_dir, output)
     documents = evidence.read_evidence(spark, output)
     logs = {log[0]: log[2:7] for log in messy["run_logs"]}
-    assert bag(documents.drop("runs")) == bag((log, *context) for log, context in logs.items())
+    headers = ((log, *context, "not-performed") for log, context in logs.items())
+    assert bag(documents.drop("runs")) == bag(headers)
     assert bag(documents.selectExpr("inline(runs)")) == bag(
         run for run in messy["logged_runs"] if run[0] in logs
     )
