@@ -100,12 +100,13 @@ def _judge_stock_rows(inventory: DataFrame) -> DataFrame:
 
 
 def _judge_commitments(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    is_open = F.col("status") == OPEN
-    held = allocated_by_product(_passing(lines).filter(is_open))
-    overdrawn = materialize(
-        with_stock(held, _passing(inventory))
+    """Only the open lines that have passed so far hold stock, so only they are judged again."""
+    holds_stock = F.isnull("outcome") & F.col("status").eqNullSafe(OPEN)
+    committed = lines.filter(holds_stock)
+    overdrawn = (
+        with_stock(allocated_by_product(committed), _passing(inventory))
         .filter(F.col("allocated_qty") > F.col("on_hand_qty"))
-        .select("product_id")
+        .select("product_id", F.lit("over_committed").alias("outcome"))
     )
-    flagged = look_up(lines, overdrawn, "product_id", "is_overdrawn")
-    return _hold_back(flagged, "over_committed", is_open & F.col("is_overdrawn"))
+    judged = materialize(join(committed.drop("outcome"), overdrawn, "product_id", "left"))
+    return lines.filter(~holds_stock).unionByName(judged)
