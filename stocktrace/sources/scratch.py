@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,19 @@ _scopes: ContextVar[tuple[list[ScratchTable], ...]] = ContextVar("scratch_scopes
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    A cluster must name it. A session within one process that names none uses the folder in the
-    environment variable ``STOCKTRACE_LOCAL_FOLDER``, or else one inside its warehouse.
+    A session that names none uses a folder in its warehouse, unless it runs on several machines
+    and that is a local path. Within one process, ``STOCKTRACE_LOCAL_FOLDER`` may name another.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] == "local" and LOCAL_FOLDER_VARIABLE in os.environ:
+        return os.environ[LOCAL_FOLDER_VARIABLE]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or ""
+    if urlsplit(warehouse).scheme in ("", "file") and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/_checkpoints"
+    return f"{warehouse}/stocktrace-checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
