@@ -8,7 +8,10 @@ One hash function maps a document's shingles to 64-bit values, and the k smalles
    keeps boilerplate from bringing unrelated documents together, and loses no overlap.
 3. Each list is compared with one of its members, its pivot. That connects a group of copies of
    any size at linear cost. A list whose members are then in one component has nothing to add.
-4. The other lists are compared completely, in tiles, but for members that are connected already.
+4. A list that is still long loses the members that have too many shingles of their own to reach
+   any other. This bound is exact. The member with the fewest becomes a second pivot.
+5. Lists that mostly have the same members are merged. They are then compared completely, in
+   tiles, but for members that are connected already.
 
 A comparison estimates the similarity from the union of two sketches, and verifies on the whole
 sets what the estimate does not rule out. Tasks return a spanning forest of their links.
@@ -20,7 +23,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,7 @@ from stocktrace.sources.scratch import ScratchTable
 _BLOCK_DOCUMENTS = 256
 _SHINGLES_PER_DOCUMENT = 4096
 _MATRIX_CELLS = 1 << 22
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -185,32 +189,35 @@ def _whole_sets(
 
     def pack(batch: pa.RecordBatch) -> Columns:
         sets = _shingle_sets(batch["text"], similarity.shingle_words)
-        loads = [max(len(shingles) / _SHINGLES_PER_DOCUMENT, 1.0) for shingles in sets]
+        loads = np.maximum(_sizes(sets), _SHINGLES_PER_DOCUMENT)
         return [batch["vertex"], loads, [shingles.tobytes() for shingles in sets]]
 
     own_texts = join_documents(texts, wanted.broadcast_if_few()).select("vertex", "text")
     once = first_of_each(own_texts, ("vertex",), "vertex")
-    return ScratchTable(map_texts(once, pack, "vertex long, load double, shingles binary")).rows
+    return ScratchTable(map_texts(once, pack, "vertex long, load long, shingles binary")).rows
 
 
 def _components(lists: ScratchTable, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``vertex`` that is linked with a smaller one, directly or not."""
-    roots = lists.rows.select("vertex", F.col("vertex").alias("root")).limit(0)
-    members = lists.rows.withColumns({"component": F.col("vertex"), "is_settled": F.lit(False)})
-    comparisons = math.inf
-    for attempt in count():
-        pivots = ScratchTable(_with_pivots(members, attempt)).rows
-        roots = component_roots(roots.union(_links(_pivot_tiles(pivots, sets), sets, similarity)))
-        others = pivots.filter(F.col("vertex") != F.col("pivot.vertex")).select("bucket", "vertex")
-        undecided = _undecided(_with_component(others, roots))
-        if not undecided.count:
-            return roots
-        # Another pivot is worth a try only if much is left, and the last one helped.
-        members, before = undecided.rows, comparisons
-        comparisons = undecided.measures["comparisons"]
-        if not _BLOCK_DOCUMENTS * undecided.count < comparisons < before / 2:
-            break
-    return component_roots(roots.union(_links(_list_tiles(members, sets), sets, similarity)))
+
+    def extended(roots: DataFrame, tiles: DataFrame) -> DataFrame:
+        return component_roots(roots.union(_links(tiles, sets, similarity)))
+
+    def followers(members: DataFrame) -> DataFrame:
+        return members.filter(F.col("vertex") != F.col("pivot.vertex")).select("bucket", "vertex")
+
+    unlinked = lists.rows.withColumns({"component": F.col("vertex"), "excess": F.lit(0.0)})
+    members = _with_pivots(unlinked, similarity)
+    no_roots = members.select("vertex", F.col("vertex").alias("root")).limit(0)
+    roots = extended(no_roots, _pivot_tiles(members, sets))
+    undecided = _undecided(_with_component(followers(members), roots))
+
+    if undecided.measures["in_long_lists"]:
+        short = undecided.rows.filter(~F.col("is_long")).select("bucket", "vertex")
+        members = _with_pivots(_with_excess(undecided.rows.filter("is_long"), sets), similarity)
+        roots = extended(roots, _pivot_tiles(members, sets))
+        undecided = _undecided(_with_component(short.union(followers(members)), roots))
+    return extended(roots, _list_tiles(undecided.rows, sets)) if undecided.count else roots
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -218,13 +225,44 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("root", "vertex")).drop("root")
 
 
-def _with_pivots(members: DataFrame, attempt: int) -> DataFrame:
-    """Add each list's ``pivot``. Lists with the same members agree on it, which saves work."""
-    draw = F.shiftrightunsigned(F.xxhash64("vertex", F.lit(attempt)), 1)
-    order = F.when(F.col("is_settled"), draw).otherwise(-draw)
-    chosen = (F.min_by(name, order).alias(name) for name in ("vertex", "component"))
-    pivots = members.groupBy("bucket").agg(F.struct(*chosen).alias("pivot"))
-    return join(members.select("bucket", "vertex", "component"), pivots, "bucket")
+def _with_excess(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each member's shingles that no other component has, as a multiple of its other ones.
+
+    Two members of different components have a similarity of at most one over the sum of one and
+    their two excesses.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield [batch["vertex"], batch["component"], _as_lists(_unpacked(batch["shingles"]))]
+
+    owners = members.select("vertex", "component").distinct().join(sets, "vertex")
+    held = map_partitions(owners, unpack, "vertex long, component long, shingles array<long>")
+    shingles = held.select(
+        "vertex", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("hash")
+    )
+    spread = shingles.groupBy("hash").agg(F.expr("min(component) < max(component) AS is_shared"))
+    excesses = (
+        join(shingles, spread.filter("is_shared"), "hash")
+        .groupBy("vertex")
+        .agg((F.max("size") / F.count("*") - 1).alias("excess"))
+    )
+    return members.join(ScratchTable(excesses).rows, "vertex")
+
+
+def _with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each list's ``pivot``, which has the least excess, and keep whom even that could reach.
+
+    Lists with the same members agree on the pivot, which saves comparisons.
+    """
+    ranked = F.struct("excess", F.xxhash64("vertex").alias("draw"), "vertex", "component")
+    pivots = members.groupBy("bucket").agg(F.min(ranked).alias("pivot"))
+    allowance = 100 / similarity.percent - 1 + _ROUNDING
+    return ScratchTable(
+        join(members, pivots, "bucket")
+        .filter(F.col("excess") + F.col("pivot.excess") <= allowance)
+        .select("bucket", "vertex", "component", "pivot")
+    ).rows
 
 
 def _pivot_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -232,7 +270,7 @@ def _pivot_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     stars = members.filter(F.col("component") != F.col("pivot.component"))
     pairs = stars.select(F.col("pivot.vertex").alias("bucket"), "vertex").distinct()
     loaded = join(pairs, sets.select("vertex", "load"), "vertex")
-    sizes = loaded.groupBy("bucket").agg(_blocks_for(F.col("load")).alias("blocks"))
+    sizes = loaded.groupBy("bucket").agg(_blocks_for(F.sum("load")).alias("blocks"))
     block = F.pmod(F.xxhash64("vertex"), "blocks")
     followers = join(loaded, sizes, "bucket").select(
         "bucket", "vertex", block.alias("block"), block.alias("high")
@@ -246,46 +284,48 @@ def _pivot_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame) -> ScratchTable:
-    """The members of lists that span components. Those of a list's largest are ``is_settled``."""
+    """The members of lists that span components, with the ``family`` of their list.
+
+    That is the least hash of a member, so lists share it as often as they share members. A list
+    ``is_long`` if more than a block of its members is outside its largest component.
+    """
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("vertex")).alias("signature")
+        F.count("*").alias("size"), F.min(F.xxhash64("vertex")).alias("family")
     )
     lists = parts.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.bit_xor("signature").alias("signature"),
-    )
-    # Of the lists that have the very same members, one is enough.
-    distinct = first_of_each(
-        lists.filter(F.col("outsiders") > 0), ("signature", "largest", "outsiders"), "bucket"
-    )
-    is_settled = F.col("component") == F.col("largest")
-    return ScratchTable(
-        join(members, distinct, "bucket").select(
-            "bucket", "vertex", "component", is_settled.alias("is_settled"), "outsiders"
-        ),
-        comparisons=F.sum(F.col("outsiders").cast("double")),
+        (F.sum("size") - F.max("size")).alias("outsiders"), F.min("family").alias("family")
     )
+    outsiders = F.col("outsiders")
+    spanning = lists.filter(outsiders > 0).withColumn("is_long", outsiders > _BLOCK_DOCUMENTS)
+    return ScratchTable(join(members, spanning, "bucket"), in_long_lists=F.count_if("is_long"))
 
 
 def _list_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Tiles in which every two members of a list meet, unless both are in its largest component.
+    """Tiles in which every two members of a family meet, unless both are in its largest component.
 
-    ``earlier`` names a member's lists that sort before this one. Two members that share one of
+    ``earlier`` names a member's families that sort before this one. Two members that share one of
     those have met there.
     """
-    own_lists = Window.partitionBy("vertex").orderBy("bucket")
-    before = own_lists.rowsBetween(Window.unboundedPreceding, -1)
+    own_families = Window.partitionBy("vertex").orderBy("bucket")
+    before = own_families.rowsBetween(Window.unboundedPreceding, -1)
     loaded = ScratchTable(
-        members.withColumn("earlier", F.collect_list("bucket").over(before)).join(
-            sets.select("vertex", "load"), "vertex"
-        )
+        members.select(F.col("family").alias("bucket"), "vertex", "component")
+        .repartition("vertex")
+        .distinct()
+        .withColumn("earlier", F.collect_list("bucket").over(before))
+        .join(sets.select("vertex", "load"), "vertex")
     ).rows
-    is_settled, load = F.col("is_settled"), F.col("load")
-    sizes = loaded.groupBy("bucket").agg(
-        _blocks_for(F.when(~is_settled, load)).alias("open_blocks"),
-        _blocks_for(F.when(is_settled, load)).alias("settled_blocks"),
+    sizes = (
+        loaded.groupBy("bucket", "component")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            _blocks_for(F.sum("load") - F.max("load")).alias("open_blocks"),
+            _blocks_for(F.max("load")).alias("settled_blocks"),
+        )
     )
+    is_settled = F.col("component") == F.col("largest")
     draw, open_blocks = F.xxhash64("vertex"), F.col("open_blocks")
     block = F.when(is_settled, open_blocks + F.pmod(draw, "settled_blocks"))
     blocked = join(loaded, sizes, "bucket").withColumn(
@@ -296,7 +336,7 @@ def _list_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _blocks_for(load: Column) -> Column:
-    return F.ceil(F.sum(load) / _BLOCK_DOCUMENTS)
+    return F.ceil(load / (_BLOCK_DOCUMENTS * _SHINGLES_PER_DOCUMENT))
 
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -325,20 +365,18 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     sets = _shingle_sets(batch["text"], similarity.shingle_words)
-    sketches = [shingles[: similarity.sketch_size] for shingles in sets]
-    bounds = offsets_of(_sizes(sketches)).astype(np.int32)
     return [
         *(batch[key] for key in DOCUMENT),
         _sizes(sets),
         list(map(xxhash.xxh3_128_digest, sets)),
-        pa.ListArray.from_arrays(bounds, np.concatenate(sketches)),
+        _as_lists([shingles[: similarity.sketch_size] for shingles in sets]),
     ]
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
     for batch, tiles in each_tile(batches):
         component = batch["component"].to_numpy()
-        sets = [np.frombuffer(packed.as_buffer(), np.int64) for packed in batch["shingles"]]
+        sets = _unpacked(batch["shingles"])
         lists = batch["earlier"]
         ends = np.cumsum(lists.value_lengths().to_numpy())
         earlier = np.split(lists.flatten().to_numpy(), ends[:-1])
@@ -415,5 +453,13 @@ def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nda
     return overlaps
 
 
+def _unpacked(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(shingles.as_buffer(), np.int64) for shingles in packed]
+
+
+def _as_lists(sets: Sequence[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(_sizes(sets)).astype(np.int32), np.concatenate(sets))
+
+
 def _sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     return np.fromiter(map(len, sets), np.int64, len(sets))
