@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from stocktrace.llm.core.arrays import scramble, spanning_links
 from stocktrace.llm.core.batches import Columns, map_partitions
+from stocktrace.llm.core.forests import forest_roots
 from stocktrace.llm.core.steps import steps_on
 from stocktrace.llm.core.tiles import arranged, each_tile, into_tiles
 from stocktrace.operators.core.joins import join
-from stocktrace.operators.graph.components import component_roots
 from stocktrace.sources.scratch import ScratchTable
 
 _CONTENT = ["content", "checksum"]
@@ -95,15 +95,16 @@ def embedding_duplicate_groups(
         *(F.xxhash64(F.lit(name), group, embedding).alias(name) for name in _CONTENT),
     )
     with steps_on(vectors):
-        distinct = ScratchTable(
+        vertices = ScratchTable(
             rows.filter("is_usable")
             .groupBy(*_CONTENT, "group", "embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("vertex", F.monotonically_increasing_id())
-        ).rows
+        )
+        distinct = vertices.rows
         found = ScratchTable(_compare_buckets(distinct, hashing)).rows
         links = found.groupBy("vertex").agg(F.sum("links").alias("links"))
-        roots = component_roots(found.select("vertex", "root"))
+        roots = forest_roots(found, vertices.count)
         linked = distinct.join(links, "vertex", "left").join(roots, "vertex", "left").select(
             *_CONTENT,
             "first_id",

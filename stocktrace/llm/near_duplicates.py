@@ -42,11 +42,11 @@ from stocktrace.llm.core.documents import (
     row_hash,
     without_documents,
 )
+from stocktrace.llm.core.forests import forest_roots
 from stocktrace.llm.core.steps import steps_on
 from stocktrace.llm.core.tiles import arranged, each_tile, into_tiles
 from stocktrace.llm.core.words import LOWER_CASED, Words
 from stocktrace.operators.core.joins import join
-from stocktrace.operators.graph.components import component_roots
 from stocktrace.sources.scratch import ScratchTable
 
 # A block of a tile holds about so many documents, or fewer if they have more shingles than this.
@@ -150,7 +150,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> ScratchTable:
         groups = vertices.rows
         if lists.count:
             sets = _whole_sets(texts, vertices.rows, lists.rows, similarity)
-            groups = _with_component(groups, _components(lists, sets, similarity))
+            groups = _with_component(groups, _components(lists.rows, sets, similarity))
             keepers = groups.groupBy("component").agg(F.min("keeper").alias("keeper"))
             groups = join(groups.drop("keeper"), keepers, "component")
 
@@ -182,7 +182,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> ScratchTable
 
 def _whole_sets(
     texts: DataFrame, vertices: DataFrame, lists: DataFrame, similarity: Similarity
-) -> DataFrame:
+) -> ScratchTable:
     """The packed ``shingles`` of every vertex on a list, and its ``load`` on a block."""
     listed = vertices.join(lists.select("vertex").distinct(), "vertex")
     wanted = ScratchTable(listed.select("vertex", "keeper.doc_id", "keeper.version"))
@@ -194,19 +194,20 @@ def _whole_sets(
 
     own_texts = join_documents(texts, wanted.broadcast_if_few()).select("vertex", "text")
     once = first_of_each(own_texts, ("vertex",), "vertex")
-    return ScratchTable(map_texts(once, pack, "vertex long, load long, shingles binary")).rows
+    return ScratchTable(map_texts(once, pack, "vertex long, load long, shingles binary"))
 
 
-def _components(lists: ScratchTable, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(lists: DataFrame, listed: ScratchTable, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``vertex`` that is linked with a smaller one, directly or not."""
+    sets = listed.rows
 
     def extended(roots: DataFrame, tiles: DataFrame) -> DataFrame:
-        return component_roots(roots.union(_links(tiles, sets, similarity)))
+        return forest_roots(roots.union(_links(tiles, sets, similarity)), listed.count)
 
     def followers(members: DataFrame) -> DataFrame:
         return members.filter(F.col("vertex") != F.col("pivot.vertex")).select("bucket", "vertex")
 
-    unlinked = lists.rows.withColumns({"component": F.col("vertex"), "excess": F.lit(0.0)})
+    unlinked = lists.withColumns({"component": F.col("vertex"), "excess": F.lit(0.0)})
     members = _with_pivots(unlinked, similarity)
     no_roots = members.select("vertex", F.col("vertex").alias("root")).limit(0)
     roots = extended(no_roots, _pivot_tiles(members, sets))
