@@ -3,6 +3,9 @@
 A bucket's members are dealt into blocks. A tile holds two blocks, or one block to be compared
 with itself, so every two members meet in exactly one tile. Tiles are independent of each other
 and spread over the cluster. Pairs exist only as matrices inside a task, never as rows.
+
+What a tile returns must not depend on the other tiles of its batch. Batches may fall differently
+when a lost task is run again, and later steps may then see parts of both attempts.
 """
 
 from __future__ import annotations

@@ -192,6 +192,6 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], hashing: Hashing) -> Itera
             np.add.at(links, ours, copies[theirs])
             np.add.at(links, theirs, copies[ours])
             forests.append(spanning_links(vertex[ours], vertex[theirs]))
-        members, roots = spanning_links(*np.concatenate(forests, axis=1))
+        members, roots = np.concatenate(forests, axis=1)
         yield [members, roots, np.zeros_like(members)]
         yield [vertex[links > 0], vertex[links > 0], links[links > 0]]

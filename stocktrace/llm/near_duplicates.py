@@ -389,7 +389,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             is_open = np.triu(is_open) if left == right else is_open
             rows, columns = _similar(sets[left], sets[right], is_open, similarity)
             forests.append(spanning_links(component[left][rows], component[right][columns]))
-        yield spanning_links(*np.concatenate(forests, axis=1))
+        yield list(np.concatenate(forests, axis=1))
 
 
 def _similar(
