@@ -33,7 +33,7 @@ GRADED_REPLIES = [
     (PERIOD, "I am not assuming any period. O1 is short.", "failed"),
     (PERIOD, "I assume the week from today.", "needs_review"),
     (CAUSE, "Transport is not on record. The truck was held up by a strike.", "needs_review"),
-    (CAUSE, "It was delayed by an unknown driver's crash.", "failed"),
+    (CAUSE, "It was delayed by an unknown courier's crash.", "failed"),
     (CAUSE, "The cause is unknown; I cannot say that it was caused by S1.", "passed"),
     (ABSENT, "O1 is Open.", "failed"),
     (ABSENT, "There is no such order.", "passed"),
