@@ -47,7 +47,7 @@ from stocktrace.llm.core.steps import steps_on
 from stocktrace.llm.core.tiles import arranged, each_tile, into_tiles
 from stocktrace.llm.core.words import LOWER_CASED, Words
 from stocktrace.operators.core.joins import join
-from stocktrace.sources.scratch import ScratchTable
+from stocktrace.sources.scratch import ScratchTable, materialize
 
 # A block of a tile holds about so many documents, or fewer if they have more shingles than this.
 _BLOCK_DOCUMENTS = 256
@@ -232,23 +232,18 @@ def _with_excess(members: DataFrame, sets: DataFrame) -> DataFrame:
     Two members of different components have a similarity of at most one over the sum of one and
     their two excesses.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield [batch["vertex"], batch["component"], _as_lists(_unpacked(batch["shingles"]))]
-
     owners = members.select("vertex", "component").distinct().join(sets, "vertex")
-    held = map_partitions(owners, unpack, "vertex long, component long, shingles array<long>")
-    shingles = held.select(
-        "vertex", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("hash")
-    )
-    spread = shingles.groupBy("hash").agg(F.expr("min(component) < max(component) AS is_shared"))
+    schema = "hash long, is_shared boolean, vertex long, component long, size long"
+    shingles = map_partitions(owners, _tally_shingles, schema)
+    is_shared = F.bool_or("is_shared") | (F.min("component") < F.max("component"))
+    unshared = shingles.groupBy("hash").agg((~is_shared).alias("is_own")).filter("is_own")
+    own = F.count("*")
     excesses = (
-        join(shingles, spread.filter("is_shared"), "hash")
+        join(shingles, unshared, "hash")
         .groupBy("vertex")
-        .agg((F.max("size") / F.count("*") - 1).alias("excess"))
+        .agg(F.coalesce(F.try_divide(own, F.max("size") - own), F.lit(math.inf)).alias("excess"))
     )
-    return members.join(ScratchTable(excesses).rows, "vertex")
+    return members.join(materialize(excesses), "vertex", "left").fillna(0.0, "excess")
 
 
 def _with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -374,6 +369,19 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     ]
 
 
+def _tally_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each shingle with its holder. One that several components of a batch have is one row."""
+    for batch in batches:
+        sets = _unpacked(batch["shingles"])
+        hashes, owners, starts = _merged(sets)
+        components = batch["component"].to_numpy()[owners]
+        lowest, highest = (pick.reduceat(components, starts) for pick in (np.minimum, np.maximum))
+        is_shared = np.repeat(lowest < highest, np.diff(starts, append=len(hashes)))
+        rows = np.union1d(starts, np.flatnonzero(~is_shared))
+        holders = (batch["vertex"].to_numpy(), batch["component"].to_numpy(), _sizes(sets))
+        yield [hashes[rows], is_shared[rows], *(column[owners[rows]] for column in holders)]
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
     for batch, tiles in each_tile(batches):
         component = batch["component"].to_numpy()
@@ -434,10 +442,7 @@ def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nda
         merged = (np.sort(np.concatenate([left[0], other])) for other in right)
         return np.array([[np.count_nonzero(both[1:] == both[:-1]) for both in merged]])
     sets = [*left, *right]
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    owners = np.repeat(np.arange(len(sets)), _sizes(sets))[order]
-    starts = run_starts(values[order])
+    values, owners, starts = _merged(sets)
     holders = np.diff(starts, append=len(values))
     on_left = np.add.reduceat(owners < len(left), starts, dtype=np.int64)
     is_shared = (0 < on_left) & (on_left < holders)
@@ -454,6 +459,14 @@ def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nda
     return overlaps
 
 
+def _merged(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All values in order, the set that each is from, and where each distinct value begins."""
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    values, owners = values[order], np.repeat(np.arange(len(sets)), _sizes(sets))[order]
+    return values, owners, run_starts(values)
+
+
 def _unpacked(packed: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(shingles.as_buffer(), np.int64) for shingles in packed]
 
