@@ -199,26 +199,28 @@ def _whole_sets(
 
 def _components(lists: DataFrame, listed: ScratchTable, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``vertex`` that is linked with a smaller one, directly or not."""
-    sets = listed.rows
 
-    def extended(roots: DataFrame, tiles: DataFrame) -> DataFrame:
+    def extended(roots: DataFrame, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         return forest_roots(roots.union(_links(tiles, sets, similarity)), listed.count)
 
     def followers(members: DataFrame) -> DataFrame:
         return members.filter(F.col("vertex") != F.col("pivot.vertex")).select("bucket", "vertex")
 
+    sets = listed.rows
     unlinked = lists.withColumns({"component": F.col("vertex"), "excess": F.lit(0.0)})
     members = _with_pivots(unlinked, similarity)
     no_roots = members.select("vertex", F.col("vertex").alias("root")).limit(0)
-    roots = extended(no_roots, _pivot_tiles(members, sets))
+    roots = extended(no_roots, _pivot_tiles(members, sets), sets)
     undecided = _undecided(_with_component(followers(members), roots))
 
     if undecided.measures["in_long_lists"]:
         short = undecided.rows.filter(~F.col("is_long")).select("bucket", "vertex")
-        members = _with_pivots(_with_excess(undecided.rows.filter("is_long"), sets), similarity)
-        roots = extended(roots, _pivot_tiles(members, sets))
+        long = undecided.rows.filter("is_long")
+        owners = materialize(long.select("vertex", "component").distinct().join(sets, "vertex"))
+        members = _with_pivots(_with_excess(long, owners), similarity)
+        roots = extended(roots, _pivot_tiles(members, owners), owners)
         undecided = _undecided(_with_component(short.union(followers(members)), roots))
-    return extended(roots, _list_tiles(undecided.rows, sets)) if undecided.count else roots
+    return extended(roots, _list_tiles(undecided.rows, sets), sets) if undecided.count else roots
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -226,13 +228,12 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("root", "vertex")).drop("root")
 
 
-def _with_excess(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_excess(members: DataFrame, owners: DataFrame) -> DataFrame:
     """Add each member's shingles that no other component has, as a multiple of its other ones.
 
     Two members of different components have a similarity of at most one over the sum of one and
     their two excesses.
     """
-    owners = members.select("vertex", "component").distinct().join(sets, "vertex")
     schema = "hash long, is_shared boolean, vertex long, component long, size long"
     shingles = map_partitions(owners, _tally_shingles, schema)
     is_shared = F.bool_or("is_shared") | (F.min("component") < F.max("component"))
