@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 
 from stocktrace.sources.scratch import scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap: in the JVM and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
@@ -24,10 +28,12 @@ def steps_on(rows: DataFrame) -> Iterator[None]:
     handed out with ``outlive_scope``.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        settings.set(name, value)
     try:
         with scratch_scope():
             yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
