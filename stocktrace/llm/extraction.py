@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktrace.llm.core.batches import Columns, map_partitions
+from stocktrace.llm.core.documents import first_of_each
 from stocktrace.llm.core.dom import Node, parse
 from stocktrace.llm.core.steps import steps_on
 from stocktrace.llm.wrappers import Skeleton, Usage, induce_outline, main_text, varying_chars
@@ -38,8 +39,8 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 8) -> DataFrame:
     """Each page's ``page_id``, ``url``, and the ``text`` of its article with its ``n_chars``.
 
     Character references are decoded, and blocks and the white space in them become single
-    spaces. A skeleton is merged from ``seed_pages`` pages, chosen by a hash; what is constant and
-    where the article lies is then counted over all pages of the host.
+    spaces. A skeleton is merged from ``seed_pages`` different pages, chosen by a hash; what is
+    constant and where the article lies is then counted over all pages of the host.
 
     A null or empty page, or one without an article, gives an empty text. Pages of any length and
     with broken markup are read whole. A page is judged by itself if its URL is null or has no
@@ -60,15 +61,7 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 8) -> DataFrame:
 
 def _induce(pages: DataFrame, seed_pages: int) -> ScratchTable:
     """The ``outline`` of each host's skeleton and the ``usage`` of its nodes, both as JSON."""
-    by_chance = Window.partitionBy("host").orderBy("draw")
-    seeds = (
-        pages.withColumn("draw", F.xxhash64("html"))
-        .withColumn("place", F.row_number().over(by_chance))
-        .filter(F.col("place") <= seed_pages)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("html")).alias("pages"))
-    )
-    merged = map_partitions(seeds, _merge_seeds, "host string, outline string")
+    merged = map_partitions(_seeds(pages, seed_pages), _merge_seeds, "host string, outline string")
     skeletons = ScratchTable(merged).rows
     counted = map_partitions(
         join(pages, skeletons, "host"),
@@ -85,6 +78,28 @@ def _induce(pages: DataFrame, seed_pages: int) -> ScratchTable:
     return ScratchTable(skeletons.join(usage.filter("varies").drop("varies"), "host"))
 
 
+def _seeds(pages: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` different ``pages`` of each host.
+
+    They are chosen among the distinct hashes, so copies of one page cannot crowd out the others
+    and only the chosen pages are ever sorted.
+    """
+    drawn = pages.withColumn("draw", F.xxhash64("host", "html"))
+    chosen = ScratchTable(
+        drawn.select("host", "draw")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("draw")))
+        .filter(F.col("place") <= count)
+        .select("draw")
+    )
+    copies = drawn.join(chosen.broadcast_if_few(), "draw", "left_semi")
+    return (
+        first_of_each(copies, ("host", "draw"), "draw")
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("html")).alias("pages"))
+    )
+
+
 def _parsed(pages: pa.Array) -> Iterator[Node]:
     return (parse((page.as_py() or b"").decode(errors="replace")) for page in pages)
 

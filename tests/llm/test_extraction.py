@@ -67,6 +67,13 @@ def test_articles_come_out_of_their_templates(spark):
     assert bag(extract_main_text(with_clashing_columns(table))) == bag(expected)
 
 
+def test_pages_that_were_each_fetched_many_times_still_show_their_template(spark):
+    draws = random.Random(19)
+    cases = [article_on("opaque.example", draws) for _ in range(20)] * 10
+    table = pages(spark, [(n, "//opaque.example", html) for n, (html, _) in enumerate(cases)])
+    assert bag(extract_main_text(table).select("text")) == bag((text,) for _, text in cases)
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     draws = random.Random(17)
     texts = [" ".join(prose(draws, 50))] * 30 + [" ".join(prose(draws, 50))]
