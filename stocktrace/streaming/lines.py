@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stocktrace.model import BUSINESS_SCHEMAS, TEXT, struct_of
-from stocktrace.operators.core.joins import flag_matches
+from stocktrace.operators.core.joins import look_up
 from stocktrace.operators.validation import (
     RowRule,
     blank_key,
@@ -20,11 +20,15 @@ from stocktrace.operators.validation import (
     quantity_rules,
 )
 from stocktrace.sources import filesystem
+from stocktrace.sources.scratch import materialize_all
 from stocktrace.streaming.base import StreamJob
 
 
-def with_broken_rules(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the comma-separated rules that a line breaks, empty if it is sound."""
+def with_broken_rules(lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Add ``broken_rules``: the comma-separated rules that a line breaks, empty if it is sound.
+
+    The known orders and products are given by their distinct ids.
+    """
     rules = [
         blank_key("order_line_id"),
         *null_values(lines.columns),
@@ -33,8 +37,8 @@ def with_broken_rules(lines: DataFrame, orders: DataFrame, products: DataFrame)
         *quantity_rules("order_lines"),
     ]
     broken = (F.when(breaks_any(same), name) for name, same in groupby(rules, attrgetter("name")))
-    flagged = flag_matches(lines, orders, "order_id", "has_order")
-    flagged = flag_matches(flagged, products, "product_id", "has_product")
+    flagged = look_up(lines, order_ids, "order_id", "has_order")
+    flagged = look_up(flagged, product_ids, "product_id", "has_product")
     return flagged.select(*lines.columns, F.concat_ws(",", *broken).alias("broken_rules"))
 
 
@@ -50,14 +54,16 @@ class LineChecker(StreamJob):
 
     def __init__(self, orders: DataFrame, products: DataFrame, folder: str):
         super().__init__(orders.sparkSession, folder)
-        self._orders = orders
-        self._products = products
+        parents = {"order_id": orders, "product_id": products}
+        self._known = materialize_all(
+            {key: table.select(key).distinct() for key, table in parents.items()}
+        )
         self._sink = f"{folder}/lines"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         verdict = F.when(F.col("broken_rules") == "", "accepted").otherwise("quarantined")
         return (
-            with_broken_rules(stream, self._orders, self._products)
+            with_broken_rules(stream, self._known["order_id"], self._known["product_id"])
             .withColumn("verdict", verdict)
             .writeStream.format("parquet")
             .partitionBy("verdict")

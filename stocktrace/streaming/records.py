@@ -38,7 +38,8 @@ class LatestStock(UpsertJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         offered = accepted_rows(batch, "record_id")
-        stored = matching(self.inventory.read(), offered, "inventory_id")
+        nearby = self.inventory.read().filter(key_range(offered, "inventory_id"))
+        stored = matching(nearby, offered, "inventory_id")
         # Stored rows compete with the batch. A starting row has no record id and so loses a tie;
         # where one wins, its id's rows are left as they are.
         newest = latest_per_key(

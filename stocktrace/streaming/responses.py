@@ -12,6 +12,7 @@ from stocktrace.operators.core.joins import join, matching, unmatched
 from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
 from stocktrace.streaming.base import UpsertJob, without_copies
+from stocktrace.streaming.lookup import key_range, laid_out_by
 
 
 class RunRecorder(UpsertJob):
@@ -35,8 +36,11 @@ class RunRecorder(UpsertJob):
 
     def __init__(self, run_logs: DataFrame, logged: DataFrame, folder: str):
         super().__init__(run_logs.sparkSession, folder)
-        self._run_logs = run_logs
-        self._logged = logged
+        self._run_logs, self._logged = concurrently(
+            self.spark,
+            lambda: laid_out_by("log_id", run_logs.drop("repetitions", "wanted_cases")),
+            lambda: laid_out_by("log_id", logged.select(*RUN_KEY)),
+        )
         self.runs = KeyedTable(self.spark, f"{folder}/runs", self.SCHEMA, RUN_KEY)
         self.foreign = Journal(
             self.spark, f"{folder}/foreign_responses", SCHEMAS["agent_responses"]
@@ -46,12 +50,16 @@ class RunRecorder(UpsertJob):
         return without_copies(stream, "response_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        placed = join(batch, self._run_logs, "log_id", "left")
+        is_near = key_range(batch, "log_id")
+        run_logs, logged, stored = (
+            table.filter(is_near) for table in (self._run_logs, self._logged, self.runs.read())
+        )
+        placed = join(batch, run_logs, "log_id", "left")
         belongs = F.col("suite_id").isNotNull() & has_own_context()
-        attempts = unmatched(_attempts(placed.filter(belongs)), self._logged, RUN_KEY)
+        attempts = unmatched(_attempts(placed.filter(belongs)), logged, RUN_KEY)
         answer = F.struct("response_id", "actual", "executed_at", "review_result")
         runs = (
-            attempts.unionByName(matching(self.runs.read(), batch, RUN_KEY))
+            attempts.unionByName(matching(stored, batch, RUN_KEY))
             .groupBy(*RUN_KEY)
             .agg(
                 F.sum("attempts").alias("attempts"),

@@ -155,3 +155,21 @@ def test_the_work_of_a_batch_does_not_grow_with_the_lines_or_the_ledger(spark, t
         assert job.drain(data.stream("receipts", files_per_batch=1)).count() == 20
     assert max(written) == 10
     assert (job.ledger.latest_version(), job.ledger.read().count()) == (4, 20)
+
+
+@pytest.mark.parametrize(
+    ("kind", "job", "static"),
+    [
+        (LineChecker, jobs.stream_line_checks, ("sales_orders", "products")),
+        (RunRecorder, jobs.stream_record_runs, ("run_logs", "logged_runs")),
+    ],
+    ids=["lines", "responses"],
+)
+def test_batches_do_not_go_back_to_the_static_tables(
+    spark, messy, messy_dir, tmp_path, kind, job, static
+):
+    data = DataFolder(spark, write_tables(tmp_path / "data", messy))
+    started = kind(*data.pick(*static).values(), f"{tmp_path}/out")
+    write_tables(tmp_path / "data", dict.fromkeys(static, []))
+    result = started.drain(data.stream(STREAMED_TABLES[job]))
+    assert_matches_sql(result, statement_of(job), messy_dir)
