@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,16 @@ def look_up(rows: DataFrame, table: DataFrame, on: Keys, flag: str = "found") ->
 def look_up_all(rows: DataFrame, table: DataFrame, on: Keys, flag: str = "found") -> DataFrame:
     """Like :func:`look_up` where a key may have any number of rows: each distinct one is attached.
 
-    The right side of an outer join cannot be split, so matches and misses are found separately.
+    The right side of an outer join cannot be split. So each unknown key gets an empty row, and
+    one inner join, which can be split on either side, answers matches and misses alike.
     """
-    relevant = matching(table, rows, on)
-    hits = join(rows, relevant.distinct(), on).withColumn(flag, F.lit(True))
-    return union_all([hits, unmatched(rows, relevant, on).withColumn(flag, F.lit(False))])
+    keys = key_list(on)
+    asked = _distinct_keys(rows, keys)
+    known = join(table, asked, keys, "left_semi").distinct().withColumn(flag, F.lit(True))
+    unknown = asked.join(_distinct_keys(table, keys), keys, "left_anti")
+    answered = join(rows, union_all([known, unknown]), keys)
+    keyless = rows.filter(reduce(or_, (F.col(key).isNull() for key in keys)))
+    return union_all([answered, keyless]).withColumn(flag, F.col(flag).isNotNull())
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:

@@ -49,7 +49,12 @@ def test_order_flags_shuffle_each_table_once(spark, small_dir):
 
 @pytest.mark.parametrize(
     ("job", "most"),
-    [(graph_neighbors, 48), (product_stock_lookup, 12), (jobs.supplier_short_orders, 11)],
+    [
+        (graph_neighbors, 48),
+        (product_stock_lookup, 12),
+        (jobs.supplier_short_orders, 11),
+        (jobs.order_status_lookup, 8),
+    ],
 )
 def test_distinct_keys_are_not_shuffled_again_to_be_joined(spark, small_dir, job, most):
     with settings(spark, NO_BROADCASTS):
