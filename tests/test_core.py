@@ -53,6 +53,23 @@ def test_lookups_never_multiply_or_match_null_keys(spark):
     assert bag(flagged) == {("a", True): 2, ("A", False): 1, (None, False): 1}
 
 
+def test_a_lookup_gives_each_distinct_row_of_a_key_or_one_empty_row(spark):
+    asked = frame(spark, "id string", [("a",), ("b",), ("A",), ("A",), (None,)])
+    table = [("a", 1), ("a", 1), ("a", 2), ("b", None), ("c", 3), (None, 4)]
+    answers = joins.look_up_all(asked, frame(spark, "id string, value int", table), "id")
+    found = [("a", 1, True), ("a", 2, True), ("b", None, True)]
+    assert bag(answers) == bag([*found, *[("A", None, False)] * 2, (None, None, False)])
+
+
+def test_a_lookup_splits_a_key_that_has_many_rows(spark):
+    asked = spark.range(6_000).toDF("key")
+    # Spark splits along the tasks of the stage before, which so few rows would merge into one.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with settings(spark, SHUFFLED_JOINS | small_tasks):
+        plan = executed_plan(joins.look_up_all(asked, skewed(spark), "key"))
+    assert any("skew=true" in line and "Inner" in line for line in plan.splitlines())
+
+
 def test_folds_equal_a_walk_through_each_group(spark, any_group_limit):
     random = Random(3)
     keys = random.choices(["hot", None, "a", "b", "c"], [30, 10, 1, 1, 1], k=150)
