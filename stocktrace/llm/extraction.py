@@ -1,15 +1,16 @@
 """Extracting the main text of web pages by wrapper induction.
 
-1. A few pages of each host are merged into a skeleton by simple tree matching.
-2. Every page is aligned with its host's skeleton, and Spark sums for each node how many pages
-   have it and how much varying text they have in it. Texts that most pages have in the same
-   place are the template. The other places are slots.
-3. Every page is read by that wrapper: its article is the slot that holds most of the host's
+1. Spark counts, over all different pages, each text under its host, layout and tag path. Texts
+   that most pages of a layout have in the same place are its template. So are those that most of
+   the host's pages with the same box have in it, whatever their layout.
+2. A layout's skeleton is its commonest outline. Every page is aligned with it by simple tree
+   matching, and Spark sums for each node how much varying text the pages have in it.
+3. Every page is read by that wrapper: its article is the slot that holds most of the layout's
    varying prose. Menus and adverts may vary too, so slots that the markup declares as such, or
    that are mostly links, hold no prose.
 
 Pages are never gathered by host. Wrappers are joined to them, so Spark broadcasts the wrappers
-while their measured size allows it and otherwise splits the pages of a hot host.
+while their measured size allows it and otherwise splits the pages of a hot layout.
 """
 
 from __future__ import annotations
@@ -20,27 +21,32 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktrace.llm.core.batches import Columns, map_partitions
 from stocktrace.llm.core.documents import first_of_each
 from stocktrace.llm.core.dom import Node, parse
 from stocktrace.llm.core.steps import steps_on
-from stocktrace.llm.wrappers import Skeleton, Usage, induce_outline, main_text, varying_chars
+from stocktrace.llm.wrappers import TEMPLATE_SHARE, Frame, Skeleton, Usage, main_text
 from stocktrace.operators.core.joins import join
-from stocktrace.sources.scratch import ScratchTable
+from stocktrace.sources.scratch import ScratchTable, materialize
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _CACHED_WRAPPERS = 256
+_LAYOUT = ("host", "layout")
 
+# Two pages that agree, on a host that has others, may well be two versions of one article.
+_RECURRING_PAGES = 3
 
-def extract_main_text(pages: DataFrame, seed_pages: int = 8) -> DataFrame:
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id``, ``url``, and the ``text`` of its article with its ``n_chars``.
 
     Character references are decoded, and blocks and the white space in them become single
-    spaces. A skeleton is merged from ``seed_pages`` different pages, chosen by a hash; what is
-    constant and where the article lies is then counted over all pages of the host.
+    spaces. What is constant and where the article lies is counted over all pages of each of a
+    host's layouts, copies counting once. A page whose layout does not recur is aligned with the
+    host's commonest.
 
     A null or empty page, or one without an article, gives an empty text. Pages of any length and
     with broken markup are read whole. A page is judged by itself if its URL is null or has no
@@ -50,53 +56,101 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 8) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     hosted = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("binary"))
     with steps_on(pages):
-        wrappers = _induce(hosted.select("host", "html").dropna(), seed_pages).outlive_scope()
+        wrappers = _induce(hosted.select("host", "html").dropna()).outlive_scope()
+    laid_out = map_partitions(hosted, _add_layouts, f"{hosted.schema.toDDL()}, layout long")
     texts = map_partitions(
-        join(hosted, wrappers.rows, "host", "left").drop("host"),
+        join(laid_out, wrappers.rows, _LAYOUT, "left").drop(*_LAYOUT),
         _read_pages,
         f"page_id {hosted.schema['page_id'].dataType.simpleString()}, url string, text string",
     )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _induce(pages: DataFrame, seed_pages: int) -> ScratchTable:
-    """The ``outline`` of each host's skeleton and the ``usage`` of its nodes, both as JSON."""
-    merged = map_partitions(_seeds(pages, seed_pages), _merge_seeds, "host string, outline string")
-    skeletons = ScratchTable(merged).rows
+def _induce(pages: DataFrame) -> ScratchTable:
+    """Each layout's ``template``, its ``skeleton`` and the ``usage`` of its nodes, all as JSON."""
+    described = map_partitions(
+        pages,
+        _describe_pages,
+        "host string, layout long, content long, outline string, boxes array<long>,"
+        " texts array<struct<place: long, box: long, node: int, chars: long>>",
+    )
+    frames = materialize(first_of_each(described, ("host", "content"), "content").drop("content"))
+    layouts = materialize(_layouts(frames))
+    skeletons = materialize(
+        layouts.select(*_LAYOUT, "model", "skeleton")
+        .join(_templates(frames, layouts), list(_LAYOUT), "left")
+        .fillna({"template": "[]"})
+    )
     counted = map_partitions(
-        join(pages, skeletons, "host"),
+        join(frames.drop("boxes"), skeletons, _LAYOUT),
         _count_nodes,
-        "host string, node long, pages long, chars long",
+        "host string, model long, node long, pages long, chars long",
     )
     by_node = F.sort_array(F.collect_list(F.array("node", "pages", "chars")))
     usage = (
-        counted.groupBy("host", "node")
+        counted.groupBy("host", "model", "node")
         .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
-        .groupBy("host")
+        .groupBy("host", "model")
         .agg(F.to_json(by_node).alias("usage"), (F.max("chars") > 0).alias("varies"))
     )
-    return ScratchTable(skeletons.join(usage.filter("varies").drop("varies"), "host"))
-
+    wrappers = join(skeletons, usage.filter("varies"), ("host", "model"))
+    return ScratchTable(wrappers.drop("model", "varies"))
+
+
+def _layouts(frames: DataFrame) -> DataFrame:
+    """Each layout's page counts, and the ``model`` layout by whose ``skeleton`` it is read."""
+    layouts = (
+        frames.groupBy(*_LAYOUT, "outline")
+        .count()
+        .groupBy(*_LAYOUT)
+        .agg(
+            F.sum("count").alias("layout_pages"),
+            F.max(F.struct("count", "outline"))["outline"].alias("outline"),
+        )
+        .withColumn("own", F.struct("layout_pages", "layout", "outline"))
+    )
+    hosts = layouts.groupBy("host").agg(
+        F.sum("layout_pages").alias("host_pages"), F.max("own").alias("commonest")
+    )
+    recurs = F.col("layout_pages") >= _RECURRING_PAGES
+    model = F.when(recurs, F.col("own")).otherwise(F.col("commonest"))
+    return join(layouts, hosts, "host").select(
+        *_LAYOUT,
+        "layout_pages",
+        "host_pages",
+        model["layout"].alias("model"),
+        model["outline"].alias("skeleton"),
+    )
 
-def _seeds(pages: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` different ``pages`` of each host.
 
-    They are chosen among the distinct hashes, so copies of one page cannot crowd out the others
-    and only the chosen pages are ever sorted.
-    """
-    drawn = pages.withColumn("draw", F.xxhash64("host", "html"))
-    chosen = ScratchTable(
-        drawn.select("host", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("draw")))
-        .filter(F.col("place") <= count)
-        .select("draw")
+def _templates(frames: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``template`` of each layout that has one: the place and share of each constant text."""
+    box, place = ("host", "box"), ("host", "box", "place")
+    places = F.array_distinct(F.transform("texts", lambda text: text.dropFields("node", "chars")))
+    in_layouts = materialize(
+        frames.select(*_LAYOUT, F.inline(places))
+        .groupBy(*place, "layout")
+        .agg(F.count("*").alias("in_layout"))
+    )
+    repeated = materialize(
+        in_layouts.groupBy(*place).agg(F.sum("in_layout").alias("in_box")).filter("in_box > 1")
+    )
+    boxes = (
+        frames.select("host", F.explode(F.array_distinct("boxes")).alias("box"))
+        .groupBy(*box)
+        .agg(F.count("*").alias("box_pages"))
+    )
+    enough = F.least("host_pages", F.lit(_RECURRING_PAGES))
+    shares = (
+        F.when(F.col(found) >= enough, F.col(found) / (F.col(among) + 1))
+        for found, among in (("in_layout", "layout_pages"), ("in_box", "box_pages"))
     )
-    copies = drawn.join(chosen.broadcast_if_few(), "draw", "left_semi")
     return (
-        first_of_each(copies, ("host", "draw"), "draw")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("html")).alias("pages"))
+        join(join(in_layouts, join(repeated, boxes, box), place), layouts, _LAYOUT)
+        .withColumn("share", F.greatest(*shares))
+        .filter(F.col("share") >= TEMPLATE_SHARE)
+        .groupBy(*_LAYOUT)
+        .agg(F.to_json(F.sort_array(F.collect_list(F.struct("place", "share")))).alias("template"))
     )
 
 
@@ -108,26 +162,42 @@ def _cached(restore: Callable[[list], object]) -> Callable[[str], object]:
     return lru_cache(_CACHED_WRAPPERS)(lambda stored: restore(json.loads(stored)))
 
 
-def _merge_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _describe_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def describe(frame: Frame) -> tuple:
+        texts = list(frame.texts.values())
+        return frame.layout, frame.content(), json.dumps(frame.outline), frame.boxes, texts
+
+    for batch in filter(len, batches):
+        described = (describe(Frame(page)) for page in _parsed(batch["html"]))
+        yield [batch["host"], *map(list, zip(*described))]
+
+
+def _add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        outlines = (induce_outline(list(_parsed(pages.values))) for pages in batch["pages"])
-        yield [batch["host"], list(map(json.dumps, outlines))]
+        yield [*batch.columns, [Frame(page).layout for page in _parsed(batch["html"])]]
 
 
 def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    skeleton_of = _cached(Skeleton)
+    skeleton_of, shares_of = _cached(Skeleton), _cached(_share_by_place)
     for batch in filter(len, batches):
         pages, chars = Counter(), Counter()
-        hosts = batch["host"].to_pylist()
-        for host, outline, page in zip(hosts, batch["outline"], _parsed(batch["html"])):
-            numbers = skeleton_of(outline.as_py()).align(page)
-            sizes = varying_chars(page, constant=set(numbers))
-            for node, number in numbers.items():
-                pages[host, number] += 1
-                chars[host, number] += sizes.get(node, 0)
+        for page in (row.as_py() for row in batch.to_struct_array()):
+            own, template = skeleton_of(page["outline"]), shares_of(page["template"])
+            varying = Counter()
+            for text in page["texts"]:
+                if text["place"] not in template:
+                    varying[text["node"]] += text["chars"]
+            sizes = own.totals(varying)
+            for node, number in skeleton_of(page["skeleton"]).align(own).items():
+                pages[page["host"], page["model"], number] += 1
+                chars[page["host"], page["model"], number] += sizes[node]
         yield [*map(list, zip(*pages)), list(pages.values()), list(chars.values())]
 
 
+def _share_by_place(texts: list[dict]) -> dict[int, float]:
+    return {text["place"]: text["share"] for text in texts}
+
+
 def _usage_by_number(counts: list[list[int]]) -> dict[int, Usage]:
     all_pages = counts[0][1]
     return {node: Usage(pages / (all_pages + 1), chars / pages) for node, pages, chars in counts}
@@ -135,13 +205,23 @@ def _usage_by_number(counts: list[list[int]]) -> dict[int, Usage]:
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     skeleton_of, usage_of = _cached(Skeleton), _cached(_usage_by_number)
+    shares_of = _cached(_share_by_place)
 
-    def read(page: Node, outline: pa.Scalar, counts: pa.Scalar) -> str:
-        if not outline.is_valid:
+    def read(page: Node, skeleton: pa.Scalar, counts: pa.Scalar, template: pa.Scalar) -> str:
+        if not skeleton.is_valid:
             return main_text(page, {})
-        numbers, usage = skeleton_of(outline.as_py()).align(page), usage_of(counts.as_py())
-        return main_text(page, {node: usage[number] for node, number in numbers.items()})
+        frame, slots, shares = Frame(page), usage_of(counts.as_py()), shares_of(template.as_py())
+        usage = {
+            node: Usage(shares[spot.place], 0)
+            for node, spot in frame.texts.items()
+            if spot.place in shares
+        }
+        for own, number in skeleton_of(skeleton.as_py()).align(Skeleton(frame.outline)).items():
+            # Like siblings share one sum, so only what each of them holds tells them apart.
+            if len(frame.members[own]) == 1:
+                usage[frame.members[own][0]] = slots[number]
+        return main_text(page, usage)
 
     for batch in batches:
-        texts = map(read, _parsed(batch["html"]), batch["outline"], batch["usage"])
-        yield [batch["page_id"], batch["url"], list(texts)]
+        wrappers = batch["skeleton"], batch["usage"], batch["template"]
+        yield [batch["page_id"], batch["url"], list(map(read, _parsed(batch["html"]), *wrappers))]

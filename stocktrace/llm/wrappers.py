@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Hashable, Iterator, Sequence
 from typing import NamedTuple
 
-from stocktrace.llm.core.dom import PROSE, TEXT, Node
+import xxhash
 
-# A skeleton's size is bounded. What it leaves out is not lost: it is read as varying text.
-_MAX_NODES = 2000
-_MAX_CHILDREN = 64
+from stocktrace.llm.core.dom import PROSE, TEXT, Node
 
-# The share of a site's pages, counted with one more, from which a text in one place is template.
-_TEMPLATE_SHARE = 0.6
+# The share of like pages, counted with one more, from which a text in one place is template.
+TEMPLATE_SHARE = 0.6
 _TEMPLATE_SHARE_IN_ARTICLE = 0.8
 
 # The share of the varying text from which a slot with headline and paragraphs is the article.
@@ -51,7 +47,7 @@ def simple_tree_matching(left: Node, right: Node) -> Pairs:
 
 
 class Skeleton:
-    """The layout elements and repeated texts of a site, numbered in page order."""
+    """The elements of a layout, numbered in page order."""
 
     def __init__(self, outline: Sequence[tuple[int, str]]):
         """Restore a skeleton from the depth and label of each node."""
@@ -64,53 +60,80 @@ class Skeleton:
                 path[depth - 1].children.append(node)
         self._root = path[0]
 
-    def align(self, page: Node) -> dict[Node, int]:
-        """The number of the skeleton's node for each node of the page that matches one."""
-        pairs = simple_tree_matching(self._root, page)
-        return {node: self._numbers[own] for own, node in pairs}
+    def align(self, other: Skeleton) -> dict[int, int]:
+        """The number of this skeleton's node for each number of the other's that matches one."""
+        pairs = simple_tree_matching(self._root, other._root)
+        return {other._numbers[theirs]: self._numbers[ours] for ours, theirs in pairs}
+
+    def totals(self, own: dict[int, int]) -> dict[int, int]:
+        """Each node's own amount together with the amounts of all below it, by number."""
+        totals: dict[int, int] = {}
+        for node, number in reversed(self._numbers.items()):
+            below = sum(totals[self._numbers[child]] for child in node.children)
+            totals[number] = own.get(number, 0) + below
+        return totals
+
 
+class Spot(NamedTuple):
+    """A text where it stands on a page."""
 
-def induce_outline(pages: Sequence[Node]) -> list[tuple[int, str]]:
-    """Merge pages into the outline of one skeleton, each by aligning it with those before."""
-    texts = Counter(label for page in pages for label in {n.label for n in page.walk() if n.text})
-    repeated = {label for label, found in texts.items() if found > 1}
-    root = Node("", pages[0].label)
-    for page in pages:
-        frame = _frame(page, repeated)
-        _absorb(root, frame, dict(simple_tree_matching(frame, root)))
+    place: int
+    """A hash of the text and its tag path."""
+    box: int
+    """A hash of the tag path of the innermost box around it."""
+    node: int
+    """The number of its parent in the page's outline."""
+    chars: int
+
+
+class Frame:
+    """A page's elements without the furniture, and with like siblings as one node.
+
+    ``outline`` has the depth and label of each node, and ``members`` the elements it stands for.
+    ``boxes`` are the elements that divide the page, down to those that hold prose. They make its
+    ``layout``, which a table or a picture within an article therefore does not change.
+    """
 
-    def outline(node: Node, depth: int, numbers: Iterator[int]) -> Iterator[tuple[int, str]]:
-        if next(numbers) < _MAX_NODES:
-            yield depth, node.label
-            for child in _both_ends(node.children):
-                yield from outline(child, depth + 1, numbers)
+    def __init__(self, page: Node):
+        self.outline: list[tuple[int, str]] = []
+        self.members: list[list[Node]] = []
+        self.boxes: list[int] = []
+        self.texts: dict[Node, Spot] = {}
+        pending = [([page], 0, 0, 0, True)]
+        while pending:
+            members, depth, above, box, may_be_box = pending.pop()
+            first, number = members[0], len(self.outline)
+            path = _hashed(first.label, above)
+            self.outline.append((depth, first.label))
+            self.members.append(members)
+            if is_box := may_be_box and first.tag not in PROSE:
+                self.boxes.append(box := path)
+            alike: dict[Hashable, list[Node]] = {}
+            for child in (child for member in members for child in member.children):
+                if child.text:
+                    self.texts[child] = Spot(_hashed(child.label, path), box, number, child.chars)
+                elif not child.is_furniture(page):
+                    alike.setdefault(_kind(child), []).append(child)
+            divides = first is page or is_box and not _holds_prose(first)
+            pending += ((like, depth + 1, path, box, divides) for like in reversed(alike.values()))
+        self.layout = _hashed(str(self.boxes))
 
-    return list(outline(root, 0, count()))
+    def content(self) -> int:
+        """A hash that pages share if they differ in nothing but their furniture."""
+        return _hashed(str((self.outline, list(map(tuple, self.texts.values())))))
 
 
-def _both_ends(children: list[Node]) -> list[Node]:
-    half = _MAX_CHILDREN // 2
-    return children if len(children) <= _MAX_CHILDREN else children[:half] + children[-half:]
+def _hashed(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _frame(node: Node, repeated: set[str]) -> Node | None:
-    """A copy of the tree without the prose that no other page has."""
-    frame = Node(node.tag, node.label)
-    children = (_frame(child, repeated) for child in node.children)
-    frame.children = _both_ends([child for child in children if child])
-    return frame if frame.children or node.tag not in PROSE or node.label in repeated else None
+def _kind(node: Node) -> Hashable:
+    """What like siblings have in common."""
+    return node.label, node.tag in PROSE or frozenset(child.tag for child in node.children)
 
 
-def _absorb(merged: Node, node: Node, matches: dict[Node, Node]) -> None:
-    """Insert the node's unmatched children after their nearest matched sibling."""
-    position = 0
-    for child in node.children:
-        if match := matches.get(child):
-            _absorb(match, child, matches)
-            position = merged.children.index(match)
-        else:
-            merged.children.insert(position, child)
-        position += 1
+def _holds_prose(node: Node) -> bool:
+    return node.tag == "article" or any(child.tag in (TEXT, "p") for child in node.children)
 
 
 def varying_chars(page: Node, constant: set[Node]) -> dict[Node, int]:
@@ -129,7 +152,7 @@ def varying_chars(page: Node, constant: set[Node]) -> dict[Node, int]:
 
 
 class Usage(NamedTuple):
-    """What all pages of a site have at one node of its skeleton."""
+    """What all pages of a layout have at one node."""
 
     share: float
     """How many of them have the node, of one more than there are."""
@@ -140,16 +163,20 @@ class Usage(NamedTuple):
 def main_text(page: Node, usage: dict[Node, Usage]) -> str:
     """The text of the page's main slot, without the template and the furniture inside it.
 
-    ``usage`` is known for the aligned nodes. Any other node is judged by this page alone.
+    ``usage`` is known for aligned slots and constant texts. The rest is judged by this page alone.
     """
 
     def constant(share: float) -> set[Node]:
         return {node for node, own in usage.items() if node.text and own.share >= share}
 
-    template = constant(_TEMPLATE_SHARE)
+    template = constant(TEMPLATE_SHARE)
     sizes = varying_chars(page, template)
-    slots = (node for node in usage if node in sizes and node.tag not in PROSE)
-    expected = sizes | {node: usage[node].mean_chars for node in slots}
+    expected: dict[Node, float] = dict(sizes)
+    for node in reversed(list(_readable(page, sizes))):
+        if node in usage and node.tag not in PROSE:
+            expected[node] = usage[node].mean_chars
+        elif node.tag not in PROSE:
+            expected[node] = sum(expected.get(child, 0) for child in node.children)
 
     def content_of(slot: Node) -> list[str]:
         dropped = constant(_TEMPLATE_SHARE_IN_ARTICLE) if slot.tag == "article" else template

@@ -74,6 +74,33 @@ def test_pages_that_were_each_fetched_many_times_still_show_their_template(spark
     assert bag(extract_main_text(table).select("text")) == bag((text,) for _, text in cases)
 
 
+def assert_articles(spark, cases):
+    table = pages(spark, [(n, "//opaque.example", html) for n, (html, _) in enumerate(cases)])
+    expected = [(n, text) for n, (_, text) in enumerate(cases)]
+    assert bag(extract_main_text(table).select("page_id", "text")) == bag(expected)
+
+
+def test_every_layout_of_a_host_has_its_own_template(spark):
+    draws, cases = random.Random(20), []
+
+    def add(count, name, prefix="", box=""):
+        for n in range(count):
+            html, text = article_on("opaque.example", draws)
+            html = html.replace("About us", f"About {name}").replace("class=", f"class={prefix}")
+            cases.append((html + box.format(n), text))
+
+    add(100, "us")
+    for name in "ghijklmnop":
+        add(4, name, prefix=name)
+        add(4, name, box=f"<div class={name}>More to come</div>")
+    # Each of these pages has a box that no other has.
+    add(5, "the shop", prefix="shop", box="<div id=q{}>In stock</div>")
+    add(5, "us", box="<div id=r{}>New</div>")
+    html, text = article_on("opaque.example", draws)
+    cases += [(f"{html}<div class=z>Version {n}</div>", text) for n in range(2)]
+    assert_articles(spark, cases)
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     draws = random.Random(17)
     texts = [" ".join(prose(draws, 50))] * 30 + [" ".join(prose(draws, 50))]
