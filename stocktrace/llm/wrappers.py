@@ -22,24 +22,34 @@ Pairs = list[tuple[Node, Node]]
 def simple_tree_matching(left: Node, right: Node) -> Pairs:
     """The largest set of node pairs with equal labels that keeps parents and sibling order.
 
-    This is the algorithm of Yang, "Identifying Syntactic Differences Between Two Programs".
+    This is the algorithm of Yang, "Identifying Syntactic Differences Between Two Programs". Only
+    children with equal labels are compared, so thousands of different siblings cost little.
     """
     if left.label != right.label:
         return []
-    # A cell is the size of the best matching so far, its last subtree's pairs, and the cell before.
+    columns: dict[str, list[int]] = {}
+    for column, ours in enumerate(left.children):
+        columns.setdefault(ours.label, []).append(column)
+    # A cell is the size of a matching, its last subtree's pairs, and the cell before. The cells
+    # form a Fenwick tree, which gives the best matching of the children before any column.
     cells = [(0, None, None)] * (len(left.children) + 1)
-    labels = {child.label for child in left.children}
-    for theirs in right.children if labels else ():
-        if theirs.label not in labels:
-            continue
-        above, cells = cells, cells[:1]
-        for column, ours in enumerate(left.children):
-            best = above[column + 1] if above[column + 1][0] >= cells[-1][0] else cells[-1]
-            pairs = simple_tree_matching(ours, theirs)
-            if (size := above[column][0] + len(pairs)) > best[0]:
-                best = (size, pairs, above[column])
-            cells.append(best)
-    matching, (_, pairs, before) = [(left, right)], cells[-1]
+
+    def best_before(column: int) -> tuple:
+        best = cells[0]
+        while column:
+            best = cells[column] if cells[column][0] >= best[0] else best
+            column &= column - 1
+        return best
+
+    for theirs in right.children:
+        for column in reversed(columns.get(theirs.label, ())):
+            pairs = simple_tree_matching(left.children[column], theirs)
+            before, index = best_before(column), column + 1
+            cell = (before[0] + len(pairs), pairs, before)
+            while index < len(cells) and cell[0] > cells[index][0]:
+                cells[index] = cell
+                index += index & -index
+    matching, (_, pairs, before) = [(left, right)], best_before(len(left.children))
     while pairs:
         matching += pairs
         _, pairs, before = before

@@ -7,7 +7,7 @@ import pytest
 
 from stocktrace.llm.core.dom import parse
 from stocktrace.llm.extraction import extract_main_text
-from stocktrace.llm.wrappers import main_text, simple_tree_matching
+from stocktrace.llm.wrappers import Frame, Skeleton, main_text, simple_tree_matching
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, frame, rows
 
@@ -101,6 +101,30 @@ def test_every_layout_of_a_host_has_its_own_template(spark):
     assert_articles(spark, cases)
 
 
+def test_the_template_is_found_behind_a_large_menu_and_amid_many_siblings(spark):
+    draws = random.Random(21)
+    lists = ("".join(f"<li><a href=/>Topic {n} {m}</a>" for m in range(50)) for n in range(25))
+    menu = "<nav>" + "".join(f"<ul>{links}</ul>" for links in lists) + "</nav>"
+    boxes = "".join(f"<div class=s{n}><p>Hint {n}</div>" for n in range(1100))
+    notices = "".join(f"<p>Term {n} applies." for n in range(100))
+    cases = []
+    for before, after in ((menu, ""), (boxes, boxes)):
+        for html, text in (article_on("opaque.example", draws) for _ in range(6)):
+            # The article outweighs the notices: a mostly constant slot is kept as a reprint.
+            ending = " ".join(prose(draws, 500))
+            html = html.replace("<p>Printed", f"{notices}<p>{ending}<p>Printed")
+            cases.append((before + html + after, f"{text} {ending}"))
+    assert_articles(spark, cases)
+
+
+def test_an_outline_is_small_but_leaves_no_slot_out():
+    menu = "<nav><ul>" + "<li><a href=/>Topic</a>" * 3000 + "</nav>"
+    table = "<table>" + "<tr class=odd><td>a<tr class=even><td>b" * 3000 + "</table>"
+    assert len(Frame(parse(menu + table)).outline) == 6
+    outline = Frame(parse("".join(f"<div id=s{n}>a</div>" for n in range(20_000)))).outline
+    assert Skeleton(outline).align(Skeleton(outline)) == {n: n for n in range(20_001)}
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     draws = random.Random(17)
     texts = [" ".join(prose(draws, 50))] * 30 + [" ".join(prose(draws, 50))]
