@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 
 import xxhash
 
@@ -46,7 +47,6 @@ _FURNITURE_WORDS = frozenset(
     " sponsored subscribe widget".split()
 )
 
-_MAX_DEPTH = 120
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))",
@@ -63,12 +63,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Node:
     """A block element or a run of text. Only nodes with the same ``label`` can be aligned."""
 
-    __slots__ = ("tag", "label", "children", "text", "chars", "link_chars", "links", "is_marked")
+    __slots__ = (
+        "tag", "label", "children", "text", "chars", "link_chars", "links", "is_marked",
+        "has_main", "has_headline",
+    )
 
     def __init__(self, tag: str, label: str, text: str = "", is_marked: bool = False):
         self.tag, self.label, self.text, self.is_marked = tag, label, text, is_marked
         self.children: list[Node] = []
         self.chars, self.link_chars, self.links = len(text), 0, 0
+        self.has_main, self.has_headline = tag == "main", tag == "h1"
 
     def walk(self) -> Iterator[Node]:
         """The node and all below it, in page order."""
@@ -87,24 +91,25 @@ class Node:
         if not (self.is_marked or self._is_mostly_links() or self._is_titled_as_furniture()):
             return False
         is_large = 2 * self.chars > page.chars - page.link_chars
-        return not any(node.tag == "main" or is_large and node.tag == "h1" for node in self.walk())
+        return not (self.has_main or is_large and self.has_headline)
 
     def _is_mostly_links(self) -> bool:
         if self.tag == "p" or self.link_chars <= 0.7 * self.chars:
             return False
-        is_lone_link = self.tag == "div" and all(node.tag != "h1" for node in self.walk())
+        is_lone_link = self.tag == "div" and not self.has_headline
         return self.links > 1 or is_lone_link
 
     def _is_titled_as_furniture(self) -> bool:
         """Whether this is a box under a heading such as "3 comments" or "Related posts"."""
         if self.tag != "div" or not self.children or self.children[0].tag not in _SUBHEADINGS:
             return False
-        title = " ".join(node.text for node in self.children[0].walk()).lower().split()
+        words = (word for node in self.children[0].walk() for word in node.text.lower().split())
+        title = list(islice(words, 3))
         return len(title) <= 2 and not _FURNITURE_WORDS.isdisjoint(title)
 
 
 def parse(html: str | None) -> Node:
-    """The tree of a whole page. Blocks nested very deeply are read as part of their parent."""
+    """The tree of a whole page, however deeply its blocks are nested."""
     html, builder, position = html or "", _Builder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -170,8 +175,7 @@ class _Builder:
             while tag in _ENDED_BY.get(self._blocks[-1].tag, ()):
                 self.close(self._blocks[-1].tag)
             self._end_text()
-            if is_block := len(self._blocks) < _MAX_DEPTH:
-                self._blocks.append(Node(tag, label, is_marked=is_marked))
+            self._blocks.append(Node(tag, label, is_marked=is_marked))
         self._open.append((tag, is_block))
         self._open_tags[tag] += 1
 
@@ -209,3 +213,5 @@ class _Builder:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.links += node.links
+        parent.has_main |= node.has_main
+        parent.has_headline |= node.has_headline

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Generator, Hashable, Iterator, Sequence
 from typing import NamedTuple
 
 import xxhash
@@ -27,6 +27,20 @@ def simple_tree_matching(left: Node, right: Node) -> Pairs:
     """
     if left.label != right.label:
         return []
+    # Pages may nest more deeply than Python's calls can.
+    calls, pairs = [_match_subtrees(left, right)], None
+    while calls:
+        try:
+            calls.append(_match_subtrees(*calls[-1].send(pairs)))
+            pairs = None
+        except StopIteration as finished:
+            calls.pop()
+            pairs = finished.value
+    return pairs
+
+
+def _match_subtrees(left: Node, right: Node) -> Generator[tuple[Node, Node], Pairs, Pairs]:
+    """Match two nodes of one label. Yields pairs of children, and is sent the matching of each."""
     columns: dict[str, list[int]] = {}
     for column, ours in enumerate(left.children):
         columns.setdefault(ours.label, []).append(column)
@@ -43,7 +57,7 @@ def simple_tree_matching(left: Node, right: Node) -> Pairs:
 
     for theirs in right.children:
         for column in reversed(columns.get(theirs.label, ())):
-            pairs = simple_tree_matching(left.children[column], theirs)
+            pairs = yield left.children[column], theirs
             before, index = best_before(column), column + 1
             cell = (before[0] + len(pairs), pairs, before)
             while index < len(cells) and cell[0] > cells[index][0]:
@@ -148,16 +162,15 @@ def _holds_prose(node: Node) -> bool:
 
 def varying_chars(page: Node, constant: set[Node]) -> dict[Node, int]:
     """The text below each node that is neither constant nor furniture. Furniture has no entry."""
+    nodes = [page]
+    for node in nodes:
+        nodes += [child for child in node.children if child.text or not child.is_furniture(page)]
     sizes: dict[Node, int] = {}
-
-    def measure(node: Node) -> int:
+    for node in reversed(nodes):
         if node.text:
             sizes[node] = 0 if node in constant else node.chars
-        elif node is page or not node.is_furniture(page):
-            sizes[node] = sum(map(measure, node.children))
-        return sizes.get(node, 0)
-
-    measure(page)
+        else:
+            sizes[node] = sum(sizes.get(child, 0) for child in node.children)
     return sizes
 
 
@@ -204,20 +217,33 @@ def _readable(node: Node, sizes: dict[Node, float]) -> Iterator[Node]:
     return (inner for inner in node.walk() if inner in sizes)
 
 
-def _article_slots(parent: Node, expected: dict[Node, float]) -> list[Node]:
-    """The smallest nodes from this one down that hold the whole article, in page order."""
+def _article_slots(page: Node, expected: dict[Node, float]) -> Iterator[Node]:
+    """The smallest nodes that hold the whole article, in page order."""
+    tags: dict[Node, set[str]] = {}
+    for node in reversed(list(_readable(page, expected))):
+        own = {node.tag} & {"main", "article", "h1", "p"} if expected[node] else set()
+        tags[node] = own.union(*(tags.get(child, ()) for child in node.children))
+    pending = [(page, True)]
+    while pending:
+        node, may_narrow = pending.pop()
+        if may_narrow:
+            found, best = _narrowed(node, expected, tags)
+            pending += [(slot, slot is best) for slot in reversed(found)]
+        else:
+            yield node
+
+
+def _narrowed(
+    parent: Node, expected: dict[Node, float], tags: dict[Node, set[str]]
+) -> tuple[list[Node], Node | None]:
+    """The node or those of its children that hold the article, and the one to look into next."""
 
     def holding(tag: str) -> list[Node]:
-        return [
-            child
-            for child in slots
-            if child.tag not in PROSE
-            and any(inner.tag == tag and expected[inner] for inner in _readable(child, expected))
-        ]
+        return [child for child in slots if child.tag not in PROSE and tag in tags[child]]
 
     slots = [child for child in parent.children if expected.get(child)]
     if parent.tag == "article" or not slots:
-        return [parent]
+        return [parent], None
     declared, headed = holding("main") or holding("article"), holding("h1")
     # Teasers and comments may be articles too, and longer, so the headline has the first say.
     if declared:
@@ -228,15 +254,14 @@ def _article_slots(parent: Node, expected: dict[Node, float]) -> list[Node]:
     if not best or expected[best] < _LEAST_STORY_SHARE * all_chars:
         best = max(slots, key=expected.get)
         if best.tag in PROSE or 2 * expected[best] <= all_chars:
-            return slots if declared else [parent]
+            return (slots if declared else [parent]), None
 
     is_paragraph = all(child.tag == TEXT for child in best.children)
     is_one_of_many = best.tag == "section" or is_paragraph or best.label != best.tag
     found = []
     for child in slots:
         is_sequel = is_one_of_many and child.label == best.label
-        if child is best:
-            found += _article_slots(best, expected)
-        elif is_sequel or child.tag in PROSE or (child in headed and best not in headed):
+        is_headline = child in headed and best not in headed
+        if child is best or is_sequel or is_headline or child.tag in PROSE:
             found.append(child)
-    return found
+    return found, best

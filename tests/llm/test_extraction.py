@@ -125,6 +125,17 @@ def test_an_outline_is_small_but_leaves_no_slot_out():
     assert Skeleton(outline).align(Skeleton(outline)) == {n: n for n in range(20_001)}
 
 
+def test_furniture_and_template_are_dropped_at_any_depth(spark):
+    draws, cases = random.Random(22), []
+    for opening in ("<div>" * 130, "<div>" * 3000 + "<form><main>"):
+        for n in range(4):
+            html, text = article_on("opaque.example", draws)
+            extras = f"<nav>Menu {n}</nav><div class=ad>Offer {n}</div><footer>End {n}</footer>"
+            cases.append((opening + html.replace("</h2>", f"</h2>{extras}"), text))
+        assert main_text(parse(f"{opening}<h1>Title</h1>{extras}<p>Body"), {}) == "Title Body"
+    assert_articles(spark, cases)
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     draws = random.Random(17)
     texts = [" ".join(prose(draws, 50))] * 30 + [" ".join(prose(draws, 50))]
