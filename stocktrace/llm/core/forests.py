@@ -14,16 +14,18 @@ from stocktrace.llm.core.arrays import spanning_links
 from stocktrace.llm.core.batches import Columns, map_partitions
 from stocktrace.operators.graph.components import component_roots
 from stocktrace.session import max_group_rows
+from stocktrace.sources.scratch import ScratchTable
 
 
-def forest_roots(links: DataFrame, vertices: int) -> DataFrame:
-    """The smallest ``root`` that each ``vertex`` reaches by links among so many vertices.
+def forest_roots(links: DataFrame) -> DataFrame:
+    """The smallest ``root`` that each ``vertex`` reaches by links.
 
-    Each task first takes the links of a bounded share of the vertices and contracts the chains
-    and cycles that it sees. That spares the distributed search which follows many passes.
+    Each task first takes a share of the links and contracts the chains and cycles that it sees,
+    which leaves fewer for the distributed search. There is at least one task for each core.
     """
     share = max_group_rows(links.sparkSession)
-    tasks = max(math.ceil(vertices / share), 1)
+    edges = ScratchTable(links.select("vertex", "root").filter(F.col("vertex") != F.col("root")))
+    tasks = max(math.ceil(edges.count / share), links.sparkSession.sparkContext.defaultParallelism)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts, pending = [np.empty((2, 0), np.int64)], 0
@@ -33,5 +35,5 @@ def forest_roots(links: DataFrame, vertices: int) -> DataFrame:
                 parts, pending = [spanning_links(*np.concatenate(parts, axis=1))], 0
         yield spanning_links(*np.concatenate(parts, axis=1))
 
-    dealt = links.select("vertex", "root").repartitionById(tasks, F.pmod(F.hash("vertex"), tasks))
+    dealt = edges.rows.repartitionById(tasks, F.pmod(F.hash("vertex"), tasks))
     return component_roots(map_partitions(dealt, contract, "vertex long, root long"))

@@ -104,7 +104,7 @@ def embedding_duplicate_groups(
         distinct = vertices.rows
         found = ScratchTable(_compare_buckets(distinct, hashing)).rows
         links = found.groupBy("vertex").agg(F.sum("links").alias("links"))
-        roots = forest_roots(found, vertices.count)
+        roots = forest_roots(found)
         linked = distinct.join(links, "vertex", "left").join(roots, "vertex", "left").select(
             *_CONTENT,
             "first_id",

@@ -201,7 +201,7 @@ def _components(lists: DataFrame, listed: ScratchTable, similarity: Similarity)
     """The ``root`` of every ``vertex`` that is linked with a smaller one, directly or not."""
 
     def extended(roots: DataFrame, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        return forest_roots(roots.union(_links(tiles, sets, similarity)), listed.count)
+        return forest_roots(roots.union(_links(tiles, sets, similarity)))
 
     def followers(members: DataFrame) -> DataFrame:
         return members.filter(F.col("vertex") != F.col("pivot.vertex")).select("bucket", "vertex")
