@@ -1,6 +1,6 @@
 """PageRank on the undirected graph, as a measure of how much hangs on each vertex.
 
-It runs on the graph's skeleton. A relay there has no score of its own: the link that stands for it
+It runs on the graph's blocks. A relay there has no score of its own: the link that stands for it
 delivers one iteration late, which gives all other vertices the same scores as in the full graph.
 """
 
@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.functions.quantities import or_zero
-from stocktrace.operators.core.joins import join, union_all
 from stocktrace.operators.graph.binding import Graph
-from stocktrace.operators.graph.skeleton import build_skeleton
-from stocktrace.session import max_group_rows
-from stocktrace.sources.scratch import ScratchTable, materialize
+from stocktrace.operators.graph.blocks import build_blocks
+from stocktrace.operators.graph.tiles import Step
+from stocktrace.sources.scratch import materialize
 
 # A lost executor costs at most this many iterations.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -29,86 +28,37 @@ def criticality(
 
     Every vertex starts at 1 and, in each iteration, shares its score evenly among its neighbours.
     """
-    skeleton = build_skeleton(graph, keep=labels)
-    hops = F.col("hops")
-    links = skeleton.links().select(
-        "src", "dst", (2 - hops).alias("direct"), (hops - 1).alias("relayed")
-    )
-    degrees = ScratchTable(
-        links.groupBy("src").agg(F.count("*").alias("degree"), F.sum("relayed").alias("relayed")),
-        largest=or_zero(F.max("degree")),
-    )
-    # Each of a vertex's relays also returns part of its share to the vertex itself.
-    loops = degrees.rows.withColumns({"dst": F.col("src"), "direct": F.lit(0)}).drop("degree")
-    # Spark infers this filter for some iterations only. Stated for all, they share one shuffle.
-    links = _salted(links.unionByName(loops), degrees).filter(F.col("dst").isNotNull())
-
-    # A relay starts at 1 and hands half to each side: a quarter on behalf of each neighbour.
-    state = degrees.rows.drop("relayed").withColumns({"score": F.lit(1.0), "carry": F.lit(0.25)})
-    for done in range(1, iterations + 1):
-        state = _iterate(links, state, damping, crosses_relays=done % 2 == 1)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
-            state = materialize(state)
-
-    wanted = union_all(
-        skeleton.vertices[label].withColumn("entity_label", F.lit(label)) for label in labels
-    )
-    return wanted.join(state, F.col("number") == F.col("src"), "left").select(
-        "entity_label",
-        "vertex_id",
-        or_zero("degree").alias("degree"),
-        F.coalesce("score", F.lit(1 - damping)).alias("score"),
-    )
-
-
-def _salt_count(rows: DataFrame) -> Column:
-    return F.ceil(F.col("degree") / max_group_rows(rows.sparkSession)).cast("int")
-
-
-def _salted(links: DataFrame, degrees: ScratchTable) -> DataFrame:
-    """Spread the links of hubs, if there are any, over as many ``salt`` values as they call for."""
-    if degrees.measures["largest"] <= max_group_rows(links.sparkSession):
-        return links
-    salts = degrees.rows.select("src", _salt_count(links).alias("salts"))
-    hubs = materialize(salts.filter(F.col("salts") > 1))
-    # Links are dealt out in turn. They are written down, so every iteration sees the same deal.
-    salt = or_zero(F.monotonically_increasing_id() % F.col("salts")).cast("int")
-    return materialize(join(links, hubs, "src", "left").withColumn("salt", salt).drop("salts"))
-
-
-def _with_state(links: DataFrame, state: DataFrame) -> DataFrame:
-    """Each link with the state of the vertex that it leaves."""
-    keys = ["src"]
-    if "salt" in links.columns:
-        state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(state) - 1)))
-        keys.append("salt")
-    return links.join(state, keys)
-
-
-def _iterate(links: DataFrame, state: DataFrame, damping: float, crosses_relays: bool) -> DataFrame:
-    """One iteration. A vertex's link to itself takes its own state forward.
-
-    What relays deliver is known an iteration early, so only every other iteration has to cross
-    them. It starts from a ``carry`` that is the vertex's part in what each of its relays passes
-    on, and leaves one that is the sum of what they will deliver to the vertex next time.
+    blocks = build_blocks(graph, keep=labels)
+    vectors = blocks.blank()
+    for done in range(iterations + 1):
+        step = _iteration(done, iterations - done, damping)
+        vectors = blocks.advance(vectors, step, np.add, np.float64(0))
+        if done % _ITERATIONS_PER_CHECKPOINT == 0 and 0 < done < iterations:
+            vectors = materialize(vectors)
+    scores = blocks.vertex_states(vectors, labels, ["degree", "score"], np.float64)
+    return scores.withColumn("degree", F.col("degree").cast("bigint"))
+
+
+def _iteration(number: int, remaining: int, damping: float) -> Step:
+    """Work out the scores after ``number`` iterations, and share them out for the next.
+
+    A vertex's state is its ``share`` for each neighbour, and the ``carry`` that its relays will
+    deliver next time.
     """
-    is_loop = F.col("src") == F.col("dst")
-    share = F.col("score") / F.col("degree")
-    passed_on = ((1 - damping) / 2 + damping * share) / 2
-    relays, carry = F.col("relayed"), F.col("carry")
-
-    def own(value: Column) -> Column:
-        return F.max(F.when(is_loop, value))
 
-    if crosses_relays:
-        from_relays, next_carry = F.sum(relays * carry), F.sum(relays * passed_on)
-    else:
-        from_relays, next_carry = own(carry), own(passed_on)
-        links = links.filter((F.col("direct") > 0) | is_loop)
-    score = (1 - damping) + damping * (F.sum(F.col("direct") * share) + from_relays)
-    return (
-        _with_state(links, state)
-        .groupBy("dst")
-        .agg(own(F.col("degree")), score, next_carry)
-        .toDF(*state.columns)
-    )
+    def step(degrees: np.ndarray, state: np.ndarray, offered: np.ndarray):
+        degree, relays = degrees.sum(axis=0), degrees[1]
+        if number == 0:
+            score, carry = np.where(degree > 0, 1.0, 1 - damping), relays / 2
+        else:
+            (share, carry), (direct, across_relays) = state, offered
+            score = (1 - damping) + damping * (direct + carry)
+            # A relay gets the shares of both its neighbours, and hands half of its score to each.
+            carry = ((1 - damping) * relays + damping * (relays * share + across_relays)) / 2
+        if not remaining:
+            return [degree, score], []
+        share = score / np.maximum(degree, 1)
+        # What enters a relay in the last iteration would arrive too late.
+        return [share, carry], [share, share][:remaining]
+
+    return step

@@ -17,7 +17,7 @@ from stocktrace.operators.graph.paths import Hop, Node, match_path
 from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.catalog import Target
 from stocktrace.sources.tables import DataFolder
-from tests.support import bag, frame, frames, rows, settings, with_row
+from tests.support import bag, frame, frames, rows, scratch_sizes, settings, with_row
 
 ASSEMBLIES = Ontology(
     (Entity("Parts", "parts", "part"),),
@@ -194,3 +194,23 @@ def test_a_stored_graph_is_stale_until_it_is_refreshed(spark, demo_rows):
     spark.sql(f"DROP TABLE {store.namespace}.edges_refers_to")
     storage.refresh_graph(store, Graph(changed), store.namespace)
     assert rows(questions.reconcile(storage.stored_graph(store), changed)) == []
+
+
+@pytest.fixture
+def busy_network(spark):
+    """Has 6,000 trips among few depots, two hubs, and a chain of 80 hops."""
+    random = Random(5)
+    depots = [f"N{n}" for n in range(100)]
+    ends = [*depots[:60], *depots[:2] * 10]
+    trips = [(f"T{n}", *random.sample(ends, 2)) for n in range(6_000)]
+    chain = [(f"C{n}", depots[n], depots[n + 1]) for n in range(59, 99)]
+    return Network(spark, depots, [*trips, *chain])
+
+
+def test_scoring_stores_no_row_for_each_link(spark, busy_network):
+    with settings(spark, {MAX_GROUP_ROWS: 1_000}), scratch_sizes() as written:
+        found = rows(criticality(busy_network.graph, ["Depots"]))
+    scores = {depot: score for _, depot, _, score in found}
+    assert scores == pytest.approx(busy_network.depot_scores(10))
+    assert all(degree == len(busy_network.neighbors[label, n]) for label, n, degree, _ in found)
+    assert max(written) < 3_000
