@@ -43,7 +43,8 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     baskets = ScratchTable(
         items.groupBy("order_id").agg(F.ceil(F.log2(F.count("*"))).alias("size_class"))
     )
-    large_baskets = baskets.rows.filter(F.col("size_class") > _SMALL_SIZE_CLASS)
+    # Written down, the large baskets are known to be few, and meet the items where those lie.
+    large_baskets = materialize(baskets.rows.filter(F.col("size_class") > _SMALL_SIZE_CLASS))
     sized_items = join(items, large_baskets, "order_id", "left").fillna(0, "size_class")
     limits = _search_limits(sized_items, min_orders, one_in)
     numbered = ScratchTable(
@@ -51,10 +52,11 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     )
     products = numbered.rows
 
-    in_large = join(join(items, large_baskets, "order_id"), products, "product_id")
-    found = _candidates(join(sized_items, products, "product_id"))
+    in_large = materialize(join(join(items, large_baskets, "order_id"), products, "product_id"))
+    in_small = join(join(items, large_baskets, "order_id", "left_anti"), products, "product_id")
+    found = _candidates(in_small, in_large)
     if numbered.measures["by_sets"]:
-        further = _candidates_by_sets(materialize(in_large), min(min_orders, _SET_SIZE))
+        further = _candidates_by_sets(in_large, min(min_orders, _SET_SIZE))
         found = union_all([found, further]).groupBy(*_PAIR).agg(total("found").alias("found"))
     candidates = materialize(found)
     confirmed = _count_in_skipped(candidates, in_large)
@@ -83,22 +85,37 @@ def _is_skipped() -> Column:
     return (F.col("size_class") >= F.col("smallest_skipped")).eqNullSafe(True)
 
 
-def _candidates(holdings: DataFrame) -> DataFrame:
+def _candidates(in_small: DataFrame, in_large: DataFrame) -> DataFrame:
     """The pairs that can still make a quota, and in how many searched baskets each was ``found``.
 
     The rarer product of a pair has the lower quota, so it alone has to look for the other.
     """
-    seekers = holdings.filter(~_is_skipped()).select(
-        "order_id", "product", "orders", (F.col("quota") - F.col("skipped")).alias("needed")
-    )
+    columns = ["order_id", "product", "orders", (F.col("quota") - F.col("skipped")).alias("needed")]
+    seekers = in_large.filter(~_is_skipped()).select(columns)
     return (
-        _rarer_with_other(seekers, holdings, "order_id")
+        _rarer_with_other(seekers, in_large, "order_id")
+        .select(*_PAIR, "needed")
+        .unionByName(_pairs_in_small(in_small.select(columns)))
         .groupBy(*_PAIR, "needed")
         .agg(F.count("*").alias("found"))
         .filter(F.col("found") >= F.col("needed"))
     )
 
 
+def _pairs_in_small(holdings: DataFrame) -> DataFrame:
+    """All pairs of the small baskets, the rarer product first. Their items are shuffled once."""
+    by_rarity = F.sort_array(F.collect_list(F.struct("orders", "product", "needed")))
+    commoner = F.slice("products", F.col("place") + 2, 2**_SMALL_SIZE_CLASS)
+    return (
+        holdings.repartition("order_id")
+        .groupBy("order_id")
+        .agg(by_rarity.alias("basket"))
+        .select(F.col("basket.product").alias("products"), "basket")
+        .select("products", F.posexplode("basket").alias("place", "item"))
+        .select("item.product", "item.needed", F.explode(commoner).alias("companion"))
+    )
+
+
 def _rarer_with_other(seekers: DataFrame, others: DataFrame, on: str) -> DataFrame:
     companions = others.select(on, "product", "orders").toDF(on, "companion", "companion_orders")
     own, other = F.col("orders"), F.col("companion_orders")

@@ -145,6 +145,19 @@ def scratch_sizes() -> Iterator[list[int]]:
         yield sizes
 
 
+@contextmanager
+def scratch_plans() -> Iterator[list[tuple[ScratchTable, str]]]:
+    """The scratch tables that are written during a block, each with the plan for its rows."""
+    plans, write = [], ScratchTable.__init__
+
+    def planned(table: ScratchTable, source: DataFrame, /, **measures) -> None:
+        write(table, source, **measures)
+        plans.append((table, source._jdf.queryExecution().executedPlan().toString()))
+
+    with patch.object(ScratchTable, "__init__", planned):
+        yield plans
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and describe the plan that adaptive execution settled on."""
     result.collect()

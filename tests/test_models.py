@@ -16,7 +16,17 @@ from stocktrace.operators.models.segments import segment_suppliers
 from stocktrace.operators.orders import dated_lines
 from stocktrace.plans.models import exact, jobs
 from stocktrace.sources.tables import DataFolder
-from tests.support import assert_matches_sql, bag, frame, rows, run_sql, statement_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    frame,
+    rows,
+    run_sql,
+    scratch_plans,
+    settings,
+    statement_of,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["medium_dir", "messy_dir", "empty_dir"])
@@ -171,3 +181,14 @@ def test_companions_are_exact_among_rare_and_busy_products_in_large_baskets(spar
     folder = write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
     found = jobs.co_ordered_products(spark, folder)
     assert_matches_sql(found, statement_of(jobs.co_ordered_products), folder)
+
+
+def test_small_baskets_are_shuffled_once_to_be_paired(spark, tmp_path):
+    baskets = {f"O{n}": [n % 20, 20 + n % 20] for n in range(20_000)} | {"all": range(40)}
+    folder = write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
+    # The products fit a broadcast of this size, and the list of all baskets does not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), scratch_plans() as plans:
+        found = jobs.co_ordered_products(spark, folder)
+    (pairing,) = (plan for table, plan in plans if "found" in table.rows.columns)
+    assert pairing.count("Exchange hashpartitioning(order_id") == 1
+    assert bag(found.select("shared_orders", "confidence")) == {(1_001, 1.0): 40}
