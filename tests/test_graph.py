@@ -214,3 +214,11 @@ def test_scoring_stores_no_row_for_each_link(spark, busy_network):
     assert scores == pytest.approx(busy_network.depot_scores(10))
     assert all(degree == len(busy_network.neighbors[label, n]) for label, n, degree, _ in found)
     assert max(written) < 3_000
+
+
+def test_reach_stores_no_row_for_each_link_and_follows_a_long_chain(spark, busy_network):
+    asked = frame(spark, "vertex_id string", [("N99",)])
+    with scratch_sizes() as written:
+        found = bag(reach.nearest_sources(busy_network.graph, "Depots", asked))
+    assert found == busy_network.reached_from(["N99"])
+    assert max(written) < 3_000
