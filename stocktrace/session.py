@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.stocktrace.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -45,6 +46,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks a shuffle divides its rows, before small ones are combined."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -17,7 +17,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrace.session import concurrently, max_group_rows
+from stocktrace.session import concurrently, max_group_rows, shuffle_partitions
 from stocktrace.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -26,6 +26,9 @@ LOCAL_FOLDER_VARIABLE = "STOCKTRACE_LOCAL_FOLDER"
 # Without dictionaries a file is quicker to write, and its size is a fairer measure of its rows.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# A hash table cannot spill, so one task's holds as many narrow rows as this many groups at most.
+_GROUPS_PER_HASH_TABLE = 8
+
 _scopes: ContextVar[tuple[list[ScratchTable], ...]] = ContextVar("scratch_scopes", default=())
 
 
@@ -85,6 +88,18 @@ class ScratchTable:
         """The rows, marked for broadcast if one task may hold that many. Rows must be narrow."""
         return F.broadcast(self.rows) if self.count <= max_group_rows(self._spark) else self.rows
 
+    def as_lookup(self) -> DataFrame:
+        """The rows, marked for a hash join, through which the other side passes without a sort.
+
+        Rows must be narrow and have distinct keys. If the session has too few shuffle partitions
+        for them, the choice of join is left to Spark.
+        """
+        limit = max_group_rows(self._spark)
+        if self.count <= limit:
+            return F.broadcast(self.rows)
+        fits = self.count <= _GROUPS_PER_HASH_TABLE * limit * shuffle_partitions(self._spark)
+        return self.rows.hint("shuffle_hash") if fits else self.rows
+
     def outlive_scope(self) -> ScratchTable:
         """Hand the table on from the current scope to the one around it, as a result."""
         *outer, current = _scopes.get()

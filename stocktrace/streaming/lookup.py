@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktrace.sources.scratch import materialize
+from stocktrace.session import max_group_rows
+from stocktrace.sources.scratch import ScratchTable, materialize
+
+_ROW = "_row"
 
 
 def laid_out_by(key: str, rows: DataFrame) -> DataFrame:
-    """The rows, computed once and written in files that are sorted by the key."""
-    return materialize(rows.sortWithinPartitions(key))
+    """The rows, computed once and written in sorted files that each hold a range of the key.
+
+    There are as many files as the rows call for, so no task has more to sort in a larger table.
+    The rows of a frequent key span several files.
+    """
+    spark = rows.sparkSession
+    numbered = ScratchTable(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    files = max(math.ceil(numbered.count / max_group_rows(spark)), 1)
+    ranges = numbered.rows.repartitionByRange(files, key, _ROW).drop(_ROW)
+    laid_out = materialize(ranges.sortWithinPartitions(key))
+    numbered.discard()
+    return laid_out
 
 
 def key_range(batch: DataFrame, key: str) -> Column:

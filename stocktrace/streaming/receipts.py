@@ -15,7 +15,7 @@ from stocktrace.operators.replenishment import received_by_line
 from stocktrace.operators.shortages import with_shortage
 from stocktrace.session import concurrently
 from stocktrace.sources.journal import Journal, KeyedTable
-from stocktrace.sources.scratch import materialize
+from stocktrace.sources.scratch import ScratchTable, materialize
 from stocktrace.streaming.base import UpsertJob, without_copies
 from stocktrace.streaming.lookup import key_range, laid_out_by
 
@@ -77,13 +77,21 @@ class HourlyReceipts(ReceiptJob):
 
     def __init__(self, lines: DataFrame, products: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        line_products = lines.groupBy(_LINE).agg(F.min("product_id").alias("product_id"))
-        supplied = join(line_products, main_suppliers(products), "product_id")
-        self._suppliers = laid_out_by(_LINE, supplied.select(_LINE, "supplier_id"))
+        # Rows that share a line id are all kept. A batch chooses among those that it needs.
+        suppliers = ScratchTable(main_suppliers(products)).as_lookup()
+        line_products = lines.select(_LINE, "product_id").dropna()
+        self._suppliers = laid_out_by(_LINE, join(line_products, suppliers, "product_id", "left"))
         self.totals = KeyedTable(self.spark, f"{folder}/hourly_receipts", self.SCHEMA, self.KEY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        line_suppliers = self._suppliers.filter(key_range(batch, _LINE))
+        nearby = self._suppliers.filter(key_range(batch, _LINE))
+        touched = ScratchTable(batch.select(_LINE).distinct()).as_lookup()
+        line_suppliers = (
+            join(nearby, touched, _LINE, "left_semi")
+            .groupBy(_LINE)
+            .agg(F.min_by("supplier_id", "product_id").alias("supplier_id"))
+            .dropna()
+        )
         received_at = F.col("received_at")
         is_late = F.col("recorded_at") > shifted(received_at, hours=1)
         gained = materialize(

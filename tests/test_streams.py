@@ -4,12 +4,14 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stocktrace.plans.streams import jobs
+from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.tables import DataFolder
 from stocktrace.streaming.base import STATE_DEFAULTS
 from stocktrace.streaming.lines import LineChecker
-from stocktrace.streaming.receipts import ClearedShortages, LineReplenisher
+from stocktrace.streaming.receipts import ClearedShortages, HourlyReceipts, LineReplenisher
 from stocktrace.streaming.records import LatestStock
 from stocktrace.streaming.responses import RunRecorder
 from tests.support import (
@@ -18,7 +20,9 @@ from tests.support import (
     bag,
     frame,
     rows,
+    scratch_plans,
     scratch_sizes,
+    settings,
     statement_of,
     stopping_at_commit,
     write_tables,
@@ -173,3 +177,18 @@ def test_batches_do_not_go_back_to_the_static_tables(
     write_tables(tmp_path / "data", dict.fromkeys(static, []))
     result = started.drain(data.stream(STREAMED_TABLES[job]))
     assert_matches_sql(result, statement_of(job), messy_dir)
+
+
+def test_no_task_sorts_all_lines_of_a_popular_product_or_a_repeated_id(spark, tmp_path):
+    lines = [(f"OL{max(n, 1_000)}", "O1", "P2", 1, 0, 1) for n in range(3_000)]
+    # This line's smallest product has no supplier, so its receipt is left out.
+    lines.append(("OL1001", "O1", "P1", 1, 0, 1))
+    hour = at("2026-09-14")
+    receipts = [(n, f"OL{n}", 2, hour, hour) for n in (1_000, 1_001, 1_002)]
+    tables = {"order_lines": lines, "products": [("P2", "S1", "Bolt")], "receipts": receipts}
+    data = DataFolder(spark, write_tables(tmp_path / "data", tables))
+    with settings(spark, {MAX_GROUP_ROWS: 250}), scratch_plans() as plans:
+        job = HourlyReceipts(data["order_lines"], data["products"], f"{tmp_path}/out")
+    files = [table.rows.select(F.input_file_name()) for table, plan in plans if "Sort " in plan]
+    assert max(max(bag(names).values()) for names in files) <= 500
+    assert rows(job.drain(data.stream("receipts"))) == [("S1", hour, 2, 4, 0)]
