@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs may share a session, so no other may take one's settings for the session's own.
+_START_LOCK = threading.Lock()
+
 
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each key's row once, however many copies of it come and however late.
@@ -58,11 +62,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
+    def settings(self) -> dict[str, str]:
+        """The settings in which the job's query differs from the session."""
+        conf = self.spark.conf
+        return {name: one for name, one in STATE_DEFAULTS.items() if conf.get(name, None) is None}
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start consuming, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts, so they need not outlast this call.
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _START_LOCK, _overridden(self.spark, self.settings()):
+            writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
@@ -99,12 +108,15 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

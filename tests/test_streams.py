@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stocktrace.plans.streams import jobs
-from stocktrace.session import MAX_GROUP_ROWS
+from stocktrace.session import MAX_GROUP_ROWS, shuffle_partitions
 from stocktrace.sources.tables import DataFolder
 from stocktrace.streaming.base import STATE_DEFAULTS
 from stocktrace.streaming.lines import LineChecker
@@ -192,3 +192,15 @@ def test_no_task_sorts_all_lines_of_a_popular_product_or_a_repeated_id(spark, tm
     files = [table.rows.select(F.input_file_name()) for table, plan in plans if "Sort " in plan]
     assert max(max(bag(names).values()) for names in files) <= 500
     assert rows(job.drain(data.stream("receipts"))) == [("S1", hour, 2, 4, 0)]
+
+
+def test_lines_meet_many_known_ids_without_being_sorted(spark, messy_dir, tmp_path):
+    data, partitions = DataFolder(spark, messy_dir), shuffle_partitions(spark)
+    job = LineChecker(data["sales_orders"], data["products"], str(tmp_path))
+    with settings(spark, {MAX_GROUP_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        query = job.start(data.stream("order_lines"), availableNow=True)
+        query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert shuffle_partitions(spark) == partitions
+    assert_matches_sql(job.result(), statement_of(jobs.stream_line_checks), messy_dir)
