@@ -12,7 +12,7 @@ from stocktrace.operators.core.joins import join, matching
 from stocktrace.operators.core.keys import split_by_repeats
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.ontology import End
-from stocktrace.sources.scratch import materialize
+from stocktrace.sources.scratch import ScratchTable, materialize
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,16 @@ class Hop:
 
 
 def traverse(graph: Graph, frontier: DataFrame, start: Node, hop: Hop) -> DataFrame:
-    """The distinct steps that one hop takes from the frontier's column ``start.alias``."""
+    """The distinct steps that one hop takes from the frontier's column ``start.alias``.
+
+    No task keeps all edges of a hub: they pass through the join, and are spread out again before
+    their repeats are dropped.
+    """
     _check_hop(graph, start, hop)
-    steps = matching(_steps(graph, start, hop), frontier, start.alias).distinct()
-    return _arrive(graph, steps, hop)
+    starts = ScratchTable(frontier.select(start.alias).distinct()).as_lookup()
+    edges = _steps(graph, start, hop)
+    steps = join(edges, starts, start.alias, "left_semi").select(*edges.columns)
+    return _arrive(graph, steps.hint("rebalance", *steps.columns).distinct(), hop)
 
 
 def match_path(graph: Graph, start: Node, hops: Sequence[Hop]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from stocktrace.model import OPEN, REPORT_SCHEMA, REPORTING_WEEK, Period, Tables
 from stocktrace.operators.core.compare import table_diff
 from stocktrace.operators.core.joins import common_keys, look_up, matching, union_all
 from stocktrace.operators.graph.binding import Graph
+from stocktrace.operators.graph.ontology import Relationship
 from stocktrace.operators.graph.paths import Hop, Node, match_path, traverse
 from stocktrace.operators.lookups import requests_about
 from stocktrace.operators.orders import due_in
 from stocktrace.operators.shortages import counted_shortages
+from stocktrace.session import concurrently
 
 
 def shortage_paths(graph: Graph, period: Period = REPORTING_WEEK) -> DataFrame:
@@ -57,26 +61,29 @@ def find_entities(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
     """Each asked vertex's neighbours, over every relationship and in both directions."""
-    found = []
-    for relationship in graph.ontology.relationships:
-        for direction, reverse in (("out", False), ("in", True)):
-            near, far = relationship.ends(reverse)
-            start = Node(near.label, "entity_id")
-            asked = requests_about(requests, near.label, start.alias)
-            if graph.ontology.may_dangle(relationship, near):
-                asked = common_keys(asked, graph.vertex_ids(near.label, start.alias), start.alias)
-            hop = Hop(relationship.name, Node(far.label, "neighbor_id"), reverse)
-            found.append(
-                traverse(graph, asked, start, hop).select(
-                    F.lit(near.label).alias("entity_label"),
-                    "entity_id",
-                    F.lit(relationship.name).alias("relationship"),
-                    F.lit(direction).alias("direction"),
-                    F.lit(far.label).alias("neighbor_label"),
-                    "neighbor_id",
-                )
-            )
-    return union_all(found)
+
+    def step(relationship: Relationship, direction: str, reverse: bool) -> DataFrame:
+        near, far = relationship.ends(reverse)
+        start = Node(near.label, "entity_id")
+        asked = requests_about(requests, near.label, start.alias)
+        if graph.ontology.may_dangle(relationship, near):
+            asked = common_keys(asked, graph.vertex_ids(near.label, start.alias), start.alias)
+        hop = Hop(relationship.name, Node(far.label, "neighbor_id"), reverse)
+        return traverse(graph, asked, start, hop).select(
+            F.lit(near.label).alias("entity_label"),
+            "entity_id",
+            F.lit(relationship.name).alias("relationship"),
+            F.lit(direction).alias("direction"),
+            F.lit(far.label).alias("neighbor_label"),
+            "neighbor_id",
+        )
+
+    steps = (
+        partial(step, relationship, direction, reverse)
+        for relationship in graph.ontology.relationships
+        for direction, reverse in (("out", False), ("in", True))
+    )
+    return union_all(concurrently(requests.sparkSession, *steps))
 
 
 def reconcile(graph: Graph, tables: Tables, period: Period = REPORTING_WEEK) -> DataFrame:

@@ -41,7 +41,7 @@ class TableSource(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         # Opened once, so that a job lists a table's files once and sees one state of them.
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

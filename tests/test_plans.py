@@ -11,6 +11,7 @@ from stocktrace.plans.graph.jobs import graph_neighbors
 from stocktrace.plans.quality.jobs import orphan_references
 from stocktrace.plans.shortages import jobs
 from stocktrace.plans.stock.jobs import product_stock_lookup
+from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.records import accepted_rows, judge_changes
 from stocktrace.sources.tables import DataFolder
 from tests.support import bag, executed_plan, rows, settings
@@ -76,3 +77,10 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_dir):
 def test_a_payload_is_parsed_once(spark, small_dir):
     judged = judge_changes(DataFolder(spark, small_dir)["source_records"], "order_lines")
     assert executed_plan(accepted_rows(judged)).count("parseJson") == 1
+
+
+def test_the_edges_of_asked_vertices_are_neither_sorted_nor_kept_by_vertex(spark, messy_dir):
+    with settings(spark, {**NO_BROADCASTS, MAX_GROUP_ROWS: 5}):
+        plan = graph_neighbors(spark, messy_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [entity_id" in plan and "SortMergeJoin [entity_id" not in plan
+    assert plan.count("REBALANCE_PARTITIONS_BY_COL") == 8
