@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stocktrace.model import BUSINESS_SCHEMAS, FOREIGN_KEYS, KEYS, OPEN, TEXT, Tables
-from stocktrace.operators.core.joins import join, look_up, union_all
+from stocktrace.model import BUSINESS_SCHEMAS, FOREIGN_KEYS, KEYS, TEXT, Tables
+from stocktrace.operators.core.joins import flag_matches, join, look_up, union_all
 from stocktrace.operators.core.keys import repeated_keys, repeated_values
+from stocktrace.operators.orders import open_lines, open_orders
 from stocktrace.operators.stock import allocated_by_product, with_stock
 from stocktrace.operators.validation import blank_key, breaks_any, null_values, quantity_rules
 from stocktrace.sources.scratch import materialize, materialize_all
@@ -42,7 +43,9 @@ def split_dataset(tables: Tables) -> dict[str, DataFrame]:
         judged |= materialize_all(
             {name: _judge_rows(name, tables[name], repeated[name], judged) for name in step}
         )
-    judged["order_lines"] = _judge_commitments(judged["order_lines"], judged["inventory"])
+    judged["order_lines"] = _judge_commitments(
+        judged["order_lines"], _passing(judged["sales_orders"]), _passing(judged["inventory"])
+    )
 
     split = {}
     for name, schema in BUSINESS_SCHEMAS.items():
@@ -78,35 +81,45 @@ def _judge_rows(table: str, rows: DataFrame, repeated: DataFrame, parents: Table
     flagged = look_up(rows, repeated.select(key), key, "is_repeated")
     is_orphan = F.lit(False)
     for link in (link for link in FOREIGN_KEYS if link.child == table):
-        # Passing parents have unique keys. An order's status is needed again for the stock rule.
-        inherited = ["status"] if link.parent == "sales_orders" else []
-        published = _passing(parents[link.parent]).select(link.column, *inherited)
-        flagged = look_up(flagged, published, link.column, f"in_{link.parent}")
-        is_orphan |= ~F.col(f"in_{link.parent}")
+        missing = _missing_parents(rows, _passing(parents[link.parent]), link.column)
+        flagged = look_up(flagged, missing, link.column, f"not_in_{link.parent}")
+        is_orphan |= F.col(f"not_in_{link.parent}")
     judged = flagged.withColumn(
         "outcome",
         F.when(blank_key(key).broken | F.col("is_repeated"), "bad_key")
         .when(breaks_any(null_values(rows.columns)), "null_value")
         .when(is_orphan, "orphan")
         .when(breaks_any(quantity_rules(table)), "bad_quantity"),
-    ).drop("is_repeated", *(f"in_{parent}" for parent in parents))
+    ).drop("is_repeated", *(f"not_in_{parent}" for parent in parents))
     return _judge_stock_rows(judged) if table == "inventory" else judged
 
 
+def _missing_parents(rows: DataFrame, published: DataFrame, column: str) -> DataFrame:
+    """The ids that rows refer to in vain, written down. While they are few, rows stay in place."""
+    mentions = [rows.select(column), published.select(column, F.lit(True).alias("is_published"))]
+    ids = union_all(mentions).groupBy(column).agg(F.max("is_published").alias("is_published"))
+    return materialize(ids.filter(F.isnull("is_published")).select(column))
+
+
 def _judge_stock_rows(inventory: DataFrame) -> DataFrame:
     doubled = repeated_values(_passing(inventory), "product_id")
     flagged = join(inventory, doubled, "product_id", "left")
     return _hold_back(flagged, "duplicate_stock", F.col("copies").isNotNull())
 
 
-def _judge_commitments(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Only the open lines that have passed so far hold stock, so only they are judged again."""
-    holds_stock = F.isnull("outcome") & F.col("status").eqNullSafe(OPEN)
-    committed = lines.filter(holds_stock)
-    overdrawn = (
-        with_stock(allocated_by_product(committed), _passing(inventory))
+def _judge_commitments(lines: DataFrame, orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Only the open lines that have passed so far hold stock.
+
+    The totals take three columns of them. Only lines of overdrawn products are judged again whole.
+    """
+    passing = _passing(lines)
+    overdrawn = materialize(
+        with_stock(allocated_by_product(open_lines(passing, orders)), inventory)
         .filter(F.col("allocated_qty") > F.col("on_hand_qty"))
-        .select("product_id", F.lit("over_committed").alias("outcome"))
+        .select("product_id")
     )
-    judged = materialize(join(committed.drop("outcome"), overdrawn, "product_id", "left"))
-    return lines.filter(~holds_stock).unionByName(judged)
+    suspects = join(passing, overdrawn, "product_id", "left_semi")
+    flagged = flag_matches(suspects, open_orders(orders), "order_id", "is_open")
+    judged = materialize(_hold_back(flagged, "over_committed", F.col("is_open")).drop("is_open"))
+    covered = join(passing, overdrawn, "product_id", "left_anti")
+    return union_all([lines.filter(F.col("outcome").isNotNull()), covered, judged])

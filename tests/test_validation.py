@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stocktrace.errors import InvalidData
 from stocktrace.model import BUSINESS_SCHEMAS
-from stocktrace.operators.quarantine import PUBLICATION_SCHEMAS, QUARANTINE_PREFIX
+from stocktrace.operators.quarantine import PUBLICATION_SCHEMAS, QUARANTINE_PREFIX, split_dataset
 from stocktrace.operators.validation import find_violations, require_valid
 from stocktrace.plans.quality import jobs
 from stocktrace.sources.catalog import Target
-from tests.support import bag, frames, rows, with_row
+from tests.support import bag, frames, rows, scratch_plans, settings, with_row
 
 # A change to a table's first row, and the violations that follow; strict mode names the first.
 DEFECTS = {
@@ -92,3 +92,19 @@ def test_repaired_lines_need_no_further_repair(spark, messy, messy_dir, tmp_path
     repaired = spark.read.parquet(f"{tmp_path}/order_lines.parquet")
     assert repaired.count() == len(messy["order_lines"])
     assert not rows(jobs.repair_stored_shortage(spark, str(tmp_path)))
+
+
+def test_lines_are_judged_without_a_shuffle_when_few_parents_are_missing(spark, demo_rows):
+    due = demo_rows["sales_orders"][0][2]
+    orders = [(f"O{n}", "Open" if n else "Closed", due) for n in range(20_000)]
+    lines = [(f"OL{n}", f"O{n}", "P01", 1, 0, 1) for n in range(20_001)]
+    lines += [("closed", "O0", "P02", 99, 99, 0), ("open", "O1", "P02", 21, 21, 0)]
+    tables = frames(spark, {**demo_rows, "sales_orders": orders, "order_lines": lines})
+    # The published orders do not fit a broadcast of this size.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), scratch_plans() as plans:
+        split = split_dataset(tables)
+    (judging,) = (plan for table, plan in plans if table.count == len(lines))
+    assert "Exchange hashpartitioning" not in judging
+    held_back = split[QUARANTINE_PREFIX + "order_lines"].select("order_line_id", "outcome")
+    assert bag(held_back) == bag([("OL20000", "orphan"), ("open", "over_committed")])
+    assert split["order_lines"].count() == len(lines) - 2
