@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stocktrace.llm.core.batches import Columns, map_texts
 from stocktrace.llm.core.documents import DOCUMENT, keyed_texts, without_documents
+from stocktrace.llm.core.memory import release_freed_memory
 from stocktrace.llm.core.network import Network, fit_network
 from stocktrace.llm.word_vectors import FEATURES, learn_word_vectors, pool
 from stocktrace.sources.scratch import ScratchTable
@@ -58,6 +59,7 @@ def fit_quality_classifier(
     that are null or name no document are ignored, and several for one id are averaged. A repeated
     row is one example. Without any example, every text scores one half.
     """
+    release_freed_memory(docs.sparkSession)
     word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
     texts = keyed_texts(docs)
     by_chance = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
