@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stocktrace.functions.quantities import total
 from stocktrace.model import BUSINESS_SCHEMAS, FOREIGN_KEYS, KEYS, TEXT, Tables
 from stocktrace.operators.core.joins import flag_matches, join, look_up, union_all
 from stocktrace.operators.core.keys import repeated_keys, repeated_values
@@ -43,35 +46,50 @@ def split_dataset(tables: Tables) -> dict[str, DataFrame]:
         judged |= materialize_all(
             {name: _judge_rows(name, tables[name], repeated[name], judged) for name in step}
         )
-    judged["order_lines"] = _judge_commitments(
-        judged["order_lines"], _passing(judged["sales_orders"]), _passing(judged["inventory"])
+    published = {name: _passing(rows) for name, rows in judged.items()}
+    held_back = {name: _failing(rows) for name, rows in judged.items()}
+    published["order_lines"], over_committed = _judge_commitments(
+        published["order_lines"], published["sales_orders"], published["inventory"]
     )
+    held_back["order_lines"] = union_all([held_back["order_lines"], over_committed])
 
     split = {}
     for name, schema in BUSINESS_SCHEMAS.items():
-        split[name] = _passing(judged[name]).select(*schema.names)
-        held_back = judged[name].filter(F.col("outcome").isNotNull())
-        split[QUARANTINE_PREFIX + name] = held_back.select(*schema.names, "outcome")
+        split[name] = published[name].select(*schema.names)
+        split[QUARANTINE_PREFIX + name] = held_back[name].select(*schema.names, "outcome")
     return split
 
 
-def outcome_counts(split: Tables) -> DataFrame:
-    """The ``row_count`` of each ``table_name`` and ``outcome`` that occurs in a split dataset."""
-    outcomes = (
-        rows.select(F.lit(name).alias("table_name"), outcome.alias("outcome"))
-        for name in BUSINESS_SCHEMAS
-        for rows, outcome in (
-            (split[name], F.lit(PUBLISHED)),
-            (split[QUARANTINE_PREFIX + name], F.col("outcome")),
-        )
+def outcome_counts(split: Tables, published_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """The ``row_count`` of each ``table_name`` and ``outcome`` that occurs in a split dataset.
+
+    A published table whose size ``published_rows`` gives is not counted again.
+    """
+    outcomes = []
+    for name in BUSINESS_SCHEMAS:
+        published, weight = split[name], 1
+        if published_rows and name in published_rows:
+            published, weight = published.sparkSession.range(0, 1, 1, 1), published_rows[name]
+        outcomes += [
+            published.select(F.lit(name), F.lit(PUBLISHED), F.lit(weight)),
+            split[QUARANTINE_PREFIX + name].select(F.lit(name), "outcome", F.lit(1)),
+        ]
+    return (
+        union_all(rows.toDF("table_name", "outcome", "weight") for rows in outcomes)
+        .groupBy("table_name", "outcome")
+        .agg(total("weight").alias("row_count"))
+        .filter(F.col("row_count") > 0)
     )
-    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def _passing(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("outcome").isNull())
 
 
+def _failing(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("outcome").isNotNull())
+
+
 def _hold_back(judged: DataFrame, outcome: str, condition: Column) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 
@@ -107,12 +125,13 @@ def _judge_stock_rows(inventory: DataFrame) -> DataFrame:
     return _hold_back(flagged, "duplicate_stock", F.col("copies").isNotNull())
 
 
-def _judge_commitments(lines: DataFrame, orders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Only the open lines that have passed so far hold stock.
+def _judge_commitments(
+    passing: DataFrame, orders: DataFrame, inventory: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Of the lines that have passed so far, those to publish and those that are over-committed.
 
     The totals take three columns of them. Only lines of overdrawn products are judged again whole.
     """
-    passing = _passing(lines)
     overdrawn = materialize(
         with_stock(allocated_by_product(open_lines(passing, orders)), inventory)
         .filter(F.col("allocated_qty") > F.col("on_hand_qty"))
@@ -122,4 +141,4 @@ def _judge_commitments(lines: DataFrame, orders: DataFrame, inventory: DataFrame
     flagged = flag_matches(suspects, open_orders(orders), "order_id", "is_open")
     judged = materialize(_hold_back(flagged, "over_committed", F.col("is_open")).drop("is_open"))
     covered = join(passing, overdrawn, "product_id", "left_anti")
-    return union_all([lines.filter(F.col("outcome").isNotNull()), covered, judged])
+    return union_all([covered, _passing(judged)]), _failing(judged)

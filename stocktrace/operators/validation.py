@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -84,6 +84,11 @@ def row_violations(rows: DataFrame, key: str, rules: Sequence[RowRule]) -> DataF
     )
 
 
+def count_broken_rows(table: str) -> Column:
+    """Aggregate: how many of a table's rows break a rule on their own."""
+    return F.count_if(breaks_any(_own_rules(table)))
+
+
 def faulty_keys(tables: Tables, table: str) -> DataFrame:
     """Each ``id`` that does not have exactly one row in the table, and its ``copies`` there.
 
@@ -114,12 +119,16 @@ def find_violations(tables: Tables) -> DataFrame:
     A row is reported under all the rules that it breaks. For ``over_committed`` the key is the
     product's, since the fault lies with no single row.
     """
-    return _violations(tables).distinct()
+    return _violations(tables, {}).distinct()
 
 
-def require_valid(tables: Tables) -> None:
-    """Fail unless the tables keep every rule."""
-    fail_on_first(_violations(tables))
+def require_valid(tables: Tables, broken_rows: Mapping[str, int] | None = None) -> None:
+    """Fail unless the tables keep every rule.
+
+    A caller that reads the tables anyway can take :func:`count_broken_rows` on the way and pass the
+    counts as ``broken_rows``. Whole rows are then read again only to name one that is at fault.
+    """
+    fail_on_first(_violations(tables, broken_rows or {}))
 
 
 def fail_on_first(violations: DataFrame) -> None:
@@ -144,13 +153,21 @@ def _offences(offenders: DataFrame, rule: str, column: str, key: str) -> DataFra
     return offenders.select(*_labels(rule, column), F.col(key).alias("row_key"))
 
 
-def _violations(tables: Tables) -> DataFrame:
+def _own_rules(table: str) -> list[RowRule]:
+    columns = BUSINESS_SCHEMAS[table].names
+    return [blank_key(KEYS[table]), *null_values(columns), *quantity_rules(table)]
+
+
+def _violations(tables: Tables, broken_rows: Mapping[str, int]) -> DataFrame:
     require_integer_quantities(tables)
     faults = ScratchTable(
         union_all(faulty_keys(tables, table).withColumn("table", F.lit(table)) for table in KEYS),
         incomplete=F.collect_set(F.when(F.col("copies") == 0, F.col("table"))),
     )
-    found = [(table, _table_violations(table, tables[table], faults)) for table in KEYS]
+    found = [
+        (table, _table_violations(table, tables[table], faults, broken_rows.get(table)))
+        for table in KEYS
+    ]
     found.append(("inventory", _stock_violations(tables)))
     return union_all(
         rows.select("rule_name", F.lit(table).alias("table_name"), "column_name", "row_key")
@@ -158,13 +175,20 @@ def _violations(tables: Tables) -> DataFrame:
     )
 
 
-def _table_violations(table: str, rows: DataFrame, faults: ScratchTable) -> DataFrame:
+def _table_violations(
+    table: str, rows: DataFrame, faults: ScratchTable, broken_rows: int | None
+) -> DataFrame:
     """One table's repeated keys, and all that its rows break one by one, in a single scan."""
     key, copies = KEYS[table], F.col("copies")
-    rules = [blank_key(key), *null_values(BUSINESS_SCHEMAS[table].names), *quantity_rules(table)]
-    for link in (link for link in FOREIGN_KEYS if link.child == table):
+    links = [link for link in FOREIGN_KEYS if link.child == table]
+    dangling = [link for link in links if link.parent in faults.measures["incomplete"]]
+    if broken_rows == 0 and not dangling:
+        # Every row has kept its own rules and found its parents, so none is left to look at.
+        rows = rows.limit(0)
+    rules = _own_rules(table)
+    for link in links:
         is_orphan = F.col(link.column).isNull()
-        if link.parent in faults.measures["incomplete"]:
+        if link in dangling:
             missing = faults.rows.filter((F.col("table") == link.parent) & (copies == 0))
             flag = f"not_in_{link.parent}"
             rows = look_up(rows, missing.select(F.col("id").alias(link.column)), link.column, flag)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktrace.model import BUSINESS_SCHEMAS
 from stocktrace.operators import (
     diagnostics,
     quarantine,
@@ -44,10 +45,12 @@ def quarantine_and_publish(
     store.check_intent(REPLACE, target.confirm)
     target.require_other_source(source)
     split = quarantine.split_dataset(open_tables(spark, source).business_tables())
-    store.load(split, mode=REPLACE, confirm=target.confirm)
+    # The load reads every stored row back, so that pass also counts them and applies the row rules.
+    checks = {name: {"broken": validation.count_broken_rows(name)} for name in BUSINESS_SCHEMAS}
+    loaded = store.load(split, mode=REPLACE, confirm=target.confirm, measures=checks)
     stored = store.tables()
-    validation.require_valid(stored)
-    return quarantine.outcome_counts(stored)
+    validation.require_valid(stored, {name: loaded[name].measures["broken"] for name in checks})
+    return quarantine.outcome_counts(stored, {name: loaded[name].row_count for name in checks})
 
 
 def repair_stored_shortage(

@@ -8,11 +8,11 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,7 @@ class LoadedTable:
     action: str
     row_count: int
     differing_rows: int
+    measures: Mapping[str, Any] = field(default_factory=dict, hash=False)
 
 
 class TableStore:
@@ -115,12 +116,18 @@ class TableStore:
             raise WriteRefused(f"Confirm the write by repeating the namespace {self.namespace!r}")
 
     def load(
-        self, tables: Tables, *, mode: str = CREATE, confirm: str | None = None
+        self,
+        tables: Tables,
+        *,
+        mode: str = CREATE,
+        confirm: str | None = None,
+        measures: Mapping[str, Mapping[str, Column]] | None = None,
     ) -> dict[str, LoadedTable]:
         """Store the tables in full, verify each by reading it back and register their views.
 
         ``create`` refuses if any target exists. ``replace`` overwrites owned tables and creates
         the missing ones. ``confirm`` must repeat the namespace, as proof that it was meant.
+        ``measures`` names, per table, aggregates to take while it is read back, at no extra pass.
 
         Input that is read from the stored tables is first copied to ``_staged`` in the namespace's
         folder. If that load stops, the stored tables may be damaged, so the next load that reads
@@ -141,7 +148,11 @@ class TableStore:
             if staged := staging.unapplied():
                 log.warning("Completing a stopped load of %s from its staged copies", list(staged))
             sources |= staged or staging.stage(endangered)
-        writes = (partial(self._write, name, sources[name], name in existing) for name in sources)
+        measures = measures or {}
+        writes = (
+            partial(self._write, name, rows, name in existing, **measures.get(name, {}))
+            for name, rows in sources.items()
+        )
         loaded = dict(zip(sources, concurrently(self.spark, *writes)))
         for name, outcome in loaded.items():
             if outcome.differing_rows:
@@ -204,7 +215,9 @@ class TableStore:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
 
-    def _write(self, name: str, rows: DataFrame, exists: bool) -> LoadedTable:
+    def _write(
+        self, name: str, rows: DataFrame, exists: bool, /, **measures: Column
+    ) -> LoadedTable:
         target = self._qualified(name)
         if not exists:
             self.spark.sql(
@@ -217,11 +230,13 @@ class TableStore:
         written = Observation()
         rows.observe(written, *digest).write.insertInto(target, overwrite=True)
         stored = self.table(name)
-        read_back = stored.agg(*digest).first().asDict()
+        row_count, row_sum, *measured = stored.agg(*digest, *measures.values()).first()
+        is_intact = written.get == {"rows": row_count, "checksum": row_sum}
         return LoadedTable(
             action="replaced" if exists else "created",
-            row_count=read_back["rows"],
-            differing_rows=0 if read_back == written.get else count_differences(rows, stored),
+            row_count=row_count,
+            differing_rows=0 if is_intact else count_differences(rows, stored),
+            measures=dict(zip(measures, measured)),
         )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -158,6 +159,12 @@ def scratch_plans() -> Iterator[list[tuple[ScratchTable, str]]]:
         yield plans
 
 
+def scanned_tables(result: DataFrame) -> Counter:
+    """How often the query's plan reads each catalog table."""
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    return Counter(re.findall(r"Relation spark_catalog\.\w+\.(\w+)", plan))
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and describe the plan that adaptive execution settled on."""
     result.collect()

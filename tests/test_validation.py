@@ -1,15 +1,29 @@
 """Each defect is reported under exactly the rules that it breaks."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from stocktrace.errors import InvalidData
 from stocktrace.model import BUSINESS_SCHEMAS
+from stocktrace.operators import quarantine, validation
 from stocktrace.operators.quarantine import PUBLICATION_SCHEMAS, QUARANTINE_PREFIX, split_dataset
 from stocktrace.operators.validation import find_violations, require_valid
 from stocktrace.plans.quality import jobs
 from stocktrace.sources.catalog import Target
-from tests.support import bag, frames, rows, scratch_plans, settings, with_row
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    frames,
+    rows,
+    scanned_tables,
+    scratch_plans,
+    settings,
+    statement_of,
+    with_row,
+    write_tables,
+)
 
 # A change to a table's first row, and the violations that follow; strict mode names the first.
 DEFECTS = {
@@ -108,3 +122,47 @@ def test_lines_are_judged_without_a_shuffle_when_few_parents_are_missing(spark,
     held_back = split[QUARANTINE_PREFIX + "order_lines"].select("order_line_id", "outcome")
     assert bag(held_back) == bag([("OL20000", "orphan"), ("open", "over_committed")])
     assert split["order_lines"].count() == len(lines) - 2
+
+
+def test_each_side_of_the_split_reads_the_judged_lines_once(spark, messy):
+    split = split_dataset(frames(spark, {name: messy[name] for name in BUSINESS_SCHEMAS}))
+    for name in ("order_lines", QUARANTINE_PREFIX + "order_lines"):
+        plan = split[name]._jdf.queryExecution().optimizedPlan().toString()
+        scans = [step for step in plan.splitlines() if "Relation" in step and "_qty" in step]
+        # All lines, and the few that were judged again for their product's stock.
+        assert len(scans) == 2
+
+
+def test_published_rows_are_counted_and_checked_as_they_are_read_back(spark, messy_dir):
+    with patch.object(validation, "fail_on_first", wraps=validation.fail_on_first) as check:
+        counts = jobs.quarantine_and_publish(spark, messy_dir)
+    assert scanned_tables(counts) == {QUARANTINE_PREFIX + name: 1 for name in BUSINESS_SCHEMAS}
+    # Only the stock rules still read the published tables here.
+    scans = scanned_tables(*check.call_args.args)
+    assert (scans["products"], scans["sales_orders"], scans["order_lines"]) == (0, 1, 1)
+
+
+@pytest.mark.parametrize(
+    "defect", ["empty key", "repeated key", "unknown supplier", "no order", "stale shortage"]
+)
+def test_a_defect_that_gets_published_fails_the_job(spark, demo_rows, messy_dir, defect):
+    table, change, ((rule, key), *_) = DEFECTS[defect]
+    split = frames(spark, with_row(demo_rows, table, **change))
+    for name in BUSINESS_SCHEMAS:
+        split[QUARANTINE_PREFIX + name] = split[name].withColumn("outcome", F.lit("")).limit(0)
+    with (
+        patch.object(quarantine, "split_dataset", return_value=split),
+        pytest.raises(InvalidData, match=f"{rule} in {table}.* row '{key}'"),
+    ):
+        jobs.quarantine_and_publish(spark, messy_dir)
+
+
+def test_a_table_with_nothing_to_publish_has_no_published_count(spark, demo_rows, tmp_path):
+    # Made up for the test: no stock at all, every line twice, and a line of nulls.
+    lines = [*demo_rows["order_lines"] * 2, (None,) * 6]
+    folder = write_tables(tmp_path, {**demo_rows, "inventory": [], "order_lines": lines})
+    target = Target.fresh(spark)
+    counts = jobs.quarantine_and_publish(spark, folder, target)
+    assert_matches_sql(counts, statement_of(jobs.quarantine_and_publish), folder)
+    stored = target.store(spark, PUBLICATION_SCHEMAS).tables()
+    assert bag(quarantine.outcome_counts(stored)) == bag(counts)
