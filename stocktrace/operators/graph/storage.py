@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktrace.functions.quantities import is_short, total
-from stocktrace.model import BUSINESS_SCHEMAS, Tables, struct_of
+from stocktrace.model import BIGINT, BUSINESS_SCHEMAS, Tables, struct_of
 from stocktrace.operators.core.joins import union_all
 from stocktrace.operators.graph.binding import Graph
 from stocktrace.operators.graph.ontology import SUPPLY_CHAIN, End, Entity, Ontology, Relationship
@@ -28,10 +28,13 @@ def graph_schemas(
     return schemas
 
 
-def refresh_graph(store: TableStore, graph: Graph, confirm: str | None) -> dict[str, LoadedTable]:
+def refresh_graph(
+    store: TableStore, graph: Graph, confirm: str | None, *, with_totals: bool = False
+) -> dict[str, LoadedTable]:
     """Store the graph in full, over the store's own tables only, and verify it.
 
     The first refresh builds it, and one that stopped part-way is simply run again.
+    ``with_totals`` also measures, while the graph is read back, what :func:`stored_totals` needs.
     """
     ontology = graph.ontology
     tables: Tables = {
@@ -41,7 +44,8 @@ def refresh_graph(store: TableStore, graph: Graph, confirm: str | None) -> dict[
         },
         **{_edge_table(link): graph.edges(link.name) for link in ontology.relationships},
     }
-    return store.load(tables, mode=REPLACE, confirm=confirm)
+    measures = dict.fromkeys(_line_tables(ontology), _line_totals()) if with_totals else None
+    return store.load(tables, mode=REPLACE, confirm=confirm, measures=measures)
 
 
 def stored_graph(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> Graph:
@@ -59,8 +63,17 @@ def stored_graph(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> Graph:
     return Graph(store.tables(), Ontology(tuple(entities), tuple(relationships)))
 
 
-def stored_totals(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> DataFrame:
-    """One row: the stored vertices and edges, and the allocations that its line vertices show."""
+def stored_totals(
+    store: TableStore,
+    ontology: Ontology = SUPPLY_CHAIN,
+    read_back: Mapping[str, LoadedTable] | None = None,
+) -> DataFrame:
+    """One row: the stored vertices and edges, and the allocations that its line vertices show.
+
+    Right after a refresh ``with_totals``, pass its result as ``read_back`` to save a second read.
+    """
+    if read_back is not None:
+        return store.spark.range(1, numPartitions=1).select(_read_back_totals(ontology, read_back))
     elements = [
         store.table(_edge_table(link)).select(F.lit(True).alias("is_edge"))
         for link in ontology.relationships
@@ -76,11 +89,28 @@ def stored_totals(store: TableStore, ontology: Ontology = SUPPLY_CHAIN) -> DataF
     return union_all(elements).agg(
         F.count_if(~F.col("is_edge")).alias("vertex_count"),
         F.count_if("is_edge").alias("edge_count"),
-        total("allocated_qty").alias("allocated_total"),
-        F.count_if(is_short()).alias("short_lines"),
+        *(measure.alias(name) for name, measure in _line_totals().items()),
     )
 
 
+def _read_back_totals(ontology: Ontology, loaded: Mapping[str, LoadedTable]) -> list[Column]:
+    totals = {
+        "vertex_count": sum(loaded[_vertex_table(one)].row_count for one in ontology.entities),
+        "edge_count": sum(loaded[_edge_table(link)].row_count for link in ontology.relationships),
+    }
+    for name in _line_totals():
+        totals[name] = sum(loaded[table].measures[name] for table in _line_tables(ontology))
+    return [F.lit(value).cast(BIGINT).alias(name) for name, value in totals.items()]
+
+
+def _line_totals() -> dict[str, Column]:
+    return {"allocated_total": total("allocated_qty"), "short_lines": F.count_if(is_short())}
+
+
+def _line_tables(ontology: Ontology) -> list[str]:
+    return [_vertex_table(entity) for entity in ontology.entities if entity.table == "order_lines"]
+
+
 def _vertex_table(entity: Entity) -> str:
     return f"vertices_{entity.label.lower()}"
 
