co_ordered_products: bound what a task holds while pairing

Symptom: Tasks that paired small baskets grew with the input until they spilled to disk.
Evidence: On 4 million lines, 13 tasks each sorted their baskets and hashed all their pairs, yet still shuffled 9.7 million pairs (120 MB) to be hashed again for 136,000 candidates; the task count did not follow the number of pairs.
Fix: Pairs are now counted product by product in as many tasks as the measured items and pairs call for, with a popular product divided among tasks; on the way there, many products are looked up without sorting the items and their limits take one sort instead of three.
Effect: at 1 GB of input CPU 933 -> 868 s, shuffle 4.39 -> 4.17 GB, spill 0.35 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 4283 -> 3922 s, shuffle 27.74 -> 26.95 GB, spill 3.15 -> 1.79 GB, read 11.24 -> 11.25 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 885 -> 784 s, shuffle 3.85 -> 3.75 GB, spill 0.20 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -12,11 +12,14 @@ by joining on sets of baskets, which unrelated products hardly ever share.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktrace.functions.quantities import or_zero, total
 from stocktrace.operators.core.joins import join, union_all
+from stocktrace.session import max_group_rows
 from stocktrace.sources.scratch import ScratchTable, materialize
 
 # Baskets of up to 2 ** 5 products are cheap enough to be searched always.
@@ -39,12 +42,19 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     ``confidence`` is the share of the product's orders that hold the companion, and ``lift`` how
     many times the companion's share of all orders that is.
     """
+    spark = lines.sparkSession
     items = materialize(lines.select("order_id", "product_id").dropna().distinct())
+    size = F.col("count")
+    is_small = size <= 2**_SMALL_SIZE_CLASS
     baskets = ScratchTable(
-        items.groupBy("order_id").agg(F.ceil(F.log2(F.count("*"))).alias("size_class"))
+        items.groupBy("order_id").count(),
+        small_items=total(F.when(is_small, size)),
+        small_pairs=total(F.when(is_small, size * (size - 1) / 2)),
     )
     # Written down, the large baskets are known to be few, and meet the items where those lie.
-    large_baskets = materialize(baskets.rows.filter(F.col("size_class") > _SMALL_SIZE_CLASS))
+    large_baskets = materialize(
+        baskets.rows.filter(~is_small).select("order_id", F.ceil(F.log2(size)).alias("size_class"))
+    )
     sized_items = join(items, large_baskets, "order_id", "left").fillna(0, "size_class")
     limits = _search_limits(sized_items, min_orders, one_in)
     numbered = ScratchTable(
@@ -53,8 +63,12 @@ def co_ordered_products(lines: DataFrame, min_orders: int = 3, one_in: int = 5)
     products = numbered.rows
 
     in_large = materialize(join(join(items, large_baskets, "order_id"), products, "product_id"))
-    in_small = join(join(items, large_baskets, "order_id", "left_anti"), products, "product_id")
-    found = _candidates(in_small, in_large)
+    # Spark broadcasts a few products by itself. Many get a hash join, so no task sorts the items.
+    lookup = numbered.as_lookup() if numbered.count > max_group_rows(spark) else products
+    in_small = join(join(items, large_baskets, "order_id", "left_anti"), lookup, "product_id")
+    most_pairs = min(baskets.measures["small_pairs"], math.comb(numbered.count, 2))
+    small_pairs = _pairs_in_small(in_small, baskets.measures["small_items"], most_pairs)
+    found = _candidates(small_pairs, in_large)
     if numbered.measures["by_sets"]:
         further = _candidates_by_sets(in_large, min(min_orders, _SET_SIZE))
         found = union_all([found, further]).groupBy(*_PAIR).agg(total("found").alias("found"))
@@ -85,34 +99,73 @@ def _is_skipped() -> Column:
     return (F.col("size_class") >= F.col("smallest_skipped")).eqNullSafe(True)
 
 
-def _candidates(in_small: DataFrame, in_large: DataFrame) -> DataFrame:
+def _needed() -> Column:
+    return (F.col("quota") - F.col("skipped")).alias("needed")
+
+
+def _spread(rows: DataFrame, load: float, *keys: str) -> DataFrame:
+    """Shuffle by the keys to so many tasks that each can hold its part of ``load`` rows."""
+    spark = rows.sparkSession
+    tasks = max(math.ceil(load / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def _candidates(small_pairs: DataFrame, in_large: DataFrame) -> DataFrame:
     """The pairs that can still make a quota, and in how many searched baskets each was ``found``.
 
     The rarer product of a pair has the lower quota, so it alone has to look for the other.
     """
-    columns = ["order_id", "product", "orders", (F.col("quota") - F.col("skipped")).alias("needed")]
-    seekers = in_large.filter(~_is_skipped()).select(columns)
+    seekers = in_large.filter(~_is_skipped()).select("order_id", "product", "orders", _needed())
     return (
         _rarer_with_other(seekers, in_large, "order_id")
-        .select(*_PAIR, "needed")
-        .unionByName(_pairs_in_small(in_small.select(columns)))
+        .select(*_PAIR, "needed", F.lit(1).alias("count"))
+        .unionByName(small_pairs)
         .groupBy(*_PAIR, "needed")
-        .agg(F.count("*").alias("found"))
+        .agg(total("count").alias("found"))
         .filter(F.col("found") >= F.col("needed"))
     )
 
 
-def _pairs_in_small(holdings: DataFrame) -> DataFrame:
-    """All pairs of the small baskets, the rarer product first. Their items are shuffled once."""
-    by_rarity = F.sort_array(F.collect_list(F.struct("orders", "product", "needed")))
+def _pairs_in_small(holdings: DataFrame, items: int, most_pairs: float) -> DataFrame:
+    """The pairs of the small baskets that may make a quota, rarer product first, with a ``count``.
+
+    A pair can have several rows, whose counts add up. The baskets hold up to ``items`` items and
+    ``most_pairs`` different pairs.
+
+    Among many products most pairs occur once, so a task that counted those of its own baskets would
+    have to keep them all and pass them all on. They are counted product by product instead, where
+    the counts are complete and hopeless pairs can be dropped.
+    """
+    limit = max_group_rows(holdings.sparkSession)
+    # A popular product's baskets are divided among tasks. A count may lack up to ``unseen`` of the
+    # searched baskets: the large ones, and those of the product's other parts.
+    parts = F.ceil(F.col("orders") / limit)
+    unseen = F.when(parts == 1, F.col("large")).otherwise(F.col("orders")) - F.col("skipped")
+    narrow = holdings.select("order_id", "orders", "product", _needed(), unseen.alias("unseen"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("orders", "product", "needed", "unseen")))
     commoner = F.slice("products", F.col("place") + 2, 2**_SMALL_SIZE_CLASS)
-    return (
-        holdings.repartition("order_id")
+    seekers = (
+        _spread(narrow, items, "order_id")
         .groupBy("order_id")
         .agg(by_rarity.alias("basket"))
-        .select(F.col("basket.product").alias("products"), "basket")
-        .select("products", F.posexplode("basket").alias("place", "item"))
-        .select("item.product", "item.needed", F.explode(commoner).alias("companion"))
+        .withColumn("products", F.col("basket.product"))
+        .select("order_id", "products", F.posexplode("basket").alias("place", "item"))
+        .filter(F.col("place") + 1 < F.size("products"))
+        .select("order_id", "item.*", commoner.alias("commoner"))
+    )
+    companion = F.explode("commoner").alias("companion")
+    if most_pairs <= limit:
+        # Any task can hold so few, and adds them up before they are shuffled.
+        return seekers.select("product", companion, "needed", F.lit(1).alias("count"))
+
+    divided = seekers.withColumn("part", F.pmod(F.xxhash64("order_id"), parts))
+    return (
+        _spread(divided, max(items, most_pairs), "product", "part")
+        .select("product", "part", companion, "needed", "unseen")
+        .groupBy(*_PAIR, "part", "needed", "unseen")
+        .count()
+        .filter(F.col("count") + F.col("unseen") >= F.col("needed"))
+        .drop("part", "unseen")
     )
 
 
@@ -170,11 +223,12 @@ def _search_limits(sized_items: DataFrame, min_orders: int, one_in: int) -> Data
     A candidate must be found ``quota - skipped`` times in the searched baskets, which bounds how
     many there can be. Baskets are skipped if they hold more products than that bound.
     """
-    # A product has one row per power of two here, so these windows are tiny.
-    classes = Window.partitionBy("product_id")
     size_class, count = F.col("size_class"), F.col("count")
+    # A product has one row per power of two here, so these windows are tiny. They share one sort.
+    largest_first = Window.partitionBy("product_id").orderBy(size_class.desc())
+    classes = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    smaller = largest_first.rowsBetween(1, Window.unboundedFollowing)
     size = F.pow(2, F.greatest(size_class, F.lit(_TYPICAL_SIZE_CLASS)))
-    smaller = classes.orderBy(size_class).rowsBetween(Window.unboundedPreceding, -1)
     is_large = size_class > _SMALL_SIZE_CLASS
     pays_off = F.when(F.col("by_sets"), is_large).otherwise(
         size * (F.col("quota") - F.col("skipped")) >= F.col("searched_items")
@@ -186,7 +240,7 @@ def _search_limits(sized_items: DataFrame, min_orders: int, one_in: int) -> Data
             {
                 "orders": F.sum(count).over(classes),
                 "large": F.sum(F.when(is_large, count).otherwise(0)).over(classes),
-                "skipped": F.sum(count).over(classes.orderBy(size_class.desc())),
+                "skipped": F.sum(count).over(largest_first),
                 "searched_items": F.sum(count * size).over(smaller),
             }
         )

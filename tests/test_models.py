@@ -1,6 +1,7 @@
 """Models against held-out data and simple baselines."""
 
 from collections import defaultdict
+import re
 from random import Random
 from statistics import fmean
 
@@ -15,6 +16,7 @@ from stocktrace.operators.models.risk import score_upcoming_lines
 from stocktrace.operators.models.segments import segment_suppliers
 from stocktrace.operators.orders import dated_lines
 from stocktrace.plans.models import exact, jobs
+from stocktrace.session import MAX_GROUP_ROWS
 from stocktrace.sources.tables import DataFolder
 from tests.support import (
     assert_matches_sql,
@@ -192,3 +194,37 @@ def test_small_baskets_are_shuffled_once_to_be_paired(spark, tmp_path):
     (pairing,) = (plan for table, plan in plans if "found" in table.rows.columns)
     assert pairing.count("Exchange hashpartitioning(order_id") == 1
     assert bag(found.select("shared_orders", "confidence")) == {(1_001, 1.0): 40}
+
+
+@pytest.mark.parametrize("count", [400, 800])
+def test_pairs_are_counted_in_as_many_tasks_as_their_number_calls_for(spark, tmp_path, count):
+    # Ten products, 45 pairs, in each basket, and each product in four baskets.
+    baskets = {f"O{n}": range(n // 4 * 10, n // 4 * 10 + 10) for n in range(count)}
+    folder = write_tables(tmp_path, {"order_lines": basket_lines(baskets)})
+    limits = {MAX_GROUP_ROWS: 500, "spark.sql.autoBroadcastJoinThreshold": "2k"}
+    with settings(spark, limits), scratch_plans() as plans:
+        found = jobs.co_ordered_products(spark, folder)
+    (pairing,) = (plan for table, plan in plans if "found" in table.rows.columns)
+    shuffles = re.findall(r"hashpartitioning\((\w+)#.* (\d+)\), REPARTITION_BY_NUM", pairing)
+    assert {key: int(tasks) for key, tasks in shuffles} == {
+        "order_id": max(count * 10 // 500, spark.sparkContext.defaultParallelism),
+        "product": max(count * 45 // 500, spark.sparkContext.defaultParallelism),
+    }
+    assert "ShuffledHashJoin [product_id" in pairing
+    assert bag(found.select("shared_orders", "confidence")) == {(4, 1.0): count // 4 * 90}
+
+
+def test_companions_are_exact_when_a_products_baskets_are_counted_in_parts(spark, tmp_path):
+    random = Random(19)
+    baskets = {
+        f"O{n}": [*random.sample(range(6, 150), size), *random.sample(range(6), 2)]
+        for n, size in enumerate([1, 2, 3] * 200 + [35, 40, 70] * 6)
+    }
+    # Made up for the test: repeated lines, and lines that lack their order or product.
+    lines = basket_lines(baskets)
+    lines += [*lines[:50], (None, None, "P1", 1, 1, 0), (None, "empty", None, 1, 1, 0)]
+    folder = write_tables(tmp_path, {"order_lines": lines})
+    # Six products are in about 200 baskets each, and share about a fifth of them with each other.
+    with settings(spark, {MAX_GROUP_ROWS: 60}):
+        found = jobs.co_ordered_products(spark, folder)
+    assert_matches_sql(found, statement_of(jobs.co_ordered_products), folder)
